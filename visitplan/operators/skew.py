@@ -1,0 +1,161 @@
+"""Per-key work that stays parallel when a few keys hold much of a table.
+
+A window or join by customer would send all rows of a key account to one task. `split_heavy`
+counts the keys first and gives their rows one of two routes, with the same results:
+
+* *Light* keys are shuffled by key, where windows, joins and aggregates share one exchange.
+* *Heavy* keys are never gathered. Their totals are pre-aggregated and broadcast to the rows,
+  and ordered work is cut into ranges that are stitched together afterwards.
+
+At most `MAX_HEAVY_KEYS` keys are heavy, which bounds every broadcast here. A large key beyond
+those takes the light route, but then it holds less than 1/`MAX_HEAVY_KEYS` of the rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from visitplan.sources.scratch import materialize
+
+HEAVY_ROWS_SETTING = "spark.visitplan.heavyRows"
+DEFAULT_HEAVY_ROWS = 50_000
+MAX_HEAVY_KEYS = 4_096
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def split_heavy(rows: DataFrame, *keys: str, like: DataFrame | None = None) -> Split:
+    """Route rows by the size of their key. This runs one job that counts the keys.
+
+    ``like`` names a table that is cheaper to count and has the same heavy keys, such as the
+    rows before they were deduplicated. The count chooses routes and never affects a result.
+    """
+    threshold = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+    # A plain id is tested as it is, which lets Parquet skip the row groups without heavy keys.
+    is_plain_id = keys == ("customerid",)
+    key = F.col(keys[0]) if is_plain_id else F.xxhash64(*keys)
+    sizes = (rows if like is None else like).groupBy(key.alias("key")).count()
+    largest = sizes.where(f"count > {threshold} AND key IS NOT NULL").orderBy(F.desc("count"))
+    heavy_keys = [row.key for row in largest.take(MAX_HEAVY_KEYS)]
+    if not heavy_keys:
+        return Split(keys, rows)
+    return _routed(rows, keys, key.isNotNull() & key.isin(heavy_keys))
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns of a mapping under their names, for ``agg`` and ``select``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+@dataclass(frozen=True, eq=False)
+class Split:
+    """One table as its light and heavy rows; ``heavy`` is None if no key is heavy.
+
+    Keys must not be null. Some methods subdivide them by ``within`` columns, which must not be
+    null either and can take only a bounded number of values, as day sets and dates do.
+    """
+
+    keys: tuple[str, ...]
+    light: DataFrame
+    heavy: DataFrame | None = None
+    is_heavy: Column | None = None
+
+    def union(self) -> DataFrame:
+        """All rows as one table again."""
+        return self.light if self.heavy is None else self.light.unionByName(self.heavy)
+
+    def colocate(self) -> Split:
+        """Shuffle the light rows by key once, so that no later step on the key has to."""
+        return replace(self, light=self.light.repartition(*self.keys))
+
+    def map(self, step: Step) -> Split:
+        """Apply a step that keeps keys apart and gathers none: projections and aggregates."""
+        return self._each(step, step)
+
+    def join(self, per_key: Split | DataFrame, how: str = "inner") -> Split:
+        """Join a table with at most one row per key, or a split derived from this one."""
+        if isinstance(per_key, DataFrame):
+            per_key = _routed(per_key, self.keys, self.is_heavy)
+        return self._each(
+            lambda rows: rows.join(per_key.light, list(self.keys), how),
+            lambda rows: rows.join(F.broadcast(per_key.heavy), list(self.keys), how),
+        )
+
+    def with_totals(self, totals: Mapping[str, Column], within: Sequence[str] = ()) -> Split:
+        """Put aggregates over the key and the ``within`` columns on each of their rows."""
+        group = [*self.keys, *within]
+        whole = Window.partitionBy(*group)
+
+        def by_window(rows: DataFrame) -> DataFrame:
+            return rows.withColumns({name: total.over(whole) for name, total in totals.items()})
+
+        def by_broadcast(rows: DataFrame) -> DataFrame:
+            return rows.join(F.broadcast(rows.groupBy(*group).agg(*named(totals))), group)
+
+        return self._each(by_window, by_broadcast)
+
+    def with_rank(self, order: Sequence[str], within: Sequence[str] = ()) -> Split:
+        """Add ``rank``, the row's position from 0 within its key and the ``within`` columns."""
+        group = [*self.keys, *within]
+
+        def by_window(rows: DataFrame) -> DataFrame:
+            position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+            return rows.withColumn("rank", (position - 1).cast("bigint"))
+
+        def by_ranges(rows: DataFrame) -> DataFrame:
+            ranged = _in_ranges(rows, [*group, *order])
+            spans = ranged.groupBy(*group, "_range").agg(
+                F.count("*").alias("_rows"), F.min("_row").alias("_first")
+            )
+            earlier = F.coalesce(F.sum("_rows").over(_earlier_ranges(group)), F.lit(0))
+            shifts = spans.select(*group, "_range", (earlier - F.col("_first")).alias("_shift"))
+            shifted = ranged.join(F.broadcast(shifts), [*group, "_range"])
+            return shifted.select(*rows.columns, F.expr("_row + _shift AS rank"))
+
+        return self._each(by_window, by_ranges)
+
+    def with_running_max(self, name: str, value: str, order: Sequence[str]) -> Split:
+        """Add the largest ``value`` among the key's rows up to and including this one."""
+
+        def so_far(*group: str) -> Column:
+            ordered = Window.partitionBy(*group).orderBy(*order)
+            return F.max(value).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+
+        def by_ranges(rows: DataFrame) -> DataFrame:
+            group = [*self.keys, "_range"]
+            ranged = _in_ranges(rows, [*self.keys, *order])
+            tops = ranged.groupBy(*group).agg(F.max(value).alias("_top"))
+            carries = tops.withColumn("_top", F.max("_top").over(_earlier_ranges(self.keys)))
+            carried = ranged.withColumn(name, so_far(*group)).join(F.broadcast(carries), group)
+            return carried.select(*rows.columns, F.greatest(name, "_top").alias(name))
+
+        return self._each(lambda rows: rows.withColumn(name, so_far(*self.keys)), by_ranges)
+
+    def _each(self, for_light: Step, for_heavy: Step) -> Split:
+        heavy = None if self.heavy is None else for_heavy(self.heavy)
+        return replace(self, light=for_light(self.light), heavy=heavy)
+
+
+def _routed(rows: DataFrame, keys: tuple[str, ...], is_heavy: Column | None) -> Split:
+    if is_heavy is None:
+        return Split(keys, rows)
+    return Split(keys, rows.where(~is_heavy), rows.where(is_heavy), is_heavy)
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort across partitions, noting each row's ``_range`` and a ``_row`` that counts up in it.
+
+    A sorted table has no more (group, range) combinations than groups plus ranges. The result is
+    stored because a second evaluation could choose other range boundaries.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return materialize(ordered.withColumns(numbers))
+
+
+def _earlier_ranges(group: Sequence[str]):
+    return Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,0 +1,39 @@
+"""The few file system calls that DataFrames do not offer, on any store Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the Hadoop file system that its path names."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._folder = self._to_path(path)
+        self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries; none if it does not exist."""
+        if not self._system.exists(self._folder):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._folder))
+
+    def touch(self, name: str) -> None:
+        """Create an empty file, failing if it exists."""
+        self._system.create(self._to_path(self._folder, name), False).close()
+
+
+class TemporaryFolder(Folder):
+    """A folder that this run creates and owns, and that goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self._system.exists(self._folder):
+            raise FileExistsError(path)
+        self._system.mkdirs(self._folder)
+        self._system.deleteOnExit(self._folder)
+
+    def discard(self) -> None:
+        """Remove the folder now instead of at the end."""
+        self._system.delete(self._folder, True)
+        self._system.cancelDeleteOnExit(self._folder)

@@ -1,0 +1,55 @@
+"""Scratch space in the cluster's shared checkpoint folder, which outlives any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from visitplan.sources.folders import TemporaryFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new shared folder that lasts as long as the application or its `scratch_scope`."""
+    folder = TemporaryFolder(spark, f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+    if (scoped := _scoped_folders.get()) is not None:
+        scoped.append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made inside the block, so that a stream does not pile them up."""
+    folders: list[TemporaryFolder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.discard()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows to scratch space and read them back, so that they are computed once."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="visitplan-"))
+    return context.getCheckpointDir()
