@@ -17,12 +17,13 @@ _POINT_PAIRS = 128
 def levelled_days(patterns: str, passes: int) -> Column:
     """Six (``weight``, ``expected_offers``) after feeding expected load back into the weights.
 
-    ``patterns`` is an array of (day set, number of products). The weights start as the scarcity
+    ``patterns`` is an array of (``days``, ``products``). The weights start as the scarcity
     weights and are kept as logarithms, since a crowded day's shrinks geometrically.
     """
 
     def level(batch: pa.Array) -> pa.Array:
-        days, products = (field.to_numpy()[:, None] for field in batch.flatten().flatten())
+        fields = map(batch.flatten().field, ("days", "products"))
+        days, products = (field.to_numpy()[:, None] for field in fields)
         sizes = batch.value_lengths().to_numpy()
         starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
         valid = days >> np.arange(6) & 1 == 1

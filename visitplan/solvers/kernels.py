@@ -45,7 +45,8 @@ class _Groups:
 
 def _unpack(classes):
     """The groups, each class's valid days, and its products all on their start day."""
-    days, start_day, products = (field.to_numpy() for field in classes.flatten().flatten())
+    fields = map(classes.flatten().field, ("days", "start_day", "products"))
+    days, start_day, products = (field.to_numpy() for field in fields)
     loads = products[:, None] * (start_day[:, None] - 1 == _DAYS)
     return _Groups(classes.value_lengths().to_numpy()), _IN_SET[days] == 1, loads
 
