@@ -7,7 +7,7 @@ import pytest
 
 from tests import odd_tables
 from tests.support import settings
-from visitplan.operators.skew import DEFAULT_HEAVY_ROWS, HEAVY_ROWS_SETTING
+from visitplan.operators.skew import HEAVY_ROWS_SETTING, MIN_HEAVY_ROWS
 from visitplan.session import open_session
 
 
@@ -16,7 +16,7 @@ def spark():
     session = open_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "2000",
         }
@@ -26,7 +26,7 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(params=[DEFAULT_HEAVY_ROWS, 3], ids=["light", "heavy"])
+@pytest.fixture(params=[MIN_HEAVY_ROWS, 3], ids=["light", "heavy"])
 def either_route(request, spark):
     """Runs a test twice: with no heavy key, and with every key of over three rows heavy."""
     with settings(spark, {HEAVY_ROWS_SETTING: request.param}):

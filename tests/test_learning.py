@@ -27,7 +27,7 @@ from visitplan.learning import acceptance, segments
 from visitplan.learning.day_weights import learn_day_weights
 from visitplan.learning.imputation import impute_missing_flags
 from visitplan.learning.tuned_schedule import acceptance_tuned_schedule, schedule_for_acceptance
-from visitplan.operators.eligibility import offerable_pairs, schedulable_rows
+from visitplan.operators.eligibility import schedulable_rows
 from visitplan.solvers.exact import optimal_schedule
 from visitplan.sources.tables import load_table, load_tables
 
@@ -93,9 +93,9 @@ def test_day_weights_maximise_the_likelihood_and_recover_planted_ones(spark):
         for customer, products in customers.items()
         for product, days in products.items()
     ]
-    pairs = offerable_pairs(eligibility_of(spark, customers))
+    rows = schedulable_rows(eligibility_of(spark, customers))
     assigned = table(spark, ASSIGNED, [*picks, (0, None, 1), (0, "unlisted", 1)])
-    days = sorted(learn_day_weights(assigned, pairs).collect())
+    days = sorted(learn_day_weights(assigned, rows).collect())
     weights = {day.day_id: day.weight for day in days}
     assert list(weights.values()) == pytest.approx(planted, abs=0.02)
 

@@ -53,6 +53,13 @@ def test_heavy_keys_get_the_same_result_without_filling_a_task(skewed, step):
     assert largest_task(routed) < ROWS / 6 < ROWS / 3 <= largest_task(gathered)
 
 
+def test_by_default_a_key_is_heavy_once_it_outgrows_a_shuffle_partition(spark):
+    sizes = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 10 = 0 THEN -2 ELSE id END AS customerid"
+    heavy = split_heavy(spark.range(900_000).selectExpr(sizes), "customerid").heavy
+    assert bag(heavy.groupBy("customerid").count()) == {(-1, 300_000): 1}
+    assert split_heavy(spark.range(900).selectExpr(sizes), "customerid").heavy is None
+
+
 def test_keys_beyond_the_heavy_limit_are_still_handled_exactly(skewed, monkeypatch):
     expected = bag(build_schedule(skewed))
     monkeypatch.setattr(skew, "MAX_HEAVY_KEYS", 1)

@@ -7,6 +7,8 @@ lets a customer of any size be summarised in a bounded number of counts.
 The column helpers take column names or SQL expressions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ _TEXT_BY_SET = "array({})".format(", ".join(f"'{listed}'" for listed in _DAY_LIS
 _IDS_BY_SET = "array({})".format(", ".join(f"array({listed})" for listed in _DAY_LISTS))
 
 
-def day_set(conditions: list[str]) -> Column:
+def day_set(conditions: Sequence[str]) -> Column:
     """The set of days whose condition is true, given six conditions with Monday first."""
     return F.expr(" + ".join(f"if({test}, {1 << bit}, 0)" for bit, test in enumerate(conditions)))
 
@@ -67,12 +69,18 @@ def first_day(days: str) -> Column:
     return nth_day(days, "0")
 
 
-def day_reached(point: str, edges: list[str]) -> Column:
-    """The first day whose running total exceeds ``point``, given six running totals."""
-    cases = " ".join(f"WHEN {point} < {edge} THEN {day}" for day, edge in zip(DAY_IDS, edges))
+def day_reached(point: str, lengths: Sequence[str]) -> Column:
+    """The day that ``point`` falls on when six lengths are laid end to end; null beyond them."""
+    cases = " ".join(f"WHEN {point} < {' + '.join(lengths[:day])} THEN {day}" for day in DAY_IDS)
     return F.expr(f"CASE {cases} END")
 
 
+def by_day(values: Sequence[str], name: str) -> Column:
+    """A generator that turns six values, Monday first, into rows of ``day_id`` and ``name``."""
+    numbered = ", ".join(f"{day}, {value}" for day, value in zip(DAY_IDS, values))
+    return F.expr(f"stack(6, {numbered}) AS (day_id, {name})")
+
+
 def day_name(day_id: str) -> Column:
     """``Monday`` to ``Saturday`` for a day number, null for any other."""
     cases = " ".join(f"WHEN {day} THEN '{name}'" for day, name in zip(DAY_IDS, DAY_NAMES))

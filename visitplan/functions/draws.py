@@ -1,4 +1,4 @@
-"""Random draws that depend only on a row's key, and the days they select.
+"""Random draws that depend only on a row's key.
 
 ``rand(seed)`` changes with partitioning and row order, so a retried task could give a product
 another day than the one its fitness was counted from. A draw here is a hash of the seed, the
@@ -9,8 +9,6 @@ selection is integer arithmetic, so there is no rounding for two systems to disa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from visitplan.functions.days import nth_day
-
 DRAW_SPAN = 2**32
 
 # The standard seeds of the plain draw and of the roulette.
@@ -43,25 +41,11 @@ def as_fraction(draw: Column) -> Column:
     return draw / DRAW_SPAN
 
 
-def plain_day(days: str, draw: str) -> Column:
-    """Round the draw to the nearest of evenly spaced valid days.
-
-    The first and last day lie at the ends of the range, so each has half the chance of a day
-    between them.
-    """
-    return nth_day(days, f"({draw} * (bit_count({days}) - 1) + {DRAW_SPAN // 2}) div {DRAW_SPAN}")
-
-
-def uniform_day(days: str, draw: str) -> Column:
-    """Pick among the valid days with equal chances."""
-    return nth_day(days, f"{draw} * bit_count({days}) div {DRAW_SPAN}")
-
-
 def point_below(span: str, draw: str) -> Column:
     """``floor(span * draw / 2**32)``, exactly.
 
     The span is multiplied in two halves, because the plain product overflows 64 bits once a
     customer has some 70 million products.
     """
-    high, low = f"({span} >> 31)", f"({span} & {2**31 - 1})"
-    return F.expr(f"({draw} * {high} + (({draw} * {low}) >> 31)) >> 1")
+    high, low = f"shiftright({span}, 31)", f"(({span}) & {2**31 - 1})"
+    return F.expr(f"shiftright({draw} * {high} + shiftright({draw} * {low}, 31), 1)")

@@ -1,8 +1,7 @@
-"""Scarcity weights over a customer's day counts.
+"""Day weights, and the stakes that each selection rule puts on a row's valid days.
 
-The expressions read ``available_1`` to ``available_6``, the number of the customer's products
-valid on each day. A day's *stake* is the sum of the other five counts, so the scarcer a day, the
-larger its stake. Its weight is its share of the stakes of all active days.
+A day's chance is its share of the row's stakes. The expressions read the row's ``days`` and its
+customer's ``available_1`` to ``available_6``, the number of its products valid on each day.
 """
 
 from pyspark.sql import Column
@@ -15,6 +14,17 @@ AVAILABLE = tuple(f"available_{day}" for day in DAY_IDS)
 _TOTAL = "({})".format(" + ".join(AVAILABLE))
 _ACTIVE_DAYS = "({})".format(" + ".join(f"if({count} > 0, 1, 0)" for count in AVAILABLE))
 
+UNIFORM_STAKES = tuple(f"bigint(getbit(days, {day - 1}))" for day in DAY_IDS)
+# Rounding a draw to the nearest valid day gives the first and the last one half a share each.
+PLAIN_STAKES = tuple(
+    f"{valid} * if(days % {1 << bit} > 0 AND days >= {2 << bit}, 2, 1)"
+    for bit, valid in enumerate(UNIFORM_STAKES)
+)
+# The sum of the other five counts, so the scarcer a day, the larger its stake. Needs `week_totals`.
+SCARCITY_STAKES = tuple(
+    f"{valid} * greatest(total - {count}, 1)" for valid, count in zip(UNIFORM_STAKES, AVAILABLE)
+)
+
 
 def day_counts(copies: str = "1") -> dict[str, Column]:
     """The six aggregates over ``days``, where each row stands for ``copies`` products."""
@@ -36,20 +46,3 @@ def day_weight(available: str) -> Column:
             WHEN active_days = 1 THEN 1D
             ELSE (total - {available}) / (total * (active_days - 1))
         END""")
-
-
-def roulette_edges() -> dict[str, Column]:
-    """Running totals of the stakes of the row's own valid days, given `week_totals`."""
-    stakes = [f"getbit(days, {bit}) * (total - {name})" for bit, name in enumerate(AVAILABLE)]
-    return {f"edge_{day}": F.expr(" + ".join(stakes[:day])) for day in DAY_IDS}
-
-
-def pick_chance(day: int) -> Column:
-    """The chance that the standard heuristic puts the row on a day, given `week_totals`."""
-    is_end_day = f"days & {(1 << (day - 1)) - 1} = 0 OR days >> {day} = 0"
-    return (
-        F.when(F.expr(f"getbit(days, {day - 1}) = 0"), 0.0)
-        .when(F.expr("bit_count(days) = 1"), 1.0)
-        .when(F.expr("bit_count(days) = active_days"), day_weight(AVAILABLE[day - 1]))
-        .otherwise(F.expr(f"if({is_end_day}, 0.5D, 1D) / (bit_count(days) - 1)"))
-    )

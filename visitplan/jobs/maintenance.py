@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitplan.operators.changes import delivered_pairs, effective_edits, usable_edits
+from visitplan.operators.changes import delivered_pairs, newer_edits, usable_edits
 from visitplan.operators.eligibility import PAIR, day_flags
 from visitplan.operators.fitness import SCHEDULE_SCHEMA, finish_schedule
 from visitplan.operators.heuristic import REPLAYABLE, assign_days
@@ -15,7 +15,7 @@ from visitplan.sources.stored import KeyedTable
 MERGE_BATCHES = 3
 
 _PAIR_SCHEMA = (
-    "customerid bigint, product string, days int, previous_days int, "
+    "customerid bigint, product string, days int, "
     "changed_at timestamp_ntz, change_id bigint, logged_at timestamp_ntz"
 )
 
@@ -39,16 +39,24 @@ class StoredEligibility:
         return is_new
 
     def merge(self, edits: DataFrame, version: int | None = None) -> DataFrame:
-        """Merge a batch of `usable_edits`, and return those that took effect."""
-        return self._table.upsert(effective_edits(self._table.read(before=version), edits), version)
+        """Merge a batch of `usable_edits`, and return those that took effect.
+
+        Any edit beats a pair that was never edited, so the delivery itself is not read.
+        """
+        edited = self._table.read(before=version).where("change_id IS NOT NULL")
+        return self._table.upsert(newer_edits(edits, edited), version)
 
     def last_logged_at(self) -> datetime | None:
         """When the newest of the edits in force arrived."""
-        return self._table.read().agg(F.max("logged_at")).first()[0]
+        return self._table.unmerged().agg(F.max("logged_at")).first()[0]
 
-    def pairs(self) -> DataFrame:
-        """The pairs that have a valid day, with their ``days``."""
-        return self._table.read().where("days > 0").select(*PAIR, "days")
+    def pairs(self, before: int | None = None) -> DataFrame:
+        """The pairs that have a valid day, now or before a version, with their ``days``."""
+        return self._table.read(before).where("days > 0").select(*PAIR, "days")
+
+    def pairs_by_customer(self) -> Split:
+        """The current `pairs`, split by the size of their customer."""
+        return split_heavy(self.pairs(), "customerid", like=self._table.unmerged())
 
     def read(self) -> DataFrame:
         """All current pairs with their six flags and ``last_change_id``."""
@@ -97,7 +105,7 @@ class StoredSchedule:
             return
         self._eligibility.start_from(eligibility)
         self._eligibility.merge(usable_edits(changes))
-        self._table.create(_schedule(self._pairs(), rescheduled=False))
+        self._table.create(_schedule(self._eligibility.pairs_by_customer(), rescheduled=False))
 
     def update(self, changes: DataFrame) -> None:
         """Take in new changes and replace the rows of the customers that they name.
@@ -108,16 +116,13 @@ class StoredSchedule:
         edits = usable_edits(changes)
         self._eligibility.merge(edits)
         touched = edits.select("customerid").distinct()
-        pairs = self._pairs().join(touched, "left_semi")
+        pairs = self._eligibility.pairs_by_customer().join(touched, "left_semi")
         self._table.replace(touched, _schedule(pairs, rescheduled=True))
 
     def read(self) -> DataFrame:
         """The current schedule."""
         return self._table.read()
 
-    def _pairs(self) -> Split:
-        return split_heavy(self._eligibility.pairs(), "customerid")
-
 
 def reschedule_since(
     eligibility: DataFrame, changes: DataFrame, cut: datetime, path: str

@@ -26,8 +26,7 @@ def publish_visit_lists(schedule: DataFrame, accounts: DataFrame, output_path: s
     numbered = number_days(schedule)
     is_publishable = F.expr(f"{HAS_PAIR} AND day_id IS NOT NULL")
     offers = split_heavy(numbered.where(is_publishable).select(*PAIR, "day_id"), "customerid")
-    distinct = offers.colocate().map(lambda part: part.distinct())
-    lines = label_days(distinct.join(accounts, "left").union())
+    lines = label_days(offers.distinct().join(accounts, "left").union())
     district = F.expr(f"nvl(nullif(district, ''), '{UNKNOWN}') AS district")
     lists = lines.select(*PAIR, "account_name", "territory_id", "day", district)
     with Versions(spark, output_path).write() as folder:

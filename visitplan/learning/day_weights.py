@@ -1,34 +1,38 @@
 """The roulette weights that best explain the days another system has chosen."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitplan.functions.days import DAY_IDS, WHOLE_WEEK, has_day
-from visitplan.operators.eligibility import PAIR
+from visitplan.functions.days import DAY_IDS, WHOLE_WEEK
+from visitplan.operators.eligibility import HAS_PAIR, PAIR
+from visitplan.operators.fitness import LOADS, day_loads
+from visitplan.operators.skew import named
 
 _IN_SET = np.arange(1, WHOLE_WEEK + 1)[:, None] >> np.arange(6) & 1
 _MAX_STEPS = 500
 
 
-def learn_day_weights(assigned: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Fit six maximum-likelihood weights, where a pick's chance is its day's share of its valid.
+def learn_day_weights(assigned: DataFrame, rows: DataFrame) -> DataFrame:
+    """Fit six weights to a schedule's picks by maximum likelihood.
 
-    Spark reduces all picks to at most 192 counts by valid days and chosen day, which are all that
-    the likelihood depends on. One imagined free pick of each day keeps every weight positive.
+    A pick's chance is its day's share of the weights of the pair's valid days. Spark reduces all
+    picks to six counts for each of the 63 day sets, which are all that the likelihood depends on.
+    One imagined free pick of each day keeps every weight positive.
     """
-    entries = assigned.groupBy(*PAIR, "day_id").agg(F.count("*").alias("copies"))
-    picks = entries.join(pairs.where("bit_count(days) > 1"), PAIR).where(has_day("days", "day_id"))
+    stacked = rows.unionByName(assigned, allowMissingColumns=True).where(HAS_PAIR)
+    pairs = stacked.groupBy(*PAIR).agg(F.bit_or("days").alias("days"), *named(day_loads()))
     counts = np.zeros(_IN_SET.shape, np.int64)
-    for days, day_id, copies in picks.groupBy("days", "day_id").sum("copies").collect():
-        counts[days - 1, day_id - 1] = copies
-    real_picks = counts.sum(axis=0).tolist()
+    for days, *loads in pairs.where("bit_count(days) > 1").groupBy("days").sum(*LOADS).collect():
+        counts[days - 1] = _IN_SET[days - 1] * loads
+    real_picks = counts.sum(axis=0)
     counts[WHOLE_WEEK - 1] += 1
-    rows = list(zip(DAY_IDS, real_picks, _most_likely_weights(counts).tolist()))
-    return assigned.sparkSession.createDataFrame(rows, "day_id int, picks bigint, weight double")
+    days = pa.table({"day_id": DAY_IDS, "picks": real_picks, "weight": _likeliest_weights(counts)})
+    return rows.sparkSession.createDataFrame(days, "day_id int, picks bigint, weight double")
 
 
-def _most_likely_weights(counts: np.ndarray) -> np.ndarray:
+def _likeliest_weights(counts: np.ndarray) -> np.ndarray:
     """Newton's method on the log weights, with Monday's held still and long steps shortened."""
     log_weights = np.zeros(6)
     for _ in range(_MAX_STEPS):

@@ -27,18 +27,11 @@ def delivered_pairs(eligibility: DataFrame) -> DataFrame:
     return merge_copies(day_sets(eligibility.where(HAS_PAIR)))
 
 
-def effective_edits(current: DataFrame, edits: DataFrame) -> DataFrame:
-    """The winning edits that are newer than the stored pair, with its ``previous_days``.
-
-    The stored side is cut down to the edited pairs first, which Spark does without shuffling it
-    when the batch is small.
-    """
-    stored = current.join(edits.select(*PAIR).distinct(), PAIR, "left_semi").select(
-        *PAIR, F.col("days").alias("previous_days"), F.struct(*EDIT_ORDER).alias("in_force")
-    )
-    compared = latest_edits(edits).join(stored, PAIR, "left")
-    is_newer = F.col("in_force.change_id").isNull() | (F.struct(*EDIT_ORDER) > F.col("in_force"))
-    return compared.where(is_newer).drop("in_force")
+def newer_edits(edits: DataFrame, in_force: DataFrame) -> DataFrame:
+    """The winners among ``edits`` that also beat their pair's edit in force, if it has one."""
+    stored = in_force.select(*PAIR, F.struct(*EDIT_ORDER).alias("stored"))
+    is_newer = F.isnull("stored") | (F.struct(*EDIT_ORDER) > F.col("stored"))
+    return latest_edits(edits).join(stored, PAIR, "left").where(is_newer).drop("stored")
 
 
 def stale_offers(winners: DataFrame, planned: DataFrame) -> DataFrame:

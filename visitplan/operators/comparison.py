@@ -1,11 +1,10 @@
-"""Comparing rival plans with the schedule in force. All inputs are assigned rows."""
+"""Grading rival plans against the schedule in force. All inputs are assigned rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitplan.functions.grades import grade
 from visitplan.operators.accounts import with_account
-from visitplan.operators.eligibility import HAS_PAIR, PAIR
 from visitplan.operators.fitness import PLAN_CUSTOMER, customer_fitness
 
 
@@ -57,47 +56,3 @@ def plan_head_to_head(plans: DataFrame, incumbent: DataFrame, accounts: DataFram
     )
     graded = {"gap": F.expr("points / customers"), "grade": grade("points", "customers")}
     return tally.withColumns(graded).drop("points", "customers")
-
-
-def schedule_moves(plans: DataFrame, incumbent: DataFrame) -> DataFrame:
-    """How many pairs each plan moves from which day to which; day 0 means not scheduled.
-
-    A pair counts on its earliest day. What a plan drops is what the incumbent has less what the
-    plan matches, so the incumbent is never copied per plan.
-    """
-    before = incumbent.where(HAS_PAIR).groupBy(*PAIR).agg(F.min("day_id").alias("from_day"))
-    after = plans.where(HAS_PAIR).groupBy("plan_name", *PAIR).agg(F.min("day_id").alias("to_day"))
-    moves = (
-        after.join(before, PAIR, "left")
-        .groupBy(*PLAN_CUSTOMER, F.expr("nvl(from_day, 0) AS from_day"), "to_day")
-        .agg(F.count("*").alias("offers"))
-    )
-    in_plan = moves.groupBy("plan_name", "from_day", "to_day").agg(
-        F.sum("offers").alias("offers"), F.count("*").alias("customers")
-    )
-    return in_plan.unionByName(_dropped(moves, before))
-
-
-def _dropped(moves: DataFrame, before: DataFrame) -> DataFrame:
-    held = before.groupBy("customerid", "from_day").agg(F.count("*").alias("held"))
-    all_held = held.groupBy("from_day").agg(
-        F.sum("held").alias("offers"), F.count("*").alias("customers")
-    )
-    kept = (
-        moves.groupBy(*PLAN_CUSTOMER, "from_day")
-        .agg(F.sum("offers").alias("kept"))
-        .join(held, ["customerid", "from_day"], "left")
-        .groupBy("plan_name", "from_day")
-        .agg(F.expr("struct(sum(kept) AS offers, count_if(kept = held) AS customers) AS kept"))
-        .groupBy("plan_name")
-        .agg(F.expr("map_from_entries(collect_list(struct(from_day, kept))) AS kept"))
-    )
-    every_day = kept.withColumn("from_day", F.expr("explode(sequence(1, 6))"))
-    dropped = every_day.join(all_held, "from_day").selectExpr(
-        "plan_name",
-        "from_day",
-        "0 AS to_day",
-        "offers - nvl(kept[from_day].offers, 0) AS offers",
-        "customers - nvl(kept[from_day].customers, 0) AS customers",
-    )
-    return dropped.where("offers > 0")

@@ -5,19 +5,21 @@ All of this starts from `pattern_counts`, where a customer is at most 63 rows.
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitplan.functions.days import DAY_IDS
+from visitplan.functions.days import DAY_IDS, by_day
 from visitplan.functions.estimates import expected_maximum, levelled_days
-from visitplan.functions.weights import day_counts, pick_chance, week_totals
+from visitplan.functions.weights import day_counts, week_totals
 from visitplan.operators.eligibility import pattern_counts
+from visitplan.operators.heuristic import STANDARD, Heuristic
 
+_CHANCES = [f"chance_{day}" for day in DAY_IDS]
 
-def expected_daily_load(rows: DataFrame) -> DataFrame:
+
+def expected_daily_load(rows: DataFrame, heuristic: Heuristic = STANDARD) -> DataFrame:
     """Per customer and active day: the offers forced on it, and its load's mean and variance."""
-    by_day = ", ".join(f"{day}, chance_{day}" for day in DAY_IDS)
-    chances = _with_chances(rows).selectExpr("*", f"stack(6, {by_day}) AS (day_id, chance)")
+    chances = _with_chances(rows, heuristic).select("*", by_day(_CHANCES, "chance"))
     return (
         chances.where("chance > 0")
         .groupBy("customerid", "day_id")
@@ -29,23 +31,22 @@ def expected_daily_load(rows: DataFrame) -> DataFrame:
     )
 
 
-def expected_fitness(rows: DataFrame) -> DataFrame:
+def expected_fitness(rows: DataFrame, heuristic: Heuristic = STANDARD) -> DataFrame:
     """Estimate the fitness each customer can expect from the heuristic, whatever the seeds."""
 
-    def summed(name: str, terms: list[str]):
+    def summed(name: str, terms: list[str]) -> Column:
         sums = ", ".join(f"sum(products * {term})" for term in terms)
         return F.expr(f"array({sums}) AS {name}")
 
-    chances = [f"chance_{day}" for day in DAY_IDS]
-    pairs = combinations_with_replacement(chances, 2)
+    pairs = combinations_with_replacement(_CHANCES, 2)
     cumulants = (
-        _with_chances(rows)
+        _with_chances(rows, heuristic)
         .groupBy("customerid", "active_days")
         .agg(
             F.sum("products").alias("offers"),
-            summed("means", chances),
+            summed("means", _CHANCES),
             summed("covariances", [f"{p} * ({int(p == q)} - {q})" for p, q in pairs]),
-            summed("skews", [f"{p} * (1 - {p}) * (1 - 2 * {p})" for p in chances]),
+            summed("skews", [f"{p} * (1 - {p}) * (1 - 2 * {p})" for p in _CHANCES]),
         )
     )
     estimated = cumulants.withColumn("estimate", expected_maximum("means", "covariances", "skews"))
@@ -72,10 +73,11 @@ def level_day_weights(rows: DataFrame, passes: int = 20) -> DataFrame:
     return by_day.selectExpr("customerid", "position + 1 AS day_id", "levelled.*")
 
 
-def _with_chances(rows: DataFrame) -> DataFrame:
+def _with_chances(rows: DataFrame, heuristic: Heuristic) -> DataFrame:
     """`pattern_counts` with the chance of each day, in a fixed order so that sums repeat."""
     customer = Window.partitionBy("customerid").orderBy("days")
     whole = customer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counts = {name: count.over(whole) for name, count in day_counts("products").items()}
     profiled = pattern_counts(rows).withColumns(counts).withColumns(week_totals())
-    return profiled.withColumns({f"chance_{day}": pick_chance(day) for day in DAY_IDS})
+    staked = profiled.withColumns(dict(zip(_CHANCES, map(F.expr, heuristic.stakes))))
+    return staked.withColumns({day: F.col(day) / F.expr(" + ".join(_CHANCES)) for day in _CHANCES})

@@ -17,7 +17,6 @@ SCHEDULE_SCHEMA = "customerid bigint, product string, day string, fitness int"
 CUSTOMER = ("customerid",)
 PLAN_CUSTOMER = ("plan_name", "customerid")
 LOADS = tuple(f"load_{day}" for day in DAY_IDS)
-IS_ASSIGNED = "customerid IS NOT NULL AND day_id BETWEEN 1 AND 6"
 
 
 def number_days(schedule: DataFrame, name: str = "day_name") -> DataFrame:
@@ -35,11 +34,9 @@ def assigned_rows(schedule: DataFrame) -> DataFrame:
     return schedule.where("customerid IS NOT NULL").where(F.col("day_id").isin(*DAY_IDS))
 
 
-def day_loads(day_id: str = "day_id", prefix: str = "") -> dict[str, Column]:
+def day_loads(day_id: str = "day_id") -> dict[str, Column]:
     """Six aggregates that count the rows on each day."""
-    return {
-        prefix + load: F.expr(f"count_if({day_id} = {day})") for day, load in zip(DAY_IDS, LOADS)
-    }
+    return {load: F.expr(f"count_if({day_id} = {day})") for day, load in zip(DAY_IDS, LOADS)}
 
 
 def daily_load(assigned: DataFrame) -> DataFrame:
@@ -73,14 +70,14 @@ def attach_fitness(assigned: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataF
     return finish_schedule(split_heavy(assigned, *keys))
 
 
-def overall_performance(schedule: DataFrame) -> DataFrame:
-    """One row with the mean fitness, in which each customer counts once.
+def overall_performance(schedule: DataFrame, *per: str) -> DataFrame:
+    """The mean fitness, in which each customer counts once: one row, or one ``per`` group.
 
     Rows without a customer or a visiting day are counted as ignored in the same pass.
     """
-    counted = schedule.selectExpr(f"if({IS_ASSIGNED}, customerid, NULL) AS scored", "day_id")
-    loads = counted.groupBy("scored").agg(F.count("*").alias("size"), *named(day_loads()))
-    return loads.agg(
+    scored = F.expr("if(day_id BETWEEN 1 AND 6, customerid, NULL) AS scored")
+    loads = schedule.groupBy(*per, scored).agg(F.count("*").alias("size"), *named(day_loads()))
+    return loads.groupBy(*per).agg(
         F.count("scored").alias("customers"),
         F.expr("nvl(sum(size) FILTER (WHERE scored IS NOT NULL), 0) AS offers"),
         F.expr("nvl(sum(size) FILTER (WHERE scored IS NULL), 0) AS ignored_rows"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitplan.functions.days import DAY_COLUMNS, DAY_IDS
+from visitplan.functions.days import DAY_COLUMNS, DAY_IDS, by_day
 from visitplan.operators.fitness import attach_fitness
 from visitplan.operators.skew import Split, split_heavy
 
@@ -58,10 +58,7 @@ def _lay_out(cells: Split, *keys: str) -> DataFrame:
 
 def grid_entries(grids: DataFrame) -> DataFrame:
     """Hand-typed grids as assigned rows. Cells split at commas; blanks and dashes are dropped."""
-    by_day = ", ".join(f"{day}, {name}" for day, name in zip(DAY_IDS, DAY_COLUMNS))
-    cells = grids.where("customerid IS NOT NULL").selectExpr(
-        "customerid", f"stack(6, {by_day}) AS (day_id, cell)"
-    )
+    cells = grids.where("customerid IS NOT NULL").select("customerid", by_day(DAY_COLUMNS, "cell"))
     pieces = cells.selectExpr("customerid", "explode(split(cell, ',')) AS piece", "day_id")
     entries = pieces.selectExpr("customerid", "trim(piece) AS product", "day_id")
     return entries.where(~F.col("product").isin("", EMPTY_CELL))

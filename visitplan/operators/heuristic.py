@@ -1,26 +1,25 @@
 """The one-pass random heuristic that gives every product a day.
 
 A product that is valid on all of its customer's active days spins a roulette that favours the
-scarce days. Any other product takes a plain draw among its own valid days.
+scarce days. Any other product takes a plain draw among its own valid days. Both are one
+mechanism with different stakes: the stakes are laid end to end and the draw marks a point on them.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitplan.functions import draws
-from visitplan.functions.days import DAY_IDS, day_list, day_reached, first_day
-from visitplan.functions.weights import roulette_edges
+from visitplan.functions.days import DAY_IDS, day_list, day_reached
+from visitplan.functions.weights import PLAIN_STAKES, SCARCITY_STAKES, UNIFORM_STAKES
 from visitplan.operators.eligibility import PAIR
 from visitplan.operators.fitness import finish_schedule
 from visitplan.operators.profile import with_day_counts
 from visitplan.operators.skew import Split, split_heavy
 
-_EDGES = [f"edge_{day}" for day in DAY_IDS]
-
 
 class Roulette(Enum):
     """Which rows spin the roulette, as a SQL condition."""
@@ -40,11 +39,18 @@ class Heuristic:
     roulette: Roulette = Roulette.FULLY_FLEXIBLE
     uniform: bool = False
 
-    def reseeded(self, shift: int) -> "Heuristic":
-        """The same heuristic with ``shift`` added to both seeds."""
-        return replace(
-            self, plain_seed=self.plain_seed + shift, roulette_seed=self.roulette_seed + shift
-        )
+    @property
+    def stakes(self) -> Sequence[str]:
+        """A row's six stakes under the rule that applies to it."""
+        plain = UNIFORM_STAKES if self.uniform else PLAIN_STAKES
+        if self.roulette is Roulette.NONE:
+            return plain
+        return [f"if({self.roulette.value}, {a}, {b})" for a, b in zip(SCARCITY_STAKES, plain)]
+
+    def pick(self, rows: DataFrame, seed_shift: str = "0") -> DataFrame:
+        """Add ``day_id`` to rows of `with_day_counts`. Only the draw that counts is computed."""
+        seed = f"if({self.roulette.value}, {self.roulette_seed}L, {self.plain_seed}L)"
+        return _spin(rows, self.stakes, self.draw(F.expr(f"{seed} + {seed_shift}")))
 
 
 STANDARD = Heuristic()
@@ -58,46 +64,25 @@ def build_schedule(rows: DataFrame, heuristic: Heuristic = STANDARD) -> DataFram
 
 def assign_days(rows: Split, heuristic: Heuristic = STANDARD) -> Split:
     """Give every row a ``day_id``."""
-    if heuristic.roulette is Roulette.NONE:
-        draw = heuristic.draw(F.lit(heuristic.plain_seed))
-        picked = rows.map(lambda part: random_pick(part, draw, heuristic.uniform))
-    else:
-        picked = with_day_counts(rows).map(lambda part: pick_days(part, {"day_id": heuristic}))
-    return picked.map(lambda part: part.select(*PAIR, "day_id"))
+    profiled = rows if heuristic.roulette is Roulette.NONE else with_day_counts(rows)
+    return profiled.map(lambda part: heuristic.pick(part).select(*PAIR, "day_id"))
 
 
 def random_pick(rows: DataFrame, draw: Column, uniform: bool = False) -> DataFrame:
     """Add the ``day_id`` that a plain draw gives each row."""
-    day = _plain_day("_draw", uniform)
-    return rows.withColumn("_draw", draw).withColumn("day_id", day).drop("_draw")
+    return _spin(rows, UNIFORM_STAKES if uniform else PLAIN_STAKES, draw)
 
 
 def roulette_pick(profiled: DataFrame, draw: Column) -> DataFrame:
     """Add the ``day_id`` that the roulette gives each row of `with_day_counts`."""
-    spun = profiled.withColumns({"_draw": draw, **roulette_edges()})
-    pointed = spun.withColumn("_point", draws.point_below(_EDGES[-1], "_draw"))
-    day = F.coalesce(day_reached("_point", _EDGES), first_day("days"))
-    return pointed.select(*profiled.columns, day.alias("day_id"))
-
-
-def pick_days(profiled: DataFrame, runs: Mapping[str, Heuristic]) -> DataFrame:
-    """Add one day column per named run to rows of `with_day_counts`.
-
-    A row is hashed once per run, with the seed of the rule that applies to it.
-    """
-    drawn, points, picks = {}, {}, {}
-    for name, run in runs.items():
-        spins, draw, point = run.roulette.value, f"_draw_{name}", f"_point_{name}"
-        drawn[draw] = run.draw(F.expr(f"if({spins}, {run.roulette_seed}, {run.plain_seed})"))
-        points[point] = draws.point_below(_EDGES[-1], draw)
-        spun = F.when(F.expr(spins), day_reached(point, _EDGES))
-        picks[name] = spun.otherwise(_plain_day(draw, run.uniform))
-    pointed = profiled.withColumns({**drawn, **roulette_edges()}).withColumns(points)
-    return pointed.withColumns(picks).select(*profiled.columns, *runs)
-
-
-def _plain_day(draw: str, uniform: bool) -> Column:
-    return draws.uniform_day("days", draw) if uniform else draws.plain_day("days", draw)
+    return _spin(profiled, SCARCITY_STAKES, draw)
+
+
+def _spin(rows: DataFrame, stakes: Sequence[str], draw: Column) -> DataFrame:
+    names = [f"_stake_{day}" for day in DAY_IDS]
+    staked = rows.withColumns({"_draw": draw, **dict(zip(names, map(F.expr, stakes)))})
+    pointed = staked.withColumn("_point", draws.point_below(" + ".join(names), "_draw"))
+    return pointed.select(*rows.columns, day_reached("_point", names).alias("day_id"))
 
 
 def selection_trace(rows: DataFrame, heuristic: Heuristic = STANDARD) -> DataFrame:

@@ -87,27 +87,28 @@ def offers_against_history(
 ) -> DataFrame:
     """Whether each offer was valid when it was made, and the edit that was then in force.
 
-    This as-of join never pairs offers with edits. The delivery, the edits and the offers go on
-    one timeline per pair, along which the latest edit is carried forward.
+    This as-of join never pairs offers with edits. Both go on one timeline per pair, along which
+    the latest edit is carried forward; before the first edit the delivery is in force.
     """
-    edits = usable_edits(changes).drop("logged_at")
-    offers = dated_offers(offer_log).where(HAS_PAIR)
-    states = edits.distinct().unionByName(offerable_pairs(eligibility), allowMissingColumns=True)
-    timeline = states.select(
-        *PAIR, F.col("changed_at").alias("moment"), F.struct(*EDIT_ORDER, "days").alias("state")
-    ).unionByName(
-        each_offer_once(offers.withColumnRenamed("offered_at", "moment"), *PAIR, "moment"),
-        allowMissingColumns=True,
+    edits = usable_edits(changes).select(
+        *PAIR, F.col("changed_at").alias("moment"), F.struct(*EDIT_ORDER, "days").alias("edit")
     )
-    # Nulls sort first: the delivery precedes everything, and an edit the offers of its instant.
-    events = edits.select(*PAIR).union(offers.select(*PAIR))
-    carried = split_heavy(timeline, *PAIR, like=events).with_running_max(
-        "in_force", "state", order=["moment", "offer_id", "state.change_id"]
+    offers = dated_offers(offer_log).where(HAS_PAIR)
+    timeline = offers.selectExpr(*PAIR, "offered_at AS moment", "offer_id").unionByName(
+        edits, allowMissingColumns=True
     )
-    checked = carried.union().where("offer_id IS NOT NULL")
-    return checked.withColumn("day_id", weekday_id("moment")).select(
-        "offer_id", "in_force.change_id", has_day("in_force.days", "day_id").alias("was_valid")
+    # An edit has no offer id, so it sorts before the offers of the same instant.
+    checked = (
+        split_heavy(timeline, *PAIR)
+        .distinct()
+        .with_running_max("in_force", "edit", order=["moment", "offer_id", "edit.change_id"])
+        .map(lambda part: part.where("offer_id IS NOT NULL"))
+        .join(offerable_pairs(eligibility), "left")
+        .union()
+        .withColumn("day_id", weekday_id("moment"))
     )
+    was_valid = has_day("nvl2(in_force, in_force.days, days)", "day_id")
+    return checked.select("offer_id", "in_force.change_id", was_valid.alias("was_valid"))
 
 
 def weekly_fitness(offers: DataFrame) -> DataFrame:

@@ -1,89 +1,92 @@
-"""Checking rival plans against eligibility. Plans come as handed in, faulty rows included."""
+"""Rival plans, pair by pair, against eligibility or the schedule in force.
 
-from pyspark.sql import DataFrame, Window
+What the plans are compared with is stacked under them as one more plan, the one without a name.
+A single shuffle then brings a customer's rows of all plans together, and after aggregation a pair
+has only a few rows per plan, across which a window passes the nameless plan's values.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitplan.functions.days import DAY_IDS, has_day
 from visitplan.operators.eligibility import HAS_PAIR, PAIR
 from visitplan.operators.fitness import (
-    IS_ASSIGNED,
     LOADS,
     PLAN_CUSTOMER,
     day_loads,
     label_days,
+    overall_performance,
 )
-from visitplan.operators.skew import named, split_heavy
+from visitplan.operators.skew import Split, named, split_heavy
 
 
-def plan_leaderboard(plans: DataFrame, pairs: DataFrame, min_coverage: float = 0.95) -> DataFrame:
+def plan_leaderboard(plans: DataFrame, rows: DataFrame, min_coverage: float = 0.95) -> DataFrame:
     """Rank the plans by score, behind all that place at least ``min_coverage`` of the pairs."""
-    weeks = (
-        plans.groupBy("plan_name", F.expr(f"if({IS_ASSIGNED}, customerid, NULL) AS scored"))
-        .agg(*named(day_loads()))
-        .withColumn("fitness", F.when(F.isnotnull("scored"), F.greatest(*LOADS)))
+    tallies = (
+        _stacked(plans.where(HAS_PAIR), rows)
+        .map(_entries)
+        .union()
+        .groupBy("plan_name")
+        .agg(F.count_if("is_placed").alias("placed"), F.count("*").alias("entries"))
+        .withColumn("coverage", F.col("placed") / _of_nameless_plan("entries"))
     )
-    scores = weeks.groupBy("plan_name").agg(F.avg("fitness").alias("score"))
-    placed = _placements(plans, pairs).groupBy("plan_name").agg(F.count("*").alias("placed"))
-    coverage = F.try_divide("placed", pairs.agg(F.count("days")).scalar())
     audited = (
-        scores.join(placed, "plan_name", "left")
-        .fillna(0, "placed")
-        .withColumn("coverage", F.coalesce(coverage, F.lit(0.0)))
+        overall_performance(plans, "plan_name")
+        .withColumnRenamed("overall_performance", "score")
+        .join(tallies, "plan_name", "left")
+        .fillna(0, ["placed", "coverage"])
         .withColumn("qualified", F.col("coverage") >= min_coverage)
     )
-    # The unpartitioned window sees one row per plan.
+    # Both unpartitioned windows see one row per plan.
     ranking = Window.orderBy(F.desc("qualified"), F.asc_nulls_last("score"), "plan_name")
     place = F.row_number().over(ranking).alias("place")
     return audited.select("plan_name", "placed", "coverage", "qualified", "score", place)
 
 
-def best_plan_per_customer(plans: DataFrame, pairs: DataFrame) -> DataFrame:
+def best_plan_per_customer(plans: DataFrame, rows: DataFrame) -> DataFrame:
     """One schedule made of each customer's fittest plan among those that are sound for it.
 
-    A plan is sound if it places every pair of the customer and has no other row for it. The
-    pairs of a customer without a sound plan get no day.
+    A plan is sound if it places every pair of the customer and has no other row for it. Where
+    none is, the nameless plan is taken, which lists the pairs without days.
     """
-    weeks = plans.groupBy(*PLAN_CUSTOMER).agg(F.count("*").alias("size"), *named(day_loads()))
-    placed = _placements(plans, pairs).groupBy(*PLAN_CUSTOMER).agg(F.count("*").alias("placed"))
-    needed = pairs.groupBy("customerid").agg(F.count("days").alias("needed"))
-    sound = (
-        weeks.join(placed, list(PLAN_CUSTOMER))
-        .join(needed, "customerid")
-        .where("size = placed AND placed = needed")
-    )
-    week = F.struct(F.greatest(*LOADS).cast("int").alias("fitness"), "plan_name")
-    chosen = sound.groupBy("customerid").agg(F.min(week).alias("best"))
-
-    # The pairs come along as a plan without a name, which is chosen where no other is.
-    options = plans.where(HAS_PAIR).unionByName(pairs.select(*PAIR), allowMissingColumns=True)
-    offered = split_heavy(options, "customerid").join(chosen, "left").union()
-    taken = label_days(offered.where("plan_name <=> best.plan_name"))
-    return taken.select(*PAIR, "day", "best.fitness", "plan_name")
-
-
-def _placements(plans: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs for which a plan has exactly one row, and that on a valid day."""
-    entries = (
-        plans.where(HAS_PAIR)
-        .groupBy("plan_name", *PAIR)
-        .agg(F.count("*").alias("copies"), F.max("day_id").alias("day_id"))
-    )
-    return entries.where("copies = 1").join(pairs, PAIR).where(has_day("days", "day_id"))
 
+    def choose(stacked: DataFrame) -> DataFrame:
+        weeks = _entries(stacked).groupBy(*PLAN_CUSTOMER)
+        tallies = weeks.agg(
+            F.count("*").alias("entries"),
+            F.every("is_placed").alias("all_placed"),
+            F.greatest(*day_loads().values()).cast("int").alias("fitness"),
+        ).withColumn("pairs", _of_nameless_plan("entries", "customerid"))
+        best = "min(struct(fitness, plan_name)) FILTER (WHERE all_placed AND entries = pairs)"
+        return tallies.groupBy("customerid").agg(F.expr(best).alias("best"))
+
+    def take(offered: DataFrame) -> DataFrame:
+        taken = offered.where("plan_name <=> best.plan_name")
+        return taken.select(*PAIR, "day_id", "best.fitness", "plan_name").distinct()
 
-def pick_position_bias(plans: DataFrame, pairs: DataFrame) -> DataFrame:
+    stacked = _stacked(plans.where("customerid IS NOT NULL"), rows)
+    schedule = label_days(stacked.join(stacked.map(choose)).map(take).union())
+    return schedule.select(*PAIR, "day", "fitness", "plan_name")
+
+
+def pick_position_bias(plans: DataFrame, rows: DataFrame) -> DataFrame:
     """How often each plan picks the first, second, ... valid day, with a chi-square statistic."""
-    picks = (
-        plans.where(HAS_PAIR)
-        .groupBy("plan_name", *PAIR, "day_id")
-        .agg(F.count("*").alias("copies"))
-        .join(pairs.where("bit_count(days) > 1"), PAIR)
-        .where(has_day("days", "day_id"))
-        .withColumn("slot", F.expr("bit_count(days & (shiftleft(1, day_id) - 1))"))
-    )
+
+    def picks(stacked: DataFrame) -> DataFrame:
+        entries = stacked.groupBy(*PAIR, "plan_name", "day_id").agg(
+            F.count("*").alias("copies"), F.bit_or("days").alias("days")
+        )
+        return entries.withColumn("days", _of_nameless_plan("days", *PAIR))
+
     by_slot = ", ".join(f"sum(if(slot = {slot}, copies, 0))" for slot in DAY_IDS)
-    counted = picks.groupBy("plan_name", F.bit_count("days").alias("valid_count")).agg(
-        F.expr(f"array({by_slot}) AS slots"), F.sum("copies").alias("total")
+    counted = (
+        _stacked(plans.where(HAS_PAIR), rows)
+        .map(picks)
+        .union()
+        .where(has_day("days", "day_id") & (F.bit_count("days") > 1))
+        .withColumn("slot", F.expr("bit_count(days & (shiftleft(1, day_id) - 1))"))
+        .groupBy("plan_name", F.bit_count("days").alias("valid_count"))
+        .agg(F.expr(f"array({by_slot}) AS slots"), F.sum("copies").alias("total"))
     )
     groups = counted.withColumns(
         {"slots": F.expr("slice(slots, 1, valid_count)"), "even": F.expr("total / valid_count")}
@@ -96,3 +99,64 @@ def pick_position_bias(plans: DataFrame, pairs: DataFrame) -> DataFrame:
         "picks / total AS share",
         "aggregate(slots, 0D, (chi, seen) -> chi + pow(seen - even, 2) / even) AS chi_square",
     )
+
+
+def schedule_moves(plans: DataFrame, incumbent: DataFrame) -> DataFrame:
+    """How many pairs each plan moves from which day to which; day 0 means not scheduled.
+
+    Both inputs are assigned rows, and a pair counts on its earliest day. What a plan drops is
+    what the incumbent holds less what the plan keeps, so the incumbent is not copied per plan.
+    """
+
+    def moved_or_dropped(name: str) -> Column:
+        dropped = _of_nameless_plan(name, "from_day", "to_day") - F.col(name)
+        return F.when(F.col("to_day") > 0, F.col(name)).otherwise(dropped)
+
+    stacked = _stacked(plans.where(HAS_PAIR), incumbent.select(*PAIR, "day_id"))
+    kept = _total_moves(stacked.map(_kept_per_customer).union())
+    # A plan may keep nothing of some day, and needs a row that says so.
+    columns = "from_day, to_day, offers, customers"
+    nothing = ", ".join(f"{day}, 0, 0L, 0L" for day in DAY_IDS)
+    padded = kept.selectExpr("plan_name", f"stack(7, {columns}, {nothing}) AS ({columns})")
+    return (
+        _total_moves(padded)
+        .withColumns({name: moved_or_dropped(name) for name in ("offers", "customers")})
+        .where("plan_name IS NOT NULL AND offers > 0")
+    )
+
+
+def _kept_per_customer(stacked: DataFrame) -> DataFrame:
+    """Each customer's moves. ``to_day`` 0 holds the pairs kept, and 1 customer if that is all."""
+    entries = stacked.groupBy(*PAIR, "plan_name").agg(F.min("day_id").alias("day_id"))
+    to_days = ", ".join(f"{day}, {load}, int({load} > 0)" for day, load in zip(DAY_IDS, LOADS))
+    cells = f"stack(7, 0, kept, int(kept = held), {to_days}) AS (to_day, offers, customers)"
+    return (
+        entries.withColumn("from_day", F.zeroifnull(_of_nameless_plan("day_id", *PAIR)))
+        .groupBy(*PLAN_CUSTOMER, "from_day")
+        .agg(F.count("*").alias("kept"), *named(day_loads()))
+        .withColumn("held", _of_nameless_plan("kept", "customerid", "from_day"))
+        .selectExpr("plan_name", "from_day", cells)
+    )
+
+
+def _total_moves(moves: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("offers", "customers")]
+    return moves.groupBy("plan_name", "from_day", "to_day").agg(*totals)
+
+
+def _stacked(plans: DataFrame, nameless: DataFrame) -> Split:
+    stacked = plans.unionByName(nameless.where(HAS_PAIR), allowMissingColumns=True)
+    return split_heavy(stacked, "customerid").colocate()
+
+
+def _of_nameless_plan(column: str, *keys: str) -> Column:
+    return F.max(F.when(F.isnull("plan_name"), F.col(column))).over(Window.partitionBy(*keys))
+
+
+def _entries(stacked: DataFrame) -> DataFrame:
+    """One row per plan and key. It ``is_placed`` if the plan has it once, on a valid day."""
+    entries = stacked.groupBy(*PAIR, "plan_name").agg(
+        F.expr("if(count(*) = 1, max(day_id), NULL) AS day_id"), F.bit_or("days").alias("days")
+    )
+    valid = entries.withColumn("days", _of_nameless_plan("days", *PAIR))
+    return valid.withColumn("is_placed", has_day("days", "day_id"))

@@ -6,7 +6,7 @@ After `day_availability` a customer is at most six rows, so the windows here are
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitplan.functions.days import DAY_COLUMNS, DAY_IDS, day_list
+from visitplan.functions.days import DAY_COLUMNS, by_day, day_list
 from visitplan.functions.weights import AVAILABLE, day_counts, day_weight, week_totals
 from visitplan.operators.eligibility import PAIR
 from visitplan.operators.skew import Split, named, split_heavy
@@ -18,9 +18,8 @@ def day_availability(rows: DataFrame, copies: str = "1") -> DataFrame:
     Each row counts ``copies`` times; a negative number takes a product back.
     """
     counts = rows.groupBy("customerid").agg(*named(day_counts(copies)))
-    by_day = ", ".join(f"{day}, {count}" for day, count in zip(DAY_IDS, AVAILABLE))
-    days = F.expr(f"stack(6, {by_day}) AS (day_id, available)")
-    return counts.select("customerid", days, *named(week_totals())).where("available > 0")
+    days = counts.select("customerid", by_day(AVAILABLE, "available"), *named(week_totals()))
+    return days.where("available > 0")
 
 
 def scarcity_scores(availability: DataFrame) -> DataFrame:

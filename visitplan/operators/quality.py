@@ -25,12 +25,12 @@ def judge_rows(raw: DataFrame) -> DataFrame:
             WHEN greatest({", ".join(DAY_COLUMNS)}) = 0 THEN 'no_valid_day'
         END""")
     typed = raw.select(*named(typed_columns()), F.struct(*ELIGIBILITY_COLUMNS).alias("original"))
-    checked = typed.withColumn("verdict", fault)
-    counted = split_heavy(checked.where("verdict IS NULL"), *PAIR).with_totals(
-        {"copies": F.count("*")}
-    )
-    sound = counted.union().withColumn("verdict", F.expr("if(copies > 1, 'repeated_key', 'ok')"))
-    return sound.drop("copies").unionByName(checked.where("verdict IS NOT NULL"))
+    # Faulty rows take the same route under stand-in keys, so that the text is parsed only once.
+    keys = {"id_key": F.expr("nvl(customerid, 0)"), "product_key": F.expr("nvl(product, '')")}
+    checked = split_heavy(typed.withColumns({"fault": fault, **keys}), *keys)
+    counted = checked.with_totals({"sound_copies": F.count_if(F.isnull("fault"))}).union()
+    verdict = F.expr("nvl(fault, if(sound_copies > 1, 'repeated_key', 'ok')) AS verdict")
+    return counted.select(*typed.columns, verdict)
 
 
 def quality_report(raw: DataFrame) -> DataFrame:

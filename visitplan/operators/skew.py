@@ -16,34 +16,44 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from visitplan.sources.scratch import materialize
 
 HEAVY_ROWS_SETTING = "spark.visitplan.heavyRows"
-DEFAULT_HEAVY_ROWS = 50_000
+MIN_HEAVY_ROWS = 50_000
 MAX_HEAVY_KEYS = 4_096
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 def split_heavy(rows: DataFrame, *keys: str, like: DataFrame | None = None) -> Split:
-    """Route rows by the size of their key. This runs one job that counts the keys.
+    """Route rows by the size of their key. This runs a job that counts the keys.
 
     ``like`` names a table that is cheaper to count and has the same heavy keys, such as the
     rows before they were deduplicated. The count chooses routes and never affects a result.
     """
-    threshold = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
     # A plain id is tested as it is, which lets Parquet skip the row groups without heavy keys.
-    is_plain_id = keys == ("customerid",)
-    key = F.col(keys[0]) if is_plain_id else F.xxhash64(*keys)
-    sizes = (rows if like is None else like).groupBy(key.alias("key")).count()
-    largest = sizes.where(f"count > {threshold} AND key IS NOT NULL").orderBy(F.desc("count"))
-    heavy_keys = [row.key for row in largest.take(MAX_HEAVY_KEYS)]
-    if not heavy_keys:
-        return Split(keys, rows)
-    return _routed(rows, keys, key.isNotNull() & key.isin(heavy_keys))
+    key = F.col("customerid") if keys == ("customerid",) else F.xxhash64(*keys)
+    heavy_keys = _heavy_keys((rows if like is None else like).select(key.alias("key")))
+    return _routed(rows, keys, key.isNotNull() & key.isin(heavy_keys) if heavy_keys else None)
+
+
+def _heavy_keys(keys: DataFrame) -> list[int]:
+    """The keys with more rows than the setting names or, by default, than a task should get.
+
+    That is more than `MIN_HEAVY_ROWS` and more than an average shuffle partition.
+    """
+    settings = keys.sparkSession.conf
+    fixed = settings.get(HEAVY_ROWS_SETTING, None)
+    sizes = keys.dropna().groupBy("key").count()
+    large = sizes.where(F.col("count") > int(fixed or MIN_HEAVY_ROWS))
+    largest = large.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
+    average = 0
+    if largest and not fixed:
+        average = keys.count() / int(settings.get("spark.sql.shuffle.partitions"))
+    return [key for key, size in largest if size > average]
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -68,18 +78,26 @@ class Split:
         """All rows as one table again."""
         return self.light if self.heavy is None else self.light.unionByName(self.heavy)
 
+    def route(self, other: DataFrame) -> Split:
+        """Split another table with the same key columns in the same way."""
+        return _routed(other, self.keys, self.is_heavy)
+
     def colocate(self) -> Split:
         """Shuffle the light rows by key once, so that no later step on the key has to."""
         return replace(self, light=self.light.repartition(*self.keys))
 
     def map(self, step: Step) -> Split:
-        """Apply a step that keeps keys apart and gathers none: projections and aggregates."""
+        """Apply a step that keeps keys apart, and aggregates a key before it gathers it."""
         return self._each(step, step)
 
+    def distinct(self) -> Split:
+        """Drop repeated rows, leaving the light ones together by key."""
+        return self.colocate().map(lambda rows: rows.distinct())
+
     def join(self, per_key: Split | DataFrame, how: str = "inner") -> Split:
         """Join a table with at most one row per key, or a split derived from this one."""
         if isinstance(per_key, DataFrame):
-            per_key = _routed(per_key, self.keys, self.is_heavy)
+            per_key = self.route(per_key)
         return self._each(
             lambda rows: rows.join(per_key.light, list(self.keys), how),
             lambda rows: rows.join(F.broadcast(per_key.heavy), list(self.keys), how),
@@ -157,5 +175,5 @@ def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(ordered.withColumns(numbers))
 
 
-def _earlier_ranges(group: Sequence[str]):
+def _earlier_ranges(group: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,71 +1,59 @@
-"""The heuristic under several seeds. The runs are columns, so no row is copied per run."""
+"""The heuristic under several seeds.
 
-from collections.abc import Iterable, Mapping
+Rows are repeated per run only inside a task, on their way into an aggregate, so the shuffle does
+not grow with the number of runs.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitplan.functions.days import day_name
 from visitplan.operators.eligibility import PAIR
-from visitplan.operators.fitness import LOADS, day_loads
-from visitplan.operators.heuristic import REPLAYABLE, Heuristic, pick_days
+from visitplan.operators.fitness import customer_fitness, label_days
+from visitplan.operators.heuristic import REPLAYABLE, Heuristic
 from visitplan.operators.profile import with_day_counts
-from visitplan.operators.skew import Split, named, split_heavy
+from visitplan.operators.skew import Split, split_heavy
 
-# Run r adds r times this step to both seeds.
-SEED_STEP = 100
-
-
-def fitness_by_run(rows: DataFrame, runs: Mapping[str, Heuristic]) -> DataFrame:
-    """Per customer, the array ``fitnesses`` with one entry for each run, in order."""
-    loads = named(_loads(runs))
-    counted = _picked(rows, runs).map(lambda part: part.groupBy("customerid").agg(*loads))
-    return counted.union().select("customerid", _fitnesses(runs).alias("fitnesses"))
+# What each run adds to both seeds.
+_SEED_SHIFT = "100 * run"
 
 
 def seed_sensitivity(
     rows: DataFrame, runs: int = 10, heuristic: Heuristic = REPLAYABLE
 ) -> DataFrame:
     """Score each run, and count the customers who fare better and worse than in run 0."""
-    per_run = fitness_by_run(rows, _reseeded(heuristic, runs)).selectExpr(
-        "posexplode(fitnesses) AS (run, fitness)", "fitnesses[0] AS first_fitness"
-    )
-    return per_run.groupBy("run").agg(
-        F.avg("fitness").alias("overall_performance"),
-        F.max("fitness").alias("worst_fitness"),
-        F.expr("count_if(fitness < first_fitness) AS better"),
-        F.expr("count_if(fitness > first_fitness) AS worse"),
+    first = F.first("fitness").over(Window.partitionBy("customerid").orderBy("run"))
+    return (
+        _fitness_by_run(with_day_counts(split_heavy(rows, "customerid")), runs, heuristic)
+        .map(lambda part: part.withColumn("first_fitness", first))
+        .union()
+        .groupBy("run")
+        .agg(
+            F.avg("fitness").alias("overall_performance"),
+            F.max("fitness").alias("worst_fitness"),
+            F.expr("count_if(fitness < first_fitness) AS better"),
+            F.expr("count_if(fitness > first_fitness) AS worse"),
+        )
     )
 
 
 def best_of_draws(rows: DataFrame, runs: int = 10, heuristic: Heuristic = REPLAYABLE) -> DataFrame:
     """Give each customer the week of its best run, the first on a tie, and name that ``run``."""
-    trials = _reseeded(heuristic, runs)
-    best = (
-        _picked(rows, trials)
-        .with_totals(_loads(trials))
-        .union()
-        .withColumn("fitnesses", _fitnesses(trials))
-        .withColumn("run", F.expr("int(array_position(fitnesses, array_min(fitnesses))) - 1"))
-    )
-    day = day_name(f"array({', '.join(trials)})[run]").alias("day")
-    return best.select(*PAIR, day, F.expr("fitnesses[run] AS fitness"), "run")
 
+    def best_run(weeks: DataFrame) -> DataFrame:
+        best = F.min(F.struct("fitness", "run")).alias("best")
+        return weeks.groupBy("customerid").agg(best).select("customerid", "best.*")
 
-def _reseeded(heuristic: Heuristic, runs: int) -> dict[str, Heuristic]:
-    if runs < 1:
-        raise ValueError("At least one run is needed")
-    return {f"run_{run}": heuristic.reseeded(SEED_STEP * run) for run in range(runs)}
-
+    profiled = with_day_counts(split_heavy(rows, "customerid"))
+    chosen = profiled.join(_fitness_by_run(profiled, runs, heuristic).map(best_run)).union()
+    return label_days(heuristic.pick(chosen, _SEED_SHIFT)).select(*PAIR, "day", "fitness", "run")
 
-def _picked(rows: DataFrame, runs: Mapping[str, Heuristic]) -> Split:
-    return with_day_counts(split_heavy(rows, "customerid")).map(lambda part: pick_days(part, runs))
 
+def _fitness_by_run(profiled: Split, runs: int, heuristic: Heuristic) -> Split:
+    if runs < 1:
+        raise ValueError("At least one run is needed")
 
-def _loads(runs: Iterable[str]) -> dict[str, Column]:
-    return {name: load for run in runs for name, load in day_loads(run, f"{run}_").items()}
-
+    def score(rows: DataFrame) -> DataFrame:
+        repeated = rows.withColumn("run", F.expr(f"explode(sequence(0, {runs - 1}))"))
+        return customer_fitness(heuristic.pick(repeated, _SEED_SHIFT), ["customerid", "run"])
 
-def _fitnesses(runs: Iterable[str]) -> Column:
-    weeks = (", ".join(f"{run}_{load}" for load in LOADS) for run in runs)
-    return F.expr("array({})".format(", ".join(f"int(greatest({week}))" for week in weeks)))
+    return profiled.map(score)

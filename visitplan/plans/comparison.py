@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitplan.operators import comparison, plan_review, reports
 from visitplan.plans.common_sql import GRADE, INCUMBENT, KEYED, NAMES, PAIRS, PLANS
-from visitplan.plans.inputs import load_assigned, load_pairs, load_plans
+from visitplan.plans.inputs import load_assigned, load_plans, load_rows
 from visitplan.sources.tables import load_table
 
 _PLACED = """placed AS (
@@ -50,7 +50,7 @@ PLAN_HEAD_TO_HEAD_SQL = f"""
 
 def schedule_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products each plan would move from which day to which."""
-    return comparison.schedule_moves(load_plans(spark, data_dir), load_assigned(spark, data_dir))
+    return plan_review.schedule_moves(load_plans(spark, data_dir), load_assigned(spark, data_dir))
 
 
 SCHEDULE_MOVES_SQL = f"""
@@ -70,7 +70,7 @@ SCHEDULE_MOVES_SQL = f"""
 def plan_leaderboard(spark: SparkSession, data_dir: str, min_coverage: float = 0.95) -> DataFrame:
     """The plans ranked so that none can win by leaving products out."""
     plans = load_table(spark, data_dir, "candidate_schedules")
-    return plan_review.plan_leaderboard(plans, load_pairs(spark, data_dir), min_coverage)
+    return plan_review.plan_leaderboard(plans, load_rows(spark, data_dir), min_coverage)
 
 
 PLAN_LEADERBOARD_SQL = f"""
@@ -88,7 +88,7 @@ PLAN_LEADERBOARD_SQL = f"""
 def best_plan_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """One schedule made of each customer's best week that passes the audit."""
     plans = load_table(spark, data_dir, "candidate_schedules")
-    return plan_review.best_plan_per_customer(plans, load_pairs(spark, data_dir))
+    return plan_review.best_plan_per_customer(plans, load_rows(spark, data_dir))
 
 
 BEST_PLAN_PER_CUSTOMER_SQL = f"""
@@ -108,7 +108,7 @@ BEST_PLAN_PER_CUSTOMER_SQL = f"""
 
 def pick_position_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each planner picks evenly among valid days or favours some positions."""
-    return plan_review.pick_position_bias(load_plans(spark, data_dir), load_pairs(spark, data_dir))
+    return plan_review.pick_position_bias(load_plans(spark, data_dir), load_rows(spark, data_dir))
 
 
 PICK_POSITION_BIAS_SQL = f"""

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from visitplan.learning import acceptance, day_weights, imputation, segments, tuned_schedule
-from visitplan.plans.inputs import load_assigned, load_pairs, load_rows
+from visitplan.plans.inputs import load_assigned, load_rows
 from visitplan.sources.tables import load_table, load_tables
 
 
@@ -16,8 +16,7 @@ def customer_day_segments(spark: SparkSession, data_dir: str, count: int = 8) ->
 
 def learn_day_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roulette weights that best explain the days of the existing schedule."""
-    assigned, pairs = load_assigned(spark, data_dir), load_pairs(spark, data_dir)
-    return day_weights.learn_day_weights(assigned, pairs)
+    return day_weights.learn_day_weights(load_assigned(spark, data_dir), load_rows(spark, data_dir))
 
 
 def impute_missing_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,17 +59,19 @@ def week_of(quotas: str) -> Column:
     return F.expr(f"aggregate({quotas}, array_repeat(0L, 6), {add})")
 
 
-def with_quota(pairs: Split, solved: Split | DataFrame) -> DataFrame:
+def with_quota(pairs: Split, solved: Split) -> DataFrame:
     """Each pair with its ``rank`` in its class and that class's entry of ``quotas``.
 
     The other columns of the customer's solution come along.
     """
-    ranked = pairs.with_rank(["product"], within=_CLASS).join(solved).union()
-    position = "array_position(arrays_zip(classes.days, classes.start_day), (days, start_day))"
-    return ranked.withColumn("quota", F.expr(f"quotas[int({position}) - 1]"))
+    codes = F.expr("transform(classes, c -> 8 * c.days + c.start_day)")
+    indexed = solved.map(lambda customers: customers.withColumn("class_codes", codes))
+    ranked = pairs.with_rank(["product"], within=_CLASS).join(indexed).union()
+    position = "int(array_position(class_codes, 8 * days + start_day))"
+    return ranked.withColumn("quota", F.expr(f"quotas[{position} - 1]"))
 
 
-def deal(pairs: Split, solved: Split | DataFrame) -> DataFrame:
+def deal(pairs: Split, solved: Split) -> DataFrame:
     """Give each pair the ``day`` its rank falls on; null if its class's quotas run out first."""
-    edges = [" + ".join(f"quota[{earlier}]" for earlier in range(day)) for day in DAY_IDS]
-    return label_days(with_quota(pairs, solved).withColumn("day_id", day_reached("rank", edges)))
+    day_id = day_reached("rank", [f"quota[{day - 1}]" for day in DAY_IDS])
+    return label_days(with_quota(pairs, solved).withColumn("day_id", day_id))

@@ -7,32 +7,41 @@ from pyspark.sql import functions as F
 
 from visitplan.operators.comparison import grade_scores
 from visitplan.operators.eligibility import schedulable_rows
+from visitplan.operators.fitness import day_loads
 from visitplan.operators.heuristic import REPLAYABLE, Roulette
-from visitplan.operators.trials import fitness_by_run
+from visitplan.operators.profile import with_day_counts
 from visitplan.solvers.bounds import customer_bounds
 from visitplan.solvers.classes import fresh_pairs
 from visitplan.solvers.greedy import greedy_weeks
 
-_DRAWN = {"scarcity_draw": REPLAYABLE, "plain_draw": replace(REPLAYABLE, roulette=Roulette.NONE)}
-
 
 def compare_methods(eligibility: DataFrame, incumbent: DataFrame) -> DataFrame:
     """Score two random and two load-aware methods, and grade each against the incumbent.
 
     The load-aware scores come from counts alone; their schedules are never dealt out.
     """
-    drawn = fitness_by_run(schedulable_rows(eligibility), _DRAWN)
-    solved = greedy_weeks(fresh_pairs(eligibility).map(customer_bounds).union())
-    totals = _totals(drawn, {name: f"fitnesses[{at}]" for at, name in enumerate(_DRAWN)}).union(
-        _totals(solved, {"greedy": "fitness", "optimal": "best_fitness"})
+    pairs = fresh_pairs(eligibility)
+    drawn = with_day_counts(pairs.route(schedulable_rows(eligibility))).map(_drawn_fitness).union()
+    solved = greedy_weeks(pairs.map(customer_bounds).union()).selectExpr(
+        "fitness AS greedy", "best_fitness AS optimal"
+    )
+    return grade_scores(_totals(drawn).union(_totals(solved)), incumbent)
+
+
+def _drawn_fitness(profiled: DataFrame) -> DataFrame:
+    plain = replace(REPLAYABLE, roulette=Roulette.NONE).pick(profiled)
+    both = REPLAYABLE.pick(plain.withColumnRenamed("day_id", "plain_day"))
+    customers = both.groupBy("customerid").agg(
+        F.greatest(*day_loads("day_id").values()).alias("scarcity_draw"),
+        F.greatest(*day_loads("plain_day").values()).alias("plain_draw"),
     )
-    return grade_scores(totals, incumbent)
+    return customers.drop("customerid")
 
 
-def _totals(customers: DataFrame, fitness_by_method: dict[str, str]) -> DataFrame:
-    """One row of score totals per method, even if there are no customers."""
+def _totals(fitness: DataFrame) -> DataFrame:
+    """One row of score totals per column of customer fitness, even if there are no customers."""
     methods = ", ".join(
-        f"named_struct('method', '{method}', 'customers', count(*), 'points', sum({fitness}))"
-        for method, fitness in fitness_by_method.items()
+        f"named_struct('method', '{method}', 'customers', count(*), 'points', sum({method}))"
+        for method in fitness.columns
     )
-    return customers.agg(F.expr(f"array({methods}) AS methods")).select(F.inline("methods"))
+    return fitness.agg(F.expr(f"array({methods}) AS methods")).select(F.inline("methods"))

@@ -14,7 +14,7 @@ from visitplan.operators.accounts import with_account
 from visitplan.operators.eligibility import PAIR
 from visitplan.operators.skew import split_heavy
 from visitplan.solvers import kernels
-from visitplan.solvers.bounds import DAY_SETS, customer_bounds, per_day
+from visitplan.solvers.bounds import customer_bounds, per_day
 from visitplan.solvers.classes import deal, fresh_pairs, run_kernel
 from visitplan.solvers.exact import fit_classes
 from visitplan.sources.scratch import materialize
@@ -48,9 +48,10 @@ def territory_balanced_schedule(
             f"{_FLOORS} AS floors",
         )
     )
-    weeks = _member_weeks(customers.selectExpr("team", "customerid AS member", "floors"), block_size)
-    planned = customers.join(weeks.drop("team"), F.col("customerid") == F.col("member"))
-    dealt = deal(pairs, fit_classes(planned, "week"))
+    members = customers.selectExpr("team", "customerid AS member", "floors")
+    weeks = _member_weeks(members, block_size).withColumnRenamed("member", "customerid")
+    solved = fit_classes(customers.join(weeks, "customerid"), "week").drop("team", "floors", "week")
+    dealt = deal(pairs, pairs.route(materialize(solved)))
     return dealt.select(*PAIR, "day", "fitness", "territory_id", "territory_peak")
 
 
@@ -69,7 +70,7 @@ def _member_weeks(members: DataFrame, block_size: int) -> DataFrame:
 
 
 def _solve_teams(members: DataFrame) -> DataFrame:
-    peak = F.expr(f"array_max(transform({DAY_SETS}, s -> {per_day('floors[s]', 's')}))")
+    peak = F.expr(f"array_max(transform(floors, (n, s) -> if(s = 0, 0, {per_day('n', 's')})))")
     teams = _pooled(members, "team").withColumn("territory_peak", peak)
     return _divided(teams.withColumn("week", F.array_repeat("territory_peak", 6)))
 
@@ -78,8 +79,8 @@ def _pooled(members: DataFrame, *keys: str) -> DataFrame:
     """Bounded groups of ``members`` with their summed ``floors``, sorted so that retries agree."""
     listed = F.sort_array(F.collect_list(F.struct("member", "floors"))).alias("members")
     summed = F.expr(f"""
-        aggregate(members, array_repeat(0L, {WHOLE_WEEK + 1}), (total, m) ->
-            zip_with(total, m.floors, (so_far, more) -> so_far + more))""")
+        transform(sequence(0, {WHOLE_WEEK}), s ->
+            aggregate(members, 0L, (total, m) -> total + m.floors[s]))""")
     return members.groupBy(*keys).agg(listed).withColumn("floors", summed)
 
 

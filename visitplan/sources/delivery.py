@@ -19,6 +19,7 @@ EXACT_CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 _LINE_BY_LINE_CSV = {"header": True, "escape": '"'}
+_MAX_ROWS_PER_FILE = 4_000_000
 
 
 class MissingColumnError(ValueError):
@@ -26,9 +27,15 @@ class MissingColumnError(ValueError):
 
 
 def stage_delivery(raw: DataFrame) -> str:
-    """Write eligibility text as multiline CSV files in scratch space, and return their folder."""
-    path = f"{scratch_folder(raw.sparkSession, 'delivery')}/csv"
-    raw.select(*ELIGIBILITY_COLUMNS).write.options(**EXACT_CSV).csv(path)
+    """Write eligibility text as multiline CSV files in scratch space, and return their folder.
+
+    Such files cannot be split between tasks, so there is one for each core, or more.
+    """
+    spark = raw.sparkSession
+    path = f"{scratch_folder(spark, 'delivery')}/csv"
+    per_file = min(raw.count() // spark.sparkContext.defaultParallelism + 1, _MAX_ROWS_PER_FILE)
+    writer = raw.select(*ELIGIBILITY_COLUMNS).write.option("maxRecordsPerFile", per_file)
+    writer.options(**EXACT_CSV).csv(path)
     return path
 
 

@@ -91,6 +91,10 @@ class KeyedTable:
             rows = self._not_cleared(rows, self._scan(folders[1:]))
         return rows.select(*self._columns)
 
+    def unmerged(self) -> DataFrame:
+        """The stored rows, replaced ones included: a cheap stand-in for sizes and maxima."""
+        return self._scan(self._in_force(None)).where("_live").select(*self._columns)
+
     def _patch(self, patch: DataFrame, version: int) -> str:
         earlier = self._in_force(version)
         if len(earlier) <= self._max_patches:

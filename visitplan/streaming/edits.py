@@ -40,10 +40,13 @@ class LiveDayProfile(StreamJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         edits = self._eligibility.merge(batch, version)
+        replaced = self._eligibility.pairs(before=version).join(edits, PAIR, "left_semi")
         touched = edits.select("customerid").distinct()
         before = self._profile.read(before=version).join(touched, "customerid", "left_semi")
-        counts = before.select("customerid", only_day("day_id").alias("days"), "available").union(
-            edits.select("customerid", F.expr("stack(2, nvl(days, 0), 1, nvl(previous_days, 0), -1)"))
+        counts = (
+            before.select("customerid", only_day("day_id").alias("days"), "available")
+            .union(edits.selectExpr("customerid", "nvl(days, 0)", "1"))
+            .union(replaced.selectExpr("customerid", "days", "-1"))
         )
         self._profile.replace(touched, day_weights(day_availability(counts, "available")), version)
 

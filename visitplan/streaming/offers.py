@@ -150,4 +150,4 @@ def _same_period(stored: AppendTable, arrived: DataFrame, date: str) -> DataFram
 
 def _offers_of(groups: DataFrame, keys: list[str], offers: DataFrame) -> Split:
     """All offers of some groups, once each, with the groups' other columns."""
-    return split_heavy(offers, *keys).join(groups).colocate().map(lambda part: part.distinct())
+    return split_heavy(offers, *keys).join(groups).distinct()
