@@ -12,10 +12,10 @@ from visitplan.sources.tables import SCHEMAS, table_path
 KEY_ACCOUNT = 7
 CUSTOMERS = [KEY_ACCOUNT, 0, -5, 3_000_000_000, -(2**63), 2**63 - 1, *range(100, 124)]
 # The last two sort one way by code point and the other way by UTF-16 unit.
-PRODUCTS = ["7", "007", "10", "9", "a", "A", " a", "", "-", "x,y", 'say "hi"', "back\\slash"]
+PRODUCTS = ["7", "007", "10", "9", "a", "A", " a", "", "-", "x,y", 'say "hi"', "back\\slash", "\0"]
 PRODUCTS += ["two\nlines", "cr\r\nlf", "\ttab", "é", "e\u0301", "b" * 2500, "Ａ", "\U0001f600"]
 ID_TEXTS = ["+0007", " 7 ", "7.", "7.9", "-5.5", "-0", "4.92E+08", "1,494", "７", "7\n", "\t7"]
-ID_TEXTS += [".5", "+", "", " ", None, str(2**63), "0" * 40 + "7", "CustomerId"]
+ID_TEXTS += [".5", "+", "", " ", None, str(2**63), "0" * 40 + "7", "CustomerId", "#7", "\0"]
 FLAG_TEXTS = ["1.0", "0.5", "+1", " 1 ", "2", "-1", "x", "true", "", None, str(2**31), "01"]
 DAY_TEXTS = [" monday ", "TUESDAY", "Tue", "Sunday", "", None, "FRİDAY", "Friday\t"]
 HEADER = "CustomerId,product,MONDAY,TUESDAY,WEDNESDAY,THURSDAY,FRIDAY,SATURDAY"

@@ -109,8 +109,8 @@ def run_sql(sql, data_dir):
 
 
 def assert_same_table(result, expected):
-    """A DataFrame equals an Arrow table in names, types and rows, up to order and rounding."""
-    actual = result.toArrow()
+    """A result equals an Arrow table in names, types and rows, up to order and rounding."""
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):

@@ -60,12 +60,12 @@ def test_a_rerun_replaces_the_schedule_whole_and_a_stopped_one_not_at_all(spark,
 
 
 def test_validation_stores_sound_rows_and_quarantines_the_original_text(spark, output):
-    good, odd = (" 1 ", "a", "1.0", "0", "0", "0", "0", "0"), ("2", " a", "x", "1", "0", "0", "0", "")
+    good = (" 1 ", "a", "1.0", "0", "0", "0", "0", "0")
+    odd = ("2", " a", "x", "1", "0", "0", "0", "")
     cleaning.validate_delivery(table(spark, "eligibility_raw", [good, odd]), output)
     folder = Versions(spark, output).latest()
-    sound, quarantined = (
-        spark.read.parquet(f"{folder}/outcome={name}").collect() for name in ("sound", "quarantined")
-    )
+    sound = spark.read.parquet(f"{folder}/outcome=sound").collect()
+    quarantined = spark.read.parquet(f"{folder}/outcome=quarantined").collect()
     assert [row[:8] for row in sound] == [(1, "a", 1, 0, 0, 0, 0, 0)]
     assert [(tuple(row.original), row.verdict) for row in quarantined] == [(odd, "bad_flag")]
 
@@ -88,8 +88,9 @@ def test_published_lists_are_plain_csv_without_stale_lines(spark, output):
     name, product = ' Café "Zed", Ltd', 'x,"y"\\'
     accounts = table(spark, "accounts", [(1, name, "North", 4)])
     rows = [(1, product, "monday"), (1, product, "Monday"), (1, "b", "Tue"), (None, "c", "Friday")]
-    for schedule in ([(1, "old", "Friday")], rows):
-        publishing.publish_visit_lists(table(spark, "incumbent_schedule", schedule), accounts, output)
+    for planned in ([(1, "old", "Friday")], rows):
+        schedule = table(spark, "incumbent_schedule", planned)
+        publishing.publish_visit_lists(schedule, accounts, output)
 
     folder = Path(Versions(spark, output).latest())
     [file] = folder.rglob("*.csv")

@@ -1,9 +1,11 @@
 """Every named query against its equivalent SQL, or against itself where there is none."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests import odd_tables
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import assert_same_table, run_sql
 from visitplan.operators.skew import HEAVY_ROWS_SETTING
 from visitplan.plans.catalog import EQUIVALENT_SQL, QUERIES
 
@@ -22,36 +24,58 @@ ROWS_FROM_NOTHING = {"score_built_schedule": 1, "compare_methods": 4, "learn_day
 
 
 @pytest.fixture(scope="module")
-def reversed_dir(spark, tmp_path_factory):
-    tables = {name: rows[::-1] for name, rows in odd_tables.generate().items()}
-    return odd_tables.write(tmp_path_factory.mktemp("reversed"), tables)
+def results(request, spark, small_dir, odd_dir, empty_dir, tmp_path_factory):
+    """Future results by case and query. Queries this small leave cores idle, so they overlap."""
+    backwards = {name: rows[::-1] for name, rows in odd_tables.generate().items()}
+    reversed_dir = odd_tables.write(tmp_path_factory.mktemp("reversed"), backwards)
+    other = spark.newSession()
+    for setting, value in OTHER_SESSION.items():
+        other.conf.set(setting, value)
+    cases = {
+        "sample": (spark, small_dir, EQUIVALENT_SQL),
+        "odd, reversed": (other, reversed_dir, QUERIES),
+        "odd": (spark, odd_dir, WITHOUT_SQL),
+        "empty": (spark, empty_dir, QUERIES),
+    }
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = {item.callspec.params["name"] for item in tests}
+
+    def run(name, session, folder):
+        return QUERIES[name](session, folder).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case, name): pool.submit(run, name, session, folder)
+        for case, (session, folder, names) in cases.items()
+        for name in names
+        if name in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EQUIVALENT_SQL)
-def test_matches_sql_on_sample_tables(spark, small_dir, name):
-    assert_same_table(QUERIES[name](spark, small_dir), run_sql(EQUIVALENT_SQL[name], small_dir))
+def test_matches_sql_on_sample_tables(results, small_dir, name):
+    assert_same_table(results["sample", name].result(), run_sql(EQUIVALENT_SQL[name], small_dir))
 
 
 @pytest.mark.parametrize("name", EQUIVALENT_SQL)
-def test_matches_sql_on_odd_tables_in_another_session(spark, odd_dir, name):
+def test_matches_sql_on_odd_tables_in_another_session(results, odd_dir, name):
     expected = run_sql(EQUIVALENT_SQL[name], odd_dir)
     assert expected.num_rows > 0
-    with settings(spark, OTHER_SESSION):
-        assert_same_table(QUERIES[name](spark, odd_dir), expected)
+    assert_same_table(results["odd, reversed", name].result(), expected)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_result_does_not_depend_on_row_order_or_session(spark, odd_dir, reversed_dir, name):
-    expected = QUERIES[name](spark, odd_dir).toArrow()
+def test_result_does_not_depend_on_row_order_or_session(results, name):
+    expected = results["odd", name].result()
     assert expected.num_rows > 0
-    with settings(spark, OTHER_SESSION):
-        assert_same_table(QUERIES[name](spark, reversed_dir), expected)
+    assert_same_table(results["odd, reversed", name].result(), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_empty_tables(results, empty_dir, name):
+    result = results["empty", name].result()
     if name in EQUIVALENT_SQL:
         assert_same_table(result, run_sql(EQUIVALENT_SQL[name], empty_dir))
     else:
-        assert len(result.collect()) == ROWS_FROM_NOTHING.get(name, 0)
+        assert result.num_rows == ROWS_FROM_NOTHING.get(name, 0)

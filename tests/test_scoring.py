@@ -19,7 +19,8 @@ SECOND_WEEK = [(2, "9", 6), (2, "10", 6), (2, "9", 6), (2, "tea", 1), (2, "jam",
 
 def test_each_customer_counts_once_in_the_score(spark):
     rows = [*FIRST_WEEK, *SECOND_WEEK, (None, "tea", 1), (3, "tea", 7), (3, "tea", None)]
-    assert tuple(fitness.overall_performance(table(spark, ASSIGNED, rows)).first()) == (2, 9, 3, 2.5)
+    score = fitness.overall_performance(table(spark, ASSIGNED, rows)).first()
+    assert tuple(score) == (2, 9, 3, 2.5)
 
 
 def test_grid_lists_products_in_text_order(spark, either_route, monkeypatch):

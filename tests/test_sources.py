@@ -34,11 +34,17 @@ def test_each_delivered_file_is_bound_by_its_own_header(spark, tmp_path):
     assert bag(read_eligibility(spark, str(tmp_path))) == Counter(expected)
 
 
+def test_multiline_values_survive_windows_line_ends(spark, tmp_path):
+    (tmp_path / "delivery.csv").write_bytes(f'{HEADER}\r\n1,"a\nb",1,0,0,0,0,0\r\n'.encode())
+    rows = read_eligibility(spark, str(tmp_path), multiline=True)
+    assert bag(rows) == Counter([("1", "a\nb", *MONDAY_ONLY)])
+
+
 def test_broken_lines_spoil_only_themselves(spark, tmp_path):
     lines = ['1,"open,1,0,0,0,0,0', "2,short", "3,long,1,0,0,0,0,0,9", "4,d,1,0,0,0,0,0"]
     (tmp_path / "delivery.csv").write_text("\n".join([HEADER, *lines]))
-    rows = read_eligibility(spark, str(tmp_path)).collect()
-    assert {row.customerid: row.monday for row in rows} == {"1": None, "2": None, "3": "1", "4": "1"}
+    mondays = read_eligibility(spark, str(tmp_path)).select("customerid", "monday")
+    assert dict(mondays.collect()) == {"1": None, "2": None, "3": "1", "4": "1"}
 
 
 @pytest.mark.parametrize(
@@ -74,8 +80,8 @@ def test_a_folder_of_branch_files_reads_like_a_table_of_them(spark, tmp_path, ei
 
 
 def test_headers_are_found_in_files_that_span_many_tasks(spark, tmp_path):
-    lines = [HEADER, *(f"{n},a,1,0,0,0,0,0" if n % 10 else "product,customerid" for n in range(200))]
-    (tmp_path / "large.csv").write_text("\n".join(lines))
+    lines = [f"{n},a,1,0,0,0,0,0" if n % 10 else "product,customerid" for n in range(200)]
+    (tmp_path / "large.csv").write_text("\n".join([HEADER, *lines]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 256}):
         for rows in (read_eligibility(spark, str(tmp_path)), read_files(spark, str(tmp_path))):
             assert bag(rows.select("product")) == {("a",): 180, ("customerid",): 20}

@@ -43,7 +43,9 @@ def deliver(job, feed, rows):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_job_stopped_mid_batch_resumes(spark, odd_dir, tmp_path, job_type, static, last_table, sql):
+def test_a_job_stopped_mid_batch_resumes(
+    spark, odd_dir, tmp_path, job_type, static, last_table, sql
+):
     inputs = {name: load_table(spark, odd_dir, name) for name in ("eligibility", "accounts")}
     inputs["assigned"] = load_assigned(spark, odd_dir)
     stream = replay_table(spark, odd_dir, job_type.feed_table)

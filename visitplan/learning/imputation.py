@@ -40,12 +40,12 @@ def impute_missing_flags(eligibility: DataFrame) -> DataFrame:
 
     unseen = pairs.map(lambda part: part.where(f"seen < {WHOLE_WEEK}")).join(customers).union()
     cells = _with_hints(unseen, cells=f"{WHOLE_WEEK} - seen")
-    chance = f"(nvl(bin_ones, 0) + {_PRIOR_CELLS} * day_rate) / (nvl(bin_cells, 0) + {_PRIOR_CELLS})"
+    blended_ones = f"nvl(bin_ones, 0) + {_PRIOR_CELLS} * day_rate"
     return cells.join(F.broadcast(learned), "bin", "left").selectExpr(
         *PAIR,
         "day_id",
         "if(getbit(known, day_id - 1) = 1, int(getbit(ones, day_id - 1)), NULL) AS truth",
-        f"{chance} AS probability",
+        f"({blended_ones}) / (nvl(bin_cells, 0) + {_PRIOR_CELLS}) AS probability",
     )
 
 
@@ -85,12 +85,13 @@ def _with_hints(rows: DataFrame, cells: str) -> DataFrame:
     def own(days: str) -> str:
         return f"getbit({days}, day_id - 1)"
 
-    def among_twins(days: str):
+    def among_twins(days: str) -> Column:
         add = f"(total, twin) -> total + twin.products * {own(f'twin.{days}')}"
         return F.expr(f"aggregate(twins, 0L, {add}) - {own(days)}")
 
     twins = F.expr("filter(patterns, p -> (p.seen_ones ^ seen_ones) & p.seen & other_days = 0)")
-    ones, known = f"day_ones[day_id - 1] - {own('seen_ones')}", f"day_cells[day_id - 1] - {own('seen')}"
+    ones = f"day_ones[day_id - 1] - {own('seen_ones')}"
+    known = f"day_cells[day_id - 1] - {own('seen')}"
     return (
         rows.withColumn("day_id", F.explode(day_ids(cells)))
         .withColumn("other_days", F.expr("seen & ~shiftleft(1, day_id - 1)"))

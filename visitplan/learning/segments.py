@@ -18,7 +18,8 @@ _SHARES = [f"share_{day}" for day in DAY_IDS]
 # Grid lines per unit to choose from. The coarsest grid has far fewer cells than are allowed.
 _RESOLUTIONS = (4, 8, 12, 16, 24, 32, 64, 256, 2**12, 2**30)
 _MAX_CELLS = 4_096
-_RESTARTS = 24
+# Restarts are the cheaper, and matter the more, the fewer cells there are.
+_RESTART_CELLS, _MAX_RESTARTS = 64_000, 500
 _MAX_PASSES = 100
 # Passes end once no more than this share of the customers would still change segment.
 _UNSETTLED_SHARE = 0.005
@@ -67,11 +68,15 @@ def _grid_summary(profiles: DataFrame) -> np.ndarray:
 def _best_start(points: np.ndarray, weights: np.ndarray, segments: int) -> np.ndarray:
     """The best centres of several weighted k-means++ runs on the grid summary."""
     random = np.random.default_rng(0)
-    runs = [_cluster(points, weights, min(segments, len(points)), random) for _ in range(_RESTARTS)]
+    restarts = min(_RESTART_CELLS // len(points), _MAX_RESTARTS)
+    runs = [_cluster(points, weights, min(segments, len(points)), random) for _ in range(restarts)]
     return min(runs, key=lambda run: run[0])[1]
 
 
-def _cluster(points, weights, segments, random) -> tuple[float, np.ndarray]:
+def _cluster(
+    points: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """One run's sum of squared distances, and its centres."""
     chosen, gaps = [], np.full(len(points), 2.0)
     for _ in range(segments):
         chosen.append(random.choice(len(points), p=weights * gaps / (weights @ gaps)))

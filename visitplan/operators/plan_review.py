@@ -8,7 +8,8 @@ has only a few rows per plan, across which a window passes the nameless plan's v
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitplan.functions.days import DAY_IDS, has_day
+from visitplan.functions.days import DAY_IDS, first_day, only_day
+from visitplan.functions.weights import day_counts
 from visitplan.operators.eligibility import HAS_PAIR, PAIR
 from visitplan.operators.fitness import (
     LOADS,
@@ -19,11 +20,13 @@ from visitplan.operators.fitness import (
 )
 from visitplan.operators.skew import Split, named, split_heavy
 
+_ON_VALID_DAY = "plan_name IS NOT NULL AND days & valid != 0"
+
 
 def plan_leaderboard(plans: DataFrame, rows: DataFrame, min_coverage: float = 0.95) -> DataFrame:
     """Rank the plans by score, behind all that place at least ``min_coverage`` of the pairs."""
     tallies = (
-        _stacked(plans.where(HAS_PAIR), rows)
+        _stacked(_day_sets(plans.where(HAS_PAIR)), rows)
         .map(_entries)
         .union()
         .groupBy("plan_name")
@@ -55,16 +58,17 @@ def best_plan_per_customer(plans: DataFrame, rows: DataFrame) -> DataFrame:
         tallies = weeks.agg(
             F.count("*").alias("entries"),
             F.every("is_placed").alias("all_placed"),
-            F.greatest(*day_loads().values()).cast("int").alias("fitness"),
+            F.greatest(*day_counts().values()).cast("int").alias("fitness"),
         ).withColumn("pairs", _of_nameless_plan("entries", "customerid"))
         best = "min(struct(fitness, plan_name)) FILTER (WHERE all_placed AND entries = pairs)"
         return tallies.groupBy("customerid").agg(F.expr(best).alias("best"))
 
     def take(offered: DataFrame) -> DataFrame:
         taken = offered.where("plan_name <=> best.plan_name")
-        return taken.select(*PAIR, "day_id", "best.fitness", "plan_name").distinct()
+        day_id = first_day("nvl2(plan_name, days, 0)").alias("day_id")
+        return taken.select(*PAIR, day_id, "best.fitness", "plan_name").distinct()
 
-    stacked = _stacked(plans.where("customerid IS NOT NULL"), rows)
+    stacked = _stacked(_day_sets(plans.where("customerid IS NOT NULL")), rows)
     schedule = label_days(stacked.join(stacked.map(choose)).map(take).union())
     return schedule.select(*PAIR, "day", "fitness", "plan_name")
 
@@ -73,19 +77,17 @@ def pick_position_bias(plans: DataFrame, rows: DataFrame) -> DataFrame:
     """How often each plan picks the first, second, ... valid day, with a chi-square statistic."""
 
     def picks(stacked: DataFrame) -> DataFrame:
-        entries = stacked.groupBy(*PAIR, "plan_name", "day_id").agg(
-            F.count("*").alias("copies"), F.bit_or("days").alias("days")
-        )
-        return entries.withColumn("days", _of_nameless_plan("days", *PAIR))
+        entries = stacked.groupBy(*PAIR, "plan_name", "days").agg(F.count("*").alias("copies"))
+        return entries.withColumn("valid", _of_nameless_plan("days", *PAIR))
 
     by_slot = ", ".join(f"sum(if(slot = {slot}, copies, 0))" for slot in DAY_IDS)
     counted = (
-        _stacked(plans.where(HAS_PAIR), rows)
+        _stacked(_day_sets(plans.where(HAS_PAIR)), rows)
         .map(picks)
         .union()
-        .where(has_day("days", "day_id") & (F.bit_count("days") > 1))
-        .withColumn("slot", F.expr("bit_count(days & (shiftleft(1, day_id) - 1))"))
-        .groupBy("plan_name", F.bit_count("days").alias("valid_count"))
+        .where(f"{_ON_VALID_DAY} AND bit_count(valid) > 1")
+        .withColumn("slot", F.expr("bit_count(valid & (2 * days - 1))"))
+        .groupBy("plan_name", F.bit_count("valid").alias("valid_count"))
         .agg(F.expr(f"array({by_slot}) AS slots"), F.sum("copies").alias("total"))
     )
     groups = counted.withColumns(
@@ -144,19 +146,25 @@ def _total_moves(moves: DataFrame) -> DataFrame:
     return moves.groupBy("plan_name", "from_day", "to_day").agg(*totals)
 
 
+def _day_sets(plans: DataFrame) -> DataFrame:
+    """Plans in the shape of eligibility rows, each with its one day as a set."""
+    return plans.select("plan_name", *PAIR, only_day("day_id").alias("days"))
+
+
 def _stacked(plans: DataFrame, nameless: DataFrame) -> Split:
     stacked = plans.unionByName(nameless.where(HAS_PAIR), allowMissingColumns=True)
     return split_heavy(stacked, "customerid").colocate()
 
 
 def _of_nameless_plan(column: str, *keys: str) -> Column:
-    return F.max(F.when(F.isnull("plan_name"), F.col(column))).over(Window.partitionBy(*keys))
+    """The nameless plan's integer within ``keys``; several day sets are united."""
+    return F.bit_or(F.when(F.isnull("plan_name"), F.col(column))).over(Window.partitionBy(*keys))
 
 
 def _entries(stacked: DataFrame) -> DataFrame:
     """One row per plan and key. It ``is_placed`` if the plan has it once, on a valid day."""
     entries = stacked.groupBy(*PAIR, "plan_name").agg(
-        F.expr("if(count(*) = 1, max(day_id), NULL) AS day_id"), F.bit_or("days").alias("days")
+        F.count("*").alias("copies"), F.bit_or("days").alias("days")
     )
-    valid = entries.withColumn("days", _of_nameless_plan("days", *PAIR))
-    return valid.withColumn("is_placed", has_day("days", "day_id"))
+    checked = entries.withColumn("valid", F.zeroifnull(_of_nameless_plan("days", *PAIR)))
+    return checked.withColumn("is_placed", F.expr(f"copies = 1 AND {_ON_VALID_DAY}"))

@@ -1,6 +1,6 @@
 """Building blocks of the DuckDB statements that the named queries are tested against.
 
-Each upper-case block is a list of common table expressions, named like the block.
+From `TYPED` on, each block is a list of common table expressions for a ``WITH`` clause.
 """
 
 from visitplan.functions.days import DAY_COLUMNS, DAY_NAMES
@@ -56,7 +56,8 @@ def picks(runs: int = 1) -> str:
         FROM profile GROUP BY ALL),
     drawn AS (
         SELECT *, {draw("75 + 100 * run")} AS plain, {draw("42 + 100 * run")} AS dice
-        FROM (SELECT *, unnest(range({runs}))::INT AS run FROM used) JOIN wheels USING (customerid)),
+        FROM (SELECT *, unnest(range({runs}))::INT AS run FROM used)
+        JOIN wheels USING (customerid)),
     picks AS (
         SELECT *,
                valid[1 + (plain * (len(valid) - 1) + 2147483648) // 4294967296] AS plain_day,

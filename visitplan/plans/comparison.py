@@ -114,7 +114,8 @@ def pick_position_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 PICK_POSITION_BIAS_SQL = f"""
     WITH {PAIRS},
     picked AS (
-        SELECT plan_name, len(valid)::INT AS valid_count, list_position(valid, day_id) AS slot, day_id
+        SELECT plan_name, day_id, len(valid)::INT AS valid_count,
+               list_position(valid, day_id) AS slot
         FROM candidate_schedules JOIN pairs USING (customerid, product)
         WHERE valid_count > 1 AND slot IS NOT NULL),
     slots AS (

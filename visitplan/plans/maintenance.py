@@ -30,7 +30,8 @@ def incremental_reschedule(
 ) -> DataFrame:
     """The schedule stored at ``cut``, after rescheduling the customers edited since."""
     eligibility, changes = load_tables(spark, data_dir, "eligibility", "eligibility_changes")
-    return maintenance.reschedule_since(eligibility, changes, cut, scratch_folder(spark, "schedule"))
+    path = scratch_folder(spark, "schedule")
+    return maintenance.reschedule_since(eligibility, changes, cut, path)
 
 
 INCREMENTAL_RESCHEDULE_SQL = f"""

@@ -38,7 +38,8 @@ OFFERS_AGAINST_HISTORY_SQL = f"""
     LEFT JOIN edits e
         ON e.customerid = o.customerid AND e.product = o.product AND changed_at <= offered_at
     WHERE o.product IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY offer_id ORDER BY changed_at DESC, change_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY offer_id ORDER BY changed_at DESC, change_id DESC) = 1"""
 
 
 def overload_response_curve(spark: SparkSession, data_dir: str) -> DataFrame:

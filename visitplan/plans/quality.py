@@ -25,9 +25,9 @@ VALIDATE_ELIGIBILITY_SQL = f"""
             WHEN len(list_filter([{FLAGS}], lambda f: f IN (0, 1))) < 6 THEN 'bad_flag'
             WHEN len({VALID}) = 0 THEN 'no_valid_day' END AS fault
         FROM typed)
-    SELECT * EXCLUDE (fault), coalesce(fault, if(
-        count(*) OVER (PARTITION BY customerid, product, fault) > 1, 'repeated_key', 'ok')) AS verdict
-    FROM checked"""
+    SELECT * EXCLUDE (fault),
+           coalesce(fault, if(count(*) OVER same_key > 1, 'repeated_key', 'ok')) AS verdict
+    FROM checked WINDOW same_key AS (PARTITION BY customerid, product, fault)"""
 
 
 def eligibility_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from visitplan.sources.scratch import scratch_folder
 from visitplan.sources.tables import ELIGIBILITY_COLUMNS
 
-# Standard CSV quoting, with no trimming and no rewriting of line breaks inside values.
+# Standard CSV quoting, with no trimming and with line breaks allowed inside values.
 EXACT_CSV = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

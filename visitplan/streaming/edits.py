@@ -5,7 +5,6 @@ kept for good.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from visitplan.functions.days import only_day
 from visitplan.jobs.maintenance import StoredEligibility

@@ -14,7 +14,7 @@ class LiveSchedule(StreamJob):
     """Keeps the replayable schedule of all rows so far.
 
     A new row changes its customer's weights, so each batch schedules the customers it names
-    again, from all of their stored rows. Other customers are neither shuffled nor rewritten.
+    again, from all of their stored rows. Other customers' rows are not rewritten.
     """
 
     feed_table = "eligibility"
