@@ -1,12 +1,15 @@
-"""The main job: from a delivered eligibility CSV to a stored schedule, or to its score."""
+"""The main job: from delivered eligibility CSV to a schedule, or to its score."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from visitplan.functions.days import flagged_days
 from visitplan.functions.draws import PLAIN_SEED, ROULETTE_SEED
-from visitplan.operators.eligibility import schedulable_rows, type_eligibility
+from visitplan.operators.eligibility import PAIR, schedulable_rows, type_eligibility, typed_columns
 from visitplan.operators.fitness import finish_schedule, overall_performance
-from visitplan.operators.heuristic import Heuristic, assign_days
+from visitplan.operators.heuristic import REPLAYABLE, Heuristic, assign_days
 from visitplan.operators.skew import Split, split_heavy
+from visitplan.sources.branch_files import parse_files
 from visitplan.sources.delivery import read_eligibility
 from visitplan.sources.scratch import materialize
 from visitplan.sources.versions import Versions
@@ -42,6 +45,22 @@ def score_delivery(
     return overall_performance(assigned.union()).drop("ignored_rows")
 
 
+def schedule_branch_files(files: DataFrame) -> DataFrame:
+    """The replayable schedule of branch files, where each customer follows its newest file.
+
+    Of two files delivered at once the later name wins. Lines that are not well formed are ignored.
+    """
+    lines = parse_files(files, "delivered_at").where("well_formed").withColumns(typed_columns())
+    file = F.struct("delivered_at", "file_name").alias("file")
+    rows = materialize(lines.select(*PAIR, flagged_days().alias("days"), file))
+    current = (
+        split_heavy(rows.where("customerid IS NOT NULL"), "customerid")
+        .with_totals({"newest": F.max("file")})
+        .map(lambda part: part.where("file = newest AND days > 0"))
+    )
+    return finish_schedule(assign_days(current, REPLAYABLE))
+
+
 def _assign(spark: SparkSession, path: str, heuristic: Heuristic, multiline: bool) -> Split:
     # The rows are scanned more than once, so the text is parsed once and kept in columnar form.
     rows = materialize(schedulable_rows(type_eligibility(read_eligibility(spark, path, multiline))))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitplan.functions.days import DAY_COLUMNS, DAY_IDS, by_day
+from visitplan.operators.audit import audit_schedule
 from visitplan.operators.fitness import attach_fitness
 from visitplan.operators.skew import Split, split_heavy
 
@@ -64,6 +65,13 @@ def grid_entries(grids: DataFrame) -> DataFrame:
     return entries.where(~F.col("product").isin("", EMPTY_CELL))
 
 
+def audit_grids(grids: DataFrame, eligibility: DataFrame) -> DataFrame:
+    """`audit_schedule` for hand-typed grids. Customers who have no grid miss nothing."""
+    customers = grids.select("customerid").distinct()
+    covered = split_heavy(eligibility, "customerid").join(customers, "left_semi").union()
+    return audit_schedule(grid_entries(grids), covered)
+
+
 def grids_to_schedule(grids: DataFrame) -> DataFrame:
     """Hand-typed grids in the finished schedule form, ready to be scored and audited."""
     return attach_fitness(grid_entries(grids))

@@ -11,8 +11,9 @@ from visitplan.operators.fitness import CUSTOMER, finish_schedule
 from visitplan.operators.heuristic import REPLAYABLE, Heuristic, Roulette
 from visitplan.operators.profile import with_day_counts
 from visitplan.operators.skew import Split, split_heavy
-from visitplan.plans.common_sql import USED, fitness_of, picks, with_fitness
+from visitplan.plans.common_sql import TYPED, USED, fitness_of, number, picks, with_fitness
 from visitplan.plans.inputs import load_rows
+from visitplan.plans.preparation import READ_ELIGIBILITY_FILES_SQL
 from visitplan.sources.delivery import stage_delivery
 from visitplan.sources.scratch import scratch_folder
 from visitplan.sources.tables import load_table, load_tables
@@ -108,6 +109,21 @@ SCHEDULE_FROM_ORDER_HISTORY_SQL = f"""
     SELECT customerid, product, day, fitness FROM {with_fitness("picks")}"""
 
 
+def schedule_from_branch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replayable schedule of the branch files, each customer by its newest file."""
+    return scheduling.schedule_branch_files(load_table(spark, data_dir, "eligibility_files"))
+
+
+SCHEDULE_FROM_BRANCH_FILES_SQL = f"""
+    WITH eligibility_raw AS (
+        FROM ({READ_ELIGIBILITY_FILES_SQL}) JOIN eligibility_files USING (file_name)
+        WHERE well_formed QUALIFY rank() OVER (
+            PARTITION BY {number("customerid", "BIGINT")}
+            ORDER BY delivered_at DESC, file_name DESC) = 1),
+    {TYPED}, eligibility AS (FROM typed)
+    FROM ({REPLAY_SCHEDULE_SQL})"""
+
+
 def best_of_draws(spark: SparkSession, data_dir: str, runs: int = 10) -> DataFrame:
     """Each customer's best week out of several replayable runs."""
     return trials.best_of_draws(load_rows(spark, data_dir), runs)

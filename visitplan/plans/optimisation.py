@@ -116,6 +116,27 @@ BOTTLENECK_PRODUCTS_SQL = f"""
     FROM pairs JOIN bounds USING (customerid) GROUP BY product HAVING squeezed_customers > 0"""
 
 
+def day_unlock_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and further valid day, the customers whose best fitness that would lower."""
+    return bounds.day_unlock_gains(load_table(spark, data_dir, "eligibility"))
+
+
+def cap_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers that the existing schedule takes over their limit, and if that is avoidable."""
+    eligibility, accounts = load_tables(spark, data_dir, "eligibility", "accounts")
+    return bounds.cap_breaches(load_assigned(spark, data_dir), eligibility, accounts)
+
+
+CAP_BREACHES_SQL = f"""
+    WITH {_BOUNDS}, {INCUMBENT},
+    surplus AS (
+        FROM incumbent JOIN accounts USING (customerid) WHERE daily_cap >= 0
+        QUALIFY row_number() OVER (PARTITION BY customerid, day_id) > daily_cap)
+    SELECT customerid, daily_cap, count(DISTINCT day_id) AS days_over, count(*) AS offers_over,
+           best_fitness, coalesce(best_fitness <= daily_cap, true) AS avoidable
+    FROM surplus LEFT JOIN bounds USING (customerid) GROUP BY ALL"""
+
+
 def day_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What closing each weekday would cost in lost offers and in best reachable score."""
     return bounds.day_closure_impact(load_table(spark, data_dir, "eligibility"))

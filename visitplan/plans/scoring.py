@@ -6,7 +6,7 @@ from visitplan.functions.days import DAY_COLUMNS, DAY_IDS
 from visitplan.operators import audit, fitness, grids
 from visitplan.plans.common_sql import FLAGS, INCUMBENT, KEYED, NAMES, PAIRS, PLANS, with_fitness
 from visitplan.plans.inputs import load_assigned, load_plans, load_schedule
-from visitplan.sources.tables import load_table
+from visitplan.sources.tables import load_table, load_tables
 
 _CELLS = ", ".join(
     f"coalesce(string_agg(product, ', ' ORDER BY product) FILTER (day_id = {day}), '-') AS {name}"
@@ -77,8 +77,7 @@ def audit_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_schedule(load_schedule(spark, data_dir), eligibility)
 
 
-AUDIT_SCHEDULE_SQL = f"""
-    WITH {PAIRS}, {INCUMBENT},
+_BREACHES = f"""
     planned AS (
         SELECT customerid, product, count(*) AS n, list(coalesce(day_id, 0)) AS days
         FROM named_days WHERE {KEYED} GROUP BY ALL)
@@ -89,6 +88,7 @@ AUDIT_SCHEDULE_SQL = f"""
     FROM planned ANTI JOIN pairs USING (customerid, product)
     UNION ALL SELECT customerid, product, 'invalid_day', n
     FROM planned JOIN pairs USING (customerid, product) WHERE NOT list_has_all(valid, days)"""
+AUDIT_SCHEDULE_SQL = f"WITH {PAIRS}, {INCUMBENT}, {_BREACHES}"
 
 
 def weekly_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +123,13 @@ def grids_to_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GRIDS_TO_SCHEDULE_SQL = f"""
     WITH {_GRID_ENTRIES} SELECT customerid, product, day, fitness FROM {with_fitness("entries")}"""
+
+
+def audit_manual_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the hand-typed grids fail to offer each product once on a valid day."""
+    return grids.audit_grids(*load_tables(spark, data_dir, "manual_grids", "eligibility"))
+
+
+AUDIT_MANUAL_GRIDS_SQL = f"""
+    FROM (WITH {PAIRS}, {_GRID_ENTRIES}, named_days AS (FROM entries), {_BREACHES})
+    SEMI JOIN manual_grids USING (customerid)"""

@@ -8,8 +8,9 @@ day over the 63 non-empty sets, rounded up.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitplan.functions.days import DAY_IDS, WHOLE_WEEK, day_list
-from visitplan.operators.fitness import customer_fitness
+from visitplan.functions.days import DAY_IDS, WHOLE_WEEK, day_ids, day_list
+from visitplan.operators.accounts import daily_limits
+from visitplan.operators.fitness import customer_fitness, daily_load
 from visitplan.solvers.classes import day_classes, fresh_pairs
 
 DAY_SETS = f"sequence(1, {WHOLE_WEEK})"
@@ -94,6 +95,42 @@ def bottleneck_products(eligibility: DataFrame) -> DataFrame:
     return products.where("squeezed_customers > 0").withColumn("share", share)
 
 
+def day_unlock_gains(eligibility: DataFrame) -> DataFrame:
+    """For how many customers would allowing a product on one more day lower the best fitness?
+
+    That takes one pair out of each set that confined it and lacks the new day. So it helps if
+    every set that is too full for a lower fitness is such a set, and too full by just one pair.
+    """
+    excess = "confined[s] - (best_fitness - 1L) * bit_count(s)"
+    too_full = F.expr(f"filter({DAY_SETS}, s -> {excess} > 0)")
+
+    def openings(part: DataFrame) -> DataFrame:
+        customers = customer_bounds(part).withColumn("too_full", too_full)
+        return customers.selectExpr(
+            "customerid",
+            f"aggregate(too_full, {WHOLE_WEEK}, (all, s) -> if({excess} = 1, all & s, 0)) AS core",
+            f"aggregate(too_full, {WHOLE_WEEK}, (rest, s) -> rest & ~s) AS outside",
+        )
+
+    pairs = fresh_pairs(eligibility)
+    helpful = pairs.join(pairs.map(openings)).union().where("days | core = core")
+    unlocks = helpful.select("product", F.explode(day_ids("outside")).alias("day_id"))
+    return unlocks.groupBy("product", "day_id").agg(F.count("*").alias("customers_helped"))
+
+
+def cap_breaches(assigned: DataFrame, eligibility: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The customers scheduled above their daily cap, and whether a better week would fit it."""
+    loads = daily_load(assigned).join(daily_limits(accounts), "customerid")
+    breaches = (
+        loads.where("offers > daily_cap")
+        .groupBy("customerid", "daily_cap")
+        .agg(F.count("*").alias("days_over"), F.expr("sum(offers - daily_cap) AS offers_over"))
+    )
+    best = _all_bounds(eligibility).select("customerid", "best_fitness")
+    avoidable = F.expr("nvl(best_fitness, 0) <= daily_cap")
+    return breaches.join(best, "customerid", "left").withColumn("avoidable", avoidable)
+
+
 def day_closure_impact(eligibility: DataFrame) -> DataFrame:
     """For each day, what closing it costs in pairs, customers and best reachable score."""
     after = {f"after_{day}": F.expr(best_fitness_without(str(1 << (day - 1)))) for day in DAY_IDS}

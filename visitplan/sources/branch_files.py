@@ -16,16 +16,17 @@ from visitplan.sources.tables import ELIGIBILITY_COLUMNS
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, *keep: str) -> DataFrame:
     """Parse rows of (``file_name``, ``csv_text``) into one row per data line, with no shuffle.
 
-    Returns ``file_name``, the eight text columns, ``well_formed`` and the original ``line``.
+    Returns ``file_name``, the eight text columns, ``well_formed``, the original ``line`` and any
+    columns of the file to ``keep``.
     """
     text = f"if(startswith(csv_text, '{_BYTE_ORDER_MARK}'), substr(csv_text, 2), csv_text)"
-    split = files.selectExpr("file_name", rf"array_remove(split({text}, r'\r?\n'), '') AS lines")
+    split = files.selectExpr("*", rf"array_remove(split({text}, r'\r?\n'), '') AS lines")
     laid_out = _with_layout(split.withColumn("header", F.get("lines", 0)))
     lines = laid_out.withColumn("line", F.expr("explode(slice(lines, 2, size(lines)))"))
-    return _bind_fields(lines)
+    return _bind_fields(lines, *keep)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,11 +58,11 @@ def _with_layout(files: DataFrame) -> DataFrame:
     )
 
 
-def _bind_fields(lines: DataFrame) -> DataFrame:
+def _bind_fields(lines: DataFrame, *keep: str) -> DataFrame:
     values = [
         f"nullif(get(fields, places[{at}]), '') AS {name}"
         for at, name in enumerate(ELIGIBILITY_COLUMNS)
     ]
-    return lines.withColumn("fields", csv_fields("line")).selectExpr(
-        "file_name", *values, "nvl(array_size(fields) = width, false) AS well_formed", "line"
-    )
+    well_formed = "nvl(array_size(fields) = width, false) AS well_formed"
+    split = lines.withColumn("fields", csv_fields("line"))
+    return split.selectExpr("file_name", *values, well_formed, "line", *keep)
