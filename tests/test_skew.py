@@ -53,6 +53,13 @@ def test_heavy_keys_get_the_same_result_without_filling_a_task(skewed, step):
     assert largest_task(routed) < ROWS / 6 < ROWS / 3 <= largest_task(gathered)
 
 
+def test_copies_of_one_row_are_ranked_across_tasks(skewed):
+    copies = split_heavy(skewed.withColumn("product", F.lit("same")), "customerid")
+    ranked = copies.with_rank(["product"]).heavy.where("customerid = -1")
+    assert sorted(row.rank for row in ranked.collect()) == list(range(ROWS // 3))
+    assert largest_task(ranked) < ROWS / 6
+
+
 def test_by_default_a_key_is_heavy_once_it_outgrows_a_shuffle_partition(spark):
     sizes = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 10 = 0 THEN -2 ELSE id END AS customerid"
     heavy = split_heavy(spark.range(900_000).selectExpr(sizes), "customerid").heavy
@@ -76,6 +83,7 @@ def test_keys_beyond_the_heavy_limit_are_still_handled_exactly(skewed, monkeypat
         ("customer_day_profile", 0),
         ("audit_schedule", 0),
         ("weekly_grid", 0),
+        ("best_plan_per_customer", 0),
         ("best_possible_fitness", 0),
         ("greedy_schedule", 1),
         ("optimal_schedule", 1),

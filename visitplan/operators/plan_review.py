@@ -64,7 +64,8 @@ def best_plan_per_customer(plans: DataFrame, rows: DataFrame) -> DataFrame:
         return tallies.groupBy("customerid").agg(F.expr(best).alias("best"))
 
     def take(offered: DataFrame) -> DataFrame:
-        taken = offered.where("plan_name <=> best.plan_name")
+        # Written as a plain equality this would become a join key, and cost another shuffle.
+        taken = offered.where("if(best IS NULL, plan_name IS NULL, plan_name = best.plan_name)")
         day_id = first_day("nvl2(plan_name, days, 0)").alias("day_id")
         return taken.select(*PAIR, day_id, "best.fitness", "plan_name").distinct()
 

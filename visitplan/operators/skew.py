@@ -167,10 +167,12 @@ def _routed(rows: DataFrame, keys: tuple[str, ...], is_heavy: Column | None) ->
 def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort across partitions, noting each row's ``_range`` and a ``_row`` that counts up in it.
 
-    A sorted table has no more (group, range) combinations than groups plus ranges. The result is
-    stored because a second evaluation could choose other range boundaries.
+    A sorted table has no more (group, range) combinations than groups plus ranges. Equal rows are
+    told apart by the partition they came from, so that many copies do not all fall in one range.
+    The result is stored because a second evaluation could choose other range boundaries.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    spread = rows.withColumn("_range", F.spark_partition_id()).repartitionByRange(*order, "_range")
+    ordered = spread.sortWithinPartitions(*order)
     numbers = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     return materialize(ordered.withColumns(numbers))
 

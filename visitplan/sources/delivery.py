@@ -1,6 +1,7 @@
 """Full eligibility deliveries: large CSV files with a header."""
 
 import csv
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,14 +48,12 @@ def read_eligibility(spark: SparkSession, path: str, multiline: bool = False) ->
     By default a record is a line: large files are read in parallel, and an unclosed quote spoils
     only its own line. Set ``multiline`` for files whose quoted values hold line breaks.
     """
-    headers = _headers(spark, path)
-    layouts = headers.groupBy("header").agg(F.min("file")).collect()
+    layouts = _files_by_header(spark, path)
     options = EXACT_CSV if multiline else _LINE_BY_LINE_CSV
     parts = []
-    for header, example in layouts:
-        rows = spark.read.schema(_layout_schema(header, example)).options(**options).csv(path)
+    for header, files in layouts.items():
+        rows = spark.read.schema(_layout_schema(header, files[0])).options(**options).csv(path)
         if len(layouts) > 1:
-            files = [row.file for row in headers.where(F.col("header") == header).collect()]
             rows = rows.where(F.col("_metadata.file_path").isin(files))
         parts.append(rows.select(*ELIGIBILITY_COLUMNS))
     if not parts:
@@ -62,10 +61,11 @@ def read_eligibility(spark: SparkSession, path: str, multiline: bool = False) ->
     return reduce(lambda so_far, part: so_far.union(part), parts)
 
 
-def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's first line, or the empty string if that cannot be a header.
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under their first line, or under the empty string if that cannot be a header.
 
-    Only a file's first block is read, and its data lines collapse before the shuffle.
+    Only a file's first block is read, and its data lines collapse before the shuffle. The result
+    has one entry per file, like the listing that Spark itself keeps.
     """
     lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
     numbered = lines.selectExpr(
@@ -74,7 +74,10 @@ def _headers(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS line",
     )
     candidates = numbered.groupBy("file", "header").agg(F.min("line").alias("line"))
-    return candidates.groupBy("file").agg(F.min_by("header", "line").alias("header"))
+    layouts = defaultdict(list)
+    for file, header in candidates.groupBy("file").agg(F.min_by("header", "line")).collect():
+        layouts[header].append(file)
+    return layouts
 
 
 def _layout_schema(header: str, file: str) -> str:
