@@ -7,7 +7,7 @@ import pytest
 
 from tests import odd_tables
 from tests.support import settings
-from visitplan.operators.skew import HEAVY_ROWS_SETTING, MIN_HEAVY_ROWS
+from visitplan.cluster.skew import HEAVY_ROWS_SETTING, MIN_HEAVY_ROWS
 from visitplan.session import open_session
 
 # On a local disk the default starts several shell commands for every file it renames.

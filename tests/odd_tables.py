@@ -149,7 +149,7 @@ def _accounts(chance):
         (
             customer,
             chance.choice([None, "", 'Café "Zed", Ltd', "two\nlines", " padded "]),
-            chance.choice([None, "", "unknown", "all", "Brä/vik=1%", "007", "North"]),
+            chance.choice([None, "", "unknown", "all", "Brä/vik=1%", "007", "North", "far" * 99]),
             chance.choice([None, 1, 1, 1, 2, 100]),
             chance.choice([None, "", "all", "cafe", "kiosk's"]),
             2 if customer == KEY_ACCOUNT else chance.choice([None, -1, 0, 1, 2, 2**31 - 1]),

@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from visitplan.cluster.folders import Folder
 from visitplan.functions.days import DAY_IDS, DAY_NAMES
-from visitplan.sources.folders import Folder
 from visitplan.sources.tables import SCHEMAS, table_path
 
 DAY_ID = dict(zip(DAY_NAMES, DAY_IDS))

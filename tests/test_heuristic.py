@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import DAY_ID, bag, eligibility_of, table, valid_weeks
+from visitplan.cluster.skew import split_heavy
 from visitplan.functions import draws
 from visitplan.operators import heuristic, profile
 from visitplan.operators.eligibility import schedulable_rows
 from visitplan.operators.heuristic import REPLAYABLE, Heuristic, Roulette
-from visitplan.operators.skew import split_heavy
 
 EVERY_BRANCH = {
     1: {"10": [1, 2, 3], "11": [1, 2], "12": [1], "13": []},

@@ -95,8 +95,9 @@ def test_published_lists_are_plain_csv_without_stale_lines(spark, output):
     folder = Path(Versions(spark, output).latest())
     [file] = folder.rglob("*.csv")
     assert file.parent == folder / "lists" / "day=Monday" / "district=North"
-    assert list(csv.DictReader(file.read_text(encoding="utf-8").splitlines())) == [
-        {"customerid": "1", "product": product, "account_name": name, "territory_id": "4"}
+    assert list(csv.reader(file.read_text(encoding="utf-8").splitlines())) == [
+        ["customerid", "product", "account_name", "territory_id", "district_name"],
+        ["1", product, name, "4", "North"],
     ]
     assert bag(spark.read.parquet(str(folder / "unpublished"))) == Counter(rows[2:])
 

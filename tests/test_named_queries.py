@@ -6,7 +6,7 @@ import pytest
 
 from tests import odd_tables
 from tests.support import assert_same_table, run_sql
-from visitplan.operators.skew import HEAVY_ROWS_SETTING
+from visitplan.cluster.skew import HEAVY_ROWS_SETTING
 from visitplan.plans.catalog import EQUIVALENT_SQL, QUERIES
 
 WITHOUT_SQL = [name for name in QUERIES if name not in EQUIVALENT_SQL]

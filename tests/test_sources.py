@@ -7,8 +7,10 @@ import pytest
 from tests.odd_tables import FILE_TEXTS, HEADER
 from tests.support import bag, settings, table
 from visitplan.functions.parsing import parse_flag, parse_id
+from visitplan.sources import branch_files
 from visitplan.sources.branch_files import parse_files, read_files
 from visitplan.sources.delivery import MissingColumnError, read_eligibility
+from visitplan.sources.tables import load_table
 
 MONDAY_ONLY = ("1", "0", "0", "0", "0", "0")
 
@@ -70,6 +72,14 @@ def test_branch_lines_follow_the_quoting_rule(spark):
     ]
 
 
+def test_large_branch_files_are_parsed_alike_in_blocks(spark, odd_dir, monkeypatch):
+    files = load_table(spark, odd_dir, "eligibility_files")
+    expected = bag(parse_files(files))
+    monkeypatch.setattr(branch_files, "LARGE_FILE_BYTES", 10)
+    monkeypatch.setattr(branch_files, "BLOCK_LINES", 2)
+    assert bag(parse_files(files)) == expected
+
+
 def test_a_folder_of_branch_files_reads_like_a_table_of_them(spark, tmp_path, either_route):
     files = [(f"branch {at}+.csv", text or "") for at, text in enumerate(FILE_TEXTS)]
     for name, text in files:

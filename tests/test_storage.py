@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support import bag, table
-from visitplan.sources.scratch import scratch_folder, scratch_scope
+from visitplan.cluster.scratch import scratch_folder, scratch_scope
 from visitplan.sources.stored import AppendTable, KeyedTable
 from visitplan.sources.versions import Versions
 

@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from visitplan.sources.scratch import materialize
+from visitplan.cluster.scratch import materialize
 
 HEAVY_ROWS_SETTING = "spark.visitplan.heavyRows"
 MIN_HEAVY_ROWS = 50_000

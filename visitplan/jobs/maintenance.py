@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitplan.cluster.skew import Split, split_heavy
 from visitplan.operators.changes import delivered_pairs, newer_edits, usable_edits
 from visitplan.operators.eligibility import PAIR, day_flags
 from visitplan.operators.fitness import SCHEDULE_SCHEMA, finish_schedule
 from visitplan.operators.heuristic import REPLAYABLE, assign_days
-from visitplan.operators.skew import Split, split_heavy
 from visitplan.sources.stored import KeyedTable
 
 MERGE_BATCHES = 3

@@ -3,17 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitplan.cluster.skew import split_heavy
 from visitplan.operators.accounts import UNKNOWN
 from visitplan.operators.eligibility import HAS_PAIR, PAIR
 from visitplan.operators.fitness import label_days, number_days
-from visitplan.operators.skew import split_heavy
 from visitplan.sources.delivery import EXACT_CSV
 from visitplan.sources.versions import Versions
 
 _LIST_SCHEMA = (
     "customerid bigint, product string, account_name string, territory_id bigint, "
-    "day string, district string"
+    "district_name string, day string, district string"
 )
+# Not every file system takes accents or long names, so such a district gets a marked stand-in.
+_DISTRICT_FOLDER = r"""
+    if(district_name RLIKE r'^[A-Za-z0-9 -]{1,80}\z', district_name,
+       concat(regexp_replace(left(district_name, 80), '[^A-Za-z0-9 -]', '_'), '~',
+              left(md5(district_name), 8)))"""
 
 
 def publish_visit_lists(schedule: DataFrame, accounts: DataFrame, output_path: str) -> DataFrame:
@@ -27,14 +32,15 @@ def publish_visit_lists(schedule: DataFrame, accounts: DataFrame, output_path: s
     is_publishable = F.expr(f"{HAS_PAIR} AND day_id IS NOT NULL")
     offers = split_heavy(numbered.where(is_publishable).select(*PAIR, "day_id"), "customerid")
     lines = label_days(offers.distinct().join(accounts, "left").union())
-    district = F.expr(f"nvl(nullif(district, ''), '{UNKNOWN}') AS district")
-    lists = lines.select(*PAIR, "account_name", "territory_id", "day", district)
+    district = F.expr(f"nvl(nullif(district, ''), '{UNKNOWN}') AS district_name")
+    listed = lines.select(*PAIR, "account_name", "territory_id", district, "day")
+    lists = listed.withColumn("district", F.expr(_DISTRICT_FOLDER))
     with Versions(spark, output_path).write() as folder:
         lists.write.partitionBy("day", "district").options(**EXACT_CSV).csv(f"{folder}/lists")
         numbered.where(~is_publishable).drop("day_id").write.parquet(f"{folder}/unpublished")
     return (
         read_visit_lists(spark, output_path)
-        .groupBy("day", "district")
+        .groupBy("day", F.col("district_name").alias("district"))
         .agg(F.count_distinct("customerid").alias("visits"), F.count("*").alias("offers"))
     )
 

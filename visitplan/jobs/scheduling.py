@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitplan.cluster.scratch import materialize
+from visitplan.cluster.skew import Split, split_heavy
 from visitplan.functions.days import flagged_days
 from visitplan.functions.draws import PLAIN_SEED, ROULETTE_SEED
 from visitplan.operators.eligibility import PAIR, schedulable_rows, type_eligibility, typed_columns
 from visitplan.operators.fitness import finish_schedule, overall_performance
 from visitplan.operators.heuristic import REPLAYABLE, Heuristic, assign_days
-from visitplan.operators.skew import Split, split_heavy
 from visitplan.sources.branch_files import parse_files
 from visitplan.sources.delivery import read_eligibility
-from visitplan.sources.scratch import materialize
 from visitplan.sources.versions import Versions
 
 

@@ -12,9 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitplan.cluster.scratch import materialize
+from visitplan.cluster.skew import split_heavy
 from visitplan.operators.offers import VISIT, dated_offers, each_offer_once
-from visitplan.operators.skew import split_heavy
-from visitplan.sources.scratch import materialize
 
 # The most common channels get an effect each; all others, and no channel, share kind 0.
 _MAX_CHANNELS = 32

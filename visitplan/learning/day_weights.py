@@ -5,10 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitplan.cluster.skew import named
 from visitplan.functions.days import DAY_IDS, WHOLE_WEEK
 from visitplan.operators.eligibility import HAS_PAIR, PAIR
 from visitplan.operators.fitness import LOADS, day_loads
-from visitplan.operators.skew import named
 
 _IN_SET = np.arange(1, WHOLE_WEEK + 1)[:, None] >> np.arange(6) & 1
 _MAX_STEPS = 500

@@ -9,9 +9,9 @@ every training cell left out of its own hints.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitplan.cluster.skew import Split, split_heavy
 from visitplan.functions.days import DAY_COLUMNS, WHOLE_WEEK, day_ids, day_set, flagged_days
 from visitplan.operators.eligibility import HAS_PAIR, PAIR
-from visitplan.operators.skew import Split, split_heavy
 
 # A bin's learned share is blended with the customer's own rate as if that were this many cells.
 _PRIOR_CELLS = 20

@@ -9,10 +9,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitplan.cluster.scratch import materialize
+from visitplan.cluster.skew import named
 from visitplan.functions.days import DAY_IDS
 from visitplan.functions.weights import AVAILABLE, day_counts, week_totals
-from visitplan.operators.skew import named
-from visitplan.sources.scratch import materialize
 
 _SHARES = [f"share_{day}" for day in DAY_IDS]
 # Grid lines per unit to choose from. The coarsest grid has far fewer cells than are allowed.

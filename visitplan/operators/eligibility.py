@@ -9,6 +9,7 @@ Two shapes leave this module, both as (``customerid``, ``product``, ``days``):
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitplan.cluster.skew import Split, named, split_heavy
 from visitplan.functions.days import (
     DAY_COLUMNS,
     DAY_IDS,
@@ -18,7 +19,6 @@ from visitplan.functions.days import (
     weekday_id,
 )
 from visitplan.functions.parsing import parse_flag, parse_id, parse_text
-from visitplan.operators.skew import Split, named, split_heavy
 
 PAIR = ["customerid", "product"]
 HAS_PAIR = "customerid IS NOT NULL AND product IS NOT NULL"

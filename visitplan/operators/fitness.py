@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitplan.cluster.skew import Split, named, split_heavy
 from visitplan.functions.days import DAY_IDS, day_name, parse_day_name
-from visitplan.operators.skew import Split, named, split_heavy
 
 SCHEDULE_SCHEMA = "customerid bigint, product string, day string, fitness int"
 CUSTOMER = ("customerid",)

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitplan.cluster.skew import Split, split_heavy
 from visitplan.functions.days import DAY_COLUMNS, DAY_IDS, by_day
 from visitplan.operators.audit import audit_schedule
 from visitplan.operators.fitness import attach_fitness
-from visitplan.operators.skew import Split, split_heavy
 
 SEPARATOR = ", "
 EMPTY_CELL = "-"

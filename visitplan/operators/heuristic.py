@@ -12,13 +12,13 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitplan.cluster.skew import Split, split_heavy
 from visitplan.functions import draws
 from visitplan.functions.days import DAY_IDS, day_list, day_reached
 from visitplan.functions.weights import PLAIN_STAKES, SCARCITY_STAKES, UNIFORM_STAKES
 from visitplan.operators.eligibility import PAIR
 from visitplan.operators.fitness import finish_schedule
 from visitplan.operators.profile import with_day_counts
-from visitplan.operators.skew import Split, split_heavy
 
 
 class Roulette(Enum):

@@ -6,12 +6,12 @@ A *visit* is all of a customer's offers on one calendar date.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitplan.cluster.skew import Split, split_heavy
 from visitplan.functions.days import has_day, week_start, weekday_id
 from visitplan.operators.accounts import with_account
 from visitplan.operators.changes import EDIT_ORDER, usable_edits
 from visitplan.operators.eligibility import HAS_PAIR, PAIR, offerable_pairs
 from visitplan.operators.reports import planned_days
-from visitplan.operators.skew import Split, split_heavy
 
 VISIT = ["customerid", "visit_date"]
 PAIR_WEEK = [*PAIR, "week_start"]

@@ -8,6 +8,7 @@ has only a few rows per plan, across which a window passes the nameless plan's v
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitplan.cluster.skew import Split, named, split_heavy
 from visitplan.functions.days import DAY_IDS, first_day, only_day
 from visitplan.functions.weights import day_counts
 from visitplan.operators.eligibility import HAS_PAIR, PAIR
@@ -18,7 +19,6 @@ from visitplan.operators.fitness import (
     label_days,
     overall_performance,
 )
-from visitplan.operators.skew import Split, named, split_heavy
 
 _ON_VALID_DAY = "plan_name IS NOT NULL AND days & valid != 0"
 

@@ -6,10 +6,10 @@ After `day_availability` a customer is at most six rows, so the windows here are
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitplan.cluster.skew import Split, named, split_heavy
 from visitplan.functions.days import DAY_COLUMNS, by_day, day_list
 from visitplan.functions.weights import AVAILABLE, day_counts, day_weight, week_totals
 from visitplan.operators.eligibility import PAIR
-from visitplan.operators.skew import Split, named, split_heavy
 
 
 def day_availability(rows: DataFrame, copies: str = "1") -> DataFrame:

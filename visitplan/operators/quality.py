@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitplan.cluster.skew import named, split_heavy
 from visitplan.functions.days import DAY_COLUMNS, day_list
 from visitplan.functions.parsing import parse_text
 from visitplan.operators.eligibility import HAS_PAIR, PAIR, day_sets, pattern_counts, typed_columns
-from visitplan.operators.skew import named, split_heavy
 from visitplan.sources.tables import ELIGIBILITY_COLUMNS
 
 

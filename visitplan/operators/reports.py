@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitplan.cluster.skew import named, split_heavy
 from visitplan.functions.days import DAY_COLUMNS, DAY_IDS, day_ids, only_day
 from visitplan.operators.accounts import label_unknown, with_account
 from visitplan.operators.eligibility import HAS_PAIR, PAIR, merge_copies
 from visitplan.operators.fitness import LOADS, PLAN_CUSTOMER, customer_fitness, day_loads
-from visitplan.operators.skew import named, split_heavy
 
 # Sketches of 2**14 hashes count exactly up to that size, and within about 0.8% beyond it.
 _SKETCH_BITS = 14

@@ -7,11 +7,11 @@ not grow with the number of runs.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitplan.cluster.skew import Split, split_heavy
 from visitplan.operators.eligibility import PAIR
 from visitplan.operators.fitness import customer_fitness, label_days
 from visitplan.operators.heuristic import REPLAYABLE, Heuristic
 from visitplan.operators.profile import with_day_counts
-from visitplan.operators.skew import Split, split_heavy
 
 # What each run adds to both seeds.
 _SEED_SHIFT = "100 * run"

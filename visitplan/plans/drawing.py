@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitplan.cluster.scratch import scratch_folder
+from visitplan.cluster.skew import Split, split_heavy
 from visitplan.functions.draws import PLAIN_SEED, ROULETTE_SEED, replayable_draw
 from visitplan.jobs import scheduling
 from visitplan.operators import heuristic, trials
@@ -10,12 +12,10 @@ from visitplan.operators.eligibility import PAIR, pairs_from_shipments
 from visitplan.operators.fitness import CUSTOMER, finish_schedule
 from visitplan.operators.heuristic import REPLAYABLE, Heuristic, Roulette
 from visitplan.operators.profile import with_day_counts
-from visitplan.operators.skew import Split, split_heavy
 from visitplan.plans.common_sql import TYPED, USED, fitness_of, number, picks, with_fitness
 from visitplan.plans.inputs import load_rows
 from visitplan.plans.preparation import READ_ELIGIBILITY_FILES_SQL
 from visitplan.sources.delivery import stage_delivery
-from visitplan.sources.scratch import scratch_folder
 from visitplan.sources.tables import load_table, load_tables
 
 _PICKS = f"WITH {USED}, {picks()} SELECT customerid, product"

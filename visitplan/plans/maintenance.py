@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitplan.cluster.scratch import scratch_folder
 from visitplan.functions.days import DAY_COLUMNS, DAY_IDS
 from visitplan.jobs import maintenance
 from visitplan.plans.common_sql import MERGED, picks, with_fitness
-from visitplan.sources.scratch import scratch_folder
 from visitplan.sources.tables import load_tables
 
 

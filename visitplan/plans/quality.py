@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitplan.cluster.scratch import scratch_folder
 from visitplan.jobs import cleaning
 from visitplan.operators import quality
 from visitplan.operators.eligibility import type_eligibility
 from visitplan.plans.common_sql import ANY_VALID, FLAGS, KEYED, LISTED, TYPED, VALID, number
-from visitplan.sources.scratch import scratch_folder
 from visitplan.sources.tables import ELIGIBILITY_COLUMNS, load_table, load_tables
 
 

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitplan.cluster.scratch import scratch_folder
 from visitplan.functions.days import DAY_COLUMNS, DAY_IDS
 from visitplan.jobs import publishing
 from visitplan.operators import reports
 from visitplan.plans.common_sql import INCUMBENT, NAMES
 from visitplan.plans.inputs import load_assigned, load_rows
-from visitplan.sources.scratch import scratch_folder
 from visitplan.sources.tables import load_table, load_tables
 
 _CUSTOMERS = f"""{INCUMBENT},

@@ -4,11 +4,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitplan.cluster.scratch import scratch_folder
 from visitplan.plans.common_sql import EDITS, INCUMBENT, KEYED, MERGED, OFFERS, PAIRS, PROFILE
 from visitplan.plans.drawing import REPLAY_SCHEDULE_SQL
 from visitplan.plans.inputs import load_assigned
 from visitplan.plans.preparation import READ_ELIGIBILITY_FILES_SQL
-from visitplan.sources.scratch import scratch_folder
 from visitplan.sources.tables import load_table
 from visitplan.streaming.edits import LiveDayProfile, StaleOffers
 from visitplan.streaming.intake import FileIntake

@@ -109,12 +109,13 @@ def day_unlock_gains(eligibility: DataFrame) -> DataFrame:
         return customers.selectExpr(
             "customerid",
             f"aggregate(too_full, {WHOLE_WEEK}, (all, s) -> if({excess} = 1, all & s, 0)) AS core",
-            f"aggregate(too_full, {WHOLE_WEEK}, (rest, s) -> rest & ~s) AS outside",
+            f"aggregate(too_full, {WHOLE_WEEK}, (rest, s) -> rest & ~s) AS spare",
         )
 
     pairs = fresh_pairs(eligibility)
     helpful = pairs.join(pairs.map(openings)).union().where("days | core = core")
-    unlocks = helpful.select("product", F.explode(day_ids("outside")).alias("day_id"))
+    # A plain explode makes Spark infer a filter that would work out the bounds all over again.
+    unlocks = helpful.select("product", F.explode_outer(day_ids("spare")).alias("day_id")).dropna()
     return unlocks.groupBy("product", "day_id").agg(F.count("*").alias("customers_helped"))
 
 

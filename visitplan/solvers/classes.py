@@ -10,11 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitplan.cluster.skew import Split, split_heavy
 from visitplan.functions.days import DAY_IDS, day_reached, first_day
 from visitplan.operators.audit import match_pairs, stack_with_eligibility
 from visitplan.operators.eligibility import pairs_by_customer
 from visitplan.operators.fitness import label_days
-from visitplan.operators.skew import Split, split_heavy
 
 _CLASS = ["days", "start_day"]
 

@@ -9,15 +9,15 @@ and it lets a large team be solved as a tree of bounded blocks, top down.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitplan.cluster.scratch import materialize
+from visitplan.cluster.skew import split_heavy
 from visitplan.functions.days import WHOLE_WEEK
 from visitplan.operators.accounts import with_account
 from visitplan.operators.eligibility import PAIR
-from visitplan.operators.skew import split_heavy
 from visitplan.solvers import kernels
 from visitplan.solvers.bounds import customer_bounds, per_day
 from visitplan.solvers.classes import deal, fresh_pairs, run_kernel
 from visitplan.solvers.exact import fit_classes
-from visitplan.sources.scratch import materialize
 
 BLOCK_SIZE = 1_024
 

@@ -1 +1 @@
-"""Reading and storing: input tables, CSV deliveries, versioned outputs and scratch space."""
+"""Reading and storing: input tables, CSV files and versioned outputs."""

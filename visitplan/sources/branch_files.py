@@ -8,25 +8,41 @@ rule, or has another number of fields than its header, is returned as not ``well
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitplan.cluster.scratch import materialize
+from visitplan.cluster.skew import split_heavy
 from visitplan.functions.parsing import csv_fields
-from visitplan.operators.skew import split_heavy
-from visitplan.sources.scratch import materialize
 from visitplan.sources.tables import ELIGIBILITY_COLUMNS
 
+LARGE_FILE_BYTES = 500_000
+BLOCK_LINES = 2_000
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def parse_files(files: DataFrame, *keep: str) -> DataFrame:
-    """Parse rows of (``file_name``, ``csv_text``) into one row per data line, with no shuffle.
+    """Parse rows of (``file_name``, ``csv_text``) into one row per data line.
 
     Returns ``file_name``, the eight text columns, ``well_formed``, the original ``line`` and any
-    columns of the file to ``keep``.
+    columns of the file to ``keep``. A small file is parsed where it is read; only the lines of a
+    large one are shuffled, in blocks, so that it does not occupy a single task.
     """
+    is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
+    small, large = _cut_into_lines(files.where(~is_large)), _cut_into_lines(files.where(is_large))
+    blocks = (
+        large.withColumn("block", F.expr(f"explode_outer(sequence(0, size(lines), {BLOCK_LINES}))"))
+        .withColumn("lines", F.expr(f"slice(lines, block + 1, {BLOCK_LINES})"))
+        .repartition("file_name", "block")
+    )
+    lines = small.union(blocks.drop("block")).withColumn("line", F.explode_outer("lines"))
+    return _bind_fields(lines.where("line IS NOT NULL"), *keep)
+
+
+def _cut_into_lines(files: DataFrame) -> DataFrame:
+    """Add each file's layout and the array of its data ``lines``."""
     text = f"if(startswith(csv_text, '{_BYTE_ORDER_MARK}'), substr(csv_text, 2), csv_text)"
-    split = files.selectExpr("*", rf"array_remove(split({text}, r'\r?\n'), '') AS lines")
-    laid_out = _with_layout(split.withColumn("header", F.get("lines", 0)))
-    lines = laid_out.withColumn("line", F.expr("explode(slice(lines, 2, size(lines)))"))
-    return _bind_fields(lines, *keep)
+    split = files.withColumn("lines", F.expr(rf"array_remove(split({text}, r'\r?\n'), '')"))
+    parts = {"header": F.get("lines", 0), "lines": F.expr("slice(lines, 2, size(lines))")}
+    return _with_layout(split.withColumns(parts))
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitplan.sources.scratch import scratch_folder
+from visitplan.cluster.scratch import scratch_folder
 from visitplan.sources.tables import ELIGIBILITY_COLUMNS
 
 # Standard CSV quoting, with no trimming and with line breaks allowed inside values.
@@ -64,8 +64,8 @@ def read_eligibility(spark: SparkSession, path: str, multiline: bool = False) ->
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """The files under their first line, or under the empty string if that cannot be a header.
 
-    Only a file's first block is read, and its data lines collapse before the shuffle. The result
-    has one entry per file, like the listing that Spark itself keeps.
+    This is one pass over the text that parses nothing, and in which data lines collapse before the
+    shuffle. The result has one entry per file, like the listing that Spark itself keeps.
     """
     lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
     numbered = lines.selectExpr(

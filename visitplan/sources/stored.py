@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from visitplan.operators.skew import split_heavy
+from visitplan.cluster.skew import split_heavy
 from visitplan.sources.versions import Versions
 
 _MARKS = "_version bigint, _clears boolean, _live boolean"
@@ -41,9 +41,9 @@ class AppendTable:
 class KeyedTable:
     """A table in which a batch replaces the rows of some keys, none of them null.
 
-    It is stored as a whole version followed by patches. A patch row may clear the earlier rows
-    of its key, be a live row, or both. After ``max_patches`` patches the table is written whole
-    again, which bounds the work of a read. Set ``skewed`` if one key can have many rows.
+    It is stored as its starting rows, which are never rewritten, followed by patches. A patch row
+    may clear the earlier rows of its key, be a live row, or both. Beyond ``max_patches`` they are
+    folded into one, which bounds the work of a read. Set ``skewed`` if a key can have many rows.
     """
 
     def __init__(
@@ -85,23 +85,23 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""
-        folders = self._in_force(before)
-        rows = self._scan(folders).where("_live")
-        if len(folders) > 1:
-            rows = self._not_cleared(rows, self._scan(folders[1:]))
+        start, patches = self._in_force(before)
+        rows = self._scan(start + patches).where("_live")
+        if len(start + patches) > 1:
+            rows = self._not_cleared(rows, self._scan(patches))
         return rows.select(*self._columns)
 
     def unmerged(self) -> DataFrame:
         """The stored rows, replaced ones included: a cheap stand-in for sizes and maxima."""
-        return self._scan(self._in_force(None)).where("_live").select(*self._columns)
+        start, patches = self._in_force(None)
+        return self._scan(start + patches).where("_live").select(*self._columns)
 
     def _patch(self, patch: DataFrame, version: int) -> str:
-        earlier = self._in_force(version)
-        if len(earlier) <= self._max_patches:
+        _, earlier = self._in_force(version)
+        if len(earlier) < self._max_patches:
             return self._write(patch, version, whole=False)
-        patches = self._scan(earlier[1:]).union(patch)
-        rows = self._scan(earlier[:1]).union(patches).where("_live")
-        return self._write(self._not_cleared(rows, patches), version, whole=True)
+        patches = self._scan(earlier).union(patch)
+        return self._write(self._not_cleared(patches, patches), version, whole=True)
 
     def _not_cleared(self, rows: DataFrame, patches: DataFrame) -> DataFrame:
         last_clear = F.max("_version").alias("_cleared_in")
@@ -112,11 +112,17 @@ class KeyedTable:
             rows = rows.join(cleared, self._keys, "left")
         return rows.where("_version >= nvl(_cleared_in, 0)").select(*self._schema.names)
 
-    def _in_force(self, before: int | None) -> list[str]:
-        """The folders of the latest whole version and of the patches after it."""
-        versions = [v for v in self._versions.listed() if before is None or v.number < before]
-        start = max((at for at, version in enumerate(versions) if version.is_whole), default=0)
-        return [version.path for version in versions[start:]]
+    def _in_force(self, before: int | None) -> tuple[list[str], list[str]]:
+        """The folder of the starting rows, if any, and those of the patches not folded away."""
+        start, patches = [], []
+        for number, is_whole, path in self._versions.listed():
+            if before is not None and number >= before:
+                break
+            if number == 0:
+                start = [path]
+            else:
+                patches = [path] if is_whole else [*patches, path]
+        return start, patches
 
     def _marked(
         self, rows: DataFrame, version: int, clears: bool = False, live: bool = True

@@ -13,11 +13,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitplan.sources.folders import Folder
+from visitplan.cluster.folders import Folder
 
 
 class Version(NamedTuple):
-    """A completed write: the whole output, or an addition to the versions before it."""
+    """A completed write, which either stands in for the ones before it or adds to them."""
 
     number: int
     is_whole: bool

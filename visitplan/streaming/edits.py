@@ -6,12 +6,12 @@ kept for good.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitplan.cluster.scratch import materialize
 from visitplan.functions.days import only_day
 from visitplan.jobs.maintenance import StoredEligibility
 from visitplan.operators.changes import latest_edits, stale_offers, usable_edits
 from visitplan.operators.eligibility import HAS_PAIR, PAIR
 from visitplan.operators.profile import day_availability, day_weights
-from visitplan.sources.scratch import materialize
 from visitplan.sources.stored import KeyedTable
 from visitplan.streaming.job import StreamJob
 

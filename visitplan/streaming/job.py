@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from visitplan.sources.scratch import scratch_folder, scratch_scope
+from visitplan.cluster.scratch import scratch_folder, scratch_scope
 from visitplan.sources.tables import SCHEMAS, load_table, table_path
 
 

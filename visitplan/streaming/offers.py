@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from visitplan.cluster.scratch import materialize
+from visitplan.cluster.skew import Split, split_heavy
 from visitplan.operators.accounts import daily_limits
 from visitplan.operators.eligibility import HAS_PAIR, PAIR, offerable_pairs
 from visitplan.operators.offers import (
@@ -21,8 +23,6 @@ from visitplan.operators.offers import (
     overload_alerts,
     weekly_fitness,
 )
-from visitplan.operators.skew import Split, split_heavy
-from visitplan.sources.scratch import materialize
 from visitplan.sources.stored import AppendTable, KeyedTable
 from visitplan.sources.tables import SCHEMAS
 from visitplan.streaming.job import StreamJob

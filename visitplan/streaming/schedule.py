@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitplan.cluster.skew import split_heavy
 from visitplan.operators.eligibility import schedulable_rows
 from visitplan.operators.fitness import SCHEDULE_SCHEMA, finish_schedule
 from visitplan.operators.heuristic import REPLAYABLE, assign_days
-from visitplan.operators.skew import split_heavy
 from visitplan.sources.stored import AppendTable, KeyedTable
 from visitplan.streaming.job import StreamJob
 
