@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, settings
+from visitplan.cluster import skew
 from visitplan.cluster.skew import HEAVY_ROWS_SETTING, Split, split_heavy
-from visitplan.operators import skew
 from visitplan.operators.eligibility import customer_lookup
 from visitplan.operators.heuristic import build_schedule
 from visitplan.plans.catalog import QUERIES

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
@@ -166,6 +167,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print the start of its result, and return the exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("visitplan").setLevel(logging.INFO)
     try:
         args.run(open_session(), args).show(args.show, truncate=60)
     except MissingColumnError as error:

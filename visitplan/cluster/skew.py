@@ -13,6 +13,7 @@ those takes the light route, but then it holds less than 1/`MAX_HEAVY_KEYS` of t
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -27,6 +28,8 @@ MAX_HEAVY_KEYS = 4_096
 
 Step = Callable[[DataFrame], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 def split_heavy(rows: DataFrame, *keys: str, like: DataFrame | None = None) -> Split:
     """Route rows by the size of their key. This runs a job that counts the keys.
@@ -37,7 +40,10 @@ def split_heavy(rows: DataFrame, *keys: str, like: DataFrame | None = None) -> S
     # A plain id is tested as it is, which lets Parquet skip the row groups without heavy keys.
     key = F.col("customerid") if keys == ("customerid",) else F.xxhash64(*keys)
     heavy_keys = _heavy_keys((rows if like is None else like).select(key.alias("key")))
-    return _routed(rows, keys, key.isNotNull() & key.isin(heavy_keys) if heavy_keys else None)
+    if not heavy_keys:
+        return Split(keys, rows)
+    _log.info("Routing %d heavy values of %s separately", len(heavy_keys), ", ".join(keys))
+    return _routed(rows, keys, key.isNotNull() & key.isin(heavy_keys))
 
 
 def _heavy_keys(keys: DataFrame) -> list[int]:
@@ -87,7 +93,10 @@ class Split:
         return replace(self, light=self.light.repartition(*self.keys))
 
     def map(self, step: Step) -> Split:
-        """Apply a step that keeps keys apart, and aggregates a key before it gathers it."""
+        """Apply a step to both parts.
+
+        It must not mix keys, nor window or join by the key until aggregation has made it small.
+        """
         return self._each(step, step)
 
     def distinct(self) -> Split:

@@ -1,24 +1,31 @@
 """Suggestions for blank day flags, learned from the flags that are known.
 
 A *cell* is one day of one pair. Two things hint at its value: how often the day is valid for the
-customer's other products, and how often for its *twins*, the products that agree with it on the
-other days. The model bins these hints and learns the share of valid cells in each bin, with
-every training cell left out of its own hints.
+customer's other products, and how often for its *twins*, the products whose other five cells are
+the same. The model bins these hints and learns the share of valid cells in each bin, with every
+training cell left out of its own hints.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitplan.cluster.skew import Split, split_heavy
-from visitplan.functions.days import DAY_COLUMNS, WHOLE_WEEK, day_ids, day_set, flagged_days
+from visitplan.functions.days import (
+    DAY_COLUMNS,
+    WHOLE_WEEK,
+    day_ids,
+    day_set,
+    flagged_days,
+    only_day,
+)
 from visitplan.operators.eligibility import HAS_PAIR, PAIR
 
 # A bin's learned share is blended with the customer's own rate as if that were this many cells.
 _PRIOR_CELLS = 20
-# The bins: 5 bands for the number of twins, 10 for their rate and 5 for the customer's rate.
+# 250 bins: 5 bands for the number of twins, 10 for their rate and 5 for the customer's rate.
 _BIN = """
-    struct(least(ceil(log2(twin_cells + 1)), 4) AS twins,
-           floor(10 * (twin_ones + 0.5D) / (twin_cells + 1)) AS twin_rate,
+    struct(least(ceil(log2(twin_ones + twin_zeros + 1)), 4) AS twins,
+           floor(10 * (twin_ones + 0.5D) / (twin_ones + twin_zeros + 1)) AS twin_rate,
            floor(5 * day_rate) AS day_rate)"""
 
 
@@ -29,13 +36,14 @@ def impute_missing_flags(eligibility: DataFrame) -> DataFrame:
     the suggestions can be checked: its first product, on a day picked by its id.
     """
     pairs = _pairs_with_held_out_cell(eligibility)
-    customers = pairs.map(_known_patterns)
-
-    patterns = customers.union().selectExpr("*", "inline(patterns)")
-    training = _with_hints(patterns, cells="seen")
-    learned = training.groupBy("bin").agg(
-        F.expr("sum(products * getbit(seen_ones, day_id - 1)) AS bin_ones"),
-        F.sum("products").alias("bin_cells"),
+    customers = pairs.map(_seen_patterns)
+
+    patterns = customers.union().selectExpr("*", "explode(patterns) AS (code, products)")
+    training = patterns.selectExpr("*", "shiftright(code, 6) AS seen", "code % 64 AS seen_ones")
+    learned = (
+        _with_hints(training, cells="seen")
+        .groupBy("bin")
+        .agg(F.expr("sum(products * own_one) AS bin_ones"), F.sum("products").alias("bin_cells"))
     )
 
     unseen = pairs.map(lambda part: part.where(f"seen < {WHOLE_WEEK}")).join(customers).union()
@@ -44,7 +52,7 @@ def impute_missing_flags(eligibility: DataFrame) -> DataFrame:
     return cells.join(F.broadcast(learned), "bin", "left").selectExpr(
         *PAIR,
         "day_id",
-        "if(getbit(known, day_id - 1) = 1, int(getbit(ones, day_id - 1)), NULL) AS truth",
+        "if(known & cell > 0, int(ones & cell > 0), NULL) AS truth",
         f"({blended_ones}) / (nvl(bin_cells, 0) + {_PRIOR_CELLS}) AS probability",
     )
 
@@ -65,7 +73,7 @@ def _pairs_with_held_out_cell(eligibility: DataFrame) -> Split:
     )
 
 
-def _known_patterns(pairs: DataFrame) -> DataFrame:
+def _seen_patterns(pairs: DataFrame) -> DataFrame:
     """Per customer, its counts per day and per pattern of valid, invalid and blank: 729 at most."""
 
     def per_day(days: str) -> str:
@@ -73,7 +81,7 @@ def _known_patterns(pairs: DataFrame) -> DataFrame:
 
     counted = pairs.groupBy("customerid", "seen", "seen_ones").agg(F.count("*").alias("products"))
     return counted.groupBy("customerid").agg(
-        F.expr("collect_list(struct(seen, seen_ones, products)) AS patterns"),
+        F.expr("map_from_entries(collect_list((64 * seen + seen_ones, products))) AS patterns"),
         F.expr(f"array({per_day('seen')}) AS day_cells"),
         F.expr(f"array({per_day('seen_ones')}) AS day_ones"),
     )
@@ -82,26 +90,24 @@ def _known_patterns(pairs: DataFrame) -> DataFrame:
 def _with_hints(rows: DataFrame, cells: str) -> DataFrame:
     """One row per day in the set ``cells``, with its ``day_rate`` and ``bin``."""
 
-    def own(days: str) -> str:
-        return f"getbit({days}, day_id - 1)"
-
-    def among_twins(days: str) -> Column:
-        add = f"(total, twin) -> total + twin.products * {own(f'twin.{days}')}"
-        return F.expr(f"aggregate(twins, 0L, {add}) - {own(days)}")
+    def twins(ones: str) -> str:
+        return f"nvl(patterns[64 * (seen | cell) + ({ones})], 0)"
 
-    twins = F.expr("filter(patterns, p -> (p.seen_ones ^ seen_ones) & p.seen & other_days = 0)")
-    ones = f"day_ones[day_id - 1] - {own('seen_ones')}"
-    known = f"day_cells[day_id - 1] - {own('seen')}"
+    day_rate = """
+        (day_ones[day_id - 1] - own_one + 1) / (day_cells[day_id - 1] - own_one - own_zero + 2)"""
     return (
         rows.withColumn("day_id", F.explode(day_ids(cells)))
-        .withColumn("other_days", F.expr("seen & ~shiftleft(1, day_id - 1)"))
-        .withColumn("twins", twins)
-        .withColumns(
-            {
-                "twin_cells": among_twins("seen"),
-                "twin_ones": among_twins("seen_ones"),
-                "day_rate": F.expr(f"({ones} + 1) / ({known} + 2)"),
-            }
+        .withColumn("cell", only_day("day_id"))
+        .selectExpr(
+            "*",
+            "int(seen_ones & cell > 0) AS own_one",
+            "int((seen - seen_ones) & cell > 0) AS own_zero",
+        )
+        .selectExpr(
+            "*",
+            f"{twins('seen_ones | cell')} - own_one AS twin_ones",
+            f"{twins('seen_ones & ~cell')} - own_zero AS twin_zeros",
+            f"{day_rate} AS day_rate",
         )
         .withColumn("bin", F.expr(_BIN))
     )

@@ -18,11 +18,10 @@ DAY_SETS = f"sequence(1, {WHOLE_WEEK})"
 _CONFINED = f"""
     transform(sequence(0, {WHOLE_WEEK}), s ->
         aggregate(classes, 0L, (total, c) -> if(c.days | s = s, total + c.products, total)))"""
-# 60 is divisible by every set size, which makes the densities exact. The union of densest sets
-# is a densest set too, so the numerically largest one holds all the others.
+# Sets are ranked by density, which is exact since every size divides 60, and then by their number.
+# The union of densest sets is a densest set too, so the highest number holds all the others.
 _BOTTLENECK = f"""
-    array_max(transform({DAY_SETS}, s ->
-        named_struct('density', confined[s] * (60 div bit_count(s)), 'days', s))).days"""
+    int(array_max(transform({DAY_SETS}, s -> confined[s] * (60 div bit_count(s)) * 64 + s)) % 64)"""
 
 
 def per_day(count: str, days: str) -> str:

@@ -6,6 +6,7 @@ or none of it. Nothing is overwritten, renamed or deleted, which also holds up o
 An output has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitplan.cluster.folders import Folder
 
+_log = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     """A completed write, which either stands in for the ones before it or adds to them."""
@@ -64,3 +67,4 @@ class Versions:
         name = f"{number:08d}-{'whole' if whole else 'added'}-{uuid.uuid4().hex[:12]}"
         yield f"{self._path}/{name}"
         self._markers.touch(name)
+        _log.info("Published %s/%s", self._path, name)
