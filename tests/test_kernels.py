@@ -1,5 +1,7 @@
 """Properties of the count kernels, at sizes far beyond what a test table could hold."""
 
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -49,6 +51,25 @@ def test_only_what_no_assignment_could_place_waits(customers, caps):
         assert loads.sum() == needs[63] - (needs - IN_SET @ caps).max()
 
 
+@thorough
+@given(CUSTOMERS)
+def test_no_cycle_of_moves_would_displace_fewer_products(customers):
+    caps = [lowest_cap(confined(classes)) for classes in customers]
+    solved = kernels.fit_under_caps(pa.array(customers), pa.array([[cap] * 6 for cap in caps]))
+    for classes, quotas, cap in zip(customers, solved.to_pylist(), caps):
+        loads = checked_loads(classes, quotas)
+        # Node 0 closes a chain of moves that starts anywhere and ends on a day with room.
+        cost = np.full((7, 7), np.inf)
+        cost[0, 1:] = cost[1:, 0][loads.sum(axis=0) < cap] = 0
+        for one, load in zip(classes, loads):
+            for leave, enter in product(np.flatnonzero(load) + 1, days_in(one["days"])):
+                displaced = int(leave == one["start_day"]) - int(enter == one["start_day"])
+                cost[leave, enter] = min(cost[leave, enter], displaced)
+        for via in range(7):
+            cost = np.minimum(cost, cost[:, via, None] + cost[via])
+        assert cost.diagonal().min() >= 0
+
+
 @thorough
 @given(CUSTOMERS)
 def test_evening_out_leaves_no_move(customers):

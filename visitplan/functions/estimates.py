@@ -1,4 +1,4 @@
-"""Two numeric routines over a customer's six days, vectorised over an Arrow batch."""
+"""Small numeric routines over six days, applied to counts that Spark has aggregated."""
 
 import sys
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _POINT_PAIRS = 128
+_MAX_NEWTON_STEPS = 500
 
 
 def levelled_days(patterns: str, passes: int) -> Column:
@@ -43,7 +44,7 @@ def levelled_days(patterns: str, passes: int) -> Column:
     return F.arrow_udf(level, "array<struct<weight: double, expected_offers: double>>")(patterns)
 
 
-def _softmax(logs, allowed):
+def _softmax(logs: np.ndarray, allowed: np.ndarray) -> np.ndarray:
     logs = np.where(allowed, logs, -np.inf)
     shares = np.exp(logs - logs.max(axis=1, keepdims=True))
     return shares / shares.sum(axis=1, keepdims=True)
@@ -74,8 +75,40 @@ def expected_maximum(means: str, covariances: str, skews: str) -> Column:
     return F.arrow_udf(estimate, "double")(means, covariances, skews)
 
 
-def _normal_points():
+def _normal_points() -> np.ndarray:
     """Fixed six-dimensional points with a mean of exactly 0 and exactly unit covariance."""
     half = np.random.default_rng(0).standard_normal((6, _POINT_PAIRS))
     half = np.linalg.solve(np.linalg.cholesky(half @ half.T / _POINT_PAIRS), half)
     return np.hstack([half, -half])
+
+
+def likeliest_weights(picks: str, choices: str) -> Column:
+    """The six day weights under which some picks are most likely.
+
+    ``picks`` counts them by day, and ``choices`` is an array of (``days``, ``picks``) that counts
+    them by the set they were made from. One imagined free pick of each day keeps weights positive.
+    """
+
+    def fit(by_day: pa.Array, by_set: pa.Array) -> pa.Array:
+        return pa.array(map(_fit_weights, by_day.to_pylist(), by_set.to_pylist()))
+
+    return F.arrow_udf(fit, "array<double>")(picks, choices)
+
+
+def _fit_weights(by_day: list[int], by_set: list[dict[str, int]]) -> np.ndarray:
+    """Newton's method on the log weights, with Monday's held still and long steps shortened."""
+    made_from = np.zeros((63, 1))
+    for choice in [*by_set, {"days": 63, "picks": 6}]:
+        made_from[choice["days"] - 1] += choice["picks"]
+    valid = np.arange(1, 64)[:, None] >> np.arange(6) & 1 == 1
+    log_weights = np.zeros(6)
+    for _ in range(_MAX_NEWTON_STEPS):
+        chances = _softmax(log_weights, valid)
+        expected = chances * made_from
+        slope = np.add(by_day, 1) - expected.sum(axis=0)
+        curvature = np.diag(expected.sum(axis=0)) - expected.T @ chances
+        step = np.linalg.solve(curvature[1:, 1:], slope[1:])
+        log_weights[1:] += step / (1 + 2 * np.abs(step).max())
+        if np.abs(step).max() < 1e-13:
+            break
+    return _softmax(log_weights, valid)[-1]

@@ -1,48 +1,29 @@
 """The roulette weights that best explain the days another system has chosen."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitplan.cluster.skew import named
-from visitplan.functions.days import DAY_IDS, WHOLE_WEEK
+from visitplan.functions.estimates import likeliest_weights
 from visitplan.operators.eligibility import HAS_PAIR, PAIR
 from visitplan.operators.fitness import LOADS, day_loads
 
-_IN_SET = np.arange(1, WHOLE_WEEK + 1)[:, None] >> np.arange(6) & 1
-_MAX_STEPS = 500
-
 
 def learn_day_weights(assigned: DataFrame, rows: DataFrame) -> DataFrame:
     """Fit six weights to a schedule's picks by maximum likelihood.
 
-    A pick's chance is its day's share of the weights of the pair's valid days. Spark reduces all
-    picks to six counts for each of the 63 day sets, which are all that the likelihood depends on.
-    One imagined free pick of each day keeps every weight positive.
+    A pick's chance is its day's share of the weights of the pair's valid days. The likelihood
+    depends only on the number of picks of each day and from each of the 63 day sets.
     """
     stacked = rows.unionByName(assigned, allowMissingColumns=True).where(HAS_PAIR)
     pairs = stacked.groupBy(*PAIR).agg(F.bit_or("days").alias("days"), *named(day_loads()))
-    counts = np.zeros(_IN_SET.shape, np.int64)
-    for days, *loads in pairs.where("bit_count(days) > 1").groupBy("days").sum(*LOADS).collect():
-        counts[days - 1] = _IN_SET[days - 1] * loads
-    real_picks = counts.sum(axis=0)
-    counts[WHOLE_WEEK - 1] += 1
-    days = pa.table({"day_id": DAY_IDS, "picks": real_picks, "weight": _likeliest_weights(counts)})
-    return rows.sparkSession.createDataFrame(days, "day_id int, picks bigint, weight double")
-
-
-def _likeliest_weights(counts: np.ndarray) -> np.ndarray:
-    """Newton's method on the log weights, with Monday's held still and long steps shortened."""
-    log_weights = np.zeros(6)
-    for _ in range(_MAX_STEPS):
-        chances = _IN_SET * np.exp(log_weights)
-        chances /= chances.sum(axis=1, keepdims=True)
-        expected = chances * counts.sum(axis=1, keepdims=True)
-        curvature = np.diag(expected.sum(axis=0)) - expected.T @ chances
-        step = np.linalg.solve(curvature[1:, 1:], (counts - expected).sum(axis=0)[1:])
-        length = np.abs(step).max()
-        log_weights[1:] += step / (1 + 2 * length)
-        if length < 1e-13:
-            break
-    return np.exp(log_weights) / np.exp(log_weights).sum()
+    valid = {load: F.expr(f"sum({load} * getbit(days, {bit}))") for bit, load in enumerate(LOADS)}
+    per_set = pairs.where("bit_count(days) > 1").groupBy("days").agg(*named(valid))
+    counts = per_set.agg(
+        F.array(*(F.zeroifnull(F.sum(load)) for load in LOADS)).alias("picks"),
+        F.expr(f"collect_list(struct(days, {' + '.join(LOADS)} AS picks)) AS choices"),
+    )
+    fitted = counts.withColumn("weights", likeliest_weights("picks", "choices"))
+    return fitted.selectExpr(
+        "inline(arrays_zip(sequence(1, 6), picks, weights)) AS (day_id, picks, weight)"
+    )

@@ -42,11 +42,10 @@ def schedule_for_acceptance(
     """
     expected = _BANDS * effects.chances(_BANDS)[:, :6]
     per_offer = np.diff(expected, prepend=0) / np.diff(_BANDS, prepend=0)
-    bands = _BANDS
-    gains = np.minimum.accumulate(per_offer, axis=2) - _TILT * np.arange(len(bands))
+    gains = np.minimum.accumulate(per_offer, axis=2) - _TILT * np.arange(len(_BANDS))
 
     def raise_value(classes: pa.Array, kind: pa.Array) -> pa.Array:
-        return kernels.raise_value(classes, kind, bands, gains)
+        return kernels.raise_value(classes, kind, _BANDS, gains)
 
     def solve(part: DataFrame) -> DataFrame:
         customers = day_classes(part).join(kinds, "customerid", "left").fillna(0, "kind")

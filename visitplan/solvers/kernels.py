@@ -6,6 +6,7 @@ Each kernel returns, per group, six day loads for each member.
 """
 
 import sys
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -25,25 +26,27 @@ _NO_STEP = 127
 class _Groups:
     """Consecutive runs of members, given the length of each run."""
 
-    def __init__(self, sizes):
+    def __init__(self, sizes: np.ndarray):
         self.sizes = sizes
         self.starts = np.cumsum(sizes) - sizes
         self.owner = np.repeat(np.arange(len(sizes)), sizes)
 
-    def total(self, values):
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """Sum the members' values per group."""
         return np.add.reduceat(values, self.starts)
 
-    def take(self, amounts, room):
+    def take(self, amounts: np.ndarray, room: np.ndarray) -> np.ndarray:
         """Divide each group's amount among its members in order, none above its room."""
         before = np.cumsum(room, axis=0) - room
         return np.clip((amounts + before[self.starts])[self.owner] - before, 0, room)
 
-    def to_arrow(self, loads):
+    def to_arrow(self, loads: np.ndarray) -> pa.Array:
+        """The members' six loads as one list of lists per group."""
         weeks = pa.ListArray.from_arrays(np.arange(0, loads.size + 1, 6), loads.ravel())
         return pa.ListArray.from_arrays(np.append(self.starts, len(loads)), weeks)
 
 
-def _unpack(classes):
+def _unpack(classes: pa.Array) -> tuple[_Groups, np.ndarray, np.ndarray]:
     """The groups, each class's valid days, and its products all on their start day."""
     fields = map(classes.flatten().field, ("days", "start_day", "products"))
     days, start_day, products = (field.to_numpy() for field in fields)
@@ -51,13 +54,13 @@ def _unpack(classes):
     return _Groups(classes.value_lengths().to_numpy()), _IN_SET[days] == 1, loads
 
 
-def _class_room(valid):
+def _class_room(valid: np.ndarray) -> Callable:
     """A class can move all it has on one day to any other of its valid days."""
     steps = valid[:, None, :] & _OTHER_DAY
     return lambda members, loads: loads[:, :, None] * steps[members]
 
 
-def _cheapest_routes(step_cost):
+def _cheapest_routes(step_cost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Floyd-Warshall per group: the cost between any two days, and the first day on the way."""
     cost = np.where(step_cost == _NO_STEP, np.float32("inf"), step_cost)
     next_day = np.broadcast_to(_DAYS.astype(np.int8), cost.shape)
@@ -68,12 +71,19 @@ def _cheapest_routes(step_cost):
     return cost, next_day
 
 
-def _shift(groups, loads, room_of, wish, cost=None):
+def _shift(
+    groups: _Groups,
+    loads: np.ndarray,
+    room_of: Callable,
+    wish: Callable,
+    cost: np.ndarray | None = None,
+) -> np.ndarray:
     """Move load from day to day along cheapest routes until no group wishes to move more.
 
     ``room_of(members, loads)`` says how much each member can move between any two days.
     ``wish(groups, totals, route_cost)`` returns, for any two days, the amount to move and a
-    priority, lowest first. Whole amounts move at once, and settled groups drop out.
+    priority, lowest first. ``cost`` prices each member's steps, which otherwise cost 1. Whole
+    amounts move at once, and settled groups drop out.
     """
     active, members = np.arange(len(groups.sizes)), np.arange(len(loads))
     while len(active):
@@ -88,6 +98,7 @@ def _shift(groups, loads, room_of, wish, cost=None):
         here, target = np.divmod(np.where(possible, priority, np.inf).reshape(-1, 36).argmin(1), 6)
         amount = (wanted * possible)[group, here, target]
 
+        # Walk each group's route, cutting its amount down to the narrowest step.
         steps = []
         while (moving := here != target).any():
             there = np.where(moving, next_day[group, here, target], here)
@@ -106,7 +117,7 @@ def _shift(groups, loads, room_of, wish, cost=None):
     return loads
 
 
-def _under(caps):
+def _under(caps: np.ndarray) -> Callable:
     """Wish to take the excess of a day above its cap to the nearest day below its own."""
 
     def wish(groups, totals, route_cost):
@@ -140,7 +151,9 @@ def even_out(classes: pa.Array) -> pa.Array:
     return groups.to_arrow(_shift(groups, loads, _class_room(valid), wish))
 
 
-def raise_value(classes: pa.Array, kinds: pa.Array, bands, gains) -> pa.Array:
+def raise_value(
+    classes: pa.Array, kinds: pa.Array, bands: np.ndarray, gains: np.ndarray
+) -> pa.Array:
     """Maximise a week's value, to which a product adds ``gains[kind, day, band]``.
 
     A day's n-th product falls in the first of ``bands`` that is at least n. Gains must not rise

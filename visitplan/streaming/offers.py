@@ -4,9 +4,11 @@ Their results must not depend on when an offer shows up in the stream, so none u
 which would drop rows by the stream's progress.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +20,6 @@ from visitplan.operators.offers import (
     PAIR_WEEK,
     VISIT,
     dated_offers,
-    each_offer_once,
     offer_violations,
     overload_alerts,
     weekly_fitness,
@@ -37,9 +38,8 @@ class LateOffers(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = MAX_DELAY):
         super().__init__(spark, folder)
-        self.is_late: Column = F.col("synced_at") > F.col("offered_at") + F.make_dt_interval(
-            secs=F.lit(max_delay.total_seconds())
-        )
+        allowed = F.make_dt_interval(secs=F.lit(max_delay.total_seconds()))
+        self.is_late = F.col("synced_at") > F.col("offered_at") + allowed
         self._offers = KeyedTable(spark, f"{folder}/offers", SCHEMAS["offer_log"], ["offer_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -72,7 +72,8 @@ class WeeklyFitness(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         in_time = dated_offers(stream).where(~self.late.is_late)
-        return weekly_fitness(each_offer_once(in_time, "customerid", "week_start", "day_id"))
+        offers = in_time.select("offer_id", "customerid", "week_start", "day_id")
+        return weekly_fitness(_thin_out_copies(offers).dropDuplicates(["offer_id"]))
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         self._weeks.upsert(batch, version)
@@ -142,6 +143,16 @@ class OfferAudit(StreamJob):
         return self._violations.read()
 
 
+def _thin_out_copies(stream: DataFrame) -> DataFrame:
+    """Drop copies within each Arrow batch, as stream deduplication shuffles all that it gets."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema)
+
+
 def _same_period(stored: AppendTable, arrived: DataFrame, date: str) -> DataFrame:
     """The stored offers within a batch's range of dates. Parquet skips the rest unread."""
     first, last = arrived.agg(F.min(date), F.max(date)).first()
