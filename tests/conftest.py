@@ -10,11 +10,6 @@ from tests.support import settings
 from visitplan.cluster.skew import HEAVY_ROWS_SETTING, MIN_HEAVY_ROWS
 from visitplan.session import open_session
 
-# On a local disk the default starts several shell commands for every file it renames.
-_PLAIN_CHECKPOINT_FILES = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -24,7 +19,6 @@ def spark():
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_CHECKPOINT_FILES,
         }
     )
     session.sparkContext.setLogLevel("ERROR")

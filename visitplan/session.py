@@ -1,6 +1,7 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Session settings. The library works with any session and leaves it as it found it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,9 +12,30 @@ _SETTINGS = {
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_CHECKPOINT_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_FILES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; the master and its sizing are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("visitplan")
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def quick_local_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Let streams that start in the block on a single machine checkpoint with plain renames.
+
+    Without Hadoop's native library, the default starts several shell commands per state file,
+    which takes longer than a small batch itself. Clusters and explicit choices are left alone.
+    """
+    if not spark.sparkContext.master.startswith("local") or spark.conf.get(_CHECKPOINT_MANAGER, ""):
+        yield
+        return
+    spark.conf.set(_CHECKPOINT_MANAGER, _PLAIN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_CHECKPOINT_MANAGER)

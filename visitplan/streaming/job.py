@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from visitplan.cluster.scratch import scratch_folder, scratch_scope
+from visitplan.session import quick_local_checkpoints
 from visitplan.sources.tables import SCHEMAS, load_table, table_path
 
 
@@ -45,7 +46,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_batch)
         )
-        return [(writer.trigger(**trigger) if trigger else writer).start()]
+        with quick_local_checkpoints(self.spark):
+            return [(writer.trigger(**trigger) if trigger else writer).start()]
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
