@@ -10,6 +10,7 @@ from visitplan.cluster import skew
 from visitplan.cluster.skew import HEAVY_ROWS_SETTING, Split, split_heavy
 from visitplan.operators.eligibility import customer_lookup
 from visitplan.operators.heuristic import build_schedule
+from visitplan.plans import optimisation
 from visitplan.plans.catalog import QUERIES
 from visitplan.sources.tables import load_table
 
@@ -100,6 +101,15 @@ def test_the_rows_are_shuffled_once(spark, small_dir, capsys, name, python_steps
     assert "Broadcast" not in plan and "Cartesian" not in plan
 
 
+@pytest.mark.parametrize(
+    "name", [name for name, query in QUERIES.items() if query.__module__ == optimisation.__name__]
+)
+def test_no_filter_repeats_the_work_on_day_sets(spark, small_dir, capsys, name):
+    with settings(spark, AS_IF_LARGE):
+        steps = plan_of(QUERIES[name](spark, small_dir), capsys).splitlines()
+    assert not [step for step in steps if " Filter " in step and "lambdafunction" in step]
+
+
 def test_a_lookup_is_pushed_into_the_scan(spark, small_dir, capsys):
     customer_lookup(load_table(spark, small_dir, "eligibility"), -(2**63)).explain("formatted")
     assert f"EqualTo(customerid,{-(2**63)})" in capsys.readouterr().out

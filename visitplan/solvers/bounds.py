@@ -104,6 +104,7 @@ def day_unlock_gains(eligibility: DataFrame) -> DataFrame:
     too_full = F.expr(f"filter({DAY_SETS}, s -> {excess} > 0)")
 
     def openings(part: DataFrame) -> DataFrame:
+        """The ``core`` days that are in all sets too full, and the ``spare`` ones in none."""
         customers = customer_bounds(part).withColumn("too_full", too_full)
         return customers.selectExpr(
             "customerid",
@@ -112,8 +113,8 @@ def day_unlock_gains(eligibility: DataFrame) -> DataFrame:
         )
 
     pairs = fresh_pairs(eligibility)
-    helpful = pairs.join(pairs.map(openings)).union().where("days | core = core")
-    # A plain explode makes Spark infer a filter that would work out the bounds all over again.
+    # Both steps tolerate nulls, or Spark would infer filters that work out the bounds again.
+    helpful = pairs.join(pairs.map(openings)).union().where("days & nvl(core, 0) = days")
     unlocks = helpful.select("product", F.explode_outer(day_ids("spare")).alias("day_id")).dropna()
     return unlocks.groupBy("product", "day_id").agg(F.count("*").alias("customers_helped"))
 
