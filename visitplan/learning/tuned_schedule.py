@@ -13,7 +13,7 @@ from visitplan.learning.acceptance import (
 )
 from visitplan.operators.eligibility import PAIR
 from visitplan.solvers import kernels
-from visitplan.solvers.classes import day_classes, deal, fresh_pairs, run_kernel, week_of
+from visitplan.solvers.classes import day_classes, fresh_pairs, run_kernel, solve_and_deal, week_of
 
 # Visit sizes at which the gain of one more offer is tabled: every small one, then 4% apart.
 _BANDS = np.unique(np.exp2(np.arange(0, 62, 1 / 16)).astype(np.int64))
@@ -53,6 +53,6 @@ def schedule_for_acceptance(
         return solved.withColumn("week", week_of("quotas"))
 
     pairs = fresh_pairs(eligibility)
-    dealt = deal(pairs, pairs.map(solve)).withColumn("visit_size", F.expr("week[day_id - 1]"))
+    dealt = solve_and_deal(pairs, solve).withColumn("visit_size", F.expr("week[day_id - 1]"))
     fitness = F.array_max("week").cast("int").alias("fitness")
     return dealt.select(*PAIR, "day", fitness, "visit_size", effects.chance().alias("probability"))

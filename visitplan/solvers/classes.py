@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitplan.cluster.skew import Split, split_heavy
+from visitplan.cluster.skew import Split, Step, split_heavy
 from visitplan.functions.days import DAY_IDS, day_reached, first_day
 from visitplan.operators.audit import match_pairs, stack_with_eligibility
 from visitplan.operators.eligibility import pairs_by_customer
@@ -59,19 +59,26 @@ def week_of(quotas: str) -> Column:
     return F.expr(f"aggregate({quotas}, array_repeat(0L, 6), {add})")
 
 
-def with_quota(pairs: Split, solved: Split) -> DataFrame:
-    """Each pair with its ``rank`` in its class and that class's entry of ``quotas``.
+def rank_in_class(pairs: Split) -> Split:
+    """Number the pairs of each class from 0, in the order of their products."""
+    return pairs.with_rank(["product"], within=_CLASS)
 
-    The other columns of the customer's solution come along.
-    """
+
+def with_quota(ranked: Split, solved: Split) -> DataFrame:
+    """Each pair beside its customer's solution, with its class's entry of ``quotas``."""
     codes = F.expr("transform(classes, c -> 8 * c.days + c.start_day)")
     indexed = solved.map(lambda customers: customers.withColumn("class_codes", codes))
-    ranked = pairs.with_rank(["product"], within=_CLASS).join(indexed).union()
     position = "int(array_position(class_codes, 8 * days + start_day))"
-    return ranked.withColumn("quota", F.expr(f"quotas[{position} - 1]"))
+    return ranked.join(indexed).union().withColumn("quota", F.expr(f"quotas[{position} - 1]"))
 
 
-def deal(pairs: Split, solved: Split) -> DataFrame:
+def deal(ranked: Split, solved: Split) -> DataFrame:
     """Give each pair the ``day`` its rank falls on; null if its class's quotas run out first."""
     day_id = day_reached("rank", [f"quota[{day - 1}]" for day in DAY_IDS])
-    return label_days(with_quota(pairs, solved).withColumn("day_id", day_id))
+    return label_days(with_quota(ranked, solved).withColumn("day_id", day_id))
+
+
+def solve_and_deal(pairs: Split, solve: Step) -> DataFrame:
+    """Schedule pairs by a step that turns them into one row of ``quotas`` per customer."""
+    ranked = rank_in_class(pairs)
+    return deal(ranked, ranked.map(solve))

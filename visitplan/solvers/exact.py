@@ -10,10 +10,10 @@ from visitplan.solvers import kernels
 from visitplan.solvers.bounds import DAY_SETS, best_fitness_without, customer_bounds
 from visitplan.solvers.classes import (
     day_classes,
-    deal,
     fresh_pairs,
     run_kernel,
     scheduled_pairs,
+    solve_and_deal,
     week_of,
 )
 
@@ -32,7 +32,7 @@ def _fit_to_best(pairs: DataFrame) -> DataFrame:
 def optimal_schedule(eligibility: DataFrame) -> DataFrame:
     """A schedule in which every customer's busiest day is as light as it can be."""
     pairs = fresh_pairs(eligibility)
-    return deal(pairs, pairs.map(_fit_to_best)).select(*PAIR, "day", "fitness")
+    return solve_and_deal(pairs, _fit_to_best).select(*PAIR, "day", "fitness")
 
 
 def fewest_moves_schedule(schedule: DataFrame, eligibility: DataFrame) -> DataFrame:
@@ -42,8 +42,8 @@ def fewest_moves_schedule(schedule: DataFrame, eligibility: DataFrame) -> DataFr
             zip_with(classes, quotas, (c, quota) -> c.products - quota[c.start_day - 1]),
             0L, (total, moved) -> total + moved)""")
     pairs = scheduled_pairs(schedule, eligibility)
-    solved = pairs.map(lambda part: _fit_to_best(part).withColumn("moves", moves))
-    return _with_start_name(deal(pairs, solved), "moves")
+    dealt = solve_and_deal(pairs, lambda part: _fit_to_best(part).withColumn("moves", moves))
+    return _with_start_name(dealt, "moves")
 
 
 def repair_schedule(schedule: DataFrame, eligibility: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def repair_schedule(schedule: DataFrame, eligibility: DataFrame) -> DataFrame:
     action = F.expr("if(kept_days > 0, 'kept', if(schedule_rows > 0, 'moved', 'added')) AS action")
     pinned = F.when(F.col("kept_days") > 0, only_day("start_day")).otherwise(F.col("days"))
     pairs = scheduled_pairs(schedule, eligibility).map(lambda part: part.withColumn("days", pinned))
-    return deal(pairs, pairs.map(_fit_to_best)).select(*PAIR, "day", "fitness", action)
+    return solve_and_deal(pairs, _fit_to_best).select(*PAIR, "day", "fitness", action)
 
 
 def rebalance_schedule(schedule: DataFrame, eligibility: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def rebalance_schedule(schedule: DataFrame, eligibility: DataFrame) -> DataFrame
         return evened.withColumns({"fitness": fitness, "start_fitness": start_fitness.cast("int")})
 
     pairs = scheduled_pairs(schedule, eligibility)
-    return _with_start_name(deal(pairs, pairs.map(even_out)), "start_fitness")
+    return _with_start_name(solve_and_deal(pairs, even_out), "start_fitness")
 
 
 def _with_start_name(dealt: DataFrame, last_column: str) -> DataFrame:
@@ -87,7 +87,7 @@ def capped_schedule(eligibility: DataFrame, accounts: DataFrame) -> DataFrame:
         return fitted.withColumn("offered", offered)
 
     pairs = fresh_pairs(eligibility)
-    dealt = deal(pairs, pairs.map(fit_to_cap))
+    dealt = solve_and_deal(pairs, fit_to_cap)
     return dealt.selectExpr(*PAIR, "day", "offered", "pairs - offered AS waiting")
 
 
@@ -109,4 +109,4 @@ def fewest_visits_schedule(eligibility: DataFrame) -> DataFrame:
         return fit_classes(options.withColumn("visits", visits).withColumn("best", best), caps)
 
     pairs = fresh_pairs(eligibility)
-    return deal(pairs, pairs.map(fit_to_fewest)).select(*PAIR, "day", "best.fitness", "visits")
+    return solve_and_deal(pairs, fit_to_fewest).select(*PAIR, "day", "best.fitness", "visits")

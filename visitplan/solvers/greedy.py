@@ -11,7 +11,13 @@ from visitplan.functions.days import DAY_IDS, WHOLE_WEEK, day_set, days_in, nth_
 from visitplan.operators.eligibility import PAIR
 from visitplan.operators.fitness import label_days
 from visitplan.solvers import kernels
-from visitplan.solvers.classes import day_classes, fresh_pairs, run_kernel, with_quota
+from visitplan.solvers.classes import (
+    day_classes,
+    fresh_pairs,
+    rank_in_class,
+    run_kernel,
+    with_quota,
+)
 
 _PLACING_ORDER = sorted(range(WHOLE_WEEK + 1), key=lambda days: (days.bit_count(), days_in(days)))
 _TURN = "array({})".format(", ".join(str(_PLACING_ORDER.index(s)) for s in range(WHOLE_WEEK + 1)))
@@ -33,7 +39,7 @@ def greedy_weeks(customers: DataFrame) -> DataFrame:
 
 def greedy_schedule(eligibility: DataFrame) -> DataFrame:
     """Place pairs by number of valid days, then those days, then product; earliest day on a tie."""
-    pairs = fresh_pairs(eligibility)
+    pairs = rank_in_class(fresh_pairs(eligibility))
     ranked = with_quota(pairs, pairs.map(day_classes).map(greedy_weeks))
 
     # The pairs ranked earlier have filled the valid days up to `level`. What is left over of

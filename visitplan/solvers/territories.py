@@ -16,7 +16,7 @@ from visitplan.operators.accounts import with_account
 from visitplan.operators.eligibility import PAIR
 from visitplan.solvers import kernels
 from visitplan.solvers.bounds import customer_bounds, per_day
-from visitplan.solvers.classes import deal, fresh_pairs, run_kernel
+from visitplan.solvers.classes import deal, fresh_pairs, rank_in_class, run_kernel
 from visitplan.solvers.exact import fit_classes
 
 BLOCK_SIZE = 1_024
@@ -37,7 +37,7 @@ def territory_balanced_schedule(
     """
     if block_size < 2:
         raise ValueError("A block must hold at least two members")
-    pairs = fresh_pairs(eligibility)
+    pairs = rank_in_class(fresh_pairs(eligibility))
     customers = materialize(
         with_account(pairs.map(customer_bounds).union(), accounts).selectExpr(
             "customerid",
