@@ -1,5 +1,6 @@
 """Reading delivered text. The broken files and values here are made up for the tests."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -9,7 +10,7 @@ from tests.support import bag, settings, table
 from visitplan.functions.parsing import parse_flag, parse_id
 from visitplan.sources import branch_files
 from visitplan.sources.branch_files import parse_files, read_files
-from visitplan.sources.delivery import MissingColumnError, read_eligibility
+from visitplan.sources.delivery import MissingColumnError, read_eligibility, stage_delivery
 from visitplan.sources.tables import load_table
 
 MONDAY_ONLY = ("1", "0", "0", "0", "0", "0")
@@ -42,11 +43,21 @@ def test_multiline_values_survive_windows_line_ends(spark, tmp_path):
     assert bag(rows) == Counter([("1", "a\nb", *MONDAY_ONLY)])
 
 
+def test_any_text_survives_staging_as_csv(spark):
+    chance, letters = random.Random(13), '"",\n\r \t\\\0#aé\ufeff'
+    rows = [
+        tuple("".join(chance.choices(letters, k=size)) or None for size in range(8))
+        for _ in range(2_000)
+    ]
+    staged = stage_delivery(table(spark, "eligibility_raw", rows))
+    assert bag(read_eligibility(spark, staged, multiline=True)) == Counter(rows)
+
+
 def test_broken_lines_spoil_only_themselves(spark, tmp_path):
     lines = ['1,"open,1,0,0,0,0,0', "2,short", "3,long,1,0,0,0,0,0,9", "4,d,1,0,0,0,0,0"]
-    (tmp_path / "delivery.csv").write_text("\n".join([HEADER, *lines]))
+    (tmp_path / "delivery.csv").write_text("\n".join([HEADER, "," * 30_000, *lines]))
     mondays = read_eligibility(spark, str(tmp_path)).select("customerid", "monday")
-    assert dict(mondays.collect()) == {"1": None, "2": None, "3": "1", "4": "1"}
+    assert dict(mondays.collect()) == {None: None, "1": None, "2": None, "3": "1", "4": "1"}
 
 
 @pytest.mark.parametrize(

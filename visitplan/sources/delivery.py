@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 from visitplan.cluster.scratch import scratch_folder
 from visitplan.sources.tables import ELIGIBILITY_COLUMNS
 
-# Standard CSV quoting, with no trimming and with line breaks allowed inside values.
-EXACT_CSV = {
+# Standard CSV, in which only a quote escapes a quote. Spark's default limit on columns would let
+# one junk line full of commas stop a run.
+_LINE_BY_LINE_CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "maxColumns": 250_000,
+}
+# The same with no trimming, and with line breaks allowed inside values.
+EXACT_CSV = {
+    **_LINE_BY_LINE_CSV,
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_LINE_BY_LINE_CSV = {"header": True, "escape": '"'}
 _MAX_ROWS_PER_FILE = 4_000_000
 
 
