@@ -62,12 +62,11 @@ def test_a_rerun_replaces_the_schedule_whole_and_a_stopped_one_not_at_all(spark,
 def test_validation_stores_sound_rows_and_quarantines_the_original_text(spark, output):
     good = (" 1 ", "a", "1.0", "0", "0", "0", "0", "0")
     odd = ("2", " a", "x", "1", "0", "0", "0", "")
-    cleaning.validate_delivery(table(spark, "eligibility_raw", [good, odd]), output)
-    folder = Versions(spark, output).latest()
-    sound = spark.read.parquet(f"{folder}/outcome=sound").collect()
-    quarantined = spark.read.parquet(f"{folder}/outcome=quarantined").collect()
-    assert [row[:8] for row in sound] == [(1, "a", 1, 0, 0, 0, 0, 0)]
-    assert [(tuple(row.original), row.verdict) for row in quarantined] == [(odd, "bad_flag")]
+    for delivery in ([good, good, odd], [good, odd]):
+        cleaning.validate_delivery(table(spark, "eligibility_raw", delivery), output)
+    sound, quarantined = cleaning.read_validated(spark, output)
+    assert bag(sound) == Counter([(1, "a", 1, 0, 0, 0, 0, 0)])
+    assert bag(quarantined) == Counter([(*odd, "bad_flag")])
 
 
 def test_validation_that_loses_rows_publishes_nothing(spark, raw, output, monkeypatch):

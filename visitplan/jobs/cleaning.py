@@ -1,11 +1,11 @@
 """Jobs that store the sound part of a delivery and set the rest aside, in one version."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitplan.operators.eligibility import HAS_PAIR
 from visitplan.operators.quality import consolidate, judge_rows
-from visitplan.sources.tables import ELIGIBILITY_COLUMNS
+from visitplan.sources.tables import ELIGIBILITY_COLUMNS, SCHEMAS
 from visitplan.sources.versions import Versions
 
 
@@ -28,13 +28,26 @@ def validate_delivery(raw: DataFrame, output_path: str) -> DataFrame:
     )
     with Versions(spark, output_path).write() as folder:
         sorted_out.write.partitionBy("outcome").parquet(folder)
-        stored = spark.read.schema(sorted_out.schema).parquet(folder)
+        stored = _read_judged(spark, folder)
         written, delivered = stored.count(), raw.count()
         if written != delivered:
             raise ReconciliationError(f"{delivered} rows were delivered but {written} stored")
     return stored.select(*ELIGIBILITY_COLUMNS, "verdict")
 
 
+def read_validated(spark: SparkSession, output_path: str) -> tuple[DataFrame, DataFrame]:
+    """The latest typed sound rows, and the quarantined rows as delivered with their verdict."""
+    stored = _read_judged(spark, Versions(spark, output_path).latest())
+    sound = stored.where("outcome = 'sound'").select(*ELIGIBILITY_COLUMNS)
+    return sound, stored.where("outcome = 'quarantined'").select("original.*", "verdict")
+
+
+def _read_judged(spark: SparkSession, folder: str) -> DataFrame:
+    typed, original = SCHEMAS["eligibility"], SCHEMAS["eligibility_raw"]
+    schema = f"{typed}, original struct<{original}>, verdict string, outcome string"
+    return spark.read.schema(schema).parquet(folder)
+
+
 def store_consolidated(eligibility: DataFrame, output_path: str) -> DataFrame:
     """Store one row per pair in ``consolidated`` and the rows that lack a key in ``keyless``."""
     spark = eligibility.sparkSession

@@ -49,7 +49,7 @@ def customer_day_segments(rows: DataFrame, segments: int = 8) -> DataFrame:
 
 def _size_and_mean() -> Column:
     """An aggregate: the number of customers, then their six mean shares."""
-    means = (f"double(sum(CAST({share} AS DECIMAL(26, 20)))) / count(*)" for share in _SHARES)
+    means = (f"double(avg(CAST({share} AS DECIMAL(26, 20))))" for share in _SHARES)
     return F.expr(f"array(count(*), {', '.join(means)}) AS summary")
 
 
@@ -105,6 +105,7 @@ def _settle(profiles: DataFrame, centres: np.ndarray, segments: int) -> tuple[np
             return previous, centres
         means = summary[:, 1:]
         spare = _spare_profile(profiles, centres) if len(means) < segments else None
+        # Segment numbers compare with the next pass only if no segment came or went.
         previous = centres if spare is None and len(means) == len(centres) else None
         centres = means if spare is None else np.vstack([means, spare])
     raise RuntimeError(f"The segments did not settle in {_MAX_PASSES} passes")
