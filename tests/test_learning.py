@@ -28,6 +28,7 @@ from visitplan.learning.day_weights import learn_day_weights
 from visitplan.learning.imputation import impute_missing_flags
 from visitplan.learning.tuned_schedule import acceptance_tuned_schedule, schedule_for_acceptance
 from visitplan.operators.eligibility import schedulable_rows
+from visitplan.operators.fitness import number_days
 from visitplan.solvers.exact import optimal_schedule
 from visitplan.sources.tables import load_table, load_tables
 
@@ -189,13 +190,12 @@ def test_tuned_schedule_has_the_most_expected_acceptances(spark, either_route):
 def test_tuned_schedule_expects_more_acceptances_than_the_even_one(spark, medium_dir):
     tables = load_tables(spark, medium_dir, "eligibility", "offer_log", "accounts")
     eligibility, offer_log, accounts = tables
-    weeks = valid_weeks(acceptance_tuned_schedule(*tables), pairs_of(eligibility))
-
-    kinds = acceptance.channel_kinds(accounts)
-    effects = acceptance.fit_visit_effects(acceptance.described_offers(offer_log, kinds))
-    kind_of = dict(kinds.dropna().collect())
-    even = sum(
-        size * effects.chances(np.array([size]))[kind_of.get(customer, 0), DAY_ID[day] - 1, 0]
-        for (customer, day), size in bag(optimal_schedule(eligibility)["customerid", "day"]).items()
-    )
-    assert sum(row.probability for rows in weeks.values() for row in rows) > even
+    tuned = acceptance_tuned_schedule(*tables).withColumn("plan_name", F.lit("tuned"))
+    even = optimal_schedule(eligibility).withColumn("plan_name", F.lit("even"))
+    plans = number_days(tuned.unionByName(even, allowMissingColumns=True), "day")
+    scored = acceptance.expected_acceptances(plans, offer_log, accounts)
+    expected = dict(scored.select("plan_name", "expected_accepted").collect())
+
+    weeks = valid_weeks(tuned, pairs_of(eligibility)).values()
+    assert expected["tuned"] == pytest.approx(sum(row.probability for w in weeks for row in w))
+    assert expected["tuned"] > expected["even"]

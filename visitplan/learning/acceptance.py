@@ -107,6 +107,23 @@ def score_later_offers(offer_log: DataFrame, accounts: DataFrame, train_before:
     return scored.select("offer_id", "visit_size", "accepted", "probability")
 
 
+def expected_acceptances(plans: DataFrame, offer_log: DataFrame, accounts: DataFrame) -> DataFrame:
+    """How many of each plan's assigned offers would be accepted, were all products average."""
+    kinds = channel_kinds(accounts)
+    chance = fit_visit_effects(described_offers(offer_log, kinds)).chance()
+    visits = plans.groupBy("plan_name", "customerid", "day_id").count()
+    described = visits.withColumnRenamed("count", "visit_size").join(kinds, "customerid", "left")
+    return (
+        described.fillna(0, "kind")
+        .groupBy("plan_name")
+        .agg(
+            F.sum("visit_size").alias("offers"),
+            F.sum(F.col("visit_size") * chance).alias("expected_accepted"),
+        )
+        .withColumn("acceptance_rate", F.expr("expected_accepted / offers"))
+    )
+
+
 def _regress(cells: np.ndarray) -> VisitEffects:
     """Ridge logistic regression on counts, with one slope for each doubling of the visit size."""
     kind, day_id, doublings, answered, accepted = cells.T

@@ -154,9 +154,9 @@ def _thin_out_copies(stream: DataFrame) -> DataFrame:
 
 
 def _same_period(stored: AppendTable, arrived: DataFrame, date: str) -> DataFrame:
-    """The stored offers within a batch's range of dates. Parquet skips the rest unread."""
-    first, last = arrived.agg(F.min(date), F.max(date)).first()
-    return stored.read().where(F.col(date).between(F.lit(first), F.lit(last)))
+    """The stored offers that share a date with a batch, as a filter that reaches the scan."""
+    days = arrived.agg(F.collect_set(F.unix_date(date))).first()[0]
+    return stored.read().where(F.col(date).isin([F.date_from_unix_date(F.lit(n)) for n in days]))
 
 
 def _offers_of(groups: DataFrame, keys: list[str], offers: DataFrame) -> Split:
