@@ -19,9 +19,11 @@ from visitplan.operators.offers import VISIT, dated_offers, each_offer_once
 # The most common channels get an effect each; all others, and no channel, share kind 0.
 _MAX_CHANNELS = 32
 _STEPS_PER_DOUBLING = 8
-# Ridge penalties: effects are expected to be about 0.5 in size, the intercept nearly anything.
-_EFFECT_PENALTY = 4.0
-_INTERCEPT_PENALTY = 0.1
+# The variance of a family of effects is learned, starting from a weak guess of this size.
+_GUESSED_VARIANCE, _GUESS_WEIGHT = 0.05, 0.1
+_INTERCEPT_VARIANCE = 10.0
+# Product effects take a single Newton step, which would overshoot if they could be larger.
+_MAX_PRODUCT_VARIANCE = 0.25
 _MAX_STEPS = 200
 _MAX_LOGIT = 20.0
 
@@ -125,27 +127,33 @@ def expected_acceptances(plans: DataFrame, offer_log: DataFrame, accounts: DataF
 
 
 def _regress(cells: np.ndarray) -> VisitEffects:
-    """Ridge logistic regression on counts, with one slope for each doubling of the visit size."""
+    """Ridge logistic regression on counts, with one slope for each doubling of the visit size.
+
+    Each family's penalty follows MacKay's evidence update, so one that explains nothing fades.
+    """
     kind, day_id, doublings, answered, accepted = cells.T
-    blocks = [
+    families = [
         np.ones((len(cells), 1)),
         kind[:, None] == np.arange(_MAX_CHANNELS + 1),
         day_id[:, None] == np.arange(1, 8),
         np.clip(doublings[:, None] - np.arange(doublings.max(initial=0)), 0, 1),
     ]
-    design = np.hstack(blocks)
-    penalty = np.array([_INTERCEPT_PENALTY] + [_EFFECT_PENALTY] * (design.shape[1] - 1))
-    effects = np.zeros(len(penalty))
+    design = np.hstack(families)
+    family = np.repeat(np.arange(len(families)), [columns.shape[1] for columns in families])
+    effects, variance = np.zeros(len(family)), np.full(len(family), _GUESSED_VARIANCE)
     for _ in range(_MAX_STEPS):
+        variance[0] = _INTERCEPT_VARIANCE
         chance = 1 / (1 + np.exp(-design @ effects))
-        slope = design.T @ (accepted - answered * chance) - penalty * effects
-        curvature = (design.T * answered * chance * (1 - chance)) @ design + np.diag(penalty)
-        step = np.linalg.solve(curvature, slope)
+        curvature = (design.T * answered * chance * (1 - chance)) @ design + np.diag(1 / variance)
+        doubt = np.linalg.inv(curvature)
+        step = doubt @ (design.T @ (accepted - answered * chance) - effects / variance)
         effects += step / (1 + np.abs(step).max())
         if np.abs(step).max() < 1e-10:
             break
-    ends = np.cumsum([block.shape[1] for block in blocks[:-1]])
-    intercept, kinds, weekdays, slopes = np.split(effects, ends)
+        squares = np.bincount(family, effects**2) + _GUESS_WEIGHT * _GUESSED_VARIANCE
+        determined = np.bincount(family, 1 - doubt.diagonal() / variance) + _GUESS_WEIGHT
+        variance = (squares / determined)[family]
+    intercept, kinds, weekdays, slopes = (effects[family == at] for at in range(len(families)))
     return VisitEffects(kinds + intercept, weekdays, np.cumsum(np.append(0, slopes)))
 
 
@@ -164,7 +172,8 @@ def _product_effects(answered: DataFrame, visits: VisitEffects) -> DataFrame:
         f"double(sum(CAST({term} / (evidence + 1) AS DECIMAL(28, 9))))"
         for term in ("(surplus * surplus - evidence)", "evidence * evidence")
     )
-    spread = products.agg(F.expr(f"greatest(try_divide({excess}, {scale}), 0D)")).first()[0]
+    estimate = products.agg(F.expr(f"greatest(try_divide({excess}, {scale}), 0D)")).first()[0]
+    spread = min(estimate, _MAX_PRODUCT_VARIANCE)
     effect = F.col("surplus") * spread / (F.col("evidence") * spread + 1)
     return products.select("product_key", effect.alias("product_effect"))
 
