@@ -36,6 +36,15 @@ def test_a_batch_appended_twice_counts_once(spark, tmp_path):
     assert bag(stored.read()) == Counter([(1, "a"), (2, "a")])
 
 
+def test_appended_batches_are_merged_in_tiers(spark, tmp_path):
+    stored = AppendTable(spark, str(tmp_path), SCHEMA, tiers=(2, 4))
+    for version in (1, 2, 3, 4, 4, 5, 6, 7):
+        batch = [(version, "a")]
+        assert bag(stored.append(table(spark, SCHEMA, batch), version)) == Counter(batch)
+        assert bag(stored.read()) == Counter((n, "a") for n in range(1, version + 1))
+    assert len({Path(file).parent for file in stored.read().inputFiles()}) == 3
+
+
 @pytest.mark.parametrize("max_patches", [1, 16])
 def test_replaced_keys_keep_only_their_new_rows(spark, tmp_path, max_patches, either_route):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["customerid"], True, max_patches)

@@ -1,5 +1,7 @@
 """The few file system calls that DataFrames do not offer, on any store Spark can reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -13,15 +15,20 @@ class Folder:
         self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it does not exist."""
-        if not self._system.exists(self._folder):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._folder))
+        """The names of the folder's entries; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._entries()]
+
+    def count(self) -> int:
+        """The number of entries, which is much quicker to fetch from the JVM than their names."""
+        return len(self._entries())
 
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it exists."""
         self._system.create(self._to_path(self._folder, name), False).close()
 
+    def _entries(self) -> Sequence:
+        return self._system.listStatus(self._folder) if self._system.exists(self._folder) else []
+
 
 class TemporaryFolder(Folder):
     """A folder that this run creates and owns, and that goes when the application ends."""

@@ -4,6 +4,7 @@ A batch writes only its own rows. Writing a version number again, as a stream do
 it was stopped in, takes the place of the earlier attempt instead of adding to it.
 """
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +18,44 @@ _MARKS = "_version bigint, _clears boolean, _live boolean"
 
 
 class AppendTable:
-    """A table that only gains rows."""
+    """A table that only gains rows.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    So that a long stream does not leave a folder per batch to read, a version whose number is a
+    multiple of one of the ``tiers`` holds that many batches, the last of them its own.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, tiers: Sequence[int] = (16, 256)
+    ):
         self._spark = spark
-        self._schema = schema
+        self._schema = f"{schema}, _version bigint"
+        self._tiers = tiers
         self._versions = Versions(spark, path)
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Store a batch and return it as stored."""
+        stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
+        if earlier := self._folders(range(self._first_held_by(version), version)):
+            stamped = stamped.unionByName(self._scan(earlier))
         with self._versions.write(version, whole=False) as folder:
-            rows.write.parquet(folder)
-        return self._scan([folder])
+            stamped.write.parquet(folder)
+        return self._scan([folder]).where(F.col("_version") == version).drop("_version")
 
     def read(self) -> DataFrame:
         """The rows of all completed batches."""
-        return self._scan([version.path for version in self._versions.listed()])
+        return self._scan(self._folders(range(sys.maxsize))).drop("_version")
+
+    def _first_held_by(self, version: int) -> int:
+        return version + 1 - max((tier for tier in self._tiers if version % tier == 0), default=1)
+
+    def _folders(self, batches: range) -> list[str]:
+        """The folders that hold each of some batches exactly once."""
+        folders = []
+        for version in reversed(self._versions.listed() if batches else []):
+            if version.number in batches:
+                folders.append(version.path)
+                batches = range(batches.start, self._first_held_by(version.number))
+        return folders
 
     def _scan(self, folders: list[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*folders)

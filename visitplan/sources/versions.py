@@ -34,11 +34,14 @@ class Versions:
         self._spark = spark
         self._path = path
         self._markers = Folder(spark, f"{path}/_complete")
+        self._names: list[str] = []
 
     def listed(self) -> list[Version]:
         """The completed versions, oldest first. A number that was written twice counts once."""
+        if self._markers.count() != len(self._names):
+            self._names = self._markers.names()
         by_number = {}
-        for name in self._markers.names():
+        for name in sorted(self._names):
             number, kind, _ = name.split("-")
             by_number[number] = Version(int(number), kind == "whole", f"{self._path}/{name}")
         return sorted(by_number.values())
@@ -67,4 +70,5 @@ class Versions:
         name = f"{number:08d}-{'whole' if whole else 'added'}-{uuid.uuid4().hex[:12]}"
         yield f"{self._path}/{name}"
         self._markers.touch(name)
+        self._names.append(name)
         _log.info("Published %s/%s", self._path, name)
