@@ -25,6 +25,8 @@ from visitplan.cluster.scratch import materialize
 HEAVY_ROWS_SETTING = "spark.visitplan.heavyRows"
 MIN_HEAVY_ROWS = 50_000
 MAX_HEAVY_KEYS = 4_096
+_SKETCH_KEYS = 3 * MAX_HEAVY_KEYS
+_SKETCH_GROUPS = 512
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -32,7 +34,7 @@ _log = logging.getLogger(__name__)
 
 
 def split_heavy(rows: DataFrame, *keys: str, like: DataFrame | None = None) -> Split:
-    """Route rows by the size of their key. This runs a job that counts the keys.
+    """Route rows by the size of their key. This runs a job that sketches the keys.
 
     ``like`` names a table that is cheaper to count and has the same heavy keys, such as the
     rows before they were deduplicated. The count chooses routes and never affects a result.
@@ -49,17 +51,24 @@ def split_heavy(rows: DataFrame, *keys: str, like: DataFrame | None = None) -> S
 def _heavy_keys(keys: DataFrame) -> list[int]:
     """The keys with more rows than the setting names or, by default, than a task should get.
 
-    That is more than `MIN_HEAVY_ROWS` and more than an average shuffle partition.
+    That is more than `MIN_HEAVY_ROWS` and more than an average shuffle partition. One pass gives
+    the total and a frequent-items sketch per task. Only the sketches are shuffled, and they are
+    merged in two levels, so that no task has to read one from every other.
     """
     settings = keys.sparkSession.conf
-    fixed = settings.get(HEAVY_ROWS_SETTING, None)
-    sizes = keys.dropna().groupBy("key").count()
-    large = sizes.where(F.col("count") > int(fixed or MIN_HEAVY_ROWS))
-    largest = large.orderBy(F.desc("count")).take(MAX_HEAVY_KEYS)
-    average = 0
-    if largest and not fixed:
-        average = keys.count() / int(settings.get("spark.sql.shuffle.partitions"))
-    return [key for key, size in largest if size > average]
+    sketches = keys.dropna().groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
+        F.expr(f"approx_top_k_accumulate(key, {_SKETCH_KEYS}) AS sketch"),
+        F.count("*").alias("rows"),
+    )
+    merged = f"approx_top_k_combine(sketch, {_SKETCH_KEYS})"
+    [(largest, total)] = sketches.selectExpr(
+        f"if(count(*) > 0, approx_top_k_estimate({merged}, {MAX_HEAVY_KEYS}), NULL)", "sum(rows)"
+    ).collect()
+    if not total:
+        return []
+    average = total / int(settings.get("spark.sql.shuffle.partitions"))
+    limit = int(settings.get(HEAVY_ROWS_SETTING, None) or max(MIN_HEAVY_ROWS, average))
+    return sorted(key for key, size in largest if size > limit)
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
@@ -133,17 +142,7 @@ class Split:
             position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
             return rows.withColumn("rank", (position - 1).cast("bigint"))
 
-        def by_ranges(rows: DataFrame) -> DataFrame:
-            ranged = _in_ranges(rows, [*group, *order])
-            spans = ranged.groupBy(*group, "_range").agg(
-                F.count("*").alias("_rows"), F.min("_row").alias("_first")
-            )
-            earlier = F.coalesce(F.sum("_rows").over(_earlier_ranges(group)), F.lit(0))
-            shifts = spans.select(*group, "_range", (earlier - F.col("_first")).alias("_shift"))
-            shifted = ranged.join(F.broadcast(shifts), [*group, "_range"])
-            return shifted.select(*rows.columns, F.expr("_row + _shift AS rank"))
-
-        return self._each(by_window, by_ranges)
+        return self._each(by_window, lambda rows: rank_in_ranges(rows, order, group))
 
     def with_running_max(self, name: str, value: str, order: Sequence[str]) -> Split:
         """Add the largest ``value`` among the key's rows up to and including this one."""
@@ -167,6 +166,21 @@ class Split:
         return replace(self, light=for_light(self.light), heavy=heavy)
 
 
+def rank_in_ranges(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+    """Add ``rank``, the row's position from 0 in the table or in one of a few large groups.
+
+    Ranges of the order are numbered side by side, then shifted by the sizes of those before.
+    """
+    ranged = _in_ranges(rows, [*group, *order])
+    spans = ranged.groupBy(*group, "_range").agg(
+        F.count("*").alias("_rows"), F.min("_row").alias("_first")
+    )
+    earlier = F.coalesce(F.sum("_rows").over(_earlier_ranges(group)), F.lit(0))
+    shifts = spans.select(*group, "_range", (earlier - F.col("_first")).alias("_shift"))
+    shifted = ranged.join(F.broadcast(shifts), [*group, "_range"])
+    return shifted.select(*rows.columns, F.expr("_row + _shift AS rank"))
+
+
 def _routed(rows: DataFrame, keys: tuple[str, ...], is_heavy: Column | None) -> Split:
     if is_heavy is None:
         return Split(keys, rows)
