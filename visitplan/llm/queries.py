@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from visitplan.cluster.scratch import materialize
 from visitplan.llm.columns import document_key, whole_text, word_count
 from visitplan.llm.decontamination import flag_contamination
+from visitplan.llm.extraction import extract_main_text, train_extractor
 from visitplan.llm.joins import join_by_shuffle
 from visitplan.llm.mixing import cycling_weights, plan_mix
+from visitplan.llm.near_duplicates import jaccard_join
 from visitplan.llm.quality import STATISTICS, fit_log_ratios, judge_quality
 from visitplan.llm.secret_scan import BASE_RULES, RULES, find_secrets
 from visitplan.llm.sharding import assign_shards
 from visitplan.llm.surrogates import replace_personal_data
 from visitplan.llm.tables import load, trusted_documents
 from visitplan.llm.tokens import count_tokens
+from visitplan.llm.toxicity import learn_lexicon, score_toxicity
 
 TOKEN_LIMIT = 512
+TOXIC_SCORE = 0.3
 SURROGATE_SECRET_SETTING = "spark.visitplan.surrogateSecret"
 
 
@@ -113,3 +117,30 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load(spark, data_dir, "documents")
     judged = judge_quality(docs, fit_log_ratios(trusted_documents(spark, data_dir), docs))
     return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "log_ratio")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a five-word Jaccard similarity of 0.8."""
+    joined = jaccard_join(load(spark, data_dir, "documents"))
+    return joined.documents.select("doc_id", "class_id", "n_links")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learned from the labels that are not held out."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    lexicon = learn_lexicon(docs, load(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, lexicon).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a model trained on pages that mark up their article."""
+    pages = load(spark, data_dir, "pages")
+    return extract_main_text(pages, train_extractor(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
