@@ -36,11 +36,11 @@ STARTER_EXCEPTIONS = (
 _STARTER_WEIGHT = 4.0
 _TYPICAL_WORDS = 100
 _LENGTH_POWERS = (0.25, 0.5, 1.0)
-_STEM_LENGTHS = (5, 6, 7)
-_LEAST_EVIDENCE = 4.0
+_STEM_LENGTHS = (4, 5, 6, 7)
+_LEAST_EVIDENCE = 2.5
 _MAX_HITS = 3_000_000
 _TERMS_PER_FLUSH = 500_000
-_LASSO, _RIDGE = 0.05, 0.005
+_LASSO, _RIDGE = 0.1, 0.005
 
 
 @dataclass(frozen=True)
@@ -175,7 +175,7 @@ def _suspect_terms(examples: DataFrame, share: float, limit: int) -> list[str]:
     totals = tallies.groupBy("term").agg(*(F.sum(c).alias(c) for c in ("texts", "toxic")))
     texts, toxic = F.col("texts"), F.col("toxic")
     evidence = (toxic - share * texts - 0.5) / F.sqrt(texts * share * (1 - share))
-    suspects = totals.where((evidence >= _LEAST_EVIDENCE) & (toxic >= 3) & (toxic >= texts / 3))
+    suspects = totals.where((evidence >= _LEAST_EVIDENCE) & (toxic >= 2) & (toxic >= texts / 3))
     best = suspects.orderBy(evidence.desc(), "term").limit(limit).collect()
     hits_so_far = np.cumsum([row.texts for row in best])
     return [row.term for row, hits in zip(best, hits_so_far) if hits <= _MAX_HITS]
