@@ -52,7 +52,8 @@ _STRUCTURED = "{}|(?=[\\dA-Z+(])(?:{})".format(
 
 def may_hold_entity(text: Column, given_names: Sequence[str]) -> Column:
     """False of texts in which nothing would be found."""
-    return text.rlike(_whole_words(f"{_STRUCTURED}|{_person(given_names)}"))
+    structured = text.rlike("[0-9@]") & text.rlike(_whole_words(_STRUCTURED))
+    return structured | text.rlike(_person(given_names))
 
 
 def mention_pattern(text: Column, given_names: Sequence[str]) -> Column:
@@ -61,7 +62,7 @@ def mention_pattern(text: Column, given_names: Sequence[str]) -> Column:
     A person is introduced by a title, or by a listed given name and a surname. From then on, and
     before, each word of that name is a mention wherever it stands in the text.
     """
-    people = F.regexp_extract_all(text, F.lit(_whole_words(_person(given_names))), 0)
+    people = F.regexp_extract_all(text, F.lit(_person(given_names)), 0)
     words = F.regexp_extract_all(F.array_join(people, " "), F.lit(_NAME), 0)
     choices = F.array_prepend(F.array_except(words, F.lit(_TITLES)), _STRUCTURED)
     return F.format_string(_whole_words("%s"), F.array_join(choices, "|"))
@@ -108,7 +109,7 @@ def _person(given_names: Sequence[str]) -> str:
     given = "|".join(map(re.escape, given_names))
     titled = rf"(?:{'|'.join(_TITLES)})\.? (?:{_NAME} )?"
     listed = rf"(?:(?:{given}) ){{1,2}}(?:\p{{Lu}}\. )?"
-    return rf"(?=\p{{Lu}})(?:{titled}|{listed}){_NAME}"
+    return r"(?=\p{Lu})" + _whole_words(f"(?:{titled}|{listed}){_NAME}")
 
 
 def _whole_words(pattern: str) -> str:
