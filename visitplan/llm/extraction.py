@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from visitplan.llm.dom import Node, parse
 from visitplan.llm.fitting import bounded_sample
-from visitplan.llm.page_features import FEATURES, TEXT_FEATURES, describe, inherited, subtree_sums
+from visitplan.llm.page_features import FEATURES, describe, inherited, subtree_sums, without_hints
 from visitplan.llm.tree_model import Forest, Tree, TreeModel, fit, infer
 from visitplan.llm.workers import map_texts, python_text
 
@@ -25,15 +25,15 @@ MAX_TRAINING_NODES = 3_000
 
 # Where training starts, and what it falls back on for features that its pages lack.
 _PRIOR_WEIGHTS = {
-    "element": (0, 0, 0),
-    "text_share": (1, 0.5, -2),
+    "prose_share": (1, 0.5, -6),
     "text": (-20, -1, 0),
     "length": (0, 3, 0),
     "sentence": (0, 0.5, 0),
-    "paragraph": (0, 1, 0),
+    "paragraph": (0, 1.5, 0),
+    "item": (0, 2, 0),
     "headline": (0, 2, 0),
     "notice": (0, -2, 0),
-    "link_share": (0, -3, 0),
+    "link_share": (0, -3.5, 0),
     "in_furniture": (-4, -10, 0),
     "in_article": (0, 3, 0),
     "beside_article": (-2, -4, 0),
@@ -43,7 +43,7 @@ PRIOR = TreeModel(
     weights=np.array([_PRIOR_WEIGHTS[feature] for feature in FEATURES], float),
     coupling=np.log([[0.2, 0.05, 0.75], [1e-6, 0.97, 0.03], [1e-6, 1e-6, 1]]),
 )
-_FIRMNESS_PER_PAGE = 0.5
+_FIRMNESS_PER_TREE = 1.0
 _EXAMPLES = pa.schema(
     {
         "parents": pa.list_(pa.int64()),
@@ -66,9 +66,9 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
         if not parsed:
             return {"text": []}
         forest = Forest([_tree(nodes) for nodes in parsed])
-        is_content = (infer(model, forest)[0][:, CONTENT] >= 0.5).tolist()
+        kept = (infer(model, forest)[0][:, CONTENT] >= 0.5).tolist()
         texts = [
-            " ".join(node.text for i, node in enumerate(nodes, start) if node.text and is_content[i])
+            " ".join(node.text for i, node in enumerate(nodes, start) if node.text and kept[i])
             for nodes, start in zip(parsed, forest.starts)
         ]
         return {"text": texts}
@@ -90,12 +90,12 @@ def train_extractor(
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in (page for batch in batches for page in batch.to_pylist()):
             nodes = parse(page["html"])
-            if len(nodes) <= MAX_TRAINING_NODES:
-                tree = _tree(nodes)
-                blocks = _spelling_out(nodes, page[label]) if label else _marked_up(nodes, tree)
-                if blocks is not None:
-                    columns = [*map(np.ravel, tree), _states(nodes, blocks)]
-                    yield pa.record_batch([[column] for column in columns], schema=_EXAMPLES)
+            if len(nodes) > MAX_TRAINING_NODES:
+                continue
+            blocks = _spelling_out(nodes, page[label]) if label else _marked_up(nodes)
+            for view in () if blocks is None else (nodes, without_hints(nodes)):
+                columns = [*map(np.ravel, _tree(view)), _states(nodes, blocks)]
+                yield pa.record_batch([[column] for column in columns], schema=_EXAMPLES)
 
     known = pages.dropna(subset=label) if label else pages
     texts = known.select("page_id", *map(python_text, ["html", label] if label else ["html"]))
@@ -106,9 +106,7 @@ def train_extractor(
 
     parents, depths, features, states = (table[name].to_numpy() for name in _EXAMPLES.names)
     trees = list(map(Tree, parents, depths, (one.reshape(-1, len(FEATURES)) for one in features)))
-    bare = [t._replace(features=t.features * np.isin(FEATURES, TEXT_FEATURES)) for t in trees]
-    labels = np.tile(np.concatenate(states), 2)
-    return fit(PRIOR, Forest(trees + bare), labels, _FIRMNESS_PER_PAGE * len(trees))
+    return fit(PRIOR, Forest(trees), np.concatenate(states), _FIRMNESS_PER_TREE * len(trees))
 
 
 def _tree(nodes: list[Node]) -> Tree:
@@ -116,9 +114,9 @@ def _tree(nodes: list[Node]) -> Tree:
     return Tree(parents, depths, describe(nodes))
 
 
-def _marked_up(nodes: list[Node], tree: Tree) -> set[int] | None:
+def _marked_up(nodes: list[Node]) -> set[int] | None:
     """The blocks inside the page's article element, if it has one."""
-    inside = np.flatnonzero(tree.features[:, FEATURES.index("in_article")]).tolist()
+    inside = np.flatnonzero(describe(nodes)[:, FEATURES.index("in_article")]).tolist()
     return {index for index in inside if nodes[index].text} or None
 
 

@@ -2,24 +2,27 @@
 
 import math
 import re
+from dataclasses import replace
 
 import numpy as np
 
 from visitplan.llm.dom import Node
 
-TEXT_FEATURES = (
-    "element",
-    "text_share",
+FEATURES = (
+    "prose_share",
     "text",
     "length",
     "sentence",
     "paragraph",
+    "item",
     "headline",
     "notice",
     "link_share",
+    "in_furniture",
+    "in_article",
+    "beside_article",
+    "content_name",
 )
-MARKUP_FEATURES = ("in_furniture", "in_article", "beside_article", "content_name")
-FEATURES = TEXT_FEATURES + MARKUP_FEATURES
 
 # Tags, roles and words of class names by which sites mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
@@ -43,23 +46,27 @@ _NOTICE = re.compile(
     r"©|all rights reserved|\bcookies\b|\bnewsletter\b|\bsubscribe\b|^advertisement|^sponsored"
 )
 _LONGEST_NOTICE = 300
-_PARAGRAPH_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_PARAGRAPH_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 html p pre".split())
+_ITEM_TAGS = frozenset("caption dd dt figcaption li td th".split())
 _SENTENCE_ENDS = tuple(".!?…。\"”")
 
 
 def describe(nodes: list[Node]) -> np.ndarray:
-    """One row of `FEATURES` per node."""
+    """One row of `FEATURES` per node. *Prose* is the text outside links and furniture."""
     chars = subtree_sums(nodes, [len(node.text) for node in nodes])
     linked = subtree_sums(nodes, [node.linked_chars for node in nodes])
     plain = [total - links for total, links in zip(chars, linked)]
     names = [_name_words(node.names) if node.names else frozenset() for node in nodes]
     furniture = _in_furniture(nodes, names, plain)
-    articles = _articles(nodes, furniture)
+    prose = subtree_sums(
+        nodes, [0 if out else len(n.text) - n.linked_chars for n, out in zip(nodes, furniture)]
+    )
+    articles = _articles(nodes, prose)
     inside, above = inherited(nodes, articles), subtree_sums(nodes, articles)
 
     rows = [
         (
-            *(_element(plain[i] / max(plain[0], 1)) if node.tag else _block(node, nodes)),
+            *(_element(prose[i] / max(prose[0], 1)) if node.tag else _block(node, nodes)),
             linked[i] / max(chars[i], 1),
             furniture[i],
             inside[i] and not furniture[i],
@@ -71,6 +78,13 @@ def describe(nodes: list[Node]) -> np.ndarray:
     return np.array(rows, np.float32)
 
 
+def without_hints(nodes: list[Node]) -> list[Node]:
+    """The page as a site would write it that uses neither landmarks nor telling names."""
+    landmarks = _FURNITURE_TAGS | {"article", "form", "header", "main"}
+    tags = ("div" if node.tag in landmarks else node.tag for node in nodes)
+    return [replace(node, tag=tag, names="", role="") for node, tag in zip(nodes, tags)]
+
+
 def subtree_sums(nodes: list[Node], values: list[int]) -> list[int]:
     """Per node, the sum of the values of itself and everything below it."""
     sums = list(values)
@@ -87,8 +101,8 @@ def inherited(nodes: list[Node], flags: list[bool]) -> list[bool]:
     return result
 
 
-def _element(text_share: float) -> tuple:
-    return 1, text_share, 0, 0, 0, 0, 0, 0
+def _element(prose_share: float) -> tuple:
+    return prose_share, 0, 0, 0, 0, 0, 0, 0
 
 
 def _block(node: Node, nodes: list[Node]) -> tuple:
@@ -96,7 +110,7 @@ def _block(node: Node, nodes: list[Node]) -> tuple:
     length = min(math.log1p(len(text) / 20) / 3, 1.5)
     notice = len(text) < _LONGEST_NOTICE and bool(_NOTICE.search(text.lower()))
     sentence = text.endswith(_SENTENCE_ENDS)
-    return 0, 0, 1, length, sentence, tag in _PARAGRAPH_TAGS, tag == "h1", notice
+    return 0, 1, length, sentence, tag in _PARAGRAPH_TAGS, tag in _ITEM_TAGS, tag == "h1", notice
 
 
 def _name_words(names: str) -> frozenset[str]:
@@ -133,11 +147,8 @@ def _in_furniture(nodes: list[Node], names: list[frozenset[str]], plain: list[in
     return inherited(nodes, [bool(n.tag) and is_furniture(i, n) for i, n in enumerate(nodes)])
 
 
-def _articles(nodes: list[Node], furniture: list[bool]) -> list[bool]:
+def _articles(nodes: list[Node], prose: list[int]) -> list[bool]:
     """The sizeable article elements, or else the main element, if they hold much of the prose."""
-    prose = subtree_sums(
-        nodes, [0 if out else len(n.text) - n.linked_chars for n, out in zip(nodes, furniture)]
-    )
     for is_marked in (_is_article, _is_main):
         sizes = [size if is_marked(node) else 0 for node, size in zip(nodes, prose)]
         largest = max(sizes)
