@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ SIZED = "doc_id bigint, source string, size bigint"
 WEIGHTS = "source string, weight double"
 
 
-def sizes_adding_up_to(total, seed):
+def sizes_totalling(total, seed):
     chance, sizes = random.Random(seed), []
     while total:
         sizes.append(min(total, int(chance.lognormvariate(3, 1))))
@@ -32,7 +32,7 @@ def test_rates_are_tilted_to_capped_targets_and_rounded_near_them(spark, either_
     totals = {"a": 14_000, "b": 2_000, "c": 500, None: 3_500}
     # Of 20,000 words, c can take 1,500. That puts b over its 6,000, and the rest is halved.
     targets = {"a": 6_250, "b": 6_000, "c": 1_500, None: 6_250}
-    sized = [(name, size) for name, total in totals.items() for size in sizes_adding_up_to(total, 1)]
+    sized = [(name, size) for name, total in totals.items() for size in sizes_totalling(total, 1)]
     docs = table(spark, SIZED, [(number, *row) for number, row in enumerate(sized)])
     by_source = defaultdict(list)
     for row in plan_mix(docs, cycling_weights(docs), F.col("size")).collect():

@@ -99,5 +99,6 @@ def test_a_shared_band_alone_does_not_survive_pruning(spark):
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     edges = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 200)] + [(300, 300)]
     labels = dict(connected_components(table(spark, "a bigint, b bigint", edges)).collect())
-    groups = [range(61), range(100, 200), [300]]
-    assert all({labels[node] for node in group} <= {labels[group[0]]} & {*group} for group in groups)
+    for group in [range(61), range(100, 200), [300]]:
+        [label] = {labels[node] for node in group}
+        assert label in group

@@ -41,7 +41,8 @@ def test_statistics_and_base_rules_equal_brute_force(spark):
 
 def test_the_ratio_is_the_smoothed_mean_over_the_n_grams(spark):
     trusted, raw = documents(spark, ["good"] * 6), documents(spark, ["good", "bad"] * 6)
-    judged = judge_quality(documents(spark, ["good", "bad bad", None]), fit_log_ratios(trusted, raw))
+    docs = documents(spark, ["good", "bad bad", None])
+    judged = judge_quality(docs, fit_log_ratios(trusted, raw))
     good, bad = np.log((6 + 3) / (3 + 3)), np.log((0 + 3) / (3 + 3))
     assert in_order(judged, "log_ratio") == pytest.approx([good, 2 * bad / 3, 0], abs=1e-5)
 

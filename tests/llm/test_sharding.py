@@ -26,7 +26,8 @@ def test_the_permutation_stays_in_range_beyond_32_bits(spark):
 
 
 def test_shards_are_even_mixed_and_independent_of_partitioning(spark):
-    rows = [(n, f"text {n}", "a") for n in range(900)] + [(7, "other", "b"), (None, None, None)] * 51
+    rows = [(n, f"text {n}", "a") for n in range(900)]
+    rows += [(7, "other", "b"), (None, None, None)] * 51
     sharded = assign_shards(table(spark, DOCUMENTS, rows)).collect()
     assert sorted(row.slot * 8 + row.shard for row in sharded) == list(range(len(rows)))
     numbered = sorted(sharded, key=lambda row: row.row_number)

@@ -1,4 +1,4 @@
-"""Surrogates keep type, format, coreference and distinctness. All people and numbers are made up."""
+"""Surrogates keep type, format, coreference and distinctness. People and numbers are made up."""
 
 import itertools
 import re

@@ -89,9 +89,8 @@ def _seeds(texts: DataFrame, owner: str) -> DataFrame:
     """One row per mask and word position ``at``, beside the text's padded ``words``."""
     words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{N}]+"), 0)
     padding = F.array_repeat(F.lit(None).cast("bigint"), _MARGIN)
-    hashed = texts.select(
-        owner, F.concat(padding, F.transform(words, lambda w: F.xxhash64(w)), padding).alias("words")
-    )
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    hashed = texts.select(owner, F.concat(padding, hashes, padding).alias("words"))
     last = F.size("words") - 2 * _MARGIN - _SHORTEST_MASK
     placed = hashed.select("*", positions(0, last).alias("at"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitplan.cluster.scratch import materialize
-from visitplan.cluster.skew import rank_in_ranges, split_heavy
+from visitplan.cluster.skew import named, rank_in_ranges, split_heavy
 from visitplan.llm.columns import packed_row, row_hash, unpack, word_count
 from visitplan.llm.joins import SideTable
 
@@ -55,7 +55,7 @@ def plan_mix(
     documents. Reruns agree, whatever the partitioning.
     """
     size = F.greatest((word_count() if size is None else size).cast("bigint"), F.lit(0))
-    cell = F.struct(F.struct("source").alias("origin"), size.alias("size")).alias("cell")
+    cell = F.struct(_origin(), size.alias("size")).alias("cell")
     members = materialize(docs.select(cell))
     cells = SideTable(members.groupBy("cell").count().select("cell.*", "count")).rows
     sources = _solve_tilts(cells, _targets(cells, weights, share, max_copies), max_copies)
@@ -81,9 +81,14 @@ def mix_documents(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     return planned.select(F.inline(F.array_repeat("document", F.col("copies"))))
 
 
+def _origin() -> Column:
+    """The source as a join key that is never null."""
+    return F.struct("source").alias("origin")
+
+
 def _targets(cells: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not full take up the rest."""
-    wanted = weights.groupBy(F.struct("source").alias("origin")).agg(F.max("weight").alias("weight"))
+    wanted = weights.groupBy(_origin()).agg(F.max("weight").alias("weight"))
     sizes = cells.groupBy("origin").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     sources = SideTable(sizes.join(wanted, "origin", "left").withColumn("weight", weight)).rows
@@ -116,6 +121,7 @@ def _solve_tilts(cells: DataFrame, targets: DataFrame, max_copies: int) -> SideT
     rate = _rate(max_copies)
     words = rate * F.col("size") * F.col("count")
     curvature = F.when(rate < max_copies, words * F.col("size"))
+    moments = {"taken": _exact_sum(words), "curvature": _exact_sum(curvature)}
     lowest, highest = -50.0, math.log(max_copies) + 1
     start = F.when(target >= max_copies * F.col("source_size"), highest).otherwise(-1e-12)
 
@@ -124,14 +130,14 @@ def _solve_tilts(cells: DataFrame, targets: DataFrame, max_copies: int) -> SideT
     high = F.when(taken > target, tilt).otherwise(F.col("high"))
     newton = tilt - F.try_divide(taken - target, F.col("curvature"))
     guarded = F.when((low < newton) & (newton < high), newton).otherwise((low + high) / 2)
-    update = {"tilt": F.when(solved, tilt).otherwise(guarded), "low": low, "high": high}
+    moved = F.when(solved, tilt).otherwise(guarded)
+    update = {"tilt": moved, "low": low, "high": high, "solved": solved}
 
     bracket = {"tilt": start, "low": F.lit(lowest), "high": F.lit(highest)}
     state = SideTable(targets.withColumns(bracket))
     for _ in range(_MAX_NEWTON_STEPS):
-        sums = state.attach(cells, "origin").groupBy(*targets.columns, *bracket)
-        moments = sums.agg(_exact_sum(words).alias("taken"), _exact_sum(curvature).alias("curvature"))
-        state = SideTable(moments.withColumns({**update, "solved": solved}).drop("taken", "curvature"))
+        by_source = state.attach(cells, "origin").groupBy(*targets.columns, *bracket)
+        state = SideTable(by_source.agg(*named(moments)).withColumns(update).drop(*moments))
         if state.rows.where(~F.col("solved")).isEmpty():
             return state
     raise ArithmeticError(f"The tilts did not converge in {_MAX_NEWTON_STEPS} steps.")

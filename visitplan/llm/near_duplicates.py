@@ -122,7 +122,7 @@ def _visits(candidates: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFra
     texts = needed.attach(docs.select(document_key().alias("key"), python_text()), "key")
     once = texts.drop("key").dropDuplicates(["node"])
     is_guest = (F.col("home") != F.col("block")).alias("is_guest")
-    return candidates.join(once, "node").select("block", is_guest, "node", "copies", "hosts", "text")
+    return candidates.join(once, "node").select("*", is_guest).drop("home")
 
 
 def _documents(signed: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:

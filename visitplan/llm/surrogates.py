@@ -180,7 +180,7 @@ def _proposal(kind: Column, value: Column, secret: str, attempt: int) -> Column:
         return F.substring(letters, (draw(position, F.length(letters)) + 1).cast("int"), 1)
 
     def scrambled(part: Column) -> Column:
-        longer = F.concat(part, F.left(F.repeat(part, attempt), F.lit(attempt // _ATTEMPTS_PER_LENGTH)))
+        longer = F.rpad(part, F.length(part) + attempt // _ATTEMPTS_PER_LENGTH, part)
         return F.array_join(map_characters(F.lower(longer), substitute), "")
 
     def keeping(ending: str) -> Column:
