@@ -15,7 +15,7 @@ from visitplan.session import open_session
 def spark():
     session = open_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": os.environ.get("TEST_SPARK_MASTER", "local[*]"),
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "2000",
@@ -34,13 +34,20 @@ def either_route(request, spark):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_dir(sample_root):
+    return str(sample_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir(sample_root):
+    return str(sample_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -7,8 +7,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import bag, table
-from visitplan.cluster.scratch import scratch_folder, scratch_scope
+from tests.support import bag, settings, table
+from visitplan.cluster.scratch import LOCAL_SCRATCH_SETTING, scratch_folder, scratch_scope
 from visitplan.sources.stored import AppendTable, KeyedTable
 from visitplan.sources.versions import Versions
 
@@ -28,12 +28,19 @@ def test_an_unfinished_version_is_never_read(spark, tmp_path):
     assert spark.read.parquet(versions.latest()).count() == 3
 
 
-def test_a_batch_appended_twice_counts_once(spark, tmp_path):
+def test_a_batch_appended_again_replaces_its_earlier_attempt(spark, tmp_path):
     stored = AppendTable(spark, str(tmp_path), SCHEMA)
     assert stored.read().isEmpty()
-    for version in (1, 2, 2):
-        stored.append(table(spark, SCHEMA, [(version, "a")]), version)
-    assert bag(stored.read()) == Counter([(1, "a"), (2, "a")])
+    for version, product in [(1, "a"), (2, "a"), (2, "b")]:
+        stored.append(table(spark, SCHEMA, [(version, product)]), version)
+    assert bag(stored.read()) == Counter([(1, "a"), (2, "b")])
+
+
+def test_the_later_attempt_always_wins(spark, tmp_path):
+    for attempt in range(20):
+        with Versions(spark, str(tmp_path)).write(7, whole=attempt % 2 == 0) as folder:
+            pass
+        assert [version.path for version in Versions(spark, str(tmp_path)).listed()] == [folder]
 
 
 def test_appended_batches_are_merged_in_tiers(spark, tmp_path):
@@ -72,6 +79,12 @@ def test_a_scope_discards_only_the_scratch_made_inside_it(spark):
     assert kept.is_dir() and not discarded.exists()
 
 
+def test_a_single_machine_may_choose_its_scratch_folder(spark, tmp_path):
+    with settings(spark, {LOCAL_SCRATCH_SETTING: str(tmp_path)}):
+        assert Path(scratch_folder(spark, "step")).parent == tmp_path
+    assert spark.sparkContext.getCheckpointDir() is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from visitplan.cluster.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_SCRATCH_SETTING = "spark.visitplan.localScratch"
 
 _scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new shared folder that lasts as long as the application or its `scratch_scope`."""
-    folder = TemporaryFolder(spark, f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+    folder = TemporaryFolder(spark, f"{_shared_root(spark)}/visitplan-{purpose}-{uuid.uuid4().hex}")
     if (scoped := _scoped_folders.get()) is not None:
         scoped.append(folder)
     return folder.path
@@ -25,7 +26,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard the scratch folders made inside the block, so that a stream does not pile them up."""
+    """Discard the scratch folders made inside the block, so that jobs do not pile them up."""
     folders: list[TemporaryFolder] = []
     outer = _scoped_folders.set(folders)
     try:
@@ -51,5 +52,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="visitplan-"))
-    return context.getCheckpointDir()
+    return spark.conf.get(LOCAL_SCRATCH_SETTING, None) or tempfile.gettempdir()

@@ -1,7 +1,8 @@
 """Parquet tables that grow or change batch by batch, on top of `Versions`.
 
 A batch writes only its own rows. Writing a version number again, as a stream does for the batch
-it was stopped in, takes the place of the earlier attempt instead of adding to it.
+it was stopped in, takes the place of the earlier attempt instead of adding to it. A table that
+batches look rows up in is stored ``by_customer``, and then read by the ``slots`` of the batch.
 """
 
 import sys
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitplan.cluster.skew import split_heavy
+from visitplan.sources.layout import Files, Slots
 from visitplan.sources.versions import Versions
 
 _MARKS = "_version bigint, _clears boolean, _live boolean"
@@ -25,10 +27,14 @@ class AppendTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, tiers: Sequence[int] = (16, 256)
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        tiers: Sequence[int] = (16, 256),
+        by_customer: bool = False,
     ):
-        self._spark = spark
-        self._schema = f"{schema}, _version bigint"
+        self._files = Files(spark, StructType.fromDDL(f"{schema}, _version bigint"), by_customer)
         self._tiers = tiers
         self._versions = Versions(spark, path)
 
@@ -36,14 +42,14 @@ class AppendTable:
         """Store a batch and return it as stored."""
         stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
         if earlier := self._folders(range(self._first_held_by(version), version)):
-            stamped = stamped.unionByName(self._scan(earlier))
+            stamped = stamped.unionByName(self._files.read(earlier))
         with self._versions.write(version, whole=False) as folder:
-            stamped.write.parquet(folder)
-        return self._scan([folder]).where(F.col("_version") == version).drop("_version")
+            self._files.write(stamped, folder)
+        return self._files.read([folder]).where(F.col("_version") == version).drop("_version")
 
-    def read(self) -> DataFrame:
-        """The rows of all completed batches."""
-        return self._scan(self._folders(range(sys.maxsize))).drop("_version")
+    def read(self, slots: Slots | None = None, before: int = sys.maxsize) -> DataFrame:
+        """The rows of all completed batches, or of those before a version."""
+        return self._files.read(self._folders(range(before)), slots).drop("_version")
 
     def _first_held_by(self, version: int) -> int:
         return version + 1 - max((tier for tier in self._tiers if version % tier == 0), default=1)
@@ -57,9 +63,6 @@ class AppendTable:
                 batches = range(batches.start, self._first_held_by(version.number))
         return folders
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
 
 class KeyedTable:
     """A table in which a batch replaces the rows of some keys, none of them null.
@@ -77,10 +80,11 @@ class KeyedTable:
         keys: Sequence[str],
         skewed: bool = False,
         max_patches: int = 16,
+        by_customer: bool = False,
     ):
-        self._spark = spark
         self._columns = StructType.fromDDL(schema).names
         self._schema = StructType.fromDDL(f"{schema}, {_MARKS}")
+        self._files = Files(spark, self._schema, by_customer)
         self._keys = list(keys)
         self._skewed = skewed
         self._max_patches = max_patches
@@ -90,6 +94,10 @@ class KeyedTable:
         """Whether any version has been completed."""
         return bool(self._versions.listed())
 
+    def latest_version(self) -> int:
+        """The number of the latest completed version, or -1."""
+        return self._versions.next_number() - 1
+
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows as version 0. Columns that they lack are null."""
         self._write(self._marked(rows, 0), 0, whole=True)
@@ -98,7 +106,8 @@ class KeyedTable:
         """Insert or replace rows, of which there is one per key, and return them as stored."""
         version = self._versions.next_number() if version is None else version
         folder = self._patch(self._marked(rows, version, clears=True), version)
-        return self._scan([folder]).where(F.col("_version") == version).select(*self._columns)
+        written = self._files.read([folder]).where(F.col("_version") == version)
+        return written.select(*self._columns)
 
     def replace(self, keys: DataFrame, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the only rows of ``keys``; a key without any disappears."""
@@ -106,24 +115,29 @@ class KeyedTable:
         cleared = self._marked(keys.select(*self._keys), version, clears=True, live=False)
         self._patch(self._marked(rows, version).union(cleared), version)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, slots: Slots | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""
         start, patches = self._in_force(before)
-        rows = self._scan(start + patches).where("_live")
+        rows = self._files.read(start + patches, slots).where("_live")
         if len(start + patches) > 1:
-            rows = self._not_cleared(rows, self._scan(patches))
+            rows = self._not_cleared(rows, self._files.read(patches, slots))
         return rows.select(*self._columns)
 
-    def unmerged(self) -> DataFrame:
-        """The stored rows, replaced ones included: a cheap stand-in for sizes and maxima."""
+    def unmerged(self, slots: Slots | None = None) -> DataFrame:
+        """The stored rows, replaced ones included: a cheap stand-in for sizes."""
         start, patches = self._in_force(None)
-        return self._scan(start + patches).where("_live").select(*self._columns)
+        return self._files.read(start + patches, slots).where("_live").select(*self._columns)
+
+    def keys_patched_after(self, version: int) -> DataFrame:
+        """The keys that later versions have written, once or more each."""
+        patches = self._files.read(self._in_force(None)[1])
+        return patches.where(F.col("_version") > version).select(*self._keys)
 
     def _patch(self, patch: DataFrame, version: int) -> str:
         _, earlier = self._in_force(version)
         if len(earlier) < self._max_patches:
             return self._write(patch, version, whole=False)
-        patches = self._scan(earlier).union(patch)
+        patches = self._files.read(earlier).union(patch)
         return self._write(self._not_cleared(patches, patches), version, whole=True)
 
     def _not_cleared(self, rows: DataFrame, patches: DataFrame) -> DataFrame:
@@ -160,10 +174,7 @@ class KeyedTable:
             )
         )
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
     def _write(self, marked: DataFrame, version: int, whole: bool) -> str:
         with self._versions.write(version, whole) as folder:
-            marked.write.parquet(folder)
+            self._files.write(marked, folder)
         return folder

@@ -37,12 +37,10 @@ class Versions:
         self._names: list[str] = []
 
     def listed(self) -> list[Version]:
-        """The completed versions, oldest first. A number that was written twice counts once."""
-        if self._markers.count() != len(self._names):
-            self._names = self._markers.names()
+        """The completed versions, oldest first. Of a number written twice, the later counts."""
         by_number = {}
-        for name in sorted(self._names):
-            number, kind, _ = name.split("-")
+        for name in sorted(self._published()):
+            number, _, kind, _ = name.split("-")
             by_number[number] = Version(int(number), kind == "whole", f"{self._path}/{name}")
         return sorted(by_number.values())
 
@@ -67,8 +65,14 @@ class Versions:
     def write(self, number: int | None = None, whole: bool = True) -> Iterator[str]:
         """Yield a new folder to write into, and publish it if the block ends without error."""
         number = self.next_number() if number is None else number
-        name = f"{number:08d}-{'whole' if whole else 'added'}-{uuid.uuid4().hex[:12]}"
+        attempt, kind = len(self._published()), "whole" if whole else "added"
+        name = f"{number:08d}-{attempt:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         yield f"{self._path}/{name}"
         self._markers.touch(name)
         self._names.append(name)
         _log.info("Published %s/%s", self._path, name)
+
+    def _published(self) -> list[str]:
+        if self._markers.count() != len(self._names):
+            self._names = self._markers.names()
+        return self._names
