@@ -1,15 +1,18 @@
 """Keeping stored eligibility, and the schedule built from it, current as edits come in."""
 
+from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitplan.cluster.scratch import materialize, scratch_scope
 from visitplan.cluster.skew import Split, split_heavy
-from visitplan.operators.changes import delivered_pairs, newer_edits, usable_edits
+from visitplan.operators.changes import delivered_pairs, latest_edits, newer_edits, usable_edits
 from visitplan.operators.eligibility import PAIR, day_flags
 from visitplan.operators.fitness import SCHEDULE_SCHEMA, finish_schedule
 from visitplan.operators.heuristic import REPLAYABLE, assign_days
+from visitplan.sources.layout import Slots, slots_of
 from visitplan.sources.stored import KeyedTable
 
 MERGE_BATCHES = 3
@@ -29,34 +32,44 @@ class StoredEligibility:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _PAIR_SCHEMA, PAIR)
+        self._table = KeyedTable(spark, path, _PAIR_SCHEMA, PAIR, by_customer=True)
 
-    def start_from(self, eligibility: DataFrame) -> bool:
-        """Store a delivery as the starting table, unless there is one. Says whether it did."""
-        is_new = not self._table.exists()
-        if is_new:
-            self._table.create(delivered_pairs(eligibility))
-        return is_new
-
-    def merge(self, edits: DataFrame, version: int | None = None) -> DataFrame:
-        """Merge a batch of `usable_edits`, and return those that took effect.
+    def start_from(self, eligibility: DataFrame, edits: DataFrame | None = None) -> None:
+        """Store a delivery, with any `usable_edits`, as the starting table, unless there is one."""
+        if self._table.exists():
+            return
+        pairs = delivered_pairs(eligibility)
+        if edits is not None:
+            winners = latest_edits(edits)
+            unedited = pairs.join(winners, PAIR, "left_anti")
+            pairs = winners.unionByName(unedited, allowMissingColumns=True)
+        self._table.create(pairs)
+
+    def merge(
+        self, edits: DataFrame, version: int | None = None, slots: Slots | None = None
+    ) -> DataFrame:
+        """Merge a batch of `usable_edits`, given its ``slots``, and return those that took effect.
 
         Any edit beats a pair that was never edited, so the delivery itself is not read.
         """
-        edited = self._table.read(before=version).where("change_id IS NOT NULL")
+        edited = self._table.read(version, slots).where("change_id IS NOT NULL")
         return self._table.upsert(newer_edits(edits, edited), version)
 
-    def last_logged_at(self) -> datetime | None:
-        """When the newest of the edits in force arrived."""
-        return self._table.unmerged().agg(F.max("logged_at")).first()[0]
+    def version(self) -> int:
+        """The number of the latest merge, or 0 if there was none."""
+        return self._table.latest_version()
+
+    def customers_changed_after(self, version: int) -> DataFrame:
+        """The customers for which an edit took effect in a later merge, once or more each."""
+        return self._table.keys_patched_after(version).select("customerid")
 
-    def pairs(self, before: int | None = None) -> DataFrame:
+    def pairs(self, before: int | None = None, slots: Slots | None = None) -> DataFrame:
         """The pairs that have a valid day, now or before a version, with their ``days``."""
-        return self._table.read(before).where("days > 0").select(*PAIR, "days")
+        return self._table.read(before, slots).where("days > 0").select(*PAIR, "days")
 
-    def pairs_by_customer(self) -> Split:
+    def pairs_by_customer(self, slots: Slots | None = None) -> Split:
         """The current `pairs`, split by the size of their customer."""
-        return split_heavy(self.pairs(), "customerid", like=self._table.unmerged())
+        return split_heavy(self.pairs(slots=slots), "customerid", like=self._table.unmerged(slots))
 
     def read(self) -> DataFrame:
         """All current pairs with their six flags and ``last_change_id``."""
@@ -69,77 +82,84 @@ def merge_changes(
 ) -> DataFrame:
     """Merge the edit feed into the table at ``path`` in order of arrival, and return the table.
 
-    The first run starts it from ``eligibility``. A later run, whether after a stop or with a
-    longer feed, carries on from the arrival time that the table has reached.
+    The first run starts it from ``eligibility``. A later run may be given the whole feed again or
+    any part of it, logged at any time: an edit is skipped only if the table holds a newer one.
     """
+    stored = StoredEligibility(eligibility.sparkSession, path)
+    stored.start_from(eligibility)
+    for batch in arrival_batches(usable_edits(changes), batches):
+        stored.merge(batch, slots=slots_of(batch))
+    return stored.read()
+
+
+def arrival_batches(edits: DataFrame, batches: int) -> Iterator[DataFrame]:
+    """Cut edits into batches of about equal size, in the order of ``logged_at``."""
     if batches < 1:
         raise ValueError("At least one batch is needed")
-    stored = StoredEligibility(eligibility.sparkSession, path)
-    pending = usable_edits(changes)
-    if not stored.start_from(eligibility) and (reached := stored.last_logged_at()):
-        pending = pending.where(F.col("logged_at") >= _moment(reached))
     shares = [batch / batches for batch in range(1, batches + 1)]
-    ends = pending.agg(F.percentile_approx("logged_at", shares)).first()[0]
+    ends = edits.agg(F.percentile_approx("logged_at", shares)).first()[0]
     for end in sorted(set(ends or [])):
         is_due = F.col("logged_at") <= _moment(end)
-        stored.merge(pending.where(is_due))
-        pending = pending.where(~is_due)
-    return stored.read()
+        yield edits.where(is_due)
+        edits = edits.where(~is_due)
 
 
 class StoredSchedule:
     """A replayable schedule together with the eligibility it was built from.
 
     An edit changes its customer's weights and so can move any of that customer's products, but
-    no one else's. ``rescheduled`` marks the customers rebuilt since the schedule was started.
+    no one else's. Version n of the schedule reflects version n of the eligibility, so the store
+    itself tells which customers are still to be rebuilt, wherever an earlier run stopped.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{SCHEDULE_SCHEMA}, rescheduled boolean"
+        schema = f"{SCHEDULE_SCHEMA}, rescheduled_in bigint"
         self._eligibility = StoredEligibility(spark, f"{path}/eligibility")
         self._table = KeyedTable(spark, f"{path}/schedule", schema, ["customerid"], skewed=True)
 
     def start_from(self, eligibility: DataFrame, changes: DataFrame) -> None:
         """Store the schedule of a delivery and the changes known so far, unless there is one."""
-        if self._table.exists():
-            return
-        self._eligibility.start_from(eligibility)
-        self._eligibility.merge(usable_edits(changes))
-        self._table.create(_schedule(self._eligibility.pairs_by_customer(), rescheduled=False))
+        if not self._table.exists():
+            self._eligibility.start_from(eligibility, usable_edits(changes))
+            pairs = self._eligibility.pairs_by_customer()
+            self._table.create(finish_schedule(assign_days(pairs, REPLAYABLE)))
 
-    def update(self, changes: DataFrame) -> None:
-        """Take in new changes and replace the rows of the customers that they name.
+    def update(self, changes: DataFrame, cut: datetime) -> None:
+        """Take in every change that the store lacks, and replace the rows of its customer.
 
-        Those customers come from the changes and not from what the merge altered, so a run that
-        stopped between the two steps is completed by running it again.
+        The customers with a change logged from ``cut`` on are rebuilt in any case, and are the
+        ones marked as ``rescheduled`` until the next update.
         """
         edits = usable_edits(changes)
-        self._eligibility.merge(edits)
-        touched = edits.select("customerid").distinct()
-        pairs = self._eligibility.pairs_by_customer().join(touched, "left_semi")
-        self._table.replace(touched, _schedule(pairs, rescheduled=True))
+        self._eligibility.merge(edits, slots=slots_of(edits))
+        version = self._eligibility.version()
+        behind = self._eligibility.customers_changed_after(self._table.latest_version())
+        new = edits.where(F.col("logged_at") >= _moment(cut))
+        marked = new.select("customerid", F.lit(version).alias("mark"))
+        customers = marked.unionByName(behind, allowMissingColumns=True).groupBy("customerid")
+        with scratch_scope():
+            touched = materialize(customers.agg(F.max("mark").alias("rescheduled_in")))
+            nearby = self._eligibility.pairs_by_customer(slots_of(touched))
+            assigned = assign_days(nearby.join(touched, "left_semi"), REPLAYABLE)
+            rebuilt = finish_schedule(assigned.join(touched), "rescheduled_in")
+            self._table.replace(touched, rebuilt, version)
 
     def read(self) -> DataFrame:
         """The current schedule."""
-        return self._table.read()
+        is_latest = F.col("rescheduled_in").eqNullSafe(self._table.latest_version())
+        return self._table.read().withColumn("rescheduled", is_latest).drop("rescheduled_in")
 
 
 def reschedule_since(
     eligibility: DataFrame, changes: DataFrame, cut: datetime, path: str
 ) -> DataFrame:
-    """Bring the schedule at ``path``, which reflects the changes before ``cut``, up to date."""
+    """Bring the schedule at ``path`` up to date; a new one starts as it stood at ``cut``."""
     stored = StoredSchedule(eligibility.sparkSession, path)
-    is_known = F.col("logged_at") < _moment(cut)
-    stored.start_from(eligibility, changes.where(is_known))
-    stored.update(changes.where(~is_known))
+    stored.start_from(eligibility, changes.where(F.col("logged_at") < _moment(cut)))
+    stored.update(changes, cut)
     return stored.read()
 
 
-def _schedule(pairs: Split, rescheduled: bool) -> DataFrame:
-    schedule = finish_schedule(assign_days(pairs, REPLAYABLE))
-    return schedule.withColumn("rescheduled", F.lit(rescheduled))
-
-
 def _moment(moment: datetime) -> Column:
     """A local time as a literal that no time zone setting can shift."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

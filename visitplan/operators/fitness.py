@@ -58,11 +58,11 @@ def customer_fitness(assigned: DataFrame, keys: Sequence[str] = CUSTOMER) -> Dat
     )
 
 
-def finish_schedule(assigned: Split) -> DataFrame:
-    """The finished form: the keys, ``product``, the ``day`` by name and the ``fitness``."""
+def finish_schedule(assigned: Split, *keep: str) -> DataFrame:
+    """The finished form: the keys, ``product``, ``day`` by name, ``fitness``, and any to keep."""
     loaded = label_days(assigned.with_totals(day_loads()).union())
     fitness = F.greatest(*LOADS).cast("int").alias("fitness")
-    return loaded.select(*assigned.keys, "product", "day", fitness)
+    return loaded.select(*assigned.keys, "product", "day", fitness, *keep)
 
 
 def attach_fitness(assigned: DataFrame, keys: Sequence[str] = CUSTOMER) -> DataFrame:
