@@ -6,7 +6,15 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_same_table, bag, run_sql, stopped_before, table
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    bag,
+    run_sql,
+    settings,
+    stopped_before,
+    table,
+)
 from visitplan.plans import streams
 from visitplan.plans.inputs import load_assigned
 from visitplan.sources.tables import load_table
@@ -59,6 +67,18 @@ def test_a_job_stopped_mid_batch_resumes(
     assert_same_table(run(), run_sql(sql, odd_dir))
 
 
+def test_a_job_resumes_under_the_checkpoint_manager_that_clusters_use(spark, odd_dir, tmp_path):
+    package = "org.apache.spark.sql.execution.streaming.checkpointing"
+    manager = f"{package}.FileContextBasedCheckpointFileManager"
+    stream = replay_table(spark, odd_dir, "offer_log")
+    with settings(spark, {"spark.sql.streaming.checkpointFileManagerClass": manager}):
+        with stopped_before("offers", version=2):
+            WeeklyFitness(spark, str(tmp_path)).catch_up(stream)
+        resumed = WeeklyFitness(spark, str(tmp_path)).catch_up(stream)
+    assert_same_table(resumed, run_sql(streams.STREAM_WEEKLY_FITNESS_SQL, odd_dir))
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
 def test_intake_keeps_good_lines_and_the_text_of_bad_ones(spark, tmp_path):
     job = FileIntake(spark, str(tmp_path / "job"))
     files = [("f", MONDAY, 'product,customerid\na,1\n"open,2\n,3'), ("empty", MONDAY, None)]
@@ -84,7 +104,7 @@ def test_offers_synced_too_late_are_set_aside_once(spark, tmp_path):
     offers = [(1, 1, "a", at(9), at(11)), (2, 1, "b", at(9), at(11.01))]
     for _ in range(2):
         assert deliver(job, feed, offers * 2) == Counter([(1, date(2024, 3, 4), 1, 1, 1)])
-    assert [row.offer_id for row in job.late.result().collect()] == [2]
+    assert [row.offer_id for row in job.late.read().collect()] == [2]
 
 
 def test_a_late_offer_moves_an_alert_earlier(spark, tmp_path):

@@ -1,17 +1,17 @@
 """Jobs on the stream of eligibility edits.
 
 An edit counts however late it arrives, so there is no watermark: each edited pair's winner is
-kept for good.
+kept for good, in a stored table and not in memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitplan.cluster.scratch import materialize
 from visitplan.functions.days import only_day
 from visitplan.jobs.maintenance import StoredEligibility
-from visitplan.operators.changes import latest_edits, stale_offers, usable_edits
+from visitplan.operators.changes import stale_offers, usable_edits
 from visitplan.operators.eligibility import HAS_PAIR, PAIR
 from visitplan.operators.profile import day_availability, day_weights
+from visitplan.sources.layout import LookupTable, slots_of
 from visitplan.sources.stored import KeyedTable
 from visitplan.streaming.job import StreamJob
 
@@ -29,7 +29,9 @@ class LiveDayProfile(StreamJob):
         super().__init__(spark, folder)
         schema = "customerid bigint, day_id int, available bigint, weight double"
         self._eligibility = StoredEligibility(spark, f"{folder}/eligibility")
-        self._profile = KeyedTable(spark, f"{folder}/profile", schema, ["customerid"])
+        self._profile = KeyedTable(
+            spark, f"{folder}/profile", schema, ["customerid"], by_customer=True
+        )
         if not self._profile.exists():
             self._eligibility.start_from(eligibility)
             self._profile.create(day_weights(day_availability(self._eligibility.pairs())))
@@ -38,10 +40,11 @@ class LiveDayProfile(StreamJob):
         return usable_edits(stream)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        edits = self._eligibility.merge(batch, version)
-        replaced = self._eligibility.pairs(before=version).join(edits, PAIR, "left_semi")
+        slots = slots_of(batch)
+        edits = self._eligibility.merge(batch, version, slots)
+        replaced = self._eligibility.pairs(version, slots).join(edits, PAIR, "left_semi")
         touched = edits.select("customerid").distinct()
-        before = self._profile.read(before=version).join(touched, "customerid", "left_semi")
+        before = self._profile.read(version, slots).join(touched, "customerid", "left_semi")
         counts = (
             before.select("customerid", only_day("day_id").alias("days"), "available")
             .union(edits.selectExpr("customerid", "nvl(days, 0)", "1"))
@@ -56,8 +59,8 @@ class LiveDayProfile(StreamJob):
 class StaleOffers(StreamJob):
     """Keeps the list of planned offers that their pair's winning edit rules out.
 
-    Spark's state store holds the winners. A pair's entries are replaced whenever it is edited,
-    which clears those that a newer edit has made valid again.
+    A pair's entries are replaced whenever an edit of it takes effect, which clears those that the
+    edit has made valid again.
     """
 
     feed_table = "eligibility_changes"
@@ -65,15 +68,17 @@ class StaleOffers(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, assigned: DataFrame):
         super().__init__(spark, folder)
         schema = "customerid bigint, product string, day_id int, reason string, change_id bigint"
-        self._planned = materialize(assigned.where(HAS_PAIR).select(*PAIR, "day_id").distinct())
+        self._winners = StoredEligibility(spark, f"{folder}/winners")
+        self._planned = LookupTable(assigned.where(HAS_PAIR).select(*PAIR, "day_id").distinct())
         self._stale = KeyedTable(spark, f"{folder}/stale", schema, PAIR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return latest_edits(usable_edits(stream))
+        return usable_edits(stream)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        winners = materialize(batch)
-        self._stale.replace(winners, stale_offers(winners, self._planned), version)
+        slots = slots_of(batch)
+        winners = self._winners.merge(batch, version, slots)
+        self._stale.replace(winners, stale_offers(winners, self._planned.read(slots)), version)
 
     def result(self) -> DataFrame:
         return self._stale.read()

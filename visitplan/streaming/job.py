@@ -28,7 +28,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming transformation whose new and updated rows are passed to `absorb`."""
+        """The stateless transformation whose rows are passed to `absorb`."""
 
     @abstractmethod
     def absorb(self, batch: DataFrame, version: int) -> None:
@@ -38,26 +38,23 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last completed batch."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job with a trigger such as ``processingTime="5 minutes"``."""
         writer = (
             self.prepare(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_batch)
         )
         with quick_local_checkpoints(self.spark):
-            return [(writer.trigger(**trigger) if trigger else writer).start()]
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        queries = self.start(stream, availableNow=True)
+        query = self.start(stream, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.result()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,18 +1,15 @@
 """Jobs on the stream of offers made.
 
 Their results must not depend on when an offer shows up in the stream, so none uses a watermark,
-which would drop rows by the stream's progress.
+which would drop rows by the stream's progress. Each keeps the offers in a stored table instead of
+in memory, and a batch reads back only those of its own customers and dates.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from visitplan.cluster.scratch import materialize
 from visitplan.cluster.skew import Split, split_heavy
 from visitplan.operators.accounts import daily_limits
 from visitplan.operators.eligibility import HAS_PAIR, PAIR, offerable_pairs
@@ -24,59 +21,46 @@ from visitplan.operators.offers import (
     overload_alerts,
     weekly_fitness,
 )
+from visitplan.sources.layout import LookupTable, Slots, slots_of
 from visitplan.sources.stored import AppendTable, KeyedTable
 from visitplan.sources.tables import SCHEMAS
 from visitplan.streaming.job import StreamJob
 
 MAX_DELAY = timedelta(hours=72)
 
-
-class LateOffers(StreamJob):
-    """Sets aside, once each, the offers that were synced more than ``max_delay`` after the fact."""
-
-    feed_table = "offer_log"
-
-    def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = MAX_DELAY):
-        super().__init__(spark, folder)
-        allowed = F.make_dt_interval(secs=F.lit(max_delay.total_seconds()))
-        self.is_late = F.col("synced_at") > F.col("offered_at") + allowed
-        self._offers = KeyedTable(spark, f"{folder}/offers", SCHEMAS["offer_log"], ["offer_id"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return dated_offers(stream).where(self.is_late)
-
-    def absorb(self, batch: DataFrame, version: int) -> None:
-        self._offers.upsert(batch.distinct(), version)
-
-    def result(self) -> DataFrame:
-        return self._offers.read()
+_WEEK = ["customerid", "week_start"]
 
 
 class WeeklyFitness(StreamJob):
-    """Keeps each customer's offers, visits and fitness per week; ``late`` holds what is left out.
+    """Keeps each customer's offers, visits and fitness per week.
 
-    The seen offer ids and seven counts per customer and week live in Spark's state store, so a
-    batch costs only its own size.
+    A batch counts the weeks that it names again. Offers that were synced more than ``max_delay``
+    after the fact are set aside, once each, in the table ``late``.
     """
 
     feed_table = "offer_log"
 
     def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta = MAX_DELAY):
         super().__init__(spark, folder)
-        schema = "customerid bigint, week_start date, offers bigint, visits int, fitness int"
-        self.late = LateOffers(spark, f"{folder}/late", max_delay)
-        self._weeks = KeyedTable(spark, f"{folder}/weeks", schema, ["customerid", "week_start"])
-
-    def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        return super().start(stream, **trigger) + self.late.start(stream, **trigger)
+        week = "customerid bigint, week_start date"
+        offer = f"offer_id bigint, {week}, day_id int"
+        figures = f"{week}, offers bigint, visits int, fitness int"
+        allowed = F.make_dt_interval(secs=F.lit(max_delay.total_seconds()))
+        self._is_late = F.col("synced_at") > F.col("offered_at") + allowed
+        self.late = KeyedTable(spark, f"{folder}/late", SCHEMAS["offer_log"], ["offer_id"])
+        self._offers = AppendTable(spark, f"{folder}/offers", offer, by_customer=True)
+        self._weeks = KeyedTable(spark, f"{folder}/weeks", figures, _WEEK)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        in_time = dated_offers(stream).where(~self.late.is_late)
-        offers = in_time.select("offer_id", "customerid", "week_start", "day_id")
-        return weekly_fitness(_thin_out_copies(offers).dropDuplicates(["offer_id"]))
+        return dated_offers(stream)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        self._weeks.upsert(batch, version)
+        self.late.upsert(batch.where(self._is_late).distinct(), version)
+        in_time = batch.where(~self._is_late).select("offer_id", *_WEEK, "day_id")
+        arrived = self._offers.append(in_time, version)
+        nearby = _same_period(self._offers, slots_of(arrived), arrived, "week_start")
+        weeks = weekly_fitness(nearby.distinct()).join(arrived.select(*_WEEK).distinct(), _WEEK)
+        self._weeks.upsert(weeks, version)
 
     def result(self) -> DataFrame:
         return self._weeks.read()
@@ -92,8 +76,8 @@ class OverloadAlerts(StreamJob):
         visit = "customerid bigint, visit_date date"
         offer = f"offer_id bigint, {visit}, offered_at timestamp_ntz"
         alert = f"{visit}, daily_cap int, offers bigint, crossed_at timestamp_ntz"
-        self._limits = daily_limits(accounts)
-        self._offers = AppendTable(spark, f"{folder}/offers", offer)
+        self._limits = LookupTable(daily_limits(accounts))
+        self._offers = AppendTable(spark, f"{folder}/offers", offer, by_customer=True)
         self._alerts = KeyedTable(spark, f"{folder}/alerts", alert, VISIT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -101,8 +85,9 @@ class OverloadAlerts(StreamJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         arrived = self._offers.append(batch, version)
-        visits = arrived.select(*VISIT).distinct().join(self._limits, "customerid")
-        offers = _offers_of(visits, VISIT, _same_period(self._offers, arrived, "visit_date"))
+        slots = slots_of(arrived)
+        visits = arrived.select(*VISIT).distinct().join(self._limits.read(slots), "customerid")
+        offers = _offers_of(visits, VISIT, _same_period(self._offers, slots, arrived, "visit_date"))
         self._alerts.upsert(overload_alerts(offers), version)
 
     def result(self) -> DataFrame:
@@ -122,8 +107,8 @@ class OfferAudit(StreamJob):
         super().__init__(spark, folder)
         keys = "offer_id bigint, customerid bigint, product string"
         offer = f"{keys}, week_start date, day_id int, offered_at timestamp_ntz"
-        self._pairs = materialize(offerable_pairs(eligibility))
-        self._offers = AppendTable(spark, f"{folder}/offers", offer)
+        self._pairs = LookupTable(offerable_pairs(eligibility))
+        self._offers = AppendTable(spark, f"{folder}/offers", offer, by_customer=True)
         self._violations = KeyedTable(
             spark, f"{folder}/violations", f"{keys}, violation string", ["offer_id"]
         )
@@ -134,29 +119,20 @@ class OfferAudit(StreamJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         arrived = self._offers.append(batch, version)
-        weeks = arrived.select(*PAIR_WEEK).distinct()
-        with_days = weeks.join(self._pairs.join(weeks, PAIR, "left_semi"), PAIR, "left")
-        offers = _offers_of(with_days, PAIR_WEEK, _same_period(self._offers, arrived, "week_start"))
-        self._violations.upsert(offer_violations(offers), version)
+        slots, weeks = slots_of(arrived), arrived.select(*PAIR_WEEK).distinct()
+        with_days = weeks.join(self._pairs.read(slots).join(weeks, PAIR, "left_semi"), PAIR, "left")
+        nearby = _same_period(self._offers, slots, arrived, "week_start")
+        self._violations.upsert(offer_violations(_offers_of(with_days, PAIR_WEEK, nearby)), version)
 
     def result(self) -> DataFrame:
         return self._violations.read()
 
 
-def _thin_out_copies(stream: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch, as stream deduplication shuffles all that it gets."""
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema)
-
-
-def _same_period(stored: AppendTable, arrived: DataFrame, date: str) -> DataFrame:
-    """The stored offers that share a date with a batch, as a filter that reaches the scan."""
+def _same_period(stored: AppendTable, slots: Slots, arrived: DataFrame, date: str) -> DataFrame:
+    """The stored offers in a batch's slots and on its dates, as filters that reach the scan."""
     days = arrived.agg(F.collect_set(F.unix_date(date))).first()[0]
-    return stored.read().where(F.col(date).isin([F.date_from_unix_date(F.lit(n)) for n in days]))
+    dates = [F.date_from_unix_date(F.lit(day)) for day in days]
+    return stored.read(slots).where(F.col(date).isin(dates))
 
 
 def _offers_of(groups: DataFrame, keys: list[str], offers: DataFrame) -> Split:

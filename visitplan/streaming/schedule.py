@@ -6,6 +6,7 @@ from visitplan.cluster.skew import split_heavy
 from visitplan.operators.eligibility import schedulable_rows
 from visitplan.operators.fitness import SCHEDULE_SCHEMA, finish_schedule
 from visitplan.operators.heuristic import REPLAYABLE, assign_days
+from visitplan.sources.layout import slots_of
 from visitplan.sources.stored import AppendTable, KeyedTable
 from visitplan.streaming.job import StreamJob
 
@@ -14,7 +15,7 @@ class LiveSchedule(StreamJob):
     """Keeps the replayable schedule of all rows so far.
 
     A new row changes its customer's weights, so each batch schedules the customers it names
-    again, from all of their stored rows. Other customers' rows are not rewritten.
+    again, from all of their stored rows. Other customers' rows are neither read nor rewritten.
     """
 
     feed_table = "eligibility"
@@ -22,7 +23,7 @@ class LiveSchedule(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         row_schema = "customerid bigint, product string, days int"
-        self._rows = AppendTable(spark, f"{folder}/rows", row_schema)
+        self._rows = AppendTable(spark, f"{folder}/rows", row_schema, by_customer=True)
         self._schedule = KeyedTable(
             spark, f"{folder}/schedule", SCHEDULE_SCHEMA, ["customerid"], skewed=True
         )
@@ -32,7 +33,8 @@ class LiveSchedule(StreamJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         touched = self._rows.append(batch, version).select("customerid").distinct()
-        rows = split_heavy(self._rows.read(), "customerid").join(touched, "left_semi")
+        nearby = self._rows.read(slots_of(touched))
+        rows = split_heavy(nearby, "customerid").join(touched, "left_semi")
         self._schedule.replace(touched, finish_schedule(assign_days(rows, REPLAYABLE)), version)
 
     def result(self) -> DataFrame:
