@@ -39,7 +39,7 @@ def output(tmp_path):
 
 
 def test_the_csv_job_stores_the_schedule_and_scores_it(spark, raw, output):
-    delivery = stage_delivery(raw)
+    delivery = stage_delivery(raw).path
     stored = scheduling.schedule_delivery(spark, delivery, output, multiline=True)
     assert bag(stored) == bag(build_schedule(schedulable_rows(type_eligibility(raw))))
 
@@ -50,7 +50,7 @@ def test_the_csv_job_stores_the_schedule_and_scores_it(spark, raw, output):
 
 
 def test_a_rerun_replaces_the_schedule_whole_and_a_stopped_one_not_at_all(spark, raw, output):
-    delivery = stage_delivery(raw)
+    delivery = stage_delivery(raw).path
     first = bag(scheduling.schedule_delivery(spark, delivery, output, multiline=True))
     with stopped_before("output", version=1):
         scheduling.schedule_delivery(spark, delivery, output, 1, 2, multiline=True)

@@ -1,5 +1,6 @@
 """Reading delivered text. The broken files and values here are made up for the tests."""
 
+import gzip
 import random
 from collections import Counter
 
@@ -43,14 +44,17 @@ def test_multiline_values_survive_windows_line_ends(spark, tmp_path):
     assert bag(rows) == Counter([("1", "a\nb", *MONDAY_ONLY)])
 
 
-def test_any_text_survives_staging_as_csv(spark):
-    chance, letters = random.Random(13), '"",\n\r \t\\\0#aé\ufeff'
+@pytest.mark.parametrize("breaks", ["", "\n\r"])
+def test_any_text_survives_staging_as_csv(spark, breaks):
+    chance, letters = random.Random(13), f'"",{breaks} \t\\\0#aé\ufeff'
     rows = [
         tuple("".join(chance.choices(letters, k=size)) or None for size in range(8))
         for _ in range(2_000)
     ]
+    rows += [("1", *row[1:])[::-1] for row in rows]
     staged = stage_delivery(table(spark, "eligibility_raw", rows))
-    assert bag(read_eligibility(spark, staged, multiline=True)) == Counter(rows)
+    assert staged.multiline == bool(breaks)
+    assert bag(read_eligibility(spark, *staged)) == Counter(rows)
 
 
 def test_broken_lines_spoil_only_themselves(spark, tmp_path):
@@ -60,6 +64,20 @@ def test_broken_lines_spoil_only_themselves(spark, tmp_path):
     assert dict(mondays.collect()) == {None: None, "1": None, "2": None, "3": "1", "4": "1"}
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_no_number_of_commas_stops_a_run(spark, tmp_path, multiline):
+    lines = [HEADER, "," * 2_000_000, '"x",' * 300_000, "1,a,1,0,0,0,0,0"]
+    (tmp_path / "delivery.csv").write_text("\n".join(lines))
+    products = read_eligibility(spark, str(tmp_path), multiline).select("product")
+    assert bag(products) == Counter([(None,), ("x",), ("a",)])
+
+
+def test_headers_are_found_without_reading_to_the_end_of_a_file(spark, tmp_path):
+    packed = gzip.compress(HEADER.encode() + b"\n1,a,1,0,0,0,0,0" * 3_000_000)
+    (tmp_path / "cut short.csv.gz").write_bytes(packed[:-100])
+    assert read_eligibility(spark, str(tmp_path)).first() == ("1", "a", *MONDAY_ONLY)
+
+
 @pytest.mark.parametrize(
     ("first_line", "lacking"), [(HEADER.replace("FRIDAY", "Fri"), "friday"), ("1,a", "customerid")]
 )
@@ -95,9 +113,20 @@ def test_a_folder_of_branch_files_reads_like_a_table_of_them(spark, tmp_path, ei
     files = [(f"branch {at}+.csv", text or "") for at, text in enumerate(FILE_TEXTS)]
     for name, text in files:
         (tmp_path / name).write_bytes(text.encode())
-    (tmp_path / "corrupt.csv.gz").write_bytes(b"not gzip")
     expected = parse_files(table(spark, "file_name string, csv_text string", files))
-    assert bag(read_files(spark, str(tmp_path))) == bag(expected)
+    assert bag(read_files(spark, str(tmp_path))) == bag(expected.selectExpr("*", "true"))
+
+
+def test_damaged_branch_files_are_reported_and_do_not_stop_the_run(spark, tmp_path):
+    text = "\n".join([HEADER, *(f"{n},a,1,0,0,0,0,0" for n in range(20_000))])
+    packed = gzip.compress(text.encode())
+    files = {"whole.gz": packed, "half.gz": packed[: len(packed) // 2], "junk.gz": b"not gzip"}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    rows = bag(read_files(spark, str(tmp_path))["file_name", "file_complete", "well_formed"])
+    assert 0 < rows.pop(("half.gz", False, True)) < 20_000
+    lost = {("half.gz", False, False): 1, ("junk.gz", False, False): 1}
+    assert rows == {("whole.gz", True, True): 20_000, **lost}
 
 
 def test_headers_are_found_in_files_that_span_many_tasks(spark, tmp_path):

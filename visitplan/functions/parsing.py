@@ -10,6 +10,9 @@ _NUMBER = r"^[+-]?[0-9]++(?:\.[0-9]*+)?\z"
 # so that a very long line can neither backtrack nor overflow the stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+# Read leniently, an open quote takes the rest of the line, and a misplaced one is text.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_ANY_FIELD = rf'{_QUOTED}(?=,|\z)|"(?:[^"]++|"")*+\z|[^,]*+'
 
 
 def parse_text(column: str) -> Column:
@@ -38,10 +41,19 @@ def csv_fields(column: str) -> Column:
     return F.expr(f"""
         CASE
             WHEN NOT contains({column}, '"') THEN split({column}, ',')
-            WHEN {column} RLIKE r'{_LINE}' THEN transform(
-                regexp_extract_all(concat(',', {column}), r',({_FIELD})', 1),
-                field -> if(
-                    startswith(field, '"'),
-                    replace(substr(field, 2, length(field) - 2), '""', '"'),
-                    field))
+            WHEN {column} RLIKE r'{_LINE}' THEN {_unquoted_fields(column, _FIELD)}
         END""")
+
+
+def lenient_csv_fields(column: str) -> Column:
+    """The unquoted fields of any line, however many it has and whatever its quotes."""
+    quoted = _unquoted_fields(column, _ANY_FIELD)
+    return F.expr(f"""if(contains({column}, '"'), {quoted}, split({column}, ','))""")
+
+
+def _unquoted_fields(column: str, field: str) -> str:
+    return rf"""
+        transform(regexp_extract_all(concat(',', {column}), r',({field})', 1), field -> if(
+            field RLIKE r'^{_QUOTED}\z',
+            replace(substr(field, 2, length(field) - 2), '""', '"'),
+            field))"""

@@ -25,7 +25,7 @@ def judge_rows(raw: DataFrame) -> DataFrame:
             WHEN greatest({", ".join(DAY_COLUMNS)}) = 0 THEN 'no_valid_day'
         END""")
     typed = raw.select(*named(typed_columns()), F.struct(*ELIGIBILITY_COLUMNS).alias("original"))
-    # Faulty rows take the same route under stand-in keys, so that the text is parsed only once.
+    # Faulty rows go the same way under stand-in keys, so that they need no scan of their own.
     keys = {"id_key": F.expr("nvl(customerid, 0)"), "product_key": F.expr("nvl(product, '')")}
     checked = split_heavy(typed.withColumns({"fault": fault, **keys}), *keys)
     counted = checked.with_totals({"sound_copies": F.count_if(F.isnull("fault"))}).union()

@@ -23,15 +23,15 @@ _PICKS = f"WITH {USED}, {picks()} SELECT customerid, product"
 
 def build_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job: read the newest delivery as CSV, schedule it and store the schedule."""
-    delivery = stage_delivery(load_table(spark, data_dir, "eligibility_raw"))
+    path, multiline = stage_delivery(load_table(spark, data_dir, "eligibility_raw"))
     output = scratch_folder(spark, "schedule")
-    return scheduling.schedule_delivery(spark, delivery, output, multiline=True)
+    return scheduling.schedule_delivery(spark, path, output, multiline=multiline)
 
 
 def score_built_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job through to its one quality figure, the mean customer fitness."""
-    delivery = stage_delivery(load_table(spark, data_dir, "eligibility_raw"))
-    return scheduling.score_delivery(spark, delivery, multiline=True)
+    path, multiline = stage_delivery(load_table(spark, data_dir, "eligibility_raw"))
+    return scheduling.score_delivery(spark, path, multiline=multiline)
 
 
 def selection_trace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ _DAY_CODES = f"array_to_string(list_transform([{FLAGS}], lambda f, d: if(f > 0,
 
 def read_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest delivery as read from CSV files, in which an empty field is null."""
-    path = delivery.stage_delivery(load_table(spark, data_dir, "eligibility_raw"))
-    return delivery.read_eligibility(spark, path, multiline=True)
+    path, multiline = delivery.stage_delivery(load_table(spark, data_dir, "eligibility_raw"))
+    return delivery.read_eligibility(spark, path, multiline)
 
 
 READ_ELIGIBILITY_SQL = "SELECT nullif(COLUMNS(*), '') FROM eligibility_raw"

@@ -5,6 +5,7 @@ are split by `csv_fields` instead. No line or file stops a run: a line that brea
 rule, or has another number of fields than its header, is returned as not ``well_formed``.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ LARGE_FILE_BYTES = 500_000
 BLOCK_LINES = 2_000
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+_MAX_VALUE_BYTES = 2**31 - 1_024
 
 
 def parse_files(files: DataFrame, *keep: str) -> DataFrame:
@@ -46,21 +49,68 @@ def _cut_into_lines(files: DataFrame) -> DataFrame:
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Parse a folder of CSV files like `parse_files`. Files of any size are read in parallel."""
+    """Parse a folder of CSV files like `parse_files`. Files of any size are read in parallel.
+
+    A damaged file gives the lines that could be read. Unless a file is proven to have been read to
+    its end, ``file_complete`` is false on all its rows, and one more row, which has no ``line`` and
+    is not ``well_formed``, stands for the rest.
+    """
     text = spark.read.options(lineSep="\n", ignoreCorruptFiles=True).text(folder)
     numbered = text.selectExpr(
         "_metadata.file_path AS file",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "struct(_metadata.file_block_start, monotonically_increasing_id() AS line) AS position",
         r"regexp_replace(value, r'\r\z', '') AS line",
+        "octet_length(value) + 1 AS bytes",
     )
     # Positions are handed out while reading, so they are stored before two steps rely on them.
-    lines = materialize(numbered.where("line != ''"))
-    headers = lines.groupBy("file").agg(
-        F.min("position").alias("header_position"), F.min_by("line", "position").alias("header")
+    lines = materialize(numbered)
+    position = F.when(F.col("line") != "", F.col("position"))
+    read = lines.groupBy("file").agg(
+        F.min(position).alias("header_position"),
+        F.min_by("line", position).alias("header"),
+        F.sum("bytes").alias("bytes_read"),
+    )
+    files = materialize(_with_layout(_checked_files(spark, folder, read)))
+    laid_out = split_heavy(lines, "file").join(files).union()
+    data = laid_out.where("position > header_position AND line != ''")
+    lost = files.where("NOT file_complete")
+    return _bind_fields(data.unionByName(lost, allowMissingColumns=True), "file_complete")
+
+
+def _checked_files(spark: SparkSession, folder: str, read: DataFrame) -> DataFrame:
+    """Every file of the folder beside what was ``read`` of it, and whether that was all.
+
+    A plain file's lines must add up to its size, and a compressed one must unpack without error.
+    That cannot be shown for other formats than `_CODECS`, nor for 2 GB or more of packed bytes.
+    """
+    codecs = dict(_CODECS)
+
+    def unpacks(content, extension):
+        try:
+            with pa.input_stream(pa.py_buffer(content), compression=codecs[extension]) as stream:
+                while stream.read(1 << 20):
+                    pass
+        except OSError:
+            return False
+        return True
+
+    listing = spark.read.format("binaryFile").option("ignoreCorruptFiles", True).load(folder)
+    files = listing.selectExpr(
+        "_metadata.file_path AS file",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "substring_index(_metadata.file_name, '.', -1) AS extension",
+        "length",
+        "content",
+    )
+    is_packed = F.col("extension").isin(*codecs)
+    tested = files.where(is_packed & (F.col("length") < _MAX_VALUE_BYTES)).select(
+        "file", F.udf(unpacks, "boolean", useArrow=False)("content", "extension").alias("unpacks")
     )
-    laid_out = split_heavy(lines, "file").join(_with_layout(headers)).union()
-    return _bind_fields(laid_out.where("position > header_position"))
+    # The last line may lack its end, and a byte order mark of three bytes is not read.
+    adds_up = F.expr("length - nvl(bytes_read, 0) IN (-1, 0, 2, 3)")
+    complete = F.when(is_packed, F.col("unpacks").eqNullSafe(True)).otherwise(adds_up)
+    joined = files.drop("content").join(read, "file", "left").join(tested, "file", "left")
+    return joined.select(*read.columns, "file_name", complete.alias("file_complete"))
 
 
 def _with_layout(files: DataFrame) -> DataFrame:

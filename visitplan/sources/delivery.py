@@ -1,30 +1,33 @@
 """Full eligibility deliveries: large CSV files with a header."""
 
-import csv
-from collections import defaultdict
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from visitplan.cluster.scratch import scratch_folder
+from visitplan.cluster.scratch import materialize, scratch_folder
+from visitplan.functions.parsing import lenient_csv_fields
 from visitplan.sources.tables import ELIGIBILITY_COLUMNS
 
-# Standard CSV, in which only a quote escapes a quote. Spark's default limit on columns would let
-# one junk line full of commas stop a run.
-_LINE_BY_LINE_CSV = {
+# Standard CSV, in which only a quote escapes a quote, nothing is trimmed, and values may hold
+# line breaks.
+EXACT_CSV = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "maxColumns": 250_000,
-}
-# The same with no trimming, and with line breaks allowed inside values.
-EXACT_CSV = {
-    **_LINE_BY_LINE_CSV,
     "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# No line holds these characters, so the reader skips the header and leaves each line in one piece.
+_WHOLE_LINES = {"header": True, "sep": "\r", "quote": "\n"}
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+_IDS_PER_TASK = 2**33
+_SPARE_COLUMNS = 250_000
 _MAX_ROWS_PER_FILE = 4_000_000
 
 
@@ -32,66 +35,91 @@ class MissingColumnError(ValueError):
     """A delivered file's header lacks one of the eight eligibility columns."""
 
 
-def stage_delivery(raw: DataFrame) -> str:
-    """Write eligibility text as multiline CSV files in scratch space, and return their folder.
+class StagedDelivery(NamedTuple):
+    """A folder of CSV files, and whether any of their values holds a line break."""
 
-    Such files cannot be split between tasks, so there is one for each core, or more.
-    """
-    spark = raw.sparkSession
-    path = f"{scratch_folder(spark, 'delivery')}/csv"
-    per_file = min(raw.count() // spark.sparkContext.defaultParallelism + 1, _MAX_ROWS_PER_FILE)
-    writer = raw.select(*ELIGIBILITY_COLUMNS).write.option("maxRecordsPerFile", per_file)
-    writer.options(**EXACT_CSV).csv(path)
-    return path
+    path: str
+    multiline: bool
+
+
+def stage_delivery(raw: DataFrame) -> StagedDelivery:
+    """Write eligibility text as CSV files in scratch space."""
+    path = f"{scratch_folder(raw.sparkSession, 'delivery')}/csv"
+    text, written = F.concat_ws("", *ELIGIBILITY_COLUMNS), Observation()
+    breaks = F.count_if(text.contains("\n") | text.contains("\r")).alias("breaks")
+    writer = raw.select(*ELIGIBILITY_COLUMNS).observe(written, breaks).write
+    writer.options(maxRecordsPerFile=_MAX_ROWS_PER_FILE, **EXACT_CSV).csv(path)
+    return StagedDelivery(path, written.get["breaks"] > 0)
 
 
 def read_eligibility(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a delivery's eight columns as text, bound by header name in any case and order.
 
-    Spark alone would apply the first file's header to all files, so the files are grouped by
-    their header and each group is read in its own column order.
+    Spark alone would apply the first file's header to all files, so each file's fields are picked
+    by its own header. Of two equal names the leftmost counts. Files whose headers differ in their
+    order cost one more pass over the text.
 
-    By default a record is a line: large files are read in parallel, and an unclosed quote spoils
-    only its own line. Set ``multiline`` for files whose quoted values hold line breaks.
+    By default a record is a line: large files are read in parallel, and a junk line spoils only
+    itself. Set ``multiline`` for files whose quoted values hold line breaks.
     """
-    layouts = _files_by_header(spark, path)
-    options = EXACT_CSV if multiline else _LINE_BY_LINE_CSV
-    parts = []
-    for header, files in layouts.items():
-        rows = spark.read.schema(_layout_schema(header, files[0])).options(**options).csv(path)
-        if len(layouts) > 1:
-            rows = rows.where(F.col("_metadata.file_path").isin(files))
-        parts.append(rows.select(*ELIGIBILITY_COLUMNS))
-    if not parts:
-        raise MissingColumnError(f"{path} holds no header line")
-    return reduce(lambda so_far, part: so_far.union(part), parts)
+    layouts = _layouts(spark, path)
+    least, greatest, width = _summary(layouts, path)
+    records = _records(spark, path, width) if multiline else _lines(spark, path)
+    if least == greatest:
+        places = least
+    else:
+        records = records.join(materialize(layouts.dropna()), "file")
+        places = [F.col("places")[at] for at in range(len(ELIGIBILITY_COLUMNS))]
+    values = (F.nullif(F.get("fields", place), F.lit("")) for place in places)
+    return records.select(*values).toDF(*ELIGIBILITY_COLUMNS)
+
+
+def _layouts(spark: SparkSession, path: str) -> DataFrame:
+    """A row per line. That of a header has the ``places`` of the eight columns, -1 where absent.
+
+    A task reads one file. That is set in a session of its own, so the caller's is left alone.
+    """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for setting, value in _ONE_FILE_PER_TASK.items():
+        session.conf.set(setting, value)
+    lines = session.read.text(path).where("trim(value) != ''")
+    is_first = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    names = F.transform(lenient_csv_fields("value"), lambda name: F.lower(F.trim(name)))
+    headers = lines.select("_metadata.file_path", F.when(is_first, names)).toDF("file", "names")
+    places = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in ELIGIBILITY_COLUMNS)
+    return headers.selectExpr("file", f"nvl2(names, array({places}), NULL) AS places")
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The files under their first line, or under the empty string if that cannot be a header.
+def _summary(layouts: DataFrame, path: str) -> tuple[list[int], list[int], int]:
+    """The least and greatest layout and the fields that any needs, if no header lacks a column.
 
-    This is one pass over the text that parses nothing, and in which data lines collapse before the
-    shuffle. The result has one entry per file, like the listing that Spark itself keeps.
+    Under a limit each task stops after one row, and the observation sees those rows go by.
     """
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
-    numbered = lines.selectExpr(
-        "_metadata.file_path AS file",
-        "if(contains(lower(value), 'customerid'), value, '') AS header",
-        "monotonically_increasing_id() AS line",
+    seen = Observation()
+    figures = (
+        "min(if(array_contains(places, -1), struct(file, places), NULL)) AS faulty",
+        "min(places) AS least",
+        "max(places) AS greatest",
+        "max(array_max(places)) + 1 AS width",
     )
-    candidates = numbered.groupBy("file", "header").agg(F.min("line").alias("line"))
-    layouts = defaultdict(list)
-    for file, header in candidates.groupBy("file").agg(F.min_by("header", "line")).collect():
-        layouts[header].append(file)
-    return layouts
-
-
-def _layout_schema(header: str, file: str) -> str:
-    """The text schema of one header; of two equal names the leftmost counts."""
-    names = [name.strip(" ").lower() for name in next(csv.reader([header]), [])]
-    missing = [column for column in ELIGIBILITY_COLUMNS if column not in names]
-    if missing:
-        lacking = ", ".join(missing) if names else "customerid"
-        raise MissingColumnError(f"The header of {file} lacks: {lacking}")
-    wanted = {names.index(column): column for column in ELIGIBILITY_COLUMNS}
-    return ", ".join(f"{wanted.get(at, f'ignored_{at}')} string" for at in range(len(names)))
+    layouts.observe(seen, *map(F.expr, figures)).limit(1).count()
+    faulty, least, greatest, width = map(seen.get.get, ("faulty", "least", "greatest", "width"))
+    if faulty:
+        lacking = ", ".join(name for name, at in zip(ELIGIBILITY_COLUMNS, faulty.places) if at < 0)
+        raise MissingColumnError(f"The header of {faulty.file} lacks: {lacking}")
+    if not width:
+        raise MissingColumnError(f"{path} holds no header line")
+    return least, greatest, width
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    lines = spark.read.schema("line string").options(**_WHOLE_LINES).csv(path)
+    return lines.select("_metadata.file_path", lenient_csv_fields("line")).toDF("file", "fields")
+
+
+def _records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Spark's parser needs a limit on fields, so that is set beyond the longest line."""
+    longest = spark.read.text(path).agg(F.max(F.octet_length("value"))).first()[0]
+    schema = ", ".join(f"field_{at} string" for at in range(width))
+    reader = spark.read.schema(schema).options(maxColumns=longest + _SPARE_COLUMNS, **EXACT_CSV)
+    return reader.csv(path).select("_metadata.file_path", F.array("*")).toDF("file", "fields")
