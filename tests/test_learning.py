@@ -16,6 +16,7 @@ from tests.support import (
     DAY_ID,
     assignments,
     bag,
+    by_customer,
     eligibility_of,
     pairs_of,
     random_customers,
@@ -23,7 +24,7 @@ from tests.support import (
     valid_weeks,
 )
 from visitplan.functions.days import DAY_IDS
-from visitplan.learning import acceptance, segments
+from visitplan.learning import acceptance, attention, segments
 from visitplan.learning.day_weights import learn_day_weights
 from visitplan.learning.imputation import impute_missing_flags
 from visitplan.learning.tuned_schedule import acceptance_tuned_schedule, schedule_for_acceptance
@@ -80,8 +81,25 @@ def test_few_profiles_get_a_segment_each(spark):
     assert distances == pytest.approx(0)
 
 
-def test_segments_that_the_grid_is_too_coarse_for_are_still_found(spark, monkeypatch):
-    monkeypatch.setattr(segments, "_RESOLUTIONS", (1,))
+def test_small_planted_clusters_are_found_among_many_profiles(spark):
+    chance = np.random.default_rng(3)
+    centres = np.vstack([40 * np.eye(6, dtype=int), [[20, 20, 0, 0, 0, 0], [0, 0, 0, 0, 20, 20]]])
+    planted = np.repeat(np.arange(8), [3_000, 2_000, 1_000, 500, 30, 30, 30, 30])
+    counts = centres[planted] + chance.integers(0, 4, (len(planted), 6))
+    profiles = counts / counts.sum(axis=1, keepdims=True)
+    assert len(np.unique(profiles, axis=0)) > 4_096
+    rows = (
+        table(spark, "customerid bigint, counts array<int>", enumerate(counts.tolist()))
+        .selectExpr("customerid", "posexplode(counts)")
+        .selectExpr("customerid", "explode(array_repeat(shiftleft(1, pos), col)) AS days")
+    )
+    labels = [row.segment for row in sorted(segments.customer_day_segments(rows, 8).collect())]
+    assert spread(profiles, np.array(labels)) <= 1.01 * spread(profiles, planted)
+
+
+def test_segments_that_the_summary_is_too_coarse_for_are_still_found(spark, monkeypatch):
+    summary = segments._summary
+    monkeypatch.setattr(segments, "_summary", lambda profiles, _: summary(profiles, 1)[:1])
     customers = {n: {"a": [1, 2], **{f"p{k}": [1] for k in range(n)}} for n in range(6)}
     assert set(segment(spark, customers, 4)[1]) == {1, 2, 3, 4}
 
@@ -167,20 +185,52 @@ def test_later_answers_never_affect_a_prediction(spark, odd_dir):
     assert first == second
 
 
-def test_tuned_schedule_has_the_most_expected_acceptances(spark, either_route):
-    effects = acceptance.VisitEffects(
-        kinds=np.array([0.0, -1.5]),
-        weekdays=np.array([-0.9, 0.1, 0.6, 0.0, 0.3, -0.2, 0.0]),
-        sizes=-0.3 * np.arange(8),
+def test_each_of_a_hundred_channels_gets_its_own_effect(spark):
+    rates = {f"channel {n}": 5 + n * 37 % 91 for n in range(99)} | {None: 50}
+    schema = "customerid bigint, channel string, rate int"
+    accounts = table(spark, schema, [(n, *entry) for n, entry in enumerate(rates.items())])
+    offer_log = accounts.selectExpr("*", "explode(sequence(0, 400)) AS n").selectExpr(
+        "1000 * customerid + n AS offer_id",
+        "customerid",
+        "'tea' AS product",
+        "if(n < 400, TIMESTAMP_NTZ '2024-04-08', TIMESTAMP_NTZ '2024-04-15') AS offered_at",
+        "n % 100 < rate AS accepted",
     )
+    offers = acceptance.described_offers(offer_log, accounts).where("visit_size = 400")
+    model = acceptance.fit_acceptance(offers)
+    learned = model.predict(offers).groupBy("channel").avg("probability")
+    expected = {channel: rate / 100 for channel, rate in rates.items()}
+    assert dict(learned.collect()) == pytest.approx(expected, abs=0.01)
+
+
+CURVE = attention.AttentionCurve(
+    weekdays=np.array([-0.9, 0.1, 0.6, 0.0, 0.3, -0.2]),
+    scale=1.2,
+    spans=np.array([2.0, 8.0]),
+    shares=np.array([0.6, 0.4]),
+)
+EFFECTS = "customerid bigint, channel_effect double"
+
+
+def test_a_customer_far_beyond_the_known_visit_sizes_gets_a_nearly_even_week(spark):
+    eligibility = eligibility_of(spark, {1: {f"p{n}": DAY_IDS for n in range(30_000)}})
+    week = bag(schedule_for_acceptance(eligibility, CURVE, table(spark, EFFECTS, [])).select("day"))
+    assert week.most_common()[0][0] == ("Wednesday",) and week.most_common()[-1][0] == ("Monday",)
+    assert len(week) == 6 and 4_000 < min(week.values()) < max(week.values()) < 6_000
+
+
+def test_tuned_schedule_has_the_most_expected_acceptances(spark, either_route):
     customers = random_customers(100, 7, seed=10)
-    kinds = table(spark, "customerid bigint, kind int", [(c, 1) for c in customers if c % 2])
-    chances = effects.chances(np.arange(1, 9))
+    effects = table(spark, EFFECTS, [(customer, -1.5) for customer in customers if customer % 2])
 
-    def value(kind, days):
-        return sum(n * chances[kind, day - 1, n - 1] for day, n in Counter(days).items())
+    def value(is_odd, days):
+        rates = 1.2 / (1 + np.exp(1.5 * is_odd - CURVE.weekdays))
+        return sum(
+            rates[day - 1] * n * (0.6 / math.hypot(1, n / 2) + 0.4 / math.hypot(1, n / 8))
+            for day, n in Counter(days).items()
+        )
 
-    result = schedule_for_acceptance(eligibility_of(spark, customers), kinds, effects)
+    result = schedule_for_acceptance(eligibility_of(spark, customers), CURVE, effects)
     for customer, rows in valid_weeks(result, customers).items():
         best = max(value(customer % 2, days) for days in assignments(customers[customer]))
         assert value(customer % 2, [DAY_ID[row.day] for row in rows]) == pytest.approx(best)
@@ -193,9 +243,27 @@ def test_tuned_schedule_expects_more_acceptances_than_the_even_one(spark, medium
     tuned = acceptance_tuned_schedule(*tables).withColumn("plan_name", F.lit("tuned"))
     even = optimal_schedule(eligibility).withColumn("plan_name", F.lit("even"))
     plans = number_days(tuned.unionByName(even, allowMissingColumns=True), "day")
-    scored = acceptance.expected_acceptances(plans, offer_log, accounts)
+    scored = attention.expected_acceptances(plans, offer_log, accounts)
     expected = dict(scored.select("plan_name", "expected_accepted").collect())
 
     weeks = valid_weeks(tuned, pairs_of(eligibility)).values()
     assert expected["tuned"] == pytest.approx(sum(row.probability for w in weeks for row in w))
     assert expected["tuned"] > expected["even"]
+
+    curve, effects = attention.learn_attention(offer_log, accounts)
+    visits = plans.groupBy("plan_name", "customerid", "day_id")
+    sizes = visits.agg(F.count("*").alias("visit_size"))
+    known = sizes.join(effects, "customerid", "left").fillna(0, "channel_effect")
+    gain = F.expr("if(plan_name = 'tuned', visit_size, -visit_size)") * curve.chance()
+    gains = by_customer(known.withColumn("gain", gain)).values()
+    assert min(sum(row.gain for row in rows) for rows in gains) > -1e-9
+
+
+def test_the_planning_curve_fits_the_answers_almost_as_well_as_the_free_one(spark, medium_dir):
+    offer_log, accounts = load_tables(spark, medium_dir, "offer_log", "accounts")
+    offers = acceptance.described_offers(offer_log, accounts)
+    curve, effects = attention.learn_attention(offer_log, accounts)
+    both = acceptance.fit_visit_effects(offers).with_logit(offers).join(effects, "customerid")
+    answered = both.where("accepted IS NOT NULL AND day_id <= 6")
+    rows = answered[curve.chance(), acceptance.logistic(F.col("logit")), "accepted"].collect()
+    assert log_loss(row[::2] for row in rows) < 1.01 * log_loss(row[1:] for row in rows)

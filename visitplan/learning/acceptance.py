@@ -1,12 +1,14 @@
 """How an offer's chance of acceptance depends on visit size, weekday, channel and product.
 
-The model is logistic. Spark reduces the answered offers to a bounded table of counts by channel,
-weekday and visit size, from which those effects are fitted together. Products are too many for
-that, so Spark estimates each one's effect from what the rest leaves unexplained.
+The model is logistic. Spark reduces the answered offers to a bounded table of counts, in which
+channels with like rates are pooled, and the weekday and size effects are fitted from that. Channels
+and products can be any number, so Spark then estimates an effect for each one of them from what the
+rest leaves unexplained. A visit larger than any seen has the size effect of the largest.
 """
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,8 +18,9 @@ from visitplan.cluster.scratch import materialize
 from visitplan.cluster.skew import split_heavy
 from visitplan.operators.offers import VISIT, dated_offers, each_offer_once
 
-# The most common channels get an effect each; all others, and no channel, share kind 0.
-_MAX_CHANNELS = 32
+# Channels are pooled while weekdays and sizes are fitted if their log odds round to the same step.
+_STEPS_PER_LOGIT = 16
+_CHANNEL_STEPS = 30
 _STEPS_PER_DOUBLING = 8
 # The variance of a family of effects is learned, starting from a weak guess of this size.
 _GUESSED_VARIANCE, _GUESS_WEIGHT = 0.05, 0.1
@@ -28,28 +31,30 @@ _MAX_STEPS = 200
 _MAX_LOGIT = 20.0
 
 
+class Cells(NamedTuple):
+    """Counts of offers by pool of channels, weekday and logarithm of the visit size."""
+
+    channel_effects: np.ndarray
+    day_ids: np.ndarray
+    doublings: np.ndarray
+    answered: np.ndarray
+    accepted: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class VisitEffects:
-    """Log odds by ``kind`` of channel, by weekday, and at the visit sizes 1, 2, 4 and so on."""
+    """Log odds by weekday, at the visit sizes 1, 2, 4 and so on, and in a table by channel."""
 
-    kinds: np.ndarray
     weekdays: np.ndarray
     sizes: np.ndarray
+    channels: DataFrame
+    cells: Cells
 
-    def chance(self, product_effect: Column | float = 0.0) -> Column:
-        """The chance of a row with ``kind``, ``day_id`` and ``visit_size``; never 0 or 1."""
-        doublings = F.least(F.log2("visit_size"), F.lit(len(self.sizes) - 1))
-        below = doublings.cast("int")
-        slopes = np.diff(self.sizes, append=self.sizes[-1])
-        size = _entry(self.sizes, below) + _entry(slopes, below) * (doublings - below)
-        context = _entry(self.kinds, F.col("kind")) + _entry(self.weekdays, F.col("day_id") - 1)
-        logit = F.least(context + size + product_effect, F.lit(_MAX_LOGIT))
-        return 1 / (1 + F.exp(F.least(-logit, F.lit(_MAX_LOGIT))))
-
-    def chances(self, visit_sizes: np.ndarray) -> np.ndarray:
-        """An average product's chance by kind, weekday and each of the visit sizes."""
-        size = np.interp(np.log2(visit_sizes), np.arange(len(self.sizes)), self.sizes)
-        return 1 / (1 + np.exp(-(self.kinds[:, None, None] + self.weekdays[:, None] + size)))
+    def with_logit(self, offers: DataFrame) -> DataFrame:
+        """Add ``logit`` to rows with a ``channel``, ``day_id`` and ``visit_size``."""
+        visit = _visit_logit(self.weekdays, self.sizes, F.col("day_id"), F.log2("visit_size"))
+        known = with_channel_effects(offers, self.channels)
+        return known.withColumn("logit", visit + F.col("channel_effect")).drop("channel_effect")
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,23 +65,26 @@ class AcceptanceModel:
     products: DataFrame
 
     def predict(self, offers: DataFrame) -> DataFrame:
-        """Add ``probability`` to rows with a product, kind, day number and visit size."""
-        offers = offers.withColumn("product_key", _product_key())
-        known = split_heavy(offers, "product_key").join(self.products, "left").union()
-        chance = self.visits.chance(F.zeroifnull("product_effect"))
-        return known.withColumn("probability", chance).drop("product_key", "product_effect")
+        """Add ``probability`` to rows with a product, channel, day number and visit size."""
+        keyed = offers.withColumn("product_key", _product_key())
+        by_product = split_heavy(self.visits.with_logit(keyed), "product_key", like=keyed)
+        chance = logistic(F.col("logit") + F.zeroifnull("product_effect")).alias("probability")
+        return by_product.join(self.products, "left").union().select(*offers.columns, chance)
+
+
+def logistic(logit: Column) -> Column:
+    """The chance that log odds stand for; never 0 or 1."""
+    return 1 / (1 + F.exp(F.least(-F.least(logit, F.lit(_MAX_LOGIT)), F.lit(_MAX_LOGIT))))
 
 
-def channel_kinds(accounts: DataFrame) -> DataFrame:
-    """Each account's ``kind``: its channel's place among the most common ones, else 0."""
-    common = accounts.where("channel IS NOT NULL").groupBy("channel").count()
-    names = [row.channel for row in common.orderBy(F.desc("count"), "channel").take(_MAX_CHANNELS)]
-    place = F.array_position(F.lit(names).cast("array<string>"), F.col("channel"))
-    return accounts.select("customerid", place.cast("int").alias("kind"))
+def with_channel_effects(rows: DataFrame, channels: DataFrame) -> DataFrame:
+    """Add ``channel_effect``, which is 0 for a channel without answers. Null is a channel too."""
+    keyed = split_heavy(rows.withColumn("channel_key", F.struct("channel")), "channel_key")
+    return keyed.join(channels, "left").union().fillna(0, "channel_effect").drop("channel_key")
 
 
-def described_offers(offer_log: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Each offer once, with its visit's size and its customer's kind."""
+def described_offers(offer_log: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each offer once, with its visit's size and its customer's channel."""
     offers = dated_offers(offer_log)
     visits = (
         split_heavy(offers, "customerid")
@@ -84,7 +92,7 @@ def described_offers(offer_log: DataFrame, kinds: DataFrame) -> DataFrame:
         .map(lambda part: each_offer_once(part, *VISIT, "product", "day_id", "accepted"))
         .with_totals({"visit_size": F.count("*")}, within=["visit_date"])
     )
-    return materialize(visits.join(kinds, "left").union().fillna(0, "kind"))
+    return materialize(visits.join(accounts.select("customerid", "channel"), "left").union())
 
 
 def fit_acceptance(offers: DataFrame) -> AcceptanceModel:
@@ -95,46 +103,46 @@ def fit_acceptance(offers: DataFrame) -> AcceptanceModel:
 
 def fit_visit_effects(offers: DataFrame) -> VisitEffects:
     """The part of `fit_acceptance` that does not depend on the product."""
-    answered = offers.where("accepted IS NOT NULL")
     doublings = F.round(F.log2("visit_size") * _STEPS_PER_DOUBLING) / _STEPS_PER_DOUBLING
-    cells = answered.groupBy("kind", "day_id", doublings).agg(F.count("*"), F.count_if("accepted"))
-    return _regress(np.array(sorted(map(tuple, cells.collect()))).reshape(-1, 5))
+    counts = (
+        offers.where("accepted IS NOT NULL")
+        .groupBy("channel", "day_id", doublings.alias("doublings"))
+        .agg(F.count("*").alias("answered"), F.count_if("accepted").alias("accepted"))
+    )
+    log_odds = "ln((sum(accepted) + 5) / (sum(answered - accepted) + 5))"
+    by_channel = materialize(
+        counts.groupBy(F.struct("channel").alias("channel_key")).agg(
+            F.expr(f"round({_STEPS_PER_LOGIT} * {log_odds}) AS pool"),
+            F.sort_array(F.collect_list(F.struct(*counts.columns[1:]))).alias("cells"),
+        )
+    )
+    pooled = by_channel.select("pool", F.inline("cells")).groupBy("pool", "day_id", "doublings")
+    table = np.array(sorted(map(tuple, pooled.sum("answered", "accepted").collect())))
+    cells, weekdays, sizes, variance = _regress(table.reshape(-1, 5))
+    effect = _channel_effect(weekdays, sizes, variance).alias("channel_effect")
+    channels = materialize(by_channel.select("channel_key", effect))
+    return VisitEffects(weekdays, sizes, channels, cells)
 
 
 def score_later_offers(offer_log: DataFrame, accounts: DataFrame, train_before: date) -> DataFrame:
     """Learn from the offers before a date, and give each later one its chance of acceptance."""
-    offers = described_offers(offer_log, channel_kinds(accounts))
+    offers = described_offers(offer_log, accounts)
     is_earlier = F.col("visit_date") < train_before
     scored = fit_acceptance(offers.where(is_earlier)).predict(offers.where(~is_earlier))
     return scored.select("offer_id", "visit_size", "accepted", "probability")
 
 
-def expected_acceptances(plans: DataFrame, offer_log: DataFrame, accounts: DataFrame) -> DataFrame:
-    """How many of each plan's assigned offers would be accepted, were all products average."""
-    kinds = channel_kinds(accounts)
-    chance = fit_visit_effects(described_offers(offer_log, kinds)).chance()
-    visits = plans.groupBy("plan_name", "customerid", "day_id").count()
-    described = visits.withColumnRenamed("count", "visit_size").join(kinds, "customerid", "left")
-    return (
-        described.fillna(0, "kind")
-        .groupBy("plan_name")
-        .agg(
-            F.sum("visit_size").alias("offers"),
-            F.sum(F.col("visit_size") * chance).alias("expected_accepted"),
-        )
-        .withColumn("acceptance_rate", F.expr("expected_accepted / offers"))
-    )
-
-
-def _regress(cells: np.ndarray) -> VisitEffects:
+def _regress(cells: np.ndarray) -> tuple[Cells, np.ndarray, np.ndarray, float]:
     """Ridge logistic regression on counts, with one slope for each doubling of the visit size.
 
     Each family's penalty follows MacKay's evidence update, so one that explains nothing fades.
+    Returns the cells with their pools' effects, the weekday and size effects, and the variance
+    among the pools.
     """
-    kind, day_id, doublings, answered, accepted = cells.T
+    pool, day_id, doublings, answered, accepted = cells.T
     families = [
         np.ones((len(cells), 1)),
-        kind[:, None] == np.arange(_MAX_CHANNELS + 1),
+        pool[:, None] == np.unique(np.append(pool, 0)),
         day_id[:, None] == np.arange(1, 8),
         np.clip(doublings[:, None] - np.arange(doublings.max(initial=0)), 0, 1),
     ]
@@ -153,8 +161,38 @@ def _regress(cells: np.ndarray) -> VisitEffects:
         squares = np.bincount(family, effects**2) + _GUESS_WEIGHT * _GUESSED_VARIANCE
         determined = np.bincount(family, 1 - doubt.diagonal() / variance) + _GUESS_WEIGHT
         variance = (squares / determined)[family]
-    intercept, kinds, weekdays, slopes = (effects[family == at] for at in range(len(families)))
-    return VisitEffects(kinds + intercept, weekdays, np.cumsum(np.append(0, slopes)))
+    intercept, pools, weekdays, slopes = (effects[family == at] for at in range(len(families)))
+    fitted = Cells(families[1] @ pools, day_id, doublings, answered, accepted)
+    return fitted, weekdays + intercept, np.cumsum(np.append(0, slopes)), float(variance[1])
+
+
+def _channel_effect(weekdays: np.ndarray, sizes: np.ndarray, variance: float) -> Column:
+    """A channel's most probable effect, by damped Newton steps over its array of ``cells``."""
+
+    def expect(cell: Column) -> Column:
+        return cell.withField("logit", _visit_logit(weekdays, sizes, cell.day_id, cell.doublings))
+
+    def improve(state: Column, _: Column) -> Column:
+        def add(sums: Column, cell: Column) -> Column:
+            chance = logistic(cell.logit + state.effect)
+            expected = cell.answered * chance
+            return F.array(sums[0] + cell.accepted - expected, sums[1] + expected * (1 - chance))
+
+        prior = F.array(-state.effect / variance, F.lit(1 / variance))
+        step = F.aggregate(state.cells, prior, add, lambda s: s[0] / (s[1] + F.abs(s[0])))
+        return state.withField("effect", state.effect + step)
+
+    start = F.struct(F.lit(0.0).alias("effect"), F.transform("cells", expect).alias("cells"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_CHANNEL_STEPS)), start, improve)["effect"]
+
+
+def _visit_logit(
+    weekdays: np.ndarray, sizes: np.ndarray, day_id: Column, doublings: Column
+) -> Column:
+    doublings = F.least(doublings, F.lit(len(sizes) - 1))
+    below = doublings.cast("int")
+    slope = _entry(np.diff(sizes, append=sizes[-1]), below)
+    return _entry(weekdays, day_id - 1) + _entry(sizes, below) + slope * (doublings - below)
 
 
 def _product_effects(answered: DataFrame, visits: VisitEffects) -> DataFrame:
@@ -163,7 +201,8 @@ def _product_effects(answered: DataFrame, visits: VisitEffects) -> DataFrame:
     That spread is estimated by moments, so it is 0 where products do not matter. Sums are
     decimal, which makes them independent of the order of the rows.
     """
-    expected = answered.withColumn("chance", visits.chance().cast("decimal(8, 7)"))
+    chance = logistic(F.col("logit")).cast("decimal(8, 7)")
+    expected = visits.with_logit(answered).withColumn("chance", chance)
     products = expected.groupBy(_product_key().alias("product_key")).agg(
         F.expr("double(sum(int(accepted) - chance)) AS surplus"),
         F.expr("double(sum(chance * (1 - chance))) AS evidence"),

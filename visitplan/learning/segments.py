@@ -1,11 +1,14 @@
 """Segments of customers with similar weekly availability, by k-means.
 
-Starting centres are found on a bounded grid summary of all profiles, where many restarts are
-cheap. Spark then runs Lloyd's algorithm over the customers themselves, which from so good a
-start settles in a few passes. Sums are decimal, so the result does not depend on partitioning.
+A few passes draw landmarks from all profiles, each with odds by its squared distance from those
+drawn before (Bahmani et al., "Scalable K-Means++", 2012). The customers nearest to each landmark
+make one weighted point, and on that summary many restarts are cheap. Spark then runs Lloyd's
+algorithm over the customers themselves. The search is the same at every size, and as draws are
+hashes and sums decimal, the result does not depend on partitioning.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +18,10 @@ from visitplan.functions.days import DAY_IDS
 from visitplan.functions.weights import AVAILABLE, day_counts, week_totals
 
 _SHARES = [f"share_{day}" for day in DAY_IDS]
-# Grid lines per unit to choose from. The coarsest grid has far fewer cells than are allowed.
-_RESOLUTIONS = (4, 8, 12, 16, 24, 32, 64, 256, 2**12, 2**30)
-_MAX_CELLS = 4_096
-# Restarts are the cheaper, and matter the more, the fewer cells there are.
-_RESTART_CELLS, _MAX_RESTARTS = 64_000, 500
+_DRAWING_PASSES = 3
+_LANDMARKS_PER_SEGMENT = 16
+_RESTARTS = 100
+_TRIES_PER_CENTRE = 4
 _MAX_PASSES = 100
 # Passes end once no more than this share of the customers would still change segment.
 _UNSETTLED_SHARE = 0.005
@@ -38,9 +40,9 @@ def customer_day_segments(rows: DataFrame, segments: int = 8) -> DataFrame:
     totalled = counts.withColumns(week_totals())
     profiles = materialize(totalled.selectExpr("customerid", "offers", *shares))
 
-    cells = _grid_summary(profiles)
-    if not len(cells):
+    if profiles.isEmpty():
         return profiles.selectExpr("customerid", "offers", "1 AS segment", "0D AS distance")
+    cells = _summary(profiles, _LANDMARKS_PER_SEGMENT * segments)
     centres, means = _settle(profiles, _best_start(cells[:, 1:], cells[:, 0], segments), segments)
     distance = F.sqrt(F.element_at(_squared_distances(means), F.col("segment"))).alias("distance")
     labelled = profiles.withColumn("segment", _nearest(centres))
@@ -53,23 +55,39 @@ def _size_and_mean() -> Column:
     return F.expr(f"array(count(*), {', '.join(means)}) AS summary")
 
 
-def _grid_summary(profiles: DataFrame) -> np.ndarray:
-    """`_size_and_mean` per cell of the finest grid that has about `_MAX_CELLS` in use at most."""
+def _summary(profiles: DataFrame, per_pass: int) -> np.ndarray:
+    """`_size_and_mean` of the customers nearest to each landmark."""
+    distinct = profiles.groupBy(*_SHARES).count()
+    landmarks = np.empty((0, len(_SHARES)))
+    for number in range(_DRAWING_PASSES):
+        gap = _nearest_landmark(landmarks)["gap"] if number else F.lit(1.0)
+        draw = (F.pmod(F.xxhash64(F.lit(number), *_SHARES), F.lit(2**52)) + 0.5) / 2**52
+        odds = distinct.withColumn("odds", F.col("count") * gap / -F.log(draw))
+        drawn = odds.orderBy(F.desc("odds"), *_SHARES).limit(per_pass).select(*_SHARES).collect()
+        landmarks = np.unique(np.vstack([landmarks, drawn]), axis=0)
+    cells = profiles.groupBy(_nearest_landmark(landmarks)["number"]).agg(_size_and_mean()).collect()
+    return np.array(sorted(row.summary for row in cells))
 
-    def cell(lines: int) -> Column:
-        return F.expr("xxhash64({})".format(", ".join(f"floor({s} * {lines})" for s in _SHARES)))
 
-    in_use = profiles.agg(*(F.approx_count_distinct(cell(lines)) for lines in _RESOLUTIONS)).first()
-    finest = max(lines for lines, cells in zip(_RESOLUTIONS, in_use) if cells <= _MAX_CELLS)
-    cells = profiles.groupBy(cell(finest)).agg(_size_and_mean()).collect()
-    return np.array(sorted(row.summary for row in cells))
+def _nearest_landmark(landmarks: np.ndarray) -> Column:
+    """The ``number`` of the landmark nearest to a profile, and its squared distance, ``gap``."""
+
+    def nearest(profiles: pa.Array) -> pa.Array:
+        points = profiles.flatten().to_numpy().reshape(-1, landmarks.shape[1])
+        numbers, gaps = np.zeros(len(points), np.int64), np.full(len(points), np.inf)
+        for number, landmark in enumerate(landmarks):
+            distances = np.square(points - landmark).sum(axis=1)
+            numbers[distances < gaps] = number
+            gaps = np.minimum(gaps, distances)
+        return pa.StructArray.from_arrays([numbers, gaps], ["number", "gap"])
+
+    return F.arrow_udf(nearest, "struct<number: bigint, gap: double>")(F.array(*_SHARES))
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, segments: int) -> np.ndarray:
-    """The best centres of several weighted k-means++ runs on the grid summary."""
-    random = np.random.default_rng(0)
-    restarts = min(_RESTART_CELLS // len(points), _MAX_RESTARTS)
-    runs = [_cluster(points, weights, min(segments, len(points)), random) for _ in range(restarts)]
+    """The best centres of several weighted, greedy k-means++ runs on the summary."""
+    random, count = np.random.default_rng(0), min(segments, len(points))
+    runs = [_cluster(points, weights, count, random) for _ in range(_RESTARTS)]
     return min(runs, key=lambda run: run[0])[1]
 
 
@@ -79,8 +97,11 @@ def _cluster(
     """One run's sum of squared distances, and its centres."""
     chosen, gaps = [], np.full(len(points), 2.0)
     for _ in range(segments):
-        chosen.append(random.choice(len(points), p=weights * gaps / (weights @ gaps)))
-        gaps = np.minimum(gaps, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
+        tried = random.choice(len(points), _TRIES_PER_CENTRE, p=weights * gaps / (weights @ gaps))
+        outcomes = np.minimum(gaps, ((points - points[tried, None]) ** 2).sum(axis=2))
+        best = (outcomes @ weights).argmin()
+        chosen.append(tried[best])
+        gaps = outcomes[best]
     centres, labels = points[chosen], None
     for _ in range(_MAX_PASSES):
         previous, labels = labels, ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(1)

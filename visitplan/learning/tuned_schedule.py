@@ -1,58 +1,43 @@
 """A schedule that aims at accepted offers instead of an even week."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitplan.learning.acceptance import (
-    VisitEffects,
-    channel_kinds,
-    described_offers,
-    fit_visit_effects,
-)
+from visitplan.learning.attention import AttentionCurve, learn_attention
 from visitplan.operators.eligibility import PAIR
 from visitplan.solvers import kernels
 from visitplan.solvers.classes import day_classes, fresh_pairs, run_kernel, solve_and_deal, week_of
 
-# Visit sizes at which the gain of one more offer is tabled: every small one, then 4% apart.
-_BANDS = np.unique(np.exp2(np.arange(0, 62, 1 / 16)).astype(np.int64))
-# Where the model is indifferent, this tilts the choice towards the lighter day.
-_TILT = 1e-9
-
 
 def acceptance_tuned_schedule(
     eligibility: DataFrame, offer_log: DataFrame, accounts: DataFrame
 ) -> DataFrame:
     """Learn weekday, overload and channel effects from past offers, and schedule by them."""
-    kinds = channel_kinds(accounts)
-    effects = fit_visit_effects(described_offers(offer_log, kinds))
-    return schedule_for_acceptance(eligibility, kinds, effects)
+    return schedule_for_acceptance(eligibility, *learn_attention(offer_log, accounts))
 
 
 def schedule_for_acceptance(
-    eligibility: DataFrame, kinds: DataFrame, effects: VisitEffects
+    eligibility: DataFrame, curve: AttentionCurve, channel_effects: DataFrame
 ) -> DataFrame:
     """Give every pair a valid day so that each customer is expected to accept the most offers.
 
     Beside ``day`` and ``fitness``, each row has its day's ``visit_size`` and the ``probability``
-    that an average product is accepted there; these sum to the expected acceptances. The week is
-    the best possible one wherever each further offer on a day adds less than the one before. Where
-    the learned curve recovers at larger sizes, that recovery is not counted on.
+    that an average product is accepted there. These sum to the expected acceptances, and no other
+    valid week has a higher sum.
     """
-    expected = _BANDS * effects.chances(_BANDS)[:, :6]
-    per_offer = np.diff(expected, prepend=0) / np.diff(_BANDS, prepend=0)
-    gains = np.minimum.accumulate(per_offer, axis=2) - _TILT * np.arange(len(_BANDS))
+    spans, shares = curve.spans, curve.shares
 
-    def raise_value(classes: pa.Array, kind: pa.Array) -> pa.Array:
-        return kernels.raise_value(classes, kind, _BANDS, gains)
+    def raise_value(classes: pa.Array, rates: pa.Array) -> pa.Array:
+        return kernels.raise_value(classes, rates, spans, shares)
 
     def solve(part: DataFrame) -> DataFrame:
-        customers = day_classes(part).join(kinds, "customerid", "left").fillna(0, "kind")
-        solved = customers.withColumn("quotas", run_kernel(raise_value, "classes", "kind"))
+        customers = day_classes(part).join(channel_effects, "customerid", "left")
+        quotas = run_kernel(raise_value, "classes", curve.day_rates())
+        solved = customers.fillna(0, "channel_effect").withColumn("quotas", quotas)
         return solved.withColumn("week", week_of("quotas"))
 
     pairs = fresh_pairs(eligibility)
     dealt = solve_and_deal(pairs, solve).withColumn("visit_size", F.expr("week[day_id - 1]"))
     fitness = F.array_max("week").cast("int").alias("fitness")
-    return dealt.select(*PAIR, "day", fitness, "visit_size", effects.chance().alias("probability"))
+    return dealt.select(*PAIR, "day", fitness, "visit_size", curve.chance().alias("probability"))

@@ -4,7 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitplan.learning import acceptance, day_weights, imputation, segments, tuned_schedule
+from visitplan.learning import (
+    acceptance,
+    attention,
+    day_weights,
+    imputation,
+    segments,
+    tuned_schedule,
+)
 from visitplan.plans.inputs import load_assigned, load_plans, load_rows
 from visitplan.sources.tables import load_table, load_tables
 
@@ -35,7 +42,7 @@ def offer_acceptance_model(
 def plan_expected_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many accepted offers each rival plan can expect, by the learned effects."""
     offer_log, accounts = load_tables(spark, data_dir, "offer_log", "accounts")
-    return acceptance.expected_acceptances(load_plans(spark, data_dir), offer_log, accounts)
+    return attention.expected_acceptances(load_plans(spark, data_dir), offer_log, accounts)
 
 
 def acceptance_tuned_schedule(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,21 +152,26 @@ def even_out(classes: pa.Array) -> pa.Array:
 
 
 def raise_value(
-    classes: pa.Array, kinds: pa.Array, bands: np.ndarray, gains: np.ndarray
+    classes: pa.Array, rates: pa.Array, spans: np.ndarray, shares: np.ndarray
 ) -> pa.Array:
-    """Maximise a week's value, to which a product adds ``gains[kind, day, band]``.
+    """Maximise a week's value: the sum over its days of the day's rate times ``heard(products)``.
 
-    A day's n-th product falls in the first of ``bands`` that is at least n. Gains must not rise
-    with the band; then a week that no route improves is the best one.
+    ``heard(n)`` sums ``shares * n / sqrt(1 + (n / spans)^2)``. Each product adds less to it than
+    the one before, so a week that no route improves is the best one.
     """
     groups, valid, loads = _unpack(classes)
-    kinds = kinds.to_numpy()
+    rates = rates.flatten().to_numpy().reshape(-1, 6)
+
+    def gain(number):
+        """heard(n) - heard(n - 1), in a form that keeps its precision for any n."""
+        n = np.maximum(number, 1)[..., None].astype(float)
+        now, before = np.hypot(1, n / spans), np.hypot(1, (n - 1) / spans)
+        return (shares * (2 * n - 1) / (now * before * (n * before + (n - 1) * now))).sum(axis=-1)
 
     def wish(active, totals, _):
         def advantage(rows, amount):
-            kind = kinds[active[rows], None]
-            won = gains[kind, _DAYS, np.searchsorted(bands, totals[rows] + amount)]
-            lost = gains[kind, _DAYS, np.searchsorted(bands, totals[rows] - amount + 1)]
+            won = rates[active[rows]] * gain(totals[rows] + amount)
+            lost = rates[active[rows]] * gain(totals[rows] - amount + 1)
             return won[:, None, :] - np.where(totals[rows] >= amount, lost, np.inf)[:, :, None]
 
         everyone = np.arange(len(active))
