@@ -5,6 +5,8 @@ but the last return just the columns that they were given, whatever these are na
 texts go at the first stage, repeated rows at the second, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from visitplan.cluster.scratch import materialize
@@ -13,8 +15,9 @@ from visitplan.llm.decontamination import drop_contaminated
 from visitplan.llm.mixing import cycling_weights, mix_documents
 from visitplan.llm.near_duplicates import drop_near_duplicates
 from visitplan.llm.quality import fit_log_ratios, judge_quality
-from visitplan.llm.sharding import assign_shards
+from visitplan.llm.sharding import assign_shards, write_shards
 from visitplan.llm.tables import load, trusted_documents
+from visitplan.session import open_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one folder of Parquet files per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    args = parser.parse_args()
+    write_shards(run(open_session(), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
