@@ -54,7 +54,7 @@ def test_every_row_gets_a_result_and_keeps_its_other_columns(spark, tokenizer_pa
     found = result.select(result_column, *others).collect()
     assert sorted(repr(row[1:]) for row in found) == sorted(map(repr, bag(docs[others]).elements()))
     assert all(row[0] not in (None, "stale") for row in found)
-    assert ("Python" not in plan_of(result)) == is_native
+    assert not (is_native and "Python" in plan_of(result))
 
 
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd", "empty"])

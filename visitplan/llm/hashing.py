@@ -7,6 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SHORT_SPAN = 32
+
 
 class Hashed(NamedTuple):
     """64-bit hashes in reading order, each beside the position of its text in the chunk."""
@@ -28,6 +31,27 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def joined_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The texts' UTF-8 end to end, and the offsets at which each begins and the last ends."""
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    return b"".join(encoded), np.cumsum([0, *map(len, encoded)])
+
+
+def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span. The short ones are hashed together, eight bytes at a time."""
+    eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
+    lengths = ends - starts
+    hashes, rows = mix(lengths.astype(np.uint64)), np.arange(len(starts))
+    for offset in range(0, _SHORT_SPAN, 8):
+        left = lengths[rows] - offset
+        block = eights[starts[rows] + offset] & _FIRST_BYTES[np.minimum(left, 8)]
+        hashes[rows] = mix(hashes[rows] ^ block)
+        rows = rows[left > 8]
+    long_spans = (data[start:end] for start, end in zip(starts[rows], ends[rows]))
+    hashes[rows] = np.fromiter(map(xxhash.xxh3_64_intdigest, long_spans), np.uint64)
+    return hashes
+
+
 def hash_words(texts: pa.Array) -> Hashed:
     """The runs of characters between ASCII white space."""
     lists = pc.ascii_split_whitespace(texts)

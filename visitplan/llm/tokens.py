@@ -6,30 +6,28 @@ the answers in a bounded cache. Neither texts nor pre-tokens are shuffled.
 """
 
 import json
-from collections import Counter
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from visitplan.llm.hashing import fingerprints
+from visitplan.llm.hashing import hash_spans, joined_bytes
 from visitplan.llm.workers import chunks, map_texts, per_worker, python_text
 
 TABLE_SLOTS = 1 << 17
 CACHE_ENTRIES = 1 << 19
-# Pre-tokens of more characters are encoded every time. The rest have at most 255 bytes.
-_LONGEST_REMEMBERED = 63
+# Pre-tokens of more bytes are encoded every time.
+_LONGEST_REMEMBERED = 64
 
-# The split pattern of byte-level BPE.
-_PRE_TOKEN = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
+# The endings that byte-level BPE splits off as pre-tokens of their own.
+_CONTRACTION = re.compile("'s|'t|'re|'ve|'m|'ll|'d")
+_UNKNOWN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 _SLOT = np.dtype([("fingerprint", "u8"), ("length", "u1")])
 _VOTED_SLOT = np.dtype([*_SLOT.descr, ("votes", "i8")])
 
@@ -49,13 +47,9 @@ def count_tokens(
     shared_table = docs.sparkSession.sparkContext.broadcast(table)
 
     def count(texts: pa.Array) -> dict[str, np.ndarray]:
-        pieces = pa.array(encoder().split(texts), pa.large_list(pa.large_string()))
-        encoded = pieces.flatten().dictionary_encode()
-        lengths = _look_up(shared_table.value, fingerprints(encoded.dictionary))
-        missed = np.flatnonzero(lengths == 0)
-        lengths[missed] = list(map(encoder().length, encoded.dictionary.take(missed).to_pylist()))
-        running = np.concatenate([[0], lengths[encoded.indices.to_numpy()].cumsum()])
-        return {"n_tokens": np.diff(running[pieces.offsets.to_numpy()])}
+        pieces = encoder().split(texts)
+        lengths = encoder().lengths(pieces, np.arange(len(pieces.prints)), shared_table.value)
+        return {"n_tokens": np.diff(np.concatenate([[0], lengths.cumsum()])[pieces.text_bounds])}
 
     return docs.withColumns(map_texts(count, {"n_tokens": pa.int64()}))
 
@@ -69,14 +63,12 @@ def frequent_lengths(docs: DataFrame, tokenizer_path: str, slots: int = TABLE_SL
     encoder = per_worker(docs.sparkSession, _Encoder, _read_definition(tokenizer_path))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
+        table = np.zeros(slots, _VOTED_SLOT)
         for batch in batches:
             for texts in chunks(batch["text"]):
-                counts.update(chain.from_iterable(encoder().split(texts)))
-                if len(counts) > 4 * slots:
-                    counts = Counter(dict(counts.most_common(slots)))
-        if counts:
-            yield pa.record_batch({"table": [_voted_table(counts, encoder(), slots).tobytes()]})
+                table = _vote(table, _ballot(encoder().split(texts), encoder(), table))
+        if table["votes"].any():
+            yield pa.record_batch({"table": [table.tobytes()]})
 
     filled = docs.select(python_text()).mapInArrow(fill, "table binary")
     tables = filled.rdd.map(lambda row: np.frombuffer(row.table, _VOTED_SLOT))
@@ -84,6 +76,15 @@ def frequent_lengths(docs: DataFrame, tokenizer_path: str, slots: int = TABLE_SL
     return merged[list(_SLOT.names)].astype(_SLOT)
 
 
+class _Pieces(NamedTuple):
+    """A chunk's pre-tokens: their offsets in ``data``, fingerprints, and the first of each text."""
+
+    data: bytes
+    offsets: np.ndarray
+    prints: np.ndarray
+    text_bounds: np.ndarray
+
+
 class _Encoder:
     """A worker's tokenizer and its cache of lengths."""
 
@@ -94,31 +95,69 @@ class _Encoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._special = [token.content for token in added]
         self._cached_length = lru_cache(CACHE_ENTRIES)(self._encoded_length)
-        self._is_disputed = lru_cache(None)(self._splits_differently)
-
-    def split(self, texts: pa.Array) -> list[list[str]]:
-        """The pre-tokens of each text; one that the pattern cannot be trusted with stays whole."""
-        strings = texts.to_pylist()
-        characters = set("".join(text for text in strings if not text.isascii()))
-        marks = [*self._special, *filter(self._is_disputed, characters)]
-        return [
-            [text] if any(mark in text for mark in marks) else _PRE_TOKEN.findall(text)
-            for text in strings
-        ]
-
-    def length(self, piece: str) -> int:
-        """The number of tokens of a piece."""
+        self._kinds = np.full(0x110000, _UNKNOWN, np.uint8)
+
+    def split(self, texts: pa.Array) -> _Pieces:
+        """Cut texts into pre-tokens. One with a special string stays whole, for the tokenizer."""
+        data, byte_bounds = joined_bytes(texts)
+        joined = data.decode()
+        offsets = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) >> 6 != 0b10)
+        bounds = np.searchsorted(offsets, byte_bounds)
+        begins = self._beginnings(joined, bounds)
+        for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
+            if any(joined.find(special, start, end) >= 0 for special in self._special):
+                begins[start + 1 : end] = False
+        offsets = offsets[np.flatnonzero(begins)]
+        prints = hash_spans(data, offsets[:-1], offsets[1:])
+        return _Pieces(data, offsets, prints, np.searchsorted(offsets, byte_bounds))
+
+    def lengths(self, pieces: _Pieces, wanted: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """The number of tokens of some pieces: from the table, or else through the cache."""
+        prints = pieces.prints[wanted]
+        slots = _slots(prints, table)
+        lengths = (table["length"][slots] * (table["fingerprint"][slots] == prints)).astype(int)
+        missed = np.flatnonzero(lengths == 0)
+        _, firsts, which = np.unique(prints[missed], return_index=True, return_inverse=True)
+        distinct = wanted[missed[firsts]]
+        spans = zip(pieces.offsets[distinct].tolist(), pieces.offsets[distinct + 1].tolist())
+        encoded = np.fromiter((self._length(pieces.data[start:end]) for start, end in spans), int)
+        lengths[missed] = encoded[which]
+        return lengths
+
+    def _length(self, piece: bytes) -> int:
         remembered = len(piece) <= _LONGEST_REMEMBERED
         return self._cached_length(piece) if remembered else self._encoded_length(piece)
 
-    def _encoded_length(self, piece: str) -> int:
-        return len(self._tokenizer.encode(piece, add_special_tokens=False))
-
-    def _splits_differently(self, character: str) -> bool:
-        """True of characters that are letters or digits in only one side's version of Unicode."""
-        probe = f"a{character}1{character}!{character}"
-        theirs = self._tokenizer.pre_tokenizer.pre_tokenize_str(probe)
-        return [span for _, span in theirs] != [m.span() for m in _PRE_TOKEN.finditer(probe)]
+    def _encoded_length(self, piece: bytes) -> int:
+        return len(self._tokenizer.encode(piece.decode(), add_special_tokens=False))
+
+    def _beginnings(self, joined: str, bounds: np.ndarray) -> np.ndarray:
+        """Per character, whether a pre-token begins there: where the kind of character changes.
+
+        The last white space before a word begins one too, and if it is a blank, the word joins it.
+        """
+        codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        for code in np.unique(codes[self._kinds.take(codes) == _UNKNOWN]):
+            self._kinds[code] = self._kind(chr(code))
+        kinds = self._kinds.take(codes)
+        new_text = np.zeros(len(codes) + 1, bool)
+        new_text[bounds] = True
+        begins, space = new_text.copy(), kinds == _SPACE
+        begins[1:-1] |= kinds[1:] != kinds[:-1]
+        before_word = space[:-1] & ~space[1:] & ~new_text[1:-1]
+        begins[:-2] |= before_word
+        begins[1:-1] &= ~(before_word & (codes[:-1] == ord(" ")))
+        for start, end in map(re.Match.span, _CONTRACTION.finditer(joined)):
+            if begins[start] and not new_text[start + 1 : end].any():
+                begins[start + 1], begins[end] = False, True
+        return begins
+
+    def _kind(self, character: str) -> int:
+        """Ask the tokenizer, whose version of Unicode need not be Python's."""
+        for kind, example in {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}.items():
+            if len(self._tokenizer.pre_tokenizer.pre_tokenize_str(example + character)) == 1:
+                return kind
+        return _SPACE
 
 
 def _read_definition(path: str) -> str:
@@ -131,19 +170,18 @@ def _read_definition(path: str) -> str:
     return definition
 
 
-def _voted_table(counts: Counter[str], encoder: _Encoder, slots: int) -> np.ndarray:
-    pieces = [
-        piece
-        for piece, count in counts.most_common(slots)
-        if count > 2 and len(piece) <= _LONGEST_REMEMBERED
-    ]
-    prints = fingerprints(pa.array(pieces, pa.string()))
-    places, winners = np.unique(prints % np.uint64(slots), return_index=True)
-    table = np.zeros(slots, _VOTED_SLOT)
-    table["fingerprint"][places] = prints[winners]
-    table["length"][places] = [encoder.length(pieces[winner]) for winner in winners]
-    table["votes"][places] = [counts[pieces[winner]] for winner in winners]
-    return table
+def _ballot(pieces: _Pieces, encoder: _Encoder, table: np.ndarray) -> np.ndarray:
+    """A table of the pieces that recur in a chunk, each slot taken by its most frequent one."""
+    _, firsts, counts = np.unique(pieces.prints, return_index=True, return_counts=True)
+    is_short = np.diff(pieces.offsets)[firsts] <= _LONGEST_REMEMBERED
+    standing = np.flatnonzero((counts > 1) & is_short)
+    standing = standing[np.argsort(-counts[standing])]
+    slots, places = np.unique(_slots(pieces.prints[firsts[standing]], table), return_index=True)
+    winners, ballot = firsts[standing[places]], np.zeros_like(table)
+    ballot["fingerprint"][slots] = pieces.prints[winners]
+    ballot["length"][slots] = encoder.lengths(pieces, winners, table)
+    ballot["votes"][slots] = counts[standing[places]]
+    return ballot
 
 
 def _vote(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -153,7 +191,5 @@ def _vote(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return merged
 
 
-def _look_up(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    """The length that the table holds for each fingerprint, or 0."""
-    found = table[prints % np.uint64(len(table))]
-    return np.where(found["fingerprint"] == prints, found["length"], 0).astype(np.int64)
+def _slots(prints: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return (prints % np.uint64(len(table))).astype(int)
