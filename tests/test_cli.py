@@ -31,6 +31,19 @@ def test_schedule_stores_its_result(spark, run, tmp_path):
     assert sorted(map(tuple, stored)) == [(1, "a", "Tuesday", 2), (1, "b", "Tuesday", 2)]
 
 
+def test_a_stored_schedule_is_scored_and_graded_by_its_path(run):
+    status, printed = run("score-stored OUT")
+    assert status == 1 and "no schedule at" in printed
+    run("schedule CSV OUT")
+    for line, figures in [
+        ("score-stored OUT", "|2|1|2.0|2.0|0|"),
+        ("grade OUT --baseline 1.5", "|2|1|2.0|2.0|0|1.5|0.5|95|"),
+        ("grade OUT --baseline OUT", "|2|1|2.0|2.0|0|2.0|0.0|100|"),
+    ]:
+        status, printed = run(line)
+        assert status == 0 and figures in printed.replace(" ", "")
+
+
 def test_a_missing_column_is_reported_plainly(run, tmp_path):
     (tmp_path / "in.csv").write_text(HEADER.replace("product,", ""))
     status, printed = run("score CSV")
@@ -46,6 +59,8 @@ def test_a_missing_column_is_reported_plainly(run, tmp_path):
         ("lookup DATA -9223372036854775808", "-9223372036854775808"),
         ("consolidate DATA OUT", "agreed_days"),
         ("merge DATA OUT --batches 1", "last_change_id"),
+        ("history DATA OUT --batches 1", "valid_from"),
+        ("catch-up DATA --today 2024-04-25", "remaining_peak"),
         ("reschedule DATA OUT --cut 2024-04-22", "rescheduled"),
         ("publish DATA OUT --show 100", "North"),
         ("stream weekly-fitness FEED DATA OUT --max-delay-hours 1.5", "2024-04-08"),

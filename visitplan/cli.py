@@ -5,14 +5,16 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from visitplan.functions.draws import PLAIN_SEED, ROULETTE_SEED
-from visitplan.jobs import cleaning, maintenance, publishing, scheduling
+from visitplan.jobs import cleaning, grading, history, maintenance, publishing, scheduling
 from visitplan.plans.catalog import QUERIES
 from visitplan.plans.inputs import load_assigned
+from visitplan.plans.optimisation import catch_up_schedule
 from visitplan.plans.preparation import customer_lookup
 from visitplan.session import open_session
 from visitplan.sources.branch_files import read_files
@@ -45,10 +47,18 @@ _STREAM_JOBS: dict[str, Callable[[SparkSession, Args], StreamJob]] = {
     ),
 }
 
+
+def _baseline(text: str) -> Fraction | str:
+    return Fraction(text) if text.replace(".", "", 1).isdecimal() else text
+
+
 _ARGUMENTS = {
     "csv": {"help": "a CSV file or a folder of them"},
     "data": {"help": "the folder of input tables"},
     "output": {"help": "the folder that holds the output's versions"},
+    "stored": {"nargs": "+", "help": "stored four-column schedules, read as one"},
+    "--baseline": {"type": _baseline, "required": True, "help": "a score or a schedule's path"},
+    "--today": {"type": date.fromisoformat, "required": True},
     "feed": {"help": "the folder in which Parquet files arrive"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "job": {"choices": list(_STREAM_JOBS)},
@@ -78,6 +88,21 @@ def _score(spark: SparkSession, args: Args) -> DataFrame:
     return scheduling.score_delivery(spark, args.csv, *seeds, args.multiline)
 
 
+def _score_stored(spark: SparkSession, args: Args) -> DataFrame:
+    """Score a stored schedule and check the fitness that it states."""
+    return grading.score_stored(spark, args.stored)
+
+
+def _grade(spark: SparkSession, args: Args) -> DataFrame:
+    """Grade a stored schedule against a baseline."""
+    return grading.grade_stored(spark, args.stored, args.baseline)
+
+
+def _catch_up(spark: SparkSession, args: Args) -> DataFrame:
+    """Replan the rest of the week around the offers already made."""
+    return _stored(catch_up_schedule(spark, args.data, args.today), args.output)
+
+
 def _validate(spark: SparkSession, args: Args) -> DataFrame:
     """Store the sound rows of an eligibility CSV and quarantine the rest."""
     raw = read_eligibility(spark, args.csv, args.multiline)
@@ -105,6 +130,12 @@ def _merge(spark: SparkSession, args: Args) -> DataFrame:
     return maintenance.merge_changes(eligibility, changes, args.output, args.batches)
 
 
+def _history(spark: SparkSession, args: Args) -> DataFrame:
+    """Take the edit feed into a stored history of eligibility."""
+    eligibility, changes = load_tables(spark, args.data, "eligibility", "eligibility_changes")
+    return history.update_history(eligibility, changes, args.output, args.batches)
+
+
 def _reschedule(spark: SparkSession, args: Args) -> DataFrame:
     """Reschedule the customers with new edits in a stored schedule."""
     eligibility, changes = load_tables(spark, args.data, "eligibility", "eligibility_changes")
@@ -136,11 +167,15 @@ def _query(spark: SparkSession, args: Args) -> DataFrame:
 _COMMANDS = {
     "schedule": (_schedule, "csv output --plain-seed --roulette-seed --multiline"),
     "score": (_score, "csv --plain-seed --roulette-seed --multiline"),
+    "score-stored": (_score_stored, "stored"),
+    "grade": (_grade, "stored --baseline"),
+    "catch-up": (_catch_up, "data --today --output"),
     "validate": (_validate, "csv output --multiline"),
     "read-files": (_read_files, "csv --output"),
     "lookup": (_lookup, "data customerid --output"),
     "consolidate": (_consolidate, "data output"),
     "merge": (_merge, "data output --batches"),
+    "history": (_history, "data output --batches"),
     "reschedule": (_reschedule, "data output --cut"),
     "publish": (_publish, "data output"),
     "stream": (_stream, "job feed data output --files-per-batch --every --max-delay-hours"),
@@ -171,7 +206,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("visitplan").setLevel(logging.INFO)
     try:
         args.run(open_session(), args).show(args.show, truncate=60)
-    except MissingColumnError as error:
+    except (FileNotFoundError, MissingColumnError) as error:
         print(f"visitplan: {error}", file=sys.stderr)
         return 1
     return 0

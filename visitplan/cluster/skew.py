@@ -1,7 +1,7 @@
 """Per-key work that stays parallel when a few keys hold much of a table.
 
 A window or join by customer would send all rows of a key account to one task. `split_heavy`
-counts the keys first and gives their rows one of two routes, with the same results:
+sketches the keys first and gives their rows one of two routes, with the same results:
 
 * *Light* keys are shuffled by key, where windows, joins and aggregates share one exchange.
 * *Heavy* keys are never gathered. Their totals are pre-aggregated and broadcast to the rows,
@@ -144,6 +144,19 @@ class Split:
 
         return self._each(by_window, lambda rows: rank_in_ranges(rows, order, group))
 
+    def with_neighbour(self, name: str, value: str, offset: int) -> Split:
+        """After `with_rank`, add the ``value`` of the row ``offset`` ranks on, if there is one."""
+
+        def by_window(rows: DataFrame) -> DataFrame:
+            ranks = Window.partitionBy(*self.keys).orderBy("rank")
+            return rows.withColumn(name, F.lead(value, offset).over(ranks))
+
+        def by_join(rows: DataFrame) -> DataFrame:
+            shifted = rows.selectExpr(*self.keys, f"rank - {offset} AS rank", f"{value} AS {name}")
+            return rows.join(shifted, [*self.keys, "rank"], "left")
+
+        return self._each(by_window, by_join)
+
     def with_running_max(self, name: str, value: str, order: Sequence[str]) -> Split:
         """Add the largest ``value`` among the key's rows up to and including this one."""
 

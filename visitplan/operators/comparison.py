@@ -1,11 +1,18 @@
-"""Grading rival plans against the schedule in force. All inputs are assigned rows."""
+"""Grading rival plans against the schedule in force. Plans are given as assigned rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitplan.cluster.skew import named
 from visitplan.functions.grades import grade
 from visitplan.operators.accounts import with_account
-from visitplan.operators.fitness import PLAN_CUSTOMER, customer_fitness
+from visitplan.operators.fitness import (
+    LOADS,
+    PLAN_CUSTOMER,
+    customer_fitness,
+    day_loads,
+    number_days,
+)
 
 
 def score_totals(fitness: DataFrame, *keys: str) -> DataFrame:
@@ -15,20 +22,51 @@ def score_totals(fitness: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def stated_totals(schedule: DataFrame) -> DataFrame:
+    """One row that sums up a four-column schedule, by the fitness it states and by the true one.
+
+    The stated score is ``points`` over ``statements``, the distinct customers and fitness values.
+    Rows without a customer count only as offers, and those without a visiting day load no day.
+    """
+    statements = number_days(schedule, "day").groupBy("customerid", "fitness")
+    loads = statements.agg(F.count("*").alias("offers"), *named(day_loads()))
+    customers = loads.groupBy("customerid").agg(
+        F.sum("offers").alias("offers"),
+        F.sum("fitness").alias("points"),
+        F.count("fitness").alias("statements"),
+        F.count("*").alias("claims"),
+        F.greatest(*map(F.sum, LOADS)).alias("true_fitness"),
+    )
+    known = "FILTER (WHERE customerid IS NOT NULL)"
+    return customers.selectExpr(
+        "nvl(sum(offers), 0) AS offers",
+        "count(customerid) AS customers",
+        f"sum(points) {known} AS points",
+        f"sum(statements) {known} AS statements",
+        f"avg(true_fitness) {known} AS true_score",
+        f"count_if(claims > 1 OR points IS DISTINCT FROM true_fitness) {known} AS misstated",
+    )
+
+
 def grade_scores(totals: DataFrame, incumbent: DataFrame) -> DataFrame:
     """Add ``score``, ``incumbent_score``, ``gap`` and ``grade`` to `score_totals`."""
-    baseline = score_totals(customer_fitness(incumbent)).selectExpr(
+    return grade_against(totals, score_totals(customer_fitness(incumbent)))
+
+
+def grade_against(totals: DataFrame, base: DataFrame, per: str = "customers") -> DataFrame:
+    """Grade scores of ``points`` ``per`` another column against one row of `score_totals`."""
+    baseline = base.selectExpr(
         "CAST(struct(points, customers) AS STRUCT<points: DECIMAL(18), customers: DECIMAL(18)>)"
     )
     exact = totals.withColumn("base", baseline.scalar()).withColumns(
         {
-            "gap_points": F.expr("points * base.customers - base.points * customers"),
-            "gap_customers": F.expr("customers * base.customers"),
+            "gap_points": F.expr(f"points * base.customers - base.points * {per}"),
+            "gap_customers": F.expr(f"{per} * base.customers"),
         }
     )
     return exact.select(
         *totals.columns,
-        F.expr("try_divide(points, customers) AS score"),
+        F.expr(f"try_divide(points, {per}) AS score"),
         F.expr("try_divide(double(base.points), base.customers) AS incumbent_score"),
         F.expr("try_divide(double(gap_points), gap_customers) AS gap"),
         grade("gap_points", "gap_customers").alias("grade"),

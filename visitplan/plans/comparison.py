@@ -1,11 +1,17 @@
 """The rival plans against the existing schedule and against eligibility."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from visitplan.cluster.scratch import scratch_folder
+from visitplan.jobs.grading import grade_stored
 from visitplan.operators import comparison, plan_review, reports
-from visitplan.plans.common_sql import GRADE, INCUMBENT, KEYED, NAMES, PAIRS, PLANS
+from visitplan.plans import drawing, scoring
+from visitplan.plans.common_sql import GRADE, INCUMBENT, KEYED, NAMES, PAIRS, PLANS, fitness_of
 from visitplan.plans.inputs import load_assigned, load_plans, load_rows
-from visitplan.sources.tables import load_table
+from visitplan.sources.tables import load_table, table_path
+from visitplan.sources.versions import Versions
 
 _PLACED = """placed AS (
     SELECT plan_name, customerid, product, min(day_id) AS day_id
@@ -130,3 +136,44 @@ PICK_POSITION_BIAS_SQL = f"""
 def approx_fitness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plan's typical and tail fitness, as approximate percentiles."""
     return reports.fitness_quantiles(load_plans(spark, data_dir))
+
+
+def grade_stored_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replayable and the hand-typed schedule, stored and then graded alone and as one."""
+    folder = scratch_folder(spark, "schedules")
+    replay, manual = f"{folder}/replay", f"{folder}/manual"
+    Versions(spark, replay).store(drawing.replay_schedule(spark, data_dir))
+    Versions(spark, manual).store(scoring.grids_to_schedule(spark, data_dir))
+    baseline = table_path(data_dir, "incumbent_schedule")
+    schedules = {"replay": [replay], "manual": [manual], "combined": [replay, manual]}
+    graded = [
+        grade_stored(spark, paths, baseline).selectExpr(f"'{name}' AS schedule_name", "*")
+        for name, paths in schedules.items()
+    ]
+    return reduce(DataFrame.union, graded)
+
+
+GRADE_STORED_SCHEDULE_SQL = f"""
+    WITH {INCUMBENT},
+    stored AS (
+        SELECT unnest(['replay', 'combined']) AS schedule_name, *
+        FROM ({drawing.REPLAY_SCHEDULE_SQL})
+        UNION ALL
+        SELECT unnest(['manual', 'combined']), * FROM ({scoring.GRIDS_TO_SCHEDULE_SQL})),
+    counted AS {fitness_of("(SELECT *, day AS day_id FROM stored)", "schedule_name, customerid")},
+    stated AS (
+        SELECT schedule_name, avg(said) AS score,
+               count(DISTINCT customerid) FILTER (said != fitness) AS misstated
+        FROM (SELECT DISTINCT schedule_name, customerid, fitness AS said FROM stored)
+        JOIN counted USING (schedule_name, customerid) GROUP BY ALL),
+    totals AS (
+        SELECT schedule_name, sum(offers)::BIGINT AS offers, count(*) AS customers,
+               avg(fitness) AS true_score
+        FROM counted GROUP BY ALL)
+    SELECT schedule_name, coalesce(offers, 0) AS offers, coalesce(customers, 0) AS customers,
+           score, true_score, coalesce(misstated, 0) AS misstated, incumbent_score,
+           score - incumbent_score AS gap, {GRADE} AS grade
+    FROM (
+        SELECT unnest(['replay', 'manual', 'combined']) AS schedule_name,
+               (SELECT avg(fitness) FROM incumbent_fitness) AS incumbent_score)
+    LEFT JOIN totals USING (schedule_name) LEFT JOIN stated USING (schedule_name)"""

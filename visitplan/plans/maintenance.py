@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitplan.cluster.scratch import scratch_folder
 from visitplan.functions.days import DAY_COLUMNS, DAY_IDS
-from visitplan.jobs import maintenance
-from visitplan.plans.common_sql import MERGED, picks, with_fitness
+from visitplan.jobs import history, maintenance
+from visitplan.plans.common_sql import EDITS, MERGED, PAIRS, picks, with_fitness
 from visitplan.sources.tables import load_tables
 
 
@@ -40,3 +40,26 @@ INCREMENTAL_RESCHEDULE_SQL = f"""
            customerid IN (SELECT customerid FROM edits WHERE logged_at >= TIMESTAMP '2024-04-22')
                AS rescheduled
     FROM {with_fitness("picks")}"""
+
+
+def eligibility_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored periods in which each pair was offerable, after the whole edit feed."""
+    eligibility, changes = load_tables(spark, data_dir, "eligibility", "eligibility_changes")
+    return history.update_history(eligibility, changes, scratch_folder(spark, "history"))
+
+
+ELIGIBILITY_HISTORY_SQL = f"""
+    WITH {PAIRS}, {EDITS},
+    states AS (
+        SELECT customerid, product, valid, changed_at, change_id FROM edits
+        QUALIFY row_number() OVER (
+            PARTITION BY customerid, product, changed_at ORDER BY change_id DESC) = 1
+        UNION ALL BY NAME FROM pairs),
+    turns AS (
+        FROM states QUALIFY valid IS DISTINCT FROM lag(valid) OVER (
+            PARTITION BY customerid, product ORDER BY changed_at NULLS FIRST))
+    SELECT customerid, product, (count(*) FILTER (len(valid) > 0) OVER in_time)::INT AS version,
+           array_to_string(valid, ',') AS valid_days, changed_at AS valid_from,
+           lead(changed_at) OVER in_time AS valid_to, change_id
+    FROM turns WINDOW in_time AS (PARTITION BY customerid, product ORDER BY changed_at NULLS FIRST)
+    QUALIFY len(valid) > 0"""

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitplan.operators import offers
-from visitplan.plans.common_sql import EDITS, INCUMBENT, OFFERS, PAIRS
+from visitplan.operators import coverage, offers
+from visitplan.plans.common_sql import EDITS, INCUMBENT, KEYED, OFFERS, PAIRS
 from visitplan.plans.inputs import load_assigned
 from visitplan.sources.tables import load_table, load_tables
 
@@ -55,3 +55,38 @@ OVERLOAD_RESPONSE_CURVE_SQL = f"""
            count(accepted) AS answered, count(*) FILTER (accepted) AS accepted_offers,
            avg(accepted::INT) AS acceptance_rate
     FROM sized GROUP BY 1"""
+
+
+def weekly_missed_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The due products that staff left out per customer and week, and those left out again."""
+    tables = load_tables(spark, data_dir, "offer_log", "eligibility", "eligibility_changes")
+    return coverage.weekly_missed_offers(*tables)
+
+
+WEEKLY_MISSED_OFFERS_SQL = f"""
+    WITH {PAIRS}, {EDITS}, {OFFERS},
+    made AS (
+        SELECT DISTINCT customerid, product, week_start, true AS made FROM offers WHERE {KEYED}),
+    weeks AS (
+        SELECT DISTINCT customerid, week_start,
+               dense_rank() OVER (PARTITION BY customerid ORDER BY week_start) AS turn
+        FROM made),
+    keys AS (SELECT customerid, product FROM pairs UNION SELECT customerid, product FROM edits),
+    in_force AS (
+        SELECT customerid, product, week_start,
+               first(len(valid) ORDER BY changed_at DESC, change_id DESC) AS edited_days
+        FROM weeks JOIN edits USING (customerid) WHERE changed_at < week_start GROUP BY ALL),
+    judged AS (
+        SELECT *, coalesce(edited_days, len(valid), 0) > 0 AS is_due,
+               is_due AND made IS NULL AS is_missed
+        FROM weeks LEFT JOIN keys USING (customerid) LEFT JOIN pairs USING (customerid, product)
+        LEFT JOIN in_force USING (customerid, product, week_start)
+        LEFT JOIN made USING (customerid, product, week_start))
+    SELECT customerid, week_start, count(*) FILTER (is_due) AS due,
+           count(*) FILTER (is_missed) AS missed,
+           count(*) FILTER (is_missed AND was_missed) AS missed_again,
+           (due - missed) / nullif(due, 0) AS coverage
+    FROM (
+        SELECT *, lag(is_missed) OVER (PARTITION BY customerid, product ORDER BY turn) AS was_missed
+        FROM judged)
+    GROUP BY customerid, week_start"""

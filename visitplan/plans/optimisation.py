@@ -1,10 +1,12 @@
 """Load-aware schedules, and the limits that no schedule can beat."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from visitplan.plans.common_sql import INCUMBENT, PAIRS, WEEK
 from visitplan.plans.inputs import load_assigned, load_schedule
-from visitplan.solvers import bounds, exact, greedy, methods, territories
+from visitplan.solvers import bounds, catch_up, exact, greedy, methods, territories
 from visitplan.sources.tables import load_table, load_tables
 
 
@@ -52,6 +54,14 @@ def territory_balanced_schedule(spark: SparkSession, data_dir: str) -> DataFrame
     return territories.territory_balanced_schedule(*tables)
 
 
+def catch_up_schedule(
+    spark: SparkSession, data_dir: str, today: date = date(2024, 4, 25)
+) -> DataFrame:
+    """The rest of a week under way, replanned around the offers already made."""
+    tables = load_tables(spark, data_dir, "eligibility", "offer_log")
+    return catch_up.catch_up_schedule(*tables, today)
+
+
 def compare_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four scheduling methods, scored and graded against the existing schedule."""
     eligibility = load_table(spark, data_dir, "eligibility")

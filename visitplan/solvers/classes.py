@@ -64,18 +64,19 @@ def rank_in_class(pairs: Split) -> Split:
     return pairs.with_rank(["product"], within=_CLASS)
 
 
-def with_quota(ranked: Split, solved: Split) -> DataFrame:
+def with_quota(ranked: Split, solved: Split, how: str = "inner") -> DataFrame:
     """Each pair beside its customer's solution, with its class's entry of ``quotas``."""
     codes = F.expr("transform(classes, c -> 8 * c.days + c.start_day)")
     indexed = solved.map(lambda customers: customers.withColumn("class_codes", codes))
     position = "int(array_position(class_codes, 8 * days + start_day))"
-    return ranked.join(indexed).union().withColumn("quota", F.expr(f"quotas[{position} - 1]"))
+    quota = F.expr(f"get(quotas, {position} - 1)")
+    return ranked.join(indexed, how).union().withColumn("quota", quota)
 
 
-def deal(ranked: Split, solved: Split) -> DataFrame:
+def deal(ranked: Split, solved: Split, how: str = "inner") -> DataFrame:
     """Give each pair the ``day`` its rank falls on; null if its class's quotas run out first."""
     day_id = day_reached("rank", [f"quota[{day - 1}]" for day in DAY_IDS])
-    return label_days(with_quota(ranked, solved).withColumn("day_id", day_id))
+    return label_days(with_quota(ranked, solved, how).withColumn("day_id", day_id))
 
 
 def solve_and_deal(pairs: Split, solve: Step) -> DataFrame:

@@ -24,7 +24,8 @@ def fit_classes(customers: DataFrame, caps: str) -> DataFrame:
     return customers.withColumn("quotas", run_kernel(kernels.fit_under_caps, "classes", limits))
 
 
-def _fit_to_best(pairs: DataFrame) -> DataFrame:
+def fit_to_best(pairs: DataFrame) -> DataFrame:
+    """Per customer, its best ``fitness`` and ``quotas`` that reach it."""
     customers = customer_bounds(pairs).withColumnRenamed("best_fitness", "fitness")
     return fit_classes(customers, "array_repeat(fitness, 6)")
 
@@ -32,7 +33,7 @@ def _fit_to_best(pairs: DataFrame) -> DataFrame:
 def optimal_schedule(eligibility: DataFrame) -> DataFrame:
     """A schedule in which every customer's busiest day is as light as it can be."""
     pairs = fresh_pairs(eligibility)
-    return solve_and_deal(pairs, _fit_to_best).select(*PAIR, "day", "fitness")
+    return solve_and_deal(pairs, fit_to_best).select(*PAIR, "day", "fitness")
 
 
 def fewest_moves_schedule(schedule: DataFrame, eligibility: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def fewest_moves_schedule(schedule: DataFrame, eligibility: DataFrame) -> DataFr
             zip_with(classes, quotas, (c, quota) -> c.products - quota[c.start_day - 1]),
             0L, (total, moved) -> total + moved)""")
     pairs = scheduled_pairs(schedule, eligibility)
-    dealt = solve_and_deal(pairs, lambda part: _fit_to_best(part).withColumn("moves", moves))
+    dealt = solve_and_deal(pairs, lambda part: fit_to_best(part).withColumn("moves", moves))
     return _with_start_name(dealt, "moves")
 
 
@@ -51,7 +52,7 @@ def repair_schedule(schedule: DataFrame, eligibility: DataFrame) -> DataFrame:
     action = F.expr("if(kept_days > 0, 'kept', if(schedule_rows > 0, 'moved', 'added')) AS action")
     pinned = F.when(F.col("kept_days") > 0, only_day("start_day")).otherwise(F.col("days"))
     pairs = scheduled_pairs(schedule, eligibility).map(lambda part: part.withColumn("days", pinned))
-    return solve_and_deal(pairs, _fit_to_best).select(*PAIR, "day", "fitness", action)
+    return solve_and_deal(pairs, fit_to_best).select(*PAIR, "day", "fitness", action)
 
 
 def rebalance_schedule(schedule: DataFrame, eligibility: DataFrame) -> DataFrame:
