@@ -7,8 +7,9 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import bag, settings, table
-from visitplan.cluster.scratch import LOCAL_SCRATCH_SETTING, scratch_folder, scratch_scope
+from tests.support import bag, table
+from visitplan.cluster import scratch
+from visitplan.cluster.scratch import scratch_folder, scratch_scope
 from visitplan.sources.stored import AppendTable, KeyedTable
 from visitplan.sources.versions import Versions
 
@@ -79,10 +80,12 @@ def test_a_scope_discards_only_the_scratch_made_inside_it(spark):
     assert kept.is_dir() and not discarded.exists()
 
 
-def test_a_single_machine_may_choose_its_scratch_folder(spark, tmp_path):
-    with settings(spark, {LOCAL_SCRATCH_SETTING: str(tmp_path)}):
-        assert Path(scratch_folder(spark, "step")).parent == tmp_path
-    assert spark.sparkContext.getCheckpointDir() is None
+def test_a_single_machine_without_a_shared_folder_may_choose_one():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={scratch.LOCAL_SCRATCH_SETTING: "/mine"})
+    assert scratch._shared_root(session) == "/mine"
+    session.conf[scratch.CHECKPOINT_SETTING] = "/shared"
+    assert scratch._shared_root(session) == "/shared"
 
 
 def test_a_cluster_must_name_its_shared_folder():
