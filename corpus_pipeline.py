@@ -9,7 +9,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitplan.cluster.scratch import materialize
+from visitplan.cluster.scratch import scratch_folder, scratch_scope
 from visitplan.llm.columns import packed_row
 from visitplan.llm.decontamination import drop_contaminated
 from visitplan.llm.mixing import cycling_weights, mix_documents
@@ -59,8 +59,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
     docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    folder = scratch_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
