@@ -17,6 +17,7 @@ def spark():
         {
             "spark.master": os.environ.get("TEST_SPARK_MASTER", "local[*]"),
             "spark.driver.memory": "3g",
+            "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "2000",
         }
