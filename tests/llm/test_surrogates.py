@@ -31,6 +31,7 @@ CLEAN = [
     *ODD_TEXTS,
     "Licensed under the Apache License, Version 2.0. Build 1.2.3.4.5 of 2024-03-04, 999.1.1.1",
     "Order 4111111111111112 and code GB00WEST12345698765432 were sent to Holt.",
+    "No card network issues 9999999999999995, although its check digit is right.",
 ]
 
 

@@ -33,7 +33,7 @@ PATTERNS = {
     "email": rf"{_MAILBOX}[\p{{L}}\p{{N}}_.%+-]{{0,63}}+@(?:{_HOST}\.){{1,8}}\p{{L}}{{2,24}}",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
-    "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
+    "card": r"(?=2[2-7]|[3-6])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": (
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"

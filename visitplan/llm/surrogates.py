@@ -187,7 +187,7 @@ def _proposal(kind: Column, value: Column, secret: str, attempt: int) -> Column:
         stem = F.regexp_replace(value, ending, "")
         return F.concat(scrambled(stem), F.regexp_extract(value, ending, 0))
 
-    card = F.concat(F.left(value, F.lit(1)), scrambled(F.substr(value, F.lit(3))))
+    card = F.concat(F.left(value, F.lit(2)), scrambled(F.substr(value, F.lit(4))))
     card_check = F.pmod(-luhn_sum(F.concat(card, F.lit("0"))), 10)
     country, account = F.left(value, F.lit(2)), F.upper(scrambled(F.substr(value, F.lit(5))))
     iban_check = 98 - iban_remainder(F.concat(country, F.lit("00"), account))
