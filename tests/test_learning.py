@@ -224,7 +224,8 @@ def test_tuned_schedule_has_the_most_expected_acceptances(spark, either_route):
     effects = table(spark, EFFECTS, [(customer, -1.5) for customer in customers if customer % 2])
 
     def value(is_odd, days):
-        rates = 1.2 / (1 + np.exp(1.5 * is_odd - CURVE.weekdays))
+        scaled = 1.2 / (1 + np.exp(1.5 * is_odd - CURVE.weekdays))
+        rates = scaled / (1 + scaled**8) ** (1 / 8)
         return sum(
             rates[day - 1] * n * (0.6 / math.hypot(1, n / 2) + 0.4 / math.hypot(1, n / 8))
             for day, n in Counter(days).items()

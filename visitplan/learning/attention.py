@@ -25,6 +25,7 @@ from visitplan.learning.acceptance import (
 )
 
 _FITTING_STEPS = 500
+_BEND = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,9 +38,13 @@ class AttentionCurve:
     shares: np.ndarray
 
     def day_rates(self) -> Column:
-        """The chance of a first offer on each visiting day, for a row with ``channel_effect``."""
+        """The chance of a first offer on each visiting day, for a row with ``channel_effect``.
+
+        Scaled rates near or above 1 are bent smoothly below it, so that the days keep their order.
+        """
         logits = (F.col("channel_effect") + day for day in self.weekdays[:6].tolist())
-        return F.array(*(F.least(self.scale * logistic(logit), F.lit(1.0)) for logit in logits))
+        rates = (self.scale * logistic(logit) for logit in logits)
+        return F.array(*((1 + rate**-_BEND) ** (-1 / _BEND) for rate in rates))
 
     def chance(self) -> Column:
         """The chance of each offer, for a row that also has ``day_id`` and ``visit_size``."""
