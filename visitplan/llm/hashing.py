@@ -1,14 +1,17 @@
 """Hashed words and word n-grams of a chunk of texts, as flat arrays."""
 
+import string
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _SHORT_SPAN = 32
+# By byte: 0 for white space and 1 for part of a word. The second table has 2 for punctuation.
+_KINDS = bytes(chr(code) not in string.whitespace for code in range(256))
+_FINER_KINDS = bytes(kind + (chr(code) in string.punctuation) for code, kind in enumerate(_KINDS))
 
 
 class Hashed(NamedTuple):
@@ -18,12 +21,6 @@ class Hashed(NamedTuple):
     owners: np.ndarray
 
 
-def fingerprints(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each string."""
-    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -52,14 +49,18 @@ def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def hash_words(texts: pa.Array) -> Hashed:
-    """The runs of characters between ASCII white space."""
-    lists = pc.ascii_split_whitespace(texts)
-    words = lists.flatten()
-    real = pc.binary_length(words).to_numpy() > 0
-    encoded = words.dictionary_encode()
-    hashes = fingerprints(encoded.dictionary)[encoded.indices.to_numpy()[real]]
-    return Hashed(hashes, lists.value_parent_indices().to_numpy()[real])
+def hash_words(texts: pa.Array, split_punctuation: bool = False) -> Hashed:
+    """The runs between ASCII white space; if asked, runs of punctuation are words of their own."""
+    data, bounds = joined_bytes(texts)
+    kinds = np.frombuffer(data.translate(_FINER_KINDS if split_punctuation else _KINDS), np.uint8)
+    changes = np.zeros(len(data) + 1, bool)
+    changes[1:-1] = kinds[1:] != kinds[:-1]
+    changes[bounds] = True
+    edges = np.flatnonzero(changes)
+    words = np.flatnonzero(kinds[edges[:-1]] > 0)
+    starts = edges[words]
+    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
+    return Hashed(hash_spans(data, starts, edges[words + 1]), owners)
 
 
 def ngrams(words: Hashed, n: int) -> tuple[np.ndarray, np.ndarray]:

@@ -74,7 +74,7 @@ def judge_quality(
 
 def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every unigram and bigram, and the text that it belongs to."""
-    tokens = hash_words(pc.replace_substring_regex(texts, "[[:punct:]]+", r" \0 "))
+    tokens = hash_words(texts, split_punctuation=True)
     pairs, starts = ngrams(tokens, 2)
     hashes = np.concatenate([tokens.hashes, pairs])
     owners = np.concatenate([tokens.owners, tokens.owners[starts]])
