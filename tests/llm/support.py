@@ -5,7 +5,7 @@ import random
 from tests.support import table
 
 DOCUMENTS = "doc_id bigint, text string, source string"
-ODD_TEXTS = [None, "", " \n\t", "one", "tie tie", "tie tie", "né 東京 🙂\0 x y\r\n\r\nz"]
+ODD_TEXTS = [None, "", " \n\t", "one", "tie tie", "tie tie", "né 東京 🙂\0 x\u00a0y\r\n\r\nz"]
 
 _SYLLABLES = "ba de fi go ku la me ni po ru sa te vi wo zu an er in on ur".split()
 

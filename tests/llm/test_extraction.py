@@ -75,7 +75,7 @@ def test_messages_give_the_exact_marginals():
         ("<p>un<b>bro</i>ken\n\t word<br>s &amp;lt; &#233;&copy", ["unbroken word s &lt; é©"]),
         ("<title>t</title>a<div>b<!-- c --></div>d</span></div>", ["a", "b", "d"]),
         ("a<span style='display: none'><span>b</span>c</span>d<![if x]>e<![bad[f]]>", ["ade"]),
-        (f"1 < 2 &#{'9' * 5_000};", ["1 < 2 �"]),
+        (f"1 < 2 &#{'9' * 5_000};", ["1 < 2 \ufffd"]),
     ],
 )
 def test_broken_markup_is_cut_into_blocks(markup, blocks):

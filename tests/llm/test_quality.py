@@ -26,7 +26,7 @@ def statistics(text):
 
 def test_statistics_and_base_rules_equal_brute_force(spark):
     chance = random.Random(4)
-    pieces = ["a", "b#", "é<", " ", " ", "\n", "\r\n", "\v", "\x1c", " "]
+    pieces = ["a", "b#", "é<", " ", " ", "\n", "\r\n", "\v", "\x1c", "\u00a0"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 300))) for _ in range(200)]
     half_repeated = f"{prose(25, 1)} {prose(50, 2)} {prose(25, 1)}"
     edges = [prose(49, 1), prose(50, 1), half_repeated, half_repeated.replace(prose(50, 2), "x")]

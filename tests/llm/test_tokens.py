@@ -13,7 +13,7 @@ TRICKY = ["I'll  say it's\n\n'so ' s", "a<|endoftext|> b <|endoftext|>", "x" * 5
 
 def random_texts():
     chance = random.Random(5)
-    pieces = [*" \n\t\x1c\x85  '.1²", "'s", "'re", "é", "word", "東", "<|endoftext|>"]
+    pieces = [*" \n\t\x1c\x85\u00a0\u2028'.1²", "'s", "'re", "é", "word", "東", "<|endoftext|>"]
     planes = [range(0xD800), range(0xE000, 0x34000)]
     return [
         "".join(

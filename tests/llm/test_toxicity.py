@@ -17,7 +17,7 @@ LABELS = "doc_id bigint, toxic int"
 
 @pytest.mark.parametrize(
     "disguise",
-    ["LOSER", "l0s3r", "1o$er", "lоѕеr", "ｌｏｓｅｒ", "lösér", "lo​ser", "loser$$$", "@loser!"],
+    ["LOSER", "l0s3r", "1o$er", "lоѕеr", "ｌｏｓｅｒ", "lösér", "lo\u200bser", "loser$$$", "@loser!"],
 )
 def test_disguises_fold_to_the_plain_word(disguise):
     assert Folding().words(f"you {disguise}") == Folding().words("you loser")

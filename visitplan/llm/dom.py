@@ -46,7 +46,7 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The nodes of a page in page order, from its root; broken markup is read as far as it goes."""
     builder = _TreeBuilder()
-    builder.feed(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+    builder.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     builder.close()
     builder.end_block()
     return builder.nodes
