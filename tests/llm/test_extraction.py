@@ -33,6 +33,9 @@ LAYOUTS = {
         <div class=comment-list>{COMMENT * 3}</div><div class=site-footer>Imprint</div></div>""",
     "no hints": f"""<div>{LINKS}</div><div>This site uses cookies.</div><div>{ARTICLE}</div>
         <div><h3>More</h3>{LINKS}</div><div>© 2024 Site. All rights reserved.</div>""",
+    "nameless comments": f"<div>{LINKS}</div><div>{ARTICLE}</div><div>{COMMENT * 5}</div>",
+    "an article in two parts": f"""<div class=a1>{LINKS}</div><div class=a2>
+        {ARTICLE.replace("<p>See", f"<p>{SECOND}</div><div class=a2><p>See")}</div>""",
     "tables": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td colspan=2>© Site</table>",
     "a form around it all": f"<form><nav>{LINKS}</nav><div>{ARTICLE}</div></form>",
     "furniture inside": f"""<article><div class=ad>{OTHER}</div>{ARTICLE}<p hidden>Unseen</p>
@@ -84,7 +87,8 @@ def test_broken_markup_is_cut_into_blocks(markup, blocks):
 
 def test_unseen_layouts_give_the_article_alone(spark, model):
     texts = extracted(spark, LAYOUTS.values(), model)
-    assert dict(zip(LAYOUTS, texts)) == dict.fromkeys(LAYOUTS, TEXT)
+    longer = {"an article in two parts": TEXT.replace("See", f"{SECOND} See")}
+    assert dict(zip(LAYOUTS, texts)) == dict.fromkeys(LAYOUTS, TEXT) | longer
 
 
 def test_empty_long_and_deep_pages(spark, model):

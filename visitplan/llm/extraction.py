@@ -37,13 +37,13 @@ _PRIOR_WEIGHTS = {
     "in_furniture": (-4, -10, 0),
     "in_article": (0, 3, 0),
     "beside_article": (-2, -4, 0),
+    "beside_story": (-1, -2.5, 0),
     "content_name": (0.5, 1.5, 0),
 }
 PRIOR = TreeModel(
     weights=np.array([_PRIOR_WEIGHTS[feature] for feature in FEATURES], float),
     coupling=np.log([[0.2, 0.05, 0.75], [1e-6, 0.97, 0.03], [1e-6, 1e-6, 1]]),
 )
-_FIRMNESS_PER_TREE = 1.0
 _EXAMPLES = pa.schema(
     {
         "parents": pa.list_(pa.int64()),
@@ -106,7 +106,9 @@ def train_extractor(
 
     parents, depths, features, states = (table[name].to_numpy() for name in _EXAMPLES.names)
     trees = list(map(Tree, parents, depths, (one.reshape(-1, len(FEATURES)) for one in features)))
-    return fit(PRIOR, Forest(trees), np.concatenate(states), _FIRMNESS_PER_TREE * len(trees))
+    # True labels count in full. Self-labelled pages may share a template, and count as one in all.
+    firmness = 1 if label else len(trees)
+    return fit(PRIOR, Forest(trees), np.concatenate(states), firmness)
 
 
 def _tree(nodes: list[Node]) -> Tree:

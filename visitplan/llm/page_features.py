@@ -21,6 +21,7 @@ FEATURES = (
     "in_furniture",
     "in_article",
     "beside_article",
+    "beside_story",
     "content_name",
 )
 
@@ -63,6 +64,8 @@ def describe(nodes: list[Node]) -> np.ndarray:
     )
     articles = _articles(nodes, prose)
     inside, above = inherited(nodes, articles), subtree_sums(nodes, articles)
+    story = [True] * len(nodes) if above[0] else _story(nodes, prose)
+    in_story, above_story = inherited(nodes, story), subtree_sums(nodes, story)
 
     rows = [
         (
@@ -71,6 +74,7 @@ def describe(nodes: list[Node]) -> np.ndarray:
             furniture[i],
             inside[i] and not furniture[i],
             above[0] > 0 and not inside[i] and not above[i],
+            not in_story[i] and not above_story[i],
             not furniture[i] and not names[i].isdisjoint(_CONTENT_NAMES),
         )
         for i, node in enumerate(nodes)
@@ -147,6 +151,23 @@ def _in_furniture(nodes: list[Node], names: list[frozenset[str]], plain: list[in
     return inherited(nodes, [bool(n.tag) and is_furniture(i, n) for i, n in enumerate(nodes)])
 
 
+def _story(nodes: list[Node], prose: list[int]) -> list[bool]:
+    """The lowest element around both a headline and the longest run of paragraphs, or the root.
+
+    Siblings with its tag and names are taken to continue it, unless it is a nameless div or cell.
+    """
+    runs = [0] * len(nodes)
+    for node, size in zip(nodes[1:], prose[1:]):
+        runs[node.parent] += size if node.text or node.tag in _PARAGRAPH_TAGS else 0
+    headlines = subtree_sums(nodes, [n.tag == "h1" and size > 0 for n, size in zip(nodes, prose)])
+    top = runs.index(max(runs))
+    while top and not headlines[top]:
+        top = nodes[top].parent
+    first = nodes[top]
+    is_distinctive = bool(first.names) or first.tag not in ("div", "td")
+    return [node is first or is_distinctive and node == first for node in nodes]
+
+
 def _articles(nodes: list[Node], prose: list[int]) -> list[bool]:
     """The sizeable article elements, or else the main element, if they hold much of the prose."""
     for is_marked in (_is_article, _is_main):
