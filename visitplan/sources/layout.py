@@ -41,7 +41,8 @@ class Files:
         if not self._by_customer:
             rows.write.parquet(folder)
             return
-        count = 1 << min(self._spark.sparkContext.defaultParallelism, SLOTS).bit_length() - 1
+        cores = min(self._spark.sparkContext.defaultParallelism, SLOTS)
+        count = 2 ** (cores.bit_length() - 1)
         # Counting the parts from their number lets writes with different numbers share a table.
         places = {"_slot": F.expr(_SLOT), "_part": F.expr(f"{count} + {_SLOT} % {count}")}
         dealt = rows.withColumns(places).hint("rebalance", "_part")
