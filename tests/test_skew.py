@@ -101,6 +101,29 @@ def test_the_rows_are_shuffled_once(spark, small_dir, capsys, name, python_steps
     assert "Broadcast" not in plan and "Cartesian" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    [("replay_schedule", 5, 4), ("best_of_draws", 6, 6), ("optimal_schedule", 6, 8)],
+)
+def test_heavy_rows_meet_their_totals_by_broadcast(spark, small_dir, capsys, name, scans, shuffles):
+    with settings(spark, AS_IF_LARGE):
+        light = plan_of(QUERIES[name](spark, small_dir), capsys)
+        with settings(spark, {skew.HEAVY_ROWS_SETTING: 200}):
+            plan = plan_of(QUERIES[name](spark, small_dir), capsys)
+    assert "BroadcastHashJoin" in plan and "Cartesian" not in plan
+    for gathering_step in ("REPARTITION_BY_COL", "SortMergeJoin"):
+        assert plan.count(gathering_step) == light.count(gathering_step)
+    assert plan.count("FileScan") <= scans and plan.count("- Exchange ") <= shuffles
+
+
+def test_a_heavy_key_is_found_among_unique_ones_by_shuffling_only_sketches(spark, capsys):
+    rows = spark.range(0, 600_000, 1, 4).selectExpr("if(id % 3 = 0, -1, id) AS customerid")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert bag(split_heavy(rows, "customerid").heavy.distinct()) == {(-1,): 1}
+    plan = plan_of(skew._frequent_keys(rows.toDF("key")), capsys)
+    assert plan.count("Range (") == 1 and "hashpartitioning(key" not in plan
+
+
 @pytest.mark.parametrize(
     "name", [name for name, query in QUERIES.items() if query.__module__ == optimisation.__name__]
 )

@@ -51,26 +51,30 @@ def split_heavy(rows: DataFrame, *keys: str, like: DataFrame | None = None) -> S
 def _heavy_keys(keys: DataFrame) -> list[int]:
     """The keys with more rows than the setting names or, by default, than a task should get.
 
-    That is more than `MIN_HEAVY_ROWS` and more than an average shuffle partition. One pass gives
-    the total and a frequent-items sketch per task. Only the sketches are shuffled, and they are
-    merged in two levels, so that no task has to read one from every other.
+    That is more than `MIN_HEAVY_ROWS` and more than an average shuffle partition.
     """
+    [(largest, total)] = _frequent_keys(keys).collect() or [([], 0)]
     settings = keys.sparkSession.conf
-    sketches = keys.dropna().groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
-        F.expr(f"approx_top_k_accumulate(key, {_SKETCH_KEYS}) AS sketch"),
-        F.count("*").alias("rows"),
-    )
-    merged = f"approx_top_k_combine(sketch, {_SKETCH_KEYS})"
-    [(largest, total)] = sketches.selectExpr(
-        f"if(count(*) > 0, approx_top_k_estimate({merged}, {MAX_HEAVY_KEYS}), NULL)", "sum(rows)"
-    ).collect()
-    if not total:
-        return []
     average = total / int(settings.get("spark.sql.shuffle.partitions"))
     limit = int(settings.get(HEAVY_ROWS_SETTING, None) or max(MIN_HEAVY_ROWS, average))
     return sorted(key for key, size in largest if size > limit)
 
 
+def _frequent_keys(keys: DataFrame) -> DataFrame:
+    """The most frequent keys with their estimated sizes, and the number of rows, if there are any.
+
+    Each task makes a frequent-items sketch. Only these are shuffled, and they are merged in two
+    levels, so that no task has to read one from every other.
+    """
+    groups = keys.dropna().groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+    sketch = F.expr(f"approx_top_k_accumulate(key, {_SKETCH_KEYS}) AS sketch")
+    merged = f"approx_top_k_combine(sketch, {_SKETCH_KEYS})"
+    # Ungrouped, a task without rows would send an empty merge, which Spark cannot serialise.
+    one_group = groups.agg(sketch, F.count("*").alias("rows")).groupBy(F.expr("rows > 0 AS any"))
+    largest = F.expr(f"approx_top_k_estimate({merged}, {MAX_HEAVY_KEYS})")
+    return one_group.agg(largest, F.sum("rows")).drop("any")
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns of a mapping under their names, for ``agg`` and ``select``."""
     return [column.alias(name) for name, column in columns.items()]
