@@ -88,8 +88,9 @@ def find_secrets(
         texts = SideTable(candidates(postings, indexed)).attach(texts, "key", "left")
 
     def lengths(rule: Rule) -> Column:
-        is_candidate = F.array_contains("kinds", rule.kind) if rule.kind in indexed else F.lit(True)
-        return F.when(is_candidate & F.col("text").rlike(rule.pattern), _match_lengths(rule))
+        found = F.when(F.col("text").rlike(rule.pattern), _match_lengths(rule))
+        is_candidate = F.array_contains("kinds", rule.kind)
+        return F.when(is_candidate, found) if rule.kind in indexed else found
 
     per_rule = texts.select("key", F.posexplode(F.array(*map(lengths, rules))).alias("rule", "all"))
     matches = per_rule.select("key", "rule", F.posexplode("all").alias("number", "match"))
