@@ -58,7 +58,9 @@ def jaccard_join(
     nodes = materialize(_nodes(signed, block_texts))
     sketches = nodes.select("node", "block", "sketch")
     candidates = materialize(surviving_candidates(sketches, similarity, block_texts))
-    links = materialize(verify_candidates(_visits(candidates, nodes, docs), similarity))
+    shifts = F.expr(f"greatest(count(*) div {block_texts}, 1) AS shifts")
+    planned = SideTable(candidates.groupBy("block").agg(shifts)).attach(candidates, "block")
+    links = materialize(verify_candidates(_visits(planned, nodes, docs), similarity))
     return JaccardJoin(_documents(signed, nodes, links), _pairs(nodes, links))
 
 

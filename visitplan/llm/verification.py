@@ -1,7 +1,7 @@
 """Exact Jaccard similarities of candidates, with one bounded block of texts in memory at a time.
 
-A block's own texts are its *hosts*. Any number of *guests* stream past them, each once, however
-many of the hosts it is compared with.
+A block's own texts are its *hosts*. *Guests* stream past them, each once, however many of the hosts
+it is compared with. A block with many guests is copied to several *shifts*, which share them out.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from visitplan.llm.minhash import Similarity
@@ -31,6 +32,7 @@ _ROWS_PER_BATCH = 1_000
 
 class _Text(NamedTuple):
     block: int
+    shift: int
     is_guest: bool
     node: int
     copies: int
@@ -39,7 +41,7 @@ class _Text(NamedTuple):
 
 
 def verify_candidates(visits: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links among ``visits``: candidate rows with ``is_guest``, ``copies`` and ``text``.
+    """The links among ``visits``: candidates with ``is_guest``, ``shifts``, ``copies``, ``text``.
 
     Over a node's result rows, ``links`` adds up to the documents it is linked to. Every link is
     once among the ``partners`` of one of its ends. The edges from ``node`` to ``anchor`` connect
@@ -47,15 +49,24 @@ def verify_candidates(visits: DataFrame, similarity: Similarity) -> DataFrame:
     """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = groupby(_texts(batches, similarity), attrgetter("block"))
+        blocks = groupby(_texts(batches, similarity), attrgetter("block", "shift"))
         links = (link for _, texts in blocks for link in _block_links(texts, similarity.threshold))
         while rows := list(islice(links, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pydict(dict(zip(_LINKS.names, zip(*rows))), _LINKS)
 
-    ordered = visits.repartition("block").sortWithinPartitions("block", "is_guest", "node")
+    dealt = _in_shifts(visits).repartition("block", "shift")
+    ordered = dealt.sortWithinPartitions("block", "shift", "is_guest", "node")
     return ordered.mapInArrow(verify, from_arrow_schema(_LINKS))
 
 
+def _in_shifts(visits: DataFrame) -> DataFrame:
+    """Every text makes its comparisons in one shift, and a host is there in all of them."""
+    own = F.pmod(F.xxhash64("node"), "shifts")
+    attended = F.when(F.col("is_guest"), F.array(own)).otherwise(F.expr("sequence(0, shifts - 1)"))
+    hosts = F.when(F.col("shift") == own, F.col("hosts")).otherwise(F.array())
+    return visits.withColumn("shift", F.explode(attended)).withColumn("hosts", hosts)
+
+
 def _texts(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[_Text]:
     for batch in batches:
         sets = (one for texts in chunks(batch["text"]) for one in similarity.shingle_sets(texts))
