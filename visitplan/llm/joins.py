@@ -1,6 +1,6 @@
 """Joins against narrow side tables, broadcast only after their rows have been counted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from visitplan.cluster.scratch import materialize
@@ -15,8 +15,9 @@ class SideTable:
     """Rows of bounded width, computed once, stored in the shared folder and counted."""
 
     def __init__(self, rows: DataFrame):
-        self.rows = materialize(rows.hint("rebalance"))
-        self.size = self.rows.count()
+        written = Observation()
+        self.rows = materialize(rows.observe(written, F.count("*").alias("rows")))
+        self.size = written.get["rows"]
 
     @property
     def is_small(self) -> bool:
