@@ -45,7 +45,8 @@ def find_overlaps(
     rows of either table count once.
 
     The benchmark's seeds are broadcast, about ``seeds_per_pass`` for one scan of the corpus, and
-    only the words around hits leave the scanning task.
+    only the words around hits leave the scanning task. The hits of a passage that much of the
+    corpus shares are verified by many tasks, however large the benchmark is.
     """
     item_seeds = _seeds(benchmark.select("item_id", "text").distinct(), "item_id")
     index = SideTable(
@@ -59,7 +60,7 @@ def find_overlaps(
         return materialize(_with_context(probes.join(F.broadcast(wanted), "seed", "left_semi")))
 
     hits = reduce(DataFrame.union, map(hits_of, range(passes)))
-    return _verify(hits.join(F.broadcast(index.rows) if index.is_small else index.rows, "seed"))
+    return _verify(index.match(hits, "seed"))
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from visitplan.cluster.scratch import materialize
-from visitplan.cluster.skew import split_heavy
-from visitplan.llm.columns import document_key, packed_row
+from visitplan.cluster.skew import HEAVY_ROWS_SETTING, MIN_HEAVY_ROWS, split_heavy
+from visitplan.llm.columns import document_key, packed_row, positions
 
 BROADCAST_ROWS_SETTING = "spark.visitplan.broadcastRows"
 BROADCAST_ROWS = 200_000
@@ -37,6 +37,13 @@ class SideTable:
             return rows.join(F.broadcast(self.rows), key, how)
         return join_by_shuffle(rows, self.rows, key, how, like)
 
+    def match(self, rows: DataFrame, key: str) -> DataFrame:
+        """Join ``rows`` to this table on a key that is never null and may repeat on both sides."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.rows), key)
+        dealt, copied = salted(rows, self.rows, key)
+        return dealt.join(copied, [key, "salt"]).drop("salt")
+
 
 def join_by_shuffle(
     rows: DataFrame, per_key: DataFrame, key: str, how: str, like: DataFrame | None = None
@@ -48,6 +55,25 @@ def join_by_shuffle(
     return split_heavy(rows, key, like=like).join(per_key, how).union()
 
 
+def salted(rows: DataFrame, partners: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``salt`` that cuts the matches of a crowded key into bounded shares.
+
+    Each of the ``rows`` gets one of its key's salts, and each of the ``partners`` all of them.
+    """
+    share = int(rows.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(MIN_HEAVY_ROWS)))
+    sizes = rows.groupBy(key).agg(F.count("*").alias("rows"))
+    both = sizes.join(partners.groupBy(key).agg(F.count("*").alias("partners")), key)
+    needed = F.least("rows", F.ceil(F.col("rows") / share * F.col("partners")))
+    crowded = SideTable(both.where(needed > 1).select(key, needed.alias("salts")))
+
+    # Equal rows are told apart by their partition, so that copies do not all share a salt.
+    drawn = rows.withColumn("salt", F.xxhash64(*rows.columns, F.spark_partition_id()))
+    salts = F.coalesce("salts", F.lit(1))
+    dealt = crowded.attach(drawn, key, "left", like=rows).withColumn("salt", F.pmod("salt", salts))
+    copied = crowded.attach(partners, key, "left").withColumn("salt", positions(0, salts - 1))
+    return dealt.drop("salts"), copied.drop("salts")
+
+
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose `document_key` is not in the ``key`` column of ``keys``."""
     keyed = docs.select(packed_row(), document_key().alias("key"))
