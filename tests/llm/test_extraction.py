@@ -42,6 +42,30 @@ LAYOUTS = {
         <form><label>Your name</label><button>Send</button></form><script>x="</p>"</script>
         <div class=comments><article>{COMMENT}</article></div></article>""",
     "a teaser": f"<article>{ARTICLE}</article><article><h2>Next</h2><p>Read on.</article>",
+    "comments under a heading": f"<div>{ARTICLE}<div><h3>Reader comments</h3>{COMMENT * 3}</div>",
+    "comments inside": f"<article>{ARTICLE}<h2>3 Responses</h2>{COMMENT}<h3>Ann</h3>{OTHER}",
+    "comments as articles": f"""<article>{ARTICLE}</article><section><h3>Kommentare (2)</h3>
+        <article><p>{OTHER}</article><article><p>{OTHER}</article></section>""",
+    "joined names": f"""<div class=content>{ARTICLE}<div class=commentlist>{COMMENT * 2}</div>
+        <div class=adbox>{OTHER}</div><div id=cookiebar>{OTHER}</div></div>""",
+    "inline adverts": f"""<article>{ARTICLE}<ins class=adsbygoogle>Buy <ins>it</ins> now.</ins>
+        <p><span class=ad>{OTHER}</span></article>""",
+    "custom elements": f"<app-root>{ARTICLE}<app-sidebar><p>{OTHER}</p></app-sidebar></app-root>",
+}
+# Articles whose own parts could be mistaken for what surrounds them, with their main text.
+AWKWARD_ARTICLES = {
+    f"<article><h1>Hi</h1><p>Short.</article><div><p>{OTHER}</div>": "Hi Short.",
+    f"<main><article><h1>Hi</h1><p>Short.</article><div>{COMMENT * 9}</div></main>": "Hi Short.",
+    f"<article><header><h2>Hi</h2></header><p>{FIRST}</article>": f"Hi {FIRST}",
+    f"<div><h1>Site</h1>{LINKS}</div><div><h2>Hi</h2><p>{FIRST}<p>{SECOND}</div><div><p>{OTHER}": (
+        f"Hi {FIRST} {SECOND}"
+    ),
+    f"<article><p>{FIRST}<h2 id=comments>Comments</h2><p>{SECOND}": f"{FIRST} Comments {SECOND}",
+    f"<article><p>{FIRST}<section id=social-cost><h2>Social cost</h2><p>{SECOND}": (
+        f"{FIRST} Social cost {SECOND}"
+    ),
+    f"<article><p>{FIRST}<table><tr class=header><th>k<th>v<tr><td>1<td>2": f"{FIRST} k v 1 2",
+    f"<article><p>{FIRST} un<x-term>bro</x-term>k<picture><img></picture>en": f"{FIRST} unbroken",
 }
 
 
@@ -91,6 +115,10 @@ def test_unseen_layouts_give_the_article_alone(spark, model):
     assert dict(zip(LAYOUTS, texts)) == dict.fromkeys(LAYOUTS, TEXT) | longer
 
 
+def test_short_articles_and_their_awkward_parts_are_kept(spark, model):
+    assert extracted(spark, AWKWARD_ARTICLES, model) == list(AWKWARD_ARTICLES.values())
+
+
 def test_empty_long_and_deep_pages(spark, model):
     pages = [None, "", f"<nav>{LINKS}</nav>", f"<p>{FIRST}" * 5_000, "<div>" * 3_000 + ARTICLE]
     assert extracted(spark, pages, model) == ["", "", "", " ".join([FIRST] * 5_000), TEXT]

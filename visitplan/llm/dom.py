@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp "
-    "rt ruby s samp small span strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture "
+    "q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
 _WITHOUT_NODE = frozenset(
     "area base body br col embed head hr html img input link meta param source track wbr".split()
@@ -27,6 +29,10 @@ _ENDED_BY = {
     "tr": ("p", "td", "th", "tr"),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Classes of adverts and screen reader hints that sit inside a line, where they can have no node.
+_INLINE_EXTRAS = frozenset(
+    "ad adsbygoogle advert advertisement screen-reader-text sr-only visually-hidden".split()
+)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -73,19 +79,22 @@ class _TreeBuilder(HTMLParser):
             if tag in ("br", "hr"):
                 self.handle_data(" ")
             return
-        if tag not in _INLINE and tag not in _INVISIBLE:
+        is_block = self._is_block(tag)
+        if is_block:
             while (ended := self.nodes[self._open[-1].node].tag) in _ENDED_BY.get(tag, ("p",)):
                 self.handle_endtag(ended)
         values = {name: value or "" for name, value in attrs}
         _, node, hidden, linked = self._open[-1]
         hidden = hidden or tag in _INVISIBLE or bool(values) and _is_hidden(values)
         is_link = tag == "a" and "href" in values
-        if tag not in _INLINE and tag not in _INVISIBLE:
+        if is_block:
             self.end_block()
-            names = f"{values.get('class', '')} {values.get('id', '')}".strip()
+            names = _names(tag, values)
             role = values.get("role") or values.get("itemprop", "")
             self.nodes.append(Node(node, self.nodes[node].depth + 1, tag, names, role.lower()))
             node = len(self.nodes) - 1
+        elif not _INLINE_EXTRAS.isdisjoint(values.get("class", "").split()):
+            hidden = True
         elif not hidden and not is_link:
             return
         self._open.append(_Open(tag, node, hidden, linked or is_link))
@@ -123,6 +132,19 @@ class _TreeBuilder(HTMLParser):
             self.nodes.append(Node(parent, depth, text=text, linked_chars=linked))
         self._run, self._linked_chars = [], 0
 
+    def _is_block(self, tag: str) -> bool:
+        """A custom element is part of the line in a paragraph or heading, and a block elsewhere."""
+        if "-" in tag:
+            around = self.nodes[self._open[-1].node].tag
+            return around != "p" and around not in HEADINGS
+        return tag not in _INLINE and tag not in _INVISIBLE
+
+
+def _names(tag: str, attributes: dict[str, str]) -> str:
+    """What the site calls an element. The id of a heading only repeats its text."""
+    own_id = "" if tag in HEADINGS else attributes.get("id", "")
+    return " ".join([tag if "-" in tag else "", attributes.get("class", ""), own_id]).strip()
+
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))

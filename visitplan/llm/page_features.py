@@ -3,10 +3,11 @@
 import math
 import re
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 
-from visitplan.llm.dom import Node
+from visitplan.llm.dom import HEADINGS, Node
 
 FEATURES = (
     "prose_share",
@@ -43,11 +44,26 @@ _CONTENT_NAMES = frozenset("article body content entry main post story text".spl
 # Class names such as has-sidebar describe the layout or the topic, not the element.
 _LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|with|no|category|tag)-\S*|-(?:with|has|and)-\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# What is written together with the telling word of a name, as in sitefooter or commentlist.
+_NAME_AFFIX = re.compile(
+    "^(?:left|main|page|right|site|sub|top|user)(?=..)"
+    "|(?<=..)(?:area|bar|box|container|links|list|nav|section|slot|wrap|wrapper)$"
+)
+# Headings that announce reader comments or other pages, in English, German, French and Spanish.
+_FURNITURE_TITLE = re.compile(
+    r"[\W\d]*(?:(?:readers?'? |user |no )?comments?|\d (?:responses?|replies|reply)"
+    r"|leave a (?:comment|reply)|(?:related|popular|recent|more) (?:articles|posts|stories)"
+    r"|you m(?:ay|ight) also like|most read|(?:leser)?kommentare?|commentaires?|comentarios?)"
+    r"[\W\d]*",
+    re.IGNORECASE,
+)
+_LONGEST_TITLE = 40
 _NOTICE = re.compile(
     r"©|all rights reserved|\bcookies\b|\bnewsletter\b|\bsubscribe\b|^advertisement|^sponsored"
 )
 _LONGEST_NOTICE = 300
-_PARAGRAPH_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 html p pre".split())
+_PARAGRAPH_TAGS = HEADINGS | {"blockquote", "html", "p", "pre"}
+_TABLE_HEAD_TAGS = frozenset("th thead tr".split())
 _ITEM_TAGS = frozenset("caption dd dt figcaption li td th".split())
 _SENTENCE_ENDS = tuple(".!?…。\"”")
 
@@ -62,18 +78,22 @@ def describe(nodes: list[Node]) -> np.ndarray:
     prose = subtree_sums(
         nodes, [0 if out else len(n.text) - n.linked_chars for n, out in zip(nodes, furniture)]
     )
-    articles = _articles(nodes, prose)
+    headlines = _headlines(nodes, prose, linked)
+    articles = _articles(nodes, prose, headlines)
     inside, above = inherited(nodes, articles), subtree_sums(nodes, articles)
-    story = [True] * len(nodes) if above[0] else _story(nodes, prose)
+    story = [True] * len(nodes) if above[0] else _story(nodes, prose, headlines)
     in_story, above_story = inherited(nodes, story), subtree_sums(nodes, story)
+    beside = [above[0] > 0 and not within and not over for within, over in zip(inside, above)]
+    # Prose beside a marked article speaks for its element only if it comes with a headline.
+    shares = np.where(np.array(beside) & (np.array(headlines) == 0), 0, prose) / max(prose[0], 1)
 
     rows = [
         (
-            *(_element(prose[i] / max(prose[0], 1)) if node.tag else _block(node, nodes)),
+            *(_element(shares[i]) if node.tag else _block(node, nodes)),
             linked[i] / max(chars[i], 1),
             furniture[i],
             inside[i] and not furniture[i],
-            above[0] > 0 and not inside[i] and not above[i],
+            beside[i],
             not in_story[i] and not above_story[i],
             not furniture[i] and not names[i].isdisjoint(_CONTENT_NAMES),
         )
@@ -118,7 +138,8 @@ def _block(node: Node, nodes: list[Node]) -> tuple:
 
 
 def _name_words(names: str) -> frozenset[str]:
-    return frozenset(map(str.lower, _NAME_WORD.findall(_LAYOUT_NAME.sub(" ", names))))
+    words = [word.lower() for word in _NAME_WORD.findall(_LAYOUT_NAME.sub(" ", names))]
+    return frozenset([*words, *(_NAME_AFFIX.sub("", word) for word in words)])
 
 
 def _is_article(node: Node) -> bool:
@@ -132,15 +153,26 @@ def _is_main(node: Node) -> bool:
 def _in_furniture(nodes: list[Node], names: list[frozenset[str]], plain: list[int]) -> list[bool]:
     """Whether each node lies in something marked as a menu, an advert, comments or the like.
 
-    A header that holds an article's own headline is not furniture. Nor is a form or a suspiciously
-    named element that wraps both the headline and most of the page.
+    A header that holds an article's own heading is not furniture, nor is the head of its table or
+    a section named after its heading. Nor is a form or a suspiciously named element that wraps
+    both the headline and most of the page.
     """
     headlines = subtree_sums(nodes, [node.tag == "h1" or _is_main(node) for node in nodes])
     in_content = inherited(nodes, [_is_article(node) or _is_main(node) for node in nodes])
+    in_article = inherited(nodes, list(map(_is_article, nodes)))
+    titles = {n.parent: n.text for n in nodes if n.text and nodes[n.parent].tag in HEADINGS}
+    openings = {nodes[index].parent: title for index, title in reversed(titles.items())}
+    announced = _announced(nodes, titles, in_article)
 
     def is_furniture(index: int, node: Node) -> bool:
-        if node.tag in _FURNITURE_TAGS or node.role in _FURNITURE_ROLES:
+        if node.tag in _FURNITURE_TAGS or node.role in _FURNITURE_ROLES or index in announced:
             return True
+        if in_content[index] and node.tag in _TABLE_HEAD_TAGS:
+            return False
+        if in_article[index] and index in openings:
+            is_slug = len(names[index]) > 1 and names[index] == _name_words(openings[index])
+            if node.tag == "header" or node.tag == "section" and is_slug:
+                return False
         if node.tag == "header" or not names[index].isdisjoint(_HEADER_NAMES):
             belongs = in_content[index] or not names[index].isdisjoint(_CONTENT_NAMES)
             return not (headlines[index] and (belongs or 2 * plain[index] > plain[0]))
@@ -148,10 +180,55 @@ def _in_furniture(nodes: list[Node], names: list[frozenset[str]], plain: list[in
             return not (headlines[index] and 2 * plain[index] > plain[0])
         return False
 
-    return inherited(nodes, [bool(n.tag) and is_furniture(i, n) for i, n in enumerate(nodes)])
+    flags = [is_furniture(i, n) if n.tag else i in announced for i, n in enumerate(nodes)]
+    return inherited(nodes, flags)
+
 
+def _announced(nodes: list[Node], titles: dict[int, str], in_article: list[bool]) -> set[int]:
+    """Headings such as "3 comments", with their siblings up to the next heading of their rank.
+
+    In an article, such a heading right before a paragraph is taken for one of its own.
+    """
+    suspects = {
+        index
+        for index, title in titles.items()
+        if len(title) <= _LONGEST_TITLE and _FURNITURE_TITLE.fullmatch(title)
+    }
+    families: dict[int, list[int]] = {nodes[index].parent: [] for index in suspects}
+    for index, node in enumerate(nodes) if families else ():
+        if node.parent in families:
+            families[node.parent].append(index)
+
+    announced = set()
+    for children in families.values():
+        rank = None
+        for index, following in pairwise([*children, children[-1]]):
+            tag = nodes[index].tag
+            if tag in HEADINGS and (rank is None or tag <= rank):
+                is_own = tag == "h1" or in_article[index] and nodes[following].tag == "p"
+                rank = tag if index in suspects and not is_own else None
+            if rank:
+                announced.add(index)
+    return announced
+
+
+def _headlines(nodes: list[Node], prose: list[int], linked: list[int]) -> list[int]:
+    """Per node, the headlines below it: the h1 elements, or else the h2 ones, that are prose.
+
+    A heading among nothing but links names the site or a menu, and is no headline.
+    """
 
-def _story(nodes: list[Node], prose: list[int]) -> list[bool]:
+    def is_headline(index: int, parent: int) -> bool:
+        return prose[index] > 0 and (prose[parent] > prose[index] or linked[parent] < prose[index])
+
+    for tag in ("h1", "h2"):
+        found = [node.tag == tag and is_headline(i, node.parent) for i, node in enumerate(nodes)]
+        if any(found):
+            break
+    return subtree_sums(nodes, found)
+
+
+def _story(nodes: list[Node], prose: list[int], headlines: list[int]) -> list[bool]:
     """The lowest element around both a headline and the longest run of paragraphs, or the root.
 
     Siblings with its tag and names are taken to continue it, unless it is a nameless div or cell.
@@ -159,7 +236,6 @@ def _story(nodes: list[Node], prose: list[int]) -> list[bool]:
     runs = [0] * len(nodes)
     for node, size in zip(nodes[1:], prose[1:]):
         runs[node.parent] += size if node.text or node.tag in _PARAGRAPH_TAGS else 0
-    headlines = subtree_sums(nodes, [n.tag == "h1" and size > 0 for n, size in zip(nodes, prose)])
     top = runs.index(max(runs))
     while top and not headlines[top]:
         top = nodes[top].parent
@@ -168,11 +244,17 @@ def _story(nodes: list[Node], prose: list[int]) -> list[bool]:
     return [node is first or is_distinctive and node == first for node in nodes]
 
 
-def _articles(nodes: list[Node], prose: list[int]) -> list[bool]:
-    """The sizeable article elements, or else the main element, if they hold much of the prose."""
+def _articles(nodes: list[Node], prose: list[int], headlines: list[int]) -> list[bool]:
+    """The sizeable article elements, or else the main element, if they hold much of the prose.
+
+    An element that holds every headline of the page and a paragraph counts however short it is.
+    """
+    paragraphs = subtree_sums(nodes, [node.tag == "p" for node in nodes])
+    complete = [0 < held == headlines[0] and body > 0 for held, body in zip(headlines, paragraphs)]
     for is_marked in (_is_article, _is_main):
         sizes = [size if is_marked(node) else 0 for node, size in zip(nodes, prose)]
         largest = max(sizes)
-        if 4 * sum(sizes) > prose[0]:
-            return [3 * size >= largest for size in sizes]
+        titled = [size > 0 and is_complete for size, is_complete in zip(sizes, complete)]
+        if 4 * sum(sizes) > prose[0] or any(titled):
+            return [3 * size >= largest or is_titled for size, is_titled in zip(sizes, titled)]
     return [False] * len(nodes)
