@@ -15,7 +15,8 @@ from visitplan.session import open_session
 def spark():
     session = open_session(
         {
-            "spark.master": os.environ.get("TEST_SPARK_MASTER", "local[*]"),
+            # Tasks get a second attempt, as on a cluster.
+            "spark.master": os.environ.get("TEST_SPARK_MASTER", "local[*,2]"),
             "spark.driver.memory": "3g",
             "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
