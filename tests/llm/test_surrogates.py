@@ -2,6 +2,7 @@
 
 import itertools
 import re
+from ipaddress import ip_address
 
 import pytest
 
@@ -20,18 +21,23 @@ FORMATS = {
     "4111 1111 1111 1111": r"4\d{3}( \d{4}){3}",
     "000-12-3456": r"\d{3}-\d\d-\d{4}",
     "GB82 WEST 1234 5698 7654 32": r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d",
+    "2001:db8::8a2e:7": r"200[1-9a-f]:[1-9a-f]{3}::[1-9a-f]{4}:[1-9a-f]",
+    "2001:0DB8:0:0:0:0:8A2E:0007": r"200[1-9A-F]:0[1-9A-F]{3}(:0){4}:[1-9A-F]{4}:000[1-9A-F]",
+    "2001:db8:8a2e::7": r"200[1-9a-f]:[1-9a-f]{3}:[1-9a-f]{4}::[1-9a-f]",
     "ann.lee42@mail.example.com": r"[a-z]{3}\.[a-z]{3}\d\d@[a-z.]+\.com",
 }
 STORIES = [
     "Mary Holt met Dr. Quill. Later Holt told Quill that Mary left.",
     "James Holt",
     "Анна Петрова и Νίκος Παππάς",
+    "MARY HOLT: Dr. Who of the WHO met Mary Holt. Νίκος Παππάς, ΝΊΚΟΣ ΠΑΠΠΆΣ",
 ]
 CLEAN = [
     *ODD_TEXTS,
     "Licensed under the Apache License, Version 2.0. Build 1.2.3.4.5 of 2024-03-04, 999.1.1.1",
     "Order 4111111111111112 and code GB00WEST12345698765432 were sent to Holt.",
     "No card network issues 9999999999999995, although its check digit is right.",
+    "Call std::add or feed::face at 2024:10:30, or slice [2000::].",
 ]
 
 
@@ -82,6 +88,19 @@ def test_names_keep_gender_script_and_coreference(rewritten):
     assert originals.isdisjoint([mary, holt, quill, james, anna, petrova, nikos, pappas])
 
 
+def test_spellings_of_one_ipv6_address_stay_equal_and_other_addresses_differ(rewritten):
+    spellings = [value for value in FORMATS if value.startswith("2001:")]
+    short, full, other = (ip_address(surrogate_of(rewritten, value)) for value in spellings)
+    assert short == full != other
+
+
+def test_a_name_in_capitals_is_the_same_person_and_an_acronym_is_not(rewritten):
+    story = r"(.+): Dr\. \w{3} of the WHO met (.+)\. (.+), (.+)"
+    loud, plain, greek, loud_greek = re.fullmatch(story, rewritten[STORIES[3]]).groups()
+    assert loud == plain.upper() and rewritten[STORIES[0]].startswith(plain)
+    assert loud_greek == greek.upper() and rewritten[STORIES[2]].endswith(greek)
+
+
 def test_clean_texts_are_left_alone(rewritten):
     assert [rewritten[text] for text in CLEAN] == CLEAN
 

@@ -26,6 +26,7 @@ GIVEN_NAMES: Mapping[tuple[str, str], Sequence[str]] = {
 _TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEXTET = r"(?::\p{XDigit}{1,4})"
 _MAILBOX = r"[\p{L}\p{N}_]"
 _HOST = r"[\p{L}\p{N}-]{1,63}"
 # Where several kinds match at one place, the first wins.
@@ -33,6 +34,7 @@ PATTERNS = {
     "email": rf"{_MAILBOX}[\p{{L}}\p{{N}}_.%+-]{{0,63}}+@(?:{_HOST}\.){{1,8}}\p{{L}}{{2,24}}",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)",
     "ip": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
+    "ipv6": rf"[23]\p{{XDigit}}{{3}}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})",
     "card": r"(?=2[2-7]|[3-6])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": (
@@ -45,6 +47,7 @@ KINDS = (*PATTERNS, "given_name", "surname")
 # Scripts that are written without spaces may touch an entity; letters of the others may not.
 _WORD_CHARACTER = r"[\p{Ll}\p{Lu}\p{N}]"
 _NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
+_LONGEST_ACRONYM = 3
 _STRUCTURED = "{}|(?=[\\dA-Z+(])(?:{})".format(
     PATTERNS["email"], "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "email")
 )
@@ -60,11 +63,17 @@ def mention_pattern(text: Column, given_names: Sequence[str]) -> Column:
     """The pattern of all mentions in this text.
 
     A person is introduced by a title, or by a listed given name and a surname. From then on, and
-    before, each word of that name is a mention wherever it stands in the text.
+    before, each word of that name is a mention wherever it stands in the text. So is that word in
+    capitals, unless it is short enough to be an acronym.
     """
     people = F.regexp_extract_all(text, F.lit(_person(given_names)), 0)
     words = F.regexp_extract_all(F.array_join(people, " "), F.lit(_NAME), 0)
-    choices = F.array_prepend(F.array_except(words, F.lit(_TITLES)), _STRUCTURED)
+    names = F.array_except(words, F.lit(_TITLES))
+
+    def spellings(name: Column) -> Column:
+        return F.concat_ws("|", name, F.when(F.length(name) > _LONGEST_ACRONYM, F.upper(name)))
+
+    choices = F.array_prepend(F.transform(names, spellings), _STRUCTURED)
     return F.format_string(_whole_words("%s"), F.array_join(choices, "|"))
 
 
@@ -74,7 +83,7 @@ def kind_of(mention: Column, given_names: Sequence[str]) -> Column:
         "card": luhn_sum(F.regexp_replace(mention, r"\D", "")) % 10 == 0,
         "iban": iban_remainder(F.replace(mention, F.lit(" "))) == 1,
     }
-    kind = F.when(mention.isin(*given_names), "given_name")
+    kind = F.when(F.lower(mention).isin(*map(str.lower, given_names)), "given_name")
     for name, pattern in PATTERNS.items():
         checked = F.when(checks.get(name, F.lit(True)), name)
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), checked)

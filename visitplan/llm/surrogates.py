@@ -6,7 +6,8 @@ get the same, which keeps them distinct. Every mention keeps its own separators
 
 A given name becomes another of the same gender and script. In other values digits become digits,
 vowels vowels and consonants consonants of the same script. Country codes, top-level domains, the
-card network and gendered surname endings stay, and check digits are made right.
+card network, the zeros of an IPv6 address and gendered surname endings stay, and check digits are
+made right.
 """
 
 import hmac
@@ -44,6 +45,7 @@ _ALPHABETS = {
     r"\p{IsHebrew}": "בגדהזחטלסעקרשת",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
+_NONZERO_HEX = {".": "123456789abcdef"}
 _GENDERED_ENDING = r"(?<=..)(?:[оеё]ва?|ина?|ск(?:ий|ая)|[oe]va?|ová|sk[ia]|[ηήαάοό]ς|ο[υύ])$"
 _COUNTRY_CODE = r"^\+(?:[17]|\d{2,3}(?=\D)|\d\d)"
 # A format that is used up, such as all two-letter names, grows by a character this often.
@@ -127,7 +129,8 @@ def _entities(suspects: DataFrame, listed: Sequence[str]) -> DataFrame:
     mention, kind = F.col("mention"), F.col("kind")
     numbered = suspects.select("key", F.posexplode("mentions").alias("number", "mention"))
     value = (
-        F.when(kind.isin("email", "surname"), F.lower(mention))
+        F.when(kind.isin("email", "given_name", "surname"), F.lower(mention))
+        .when(kind == "ipv6", F.translate(F.lower(mention), "0:", ""))
         .when(_is_grouped(kind), F.regexp_replace(mention, rf"{_COUNTRY_CODE}|\W", ""))
         .otherwise(mention)
     )
@@ -143,29 +146,35 @@ def _is_grouped(kind: Column) -> Column:
 def _in_layout_of(mention: Column) -> Column:
     """The surrogate with the separators or the capitals of this mention."""
     kind, surrogate = F.col("entity.kind"), F.col("surrogate")
-    separators = F.split(F.regexp_replace(mention, _COUNTRY_CODE, ""), r"\w")
-    groups = F.zip_with(separators, F.split(surrogate, ""), lambda gap, c: F.concat_ws("", gap, c))
-    grouped = F.concat_ws("", F.regexp_extract(mention, _COUNTRY_CODE, 0), groups)
+    in_capitals = mention.rlike(r"\p{Lu}") & ~mention.rlike(r"\p{Ll}")
+    written = F.when(in_capitals, F.upper(surrogate)).otherwise(surrogate)
+
+    def between(gaps: Column) -> Column:
+        pieces = F.zip_with(gaps, F.split(written, ""), lambda gap, c: F.concat_ws("", gap, c))
+        return F.array_join(pieces, "")
 
     def cased(character: Column, position: Column) -> Column:
         was_capital = F.substring(mention, position + 1, 1).rlike(r"\p{Lu}")
         return F.when(was_capital, F.upper(character)).otherwise(character)
 
+    groups = between(F.split(F.regexp_replace(mention, _COUNTRY_CODE, ""), r"\w"))
     return (
-        F.when(_is_grouped(kind), grouped)
+        F.when(_is_grouped(kind), F.concat(F.regexp_extract(mention, _COUNTRY_CODE, 0), groups))
+        .when(kind == "ipv6", between(F.split(mention, "[^0:]")))
         .when(kind.isin("email", "surname"), F.array_join(map_characters(surrogate, cased), ""))
-        .otherwise(surrogate)
+        .otherwise(written)
     )
 
 
 def _name_cycle(secret: str, given_names: Mapping[tuple[str, str], Sequence[str]]) -> Column:
-    """A map from each given name to the next of its gender and script, in a keyed order."""
+    """A map from each lower-cased given name to the next of its list, in a keyed order."""
     successors: dict[str, str] = {}
     for names in given_names.values():
         ring = sorted(set(names), key=lambda n: hmac.digest(secret.encode(), n.encode(), "sha256"))
-        if len(ring) < 2 or successors.keys() & set(ring):
+        keys = [name.lower() for name in ring]
+        if len(ring) < 2 or len(set(keys) - successors.keys()) < len(ring):
             raise ValueError("Each list needs at least two given names that no other list has.")
-        successors.update(zip(ring, ring[1:] + ring[:1]))
+        successors.update(zip(keys, ring[1:] + ring[:1]))
     return F.map_from_arrays(F.lit(list(successors)), F.lit(list(successors.values())))
 
 
@@ -174,12 +183,12 @@ def _proposal(kind: Column, value: Column, secret: str, attempt: int) -> Column:
         message = F.concat_ws("\n", F.lit(secret), kind, value, F.lit(attempt), position)
         return F.conv(F.left(F.sha2(message, 256), F.lit(12)), 16, 10).cast("bigint") % choices
 
-    def substitute(character: Column, position: Column) -> Column:
-        choices = [F.when(character.rlike(test), letters) for test, letters in _ALPHABETS.items()]
-        letters = F.coalesce(*choices, character)
-        return F.substring(letters, (draw(position, F.length(letters)) + 1).cast("int"), 1)
+    def scrambled(part: Column, alphabets: Mapping[str, str] = _ALPHABETS) -> Column:
+        def substitute(character: Column, position: Column) -> Column:
+            choices = [F.when(character.rlike(test), pool) for test, pool in alphabets.items()]
+            letters = F.coalesce(*choices, character)
+            return F.substring(letters, (draw(position, F.length(letters)) + 1).cast("int"), 1)
 
-    def scrambled(part: Column) -> Column:
         longer = F.rpad(part, F.length(part) + attempt // _ATTEMPTS_PER_LENGTH, part)
         return F.array_join(map_characters(F.lower(longer), substitute), "")
 
@@ -191,11 +200,13 @@ def _proposal(kind: Column, value: Column, secret: str, attempt: int) -> Column:
     card_check = F.pmod(-luhn_sum(F.concat(card, F.lit("0"))), 10)
     country, account = F.left(value, F.lit(2)), F.upper(scrambled(F.substr(value, F.lit(5))))
     iban_check = 98 - iban_remainder(F.concat(country, F.lit("00"), account))
+    address = F.concat(F.left(value, F.lit(1)), scrambled(F.substr(value, F.lit(2)), _NONZERO_HEX))
     octets = (draw(F.lit(i), F.lit(top)) + 1 for i, top in enumerate((223, 254, 254, 254)))
     return (
         F.when(kind == "email", keeping(r"\.[^.]+$"))
         .when(kind == "surname", keeping(_GENDERED_ENDING))
         .when(kind == "ip", F.concat_ws(".", *octets))
+        .when(kind == "ipv6", address)
         .when(kind == "card", F.concat(card, card_check))
         .when(kind == "iban", F.format_string("%s%02d%s", country, iban_check, account))
         .otherwise(scrambled(value))
