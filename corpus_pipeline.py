@@ -21,29 +21,49 @@ from visitplan.session import open_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and those unlike the ones labelled good."""
+    """Drop short and repetitive documents, and those unlike the ones labelled good.
+
+    Null and empty texts are short. A long text is judged whole, and repeated rows share a verdict.
+    Without good labels, only length and repetition decide.
+    """
     log_ratios = fit_log_ratios(trusted_documents(spark, sf_dir), docs)
     judged = judge_quality(docs.select(packed_row(), "text"), log_ratios)
     return judged.where("kept").select("row.*")
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, keep the document with the least id."""
+    """Of each class of exact and near copies, keep the document with the least id.
+
+    Whole texts are compared, and null and empty ones form one class. A null id comes last, a tie
+    of ids is settled by a hash of the row, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark, however far into the text.
+
+    Null and empty texts stay, as does everything if the benchmark is empty. Repeated rows share a
+    verdict; different texts under one id, or under none, are judged apart.
+    """
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources weigh 1, 2, 3, 1 and so on."""
+    """Take each document up to three times, so that the sources weigh 1, 2, 3, 1 and so on.
+
+    Texts are never cut, and null or empty ones are taken once. The null source comes last, and
+    repeated rows are separate documents.
+    """
     return mix_documents(docs, cycling_weights(docs))
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``shard``, one of eight, and its ``slot`` there."""
+    """Give every row its ``shard``, one of eight, and its ``slot`` there.
+
+    That includes repeated rows and those with nulls. Columns named ``row_number``, ``shard`` or
+    ``slot`` are replaced.
+    """
     return assign_shards(docs, shards=8)
 
 
