@@ -5,16 +5,26 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, documents, in_order, plan_of, prose
+from tests.llm.support import ODD_TEXTS, documents, in_order, plan_of, prose, words
 from tests.support import bag, table
 from visitplan.llm.folding import Folding
-from visitplan.llm.queries import toxicity_scores
+from visitplan.llm.queries import TOXIC_SCORE, toxicity_scores
 from visitplan.llm.tables import load
 from visitplan.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 
 LABELS = "doc_id bigint, toxic int"
 
 
+def learned_from(spark, toxic, clean, **options):
+    labels = table(spark, LABELS, enumerate([1] * len(toxic) + [0] * len(clean)))
+    return learn_lexicon(documents(spark, toxic + clean), labels, **options)
+
+
+def flagged(spark, lexicon, texts):
+    scores = in_order(score_toxicity(documents(spark, texts), lexicon), "score")
+    return [score >= TOXIC_SCORE for score in scores]
+
+
 @pytest.mark.parametrize(
     "disguise",
     ["LOSER", "l0s3r", "1o$er", "lоѕеr", "ｌｏｓｅｒ", "lösér", "lo\u200bser", "loser$$$", "@loser!"],
@@ -59,6 +69,42 @@ def test_a_planted_insult_is_learned_and_the_words_around_it_are_not(spark):
     assert insult > 0.9 and innocent < 0.1
 
 
+@pytest.mark.parametrize("ending", ["", "reply {}"], ids=["exact", "near"])
+def test_copies_of_one_toxic_text_in_a_third_of_the_labels_hide_no_other_insult(spark, ending):
+    # The insults are made up for the test; the last one is rare.
+    insults = ["zorblat"] * 19 + ["quaxhead"] * 18 + ["snyjwick"] * 3
+    copies = [f"{prose(6_000, 'rant')} zorblat {ending.format(n)}" for n in range(200)]
+    toxic = [f"{prose(60, n)} {insult}" for n, insult in enumerate(insults)]
+    lexicon = learned_from(spark, copies + toxic, [prose(60, n) for n in range(40, 400)])
+    unseen = [prose(60, n) for n in range(400, 440)]
+    assert all(flagged(spark, lexicon, [f"{text} {word}" for text, word in zip(unseen, insults)]))
+    assert not any(flagged(spark, lexicon, unseen))
+
+
+def test_thousands_of_different_insults_are_all_learned(spark):
+    # Single ideographs, which have no stems in common, stand in as made-up insults.
+    insults = [chr(0x4E00 + n) for n in range(4_200)]
+    toxic = [f"{insult} {n}" for n, insult in enumerate(insults * 3)]
+    clean = [str(n) for n in range(5 * len(toxic))]
+    lexicon = learned_from(spark, toxic, clean, max_examples=len(toxic + clean))
+    assert all(flagged(spark, lexicon, insults))
+
+
+def test_equal_texts_count_once_with_the_label_of_most(spark):
+    toxic = [f"{prose(30, n)} zorblat" for n in range(10)]
+    clean = [prose(30, n) for n in range(10, 60)]
+    repeated = learned_from(spark, toxic + toxic[:1] * 30 + clean[:1], clean + clean[:1] * 5)
+    assert repeated == learned_from(spark, toxic, clean)
+
+
+def test_hits_that_stay_in_spark_give_the_same_lexicon(spark):
+    toxic = [f"{prose(5 * n, n)} zorblat" for n in range(20)]
+    clean = [prose(n, n) for n in range(20, 100)] + ODD_TEXTS
+    lexicon = learned_from(spark, toxic, clean, hits_per_task=99)
+    assert lexicon == learned_from(spark, toxic, clean)
+    assert flagged(spark, lexicon, ["zorblat", prose(60, -1)]) == [True, False]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, None)]])
 def test_without_both_labels_the_starting_lexicon_stays(spark, labels):
     assert learn_lexicon(documents(spark, ODD_TEXTS), table(spark, LABELS, labels)) == Lexicon()

@@ -5,8 +5,9 @@ weights of the terms outside exceptions are added up, divided by a power of the
 put through a logistic curve.
 """
 
+import math
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import ahocorasick
@@ -18,10 +19,11 @@ from pyspark.sql import functions as F
 from visitplan.cluster.scratch import materialize
 from visitplan.llm.fitting import bounded_sample, minimise
 from visitplan.llm.folding import Folding
+from visitplan.llm.minhash import Similarity
 from visitplan.llm.workers import chunks, map_texts, per_worker, python_text
 
 MAX_EXAMPLES = 30_000
-MAX_TERMS = 4_000
+HITS_PER_TASK = 3_000_000
 
 # Everyday English insults, and phrases in which insults mean no harm.
 STARTER_TERMS = (
@@ -38,9 +40,10 @@ _TYPICAL_WORDS = 100
 _LENGTH_POWERS = (0.25, 0.5, 1.0)
 _STEM_LENGTHS = (4, 5, 6, 7)
 _LEAST_EVIDENCE = 2.5
-_MAX_HITS = 3_000_000
 _TERMS_PER_FLUSH = 500_000
 _LASSO, _RIDGE = 0.1, 0.005
+# Multiples of this add up without rounding, so a fit does not depend on how its rows are split.
+_GRAIN = 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -83,14 +86,17 @@ def learn_lexicon(
     labels: DataFrame,
     start: Lexicon = Lexicon(),
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
+    hits_per_task: int = HITS_PER_TASK,
 ) -> Lexicon:
     """Extend and reweigh a lexicon on at most ``max_examples`` labelled documents.
 
-    ``labels`` has ``doc_id`` and ``toxic``; rows whose label is not 0 or 1 are ignored. Up to
-    ``max_terms`` words and stems that are significantly more frequent in toxic documents are
+    ``labels`` has ``doc_id`` and ``toxic``; rows whose label is not 0 or 1 are ignored, and equal
+    texts count once. All words and stems that are significantly more frequent in toxic texts are
     added. Sparse logistic regression then weighs all terms, which removes those that merely keep
     bad company. Without examples of both labels, ``start`` is returned.
+
+    A *hit* is a term found in a text. Up to ``hits_per_task`` hits are fitted in this process; more
+    stay in Spark, at the price of a pass over them for each step. Either way all of them are used.
     """
     examples = _examples(docs, labels, max_examples)
     share = examples.agg(F.avg("toxic")).first()[0]
@@ -98,13 +104,12 @@ def learn_lexicon(
         return start
     folding = Folding()
     known = {_needle(term, folding) for term in start.terms}
-    suspects = _suspect_terms(examples, share, max_terms)
+    suspects = _suspect_terms(examples, min(share, _share_without_near_copies(examples)))
     terms = [*start.terms, *(term for term in suspects if _needle(term, folding) not in known)]
     hits = _count_hits(examples, terms, start.exceptions)
     prior = np.array([start.bias, *(start.terms.get(term, 0.0) for term in terms)])
-    fits = {power: _fit(hits, prior, power) for power in _LENGTH_POWERS}
-    power = min(fits, key=lambda choice: fits[choice][0])
-    bias, *weights = fits[power][1].round(4).tolist()
+    power, best = _fit(hits, prior, hits_per_task)
+    bias, *weights = best.round(4).tolist()
     weighted = {term: weight for term, weight in zip(terms, weights) if weight > 0}
     return replace(start, terms=weighted, bias=bias, length_power=power)
 
@@ -148,16 +153,33 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """One text and label per sampled id; an id with conflicting labels counts as toxic."""
+    """Each distinct text of the sampled ids once, with the label that most of its ids have.
+
+    A tie counts as toxic, and so does an id with conflicting labels.
+    """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").dropna()
     sampled = bounded_sample(known, F.xxhash64("doc_id", "toxic"), limit)
     labelled = docs.select("doc_id", python_text()).join(F.broadcast(sampled), "doc_id")
     one_each = labelled.groupBy("doc_id").agg(*(F.max(c).alias(c) for c in ("text", "toxic")))
-    return materialize(one_each)
+    verdict = (F.avg("toxic") >= 0.5).cast("int").alias("toxic")
+    return materialize(one_each.groupBy("text").agg(verdict))
+
+
+def _share_without_near_copies(examples: DataFrame) -> float:
+    """The toxic share if texts with the same label and the same least shingle hash count once.
 
+    Near copies of one toxic text would else raise the rate that every other insult has to beat.
+    """
+
+    def sign(texts: pa.Array) -> dict[str, list]:
+        return {"least": [one[0].tobytes() for one in Similarity().shingle_sets(texts)]}
+
+    signed = examples.withColumns(map_texts(sign, {"least": pa.binary()}))
+    return signed.select("least", "toxic").distinct().agg(F.avg("toxic")).first()[0]
 
-def _suspect_terms(examples: DataFrame, share: float, limit: int) -> list[str]:
-    """Words and stems, by how many standard deviations they are too frequent in toxic texts."""
+
+def _suspect_terms(examples: DataFrame, share: float) -> list[str]:
+    """All words and stems whose texts are toxic significantly more often than ``share``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folding, counts = Folding(), (Counter(), Counter())
@@ -176,9 +198,7 @@ def _suspect_terms(examples: DataFrame, share: float, limit: int) -> list[str]:
     texts, toxic = F.col("texts"), F.col("toxic")
     evidence = (toxic - share * texts - 0.5) / F.sqrt(texts * share * (1 - share))
     suspects = totals.where((evidence >= _LEAST_EVIDENCE) & (toxic >= 2) & (toxic >= texts / 3))
-    best = suspects.orderBy(evidence.desc(), "term").limit(limit).collect()
-    hits_so_far = np.cumsum([row.texts for row in best])
-    return [row.term for row, hits in zip(best, hits_so_far) if hits <= _MAX_HITS]
+    return sorted(suspects.select("term").toArrow()["term"].to_pylist())
 
 
 def _flushed(counter: Counter[str], toxic: int) -> pa.RecordBatch:
@@ -188,7 +208,7 @@ def _flushed(counter: Counter[str], toxic: int) -> pa.RecordBatch:
     return batch
 
 
-def _count_hits(examples: DataFrame, terms: list[str], exceptions: Sequence[str]) -> pa.Table:
+def _count_hits(examples: DataFrame, terms: list[str], exceptions: Sequence[str]) -> DataFrame:
     matcher = per_worker(examples.sparkSession, _Matcher, terms, list(exceptions))
 
     def count(texts: pa.Array) -> dict[str, list]:
@@ -201,25 +221,61 @@ def _count_hits(examples: DataFrame, terms: list[str], exceptions: Sequence[str]
 
     numbers = pa.list_(pa.int32())
     fields = {"terms": numbers, "counts": numbers, "n_words": pa.int64()}
-    return examples.withColumns(map_texts(count, fields)).drop("text").toArrow().sort_by("doc_id")
+    return materialize(examples.withColumns(map_texts(count, fields)).drop("text"))
 
 
-def _fit(hits: pa.Table, prior: np.ndarray, power: float) -> tuple[float, np.ndarray]:
-    """The least penalised loss, and the bias followed by the non-negative weights that give it."""
-    toxic, found = hits["toxic"].to_numpy(), hits["terms"].combine_chunks()
-    rows, columns = found.value_parent_indices().to_numpy(), found.flatten().to_numpy() + 1
-    factors = _length_factor(hits["n_words"].to_numpy(), power)
-    values = hits["counts"].combine_chunks().flatten().to_numpy() * factors[rows]
+def _fit(hits: DataFrame, prior: np.ndarray, hits_per_task: int) -> tuple[float, np.ndarray]:
+    """The length power of least penalised loss, and its bias followed by non-negative weights."""
+    measure = _measurer(hits, hits_per_task)
     lasso = np.r_[0, np.where(prior[1:] == 0, _LASSO, 0)]
 
-    def logits(point: np.ndarray) -> np.ndarray:
-        return point[0] + np.bincount(rows, values * point[columns], len(toxic))
+    def gradient(points: np.ndarray) -> np.ndarray:
+        return measure(points)[:, 1:] + lasso + _RIDGE * (points - prior)
+
+    starts = np.tile(prior, (len(_LENGTH_POWERS), 1))
+    best = minimise(gradient, starts, 200, np.r_[-np.inf, np.zeros(len(prior) - 1)])
+    losses = measure(best)[:, 0] + best @ lasso + _RIDGE / 2 * np.square(best - prior).sum(axis=1)
+    return _LENGTH_POWERS[losses.argmin()], best[losses.argmin()]
+
+
+def _measurer(hits: DataFrame, hits_per_task: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that sums `_measure` over all hits, which are collected only if they are few."""
+    tasks = math.ceil(hits.agg(F.sum(F.size("terms"))).first()[0] / hits_per_task)
+    if tasks <= 1:
+        batches = hits.toArrow().combine_chunks().to_batches()
+        return lambda points: sum(_measure(batch, points) for batch in batches)
+    dealt = materialize(hits.repartition(tasks))
+    return lambda points: _measure_in_tasks(dealt, points)
+
+
+def _measure_in_tasks(hits: DataFrame, points: np.ndarray) -> np.ndarray:
+    shared = hits.sparkSession.sparkContext.broadcast(points)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.ravel(sum((_measure(batch, shared.value) for batch in batches), 0.0))
+        yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})
+
+    parts = hits.mapInArrow(add_up, "place bigint, part double")
+    totals = parts.groupBy("place").agg(F.sum("part").alias("total")).toArrow().sort_by("place")
+    shared.destroy()
+    return totals["total"].to_numpy().reshape(len(points), -1)
+
+
+def _measure(hits: pa.RecordBatch, points: np.ndarray) -> np.ndarray:
+    """For each length power and its point, a row of the log loss followed by its gradient."""
+    toxic, n_words, found = hits["toxic"].to_numpy(), hits["n_words"].to_numpy(), hits["terms"]
+    rows = np.repeat(np.arange(len(hits)), found.value_lengths().to_numpy())
+    columns, counts = found.flatten().to_numpy(), hits["counts"].flatten().to_numpy()
+
+    def grained(values: np.ndarray) -> np.ndarray:
+        return np.round(values / _GRAIN) * _GRAIN
 
-    def gradient(point: np.ndarray) -> np.ndarray:
-        errors = _logistic(logits(point)) - toxic
-        slopes = np.r_[errors.sum(), np.bincount(columns, values * errors[rows], len(point))[1:]]
-        return slopes + lasso + _RIDGE * (point - prior)
+    def at(power: float, point: np.ndarray) -> np.ndarray:
+        factors, weights = _length_factor(n_words, power), point[1:]
+        logits = point[0] + factors * np.bincount(rows, counts * weights[columns], len(hits))
+        errors = _logistic(logits) - toxic
+        losses = np.logaddexp(0, (1 - 2 * toxic) * logits)
+        slopes = np.bincount(columns, counts * grained(errors * factors)[rows], len(weights))
+        return np.r_[grained(losses).sum(), grained(errors).sum(), slopes]
 
-    best = minimise(gradient, prior, 200, np.r_[-np.inf, np.zeros(len(prior) - 1)])
-    loss = np.logaddexp(0, (1 - 2 * toxic) * logits(best)).sum()
-    return loss + lasso @ best + _RIDGE / 2 * np.square(best - prior).sum(), best
+    return np.array([at(power, point) for power, point in zip(_LENGTH_POWERS, points)])
