@@ -9,7 +9,6 @@ from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, prose, words
 from tests.support import bag, table
 from visitplan.llm.decontamination import (
     MASKS,
-    SHORTEST_ITEM,
     SUBSTITUTIONS,
     WINDOW,
     drop_contaminated,
@@ -22,8 +21,8 @@ ITEMS = "item_id bigint, text string"
 
 def overlaps(text, item):
     text, item = (re.findall(r"[^\W_]+", (one or "").lower()) for one in (text, item))
-    size, allowed = (WINDOW, SUBSTITUTIONS) if len(item) >= WINDOW else (len(item), 0)
-    return size >= SHORTEST_ITEM and any(
+    size, allowed = (WINDOW, SUBSTITUTIONS) if len(item) >= WINDOW else (len(item), len(item) > 2)
+    return size > 0 and any(
         sum(a != b for a, b in zip(text[at : at + size], item[start : start + size])) <= allowed
         for at in range(len(text) - size + 1)
         for start in range(len(item) - size + 1)
@@ -56,7 +55,24 @@ def test_overlaps_equal_brute_force_in_several_passes(spark, either_plan):
         if overlaps(text, item)
     }
     assert set(bag(found.select("key.doc_id", "item_id"))) == expected
-    assert {item_id for _, item_id in expected} == {1, 2, 3, 4, 5}
+    assert {item_id for _, item_id in expected} == {0, 1, 2, 3, 4, 5}
+
+
+def test_short_items_are_found_whole_and_with_any_one_word_replaced(spark):
+    items = {size: [f"w{size}x{at}" for at in range(size)] for size in range(1, WINDOW)}
+    texts, expected = [], Counter()
+    for size, item in items.items():
+        texts += [" ".join(item[1:]), " ".join(item[:-1])]
+        for count, lead in itertools.product(range(3), (0, 9)):
+            for replaced in itertools.combinations(range(size), count):
+                if count == 0 or (count == 1 and size > 2):
+                    expected[len(texts), size, lead, lead + size, 0, count] += 1
+                # The altered passages are made up for the test.
+                passage = ["changed" if at in replaced else word for at, word in enumerate(item)]
+                texts.append(" ".join([*words(lead, 1), *passage, *words(lead, 2)]))
+    benchmark = table(spark, ITEMS, [(size, " ".join(item)) for size, item in items.items()])
+    found = find_overlaps(documents(spark, texts), benchmark)
+    assert bag(found.withColumn("key", found["key.doc_id"])) == expected
 
 
 def test_an_overlap_is_located_at_the_end_of_a_long_text_in_any_case(spark):

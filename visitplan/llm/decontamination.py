@@ -1,18 +1,19 @@
 """Finding benchmark passages in training documents with spaced seeds.
 
 A document *overlaps* a benchmark item if they have `WINDOW` consecutive words in common, up to
-`SUBSTITUTIONS` replaced words. An item shorter than that must occur whole and unchanged, and one
-of under `SHORTEST_ITEM` words is no evidence of a leak. Words are runs of letters and digits, in
-lower case.
+`SUBSTITUTIONS` replaced words. A shorter item is compared over its own length, up to one replaced
+word. Most of it must remain, so an item of one or two words has to occur unchanged. Words are runs
+of letters and digits, in lower case.
 
 A seed is the hash of the words under the ones of a mask. Wherever the replaced words fall in a
 window, some mask fits into it with all of them under its zeros, so every overlap shares a seed
-with its item. Each shared seed is verified on the words around it.
+with its item. Each shared seed is verified on the words around it. Short items have shorter masks,
+which are laid over the corpus only if the benchmark has such items.
 """
 
 import math
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,13 +25,21 @@ from visitplan.llm.joins import SideTable, without_documents
 
 WINDOW = 13
 SUBSTITUTIONS = 2
-SHORTEST_ITEM = 8
 MASKS = ("1111111", "111010111", "111010000111")
+# By the number of words compared: those of the item, or `WINDOW` if it has more.
+MASKS_BY_SPAN = {
+    1: ("1",),
+    2: ("11",),
+    3: ("11", "101"),
+    4: ("111", "1011", "1101"),
+    5: ("111", "1101"),
+    **{span: ("1" * (span // 2),) for span in range(6, WINDOW)},
+    WINDOW: MASKS,
+}
 SEEDS_PER_PASS = 4_000_000
 
-_SHORTEST_MASK = min(map(len, MASKS))
 # The windows that can hold a seed start up to this many words before it.
-_MARGIN = WINDOW - _SHORTEST_MASK
+_MARGIN = max(span - len(mask) for span, masks in MASKS_BY_SPAN.items() for mask in masks)
 _CONTEXT = _MARGIN + WINDOW
 
 
@@ -48,11 +57,19 @@ def find_overlaps(
     only the words around hits leave the scanning task. The hits of a passage that much of the
     corpus shares are verified by many tasks, however large the benchmark is.
     """
-    item_seeds = _seeds(benchmark.select("item_id", "text").distinct(), "item_id")
+    items = benchmark.select("item_id", "text").distinct()
+    items = items.withColumn("span", F.least(F.size(_words()), F.lit(WINDOW)))
+    spans = [row.span for row in items.select("span").distinct().collect() if row.span] or [WINDOW]
+
+    def seeds_of(span: int) -> DataFrame:
+        return _seeds(items.where(F.col("span") == span), MASKS_BY_SPAN[span])
+
+    item_seeds = reduce(DataFrame.union, map(seeds_of, spans))
     index = SideTable(
         _with_context(item_seeds).withColumnsRenamed({"at": "item_at", "context": "item_context"})
     )
-    probes = _seeds(docs.select(document_key().alias("key"), "text"), "key")
+    masks = sorted({mask for span in spans for mask in MASKS_BY_SPAN[span]})
+    probes = _seeds(docs.select(document_key().alias("key"), "text"), masks)
     passes = max(1, math.ceil(index.size / seeds_per_pass))
 
     def hits_of(number: int) -> DataFrame:
@@ -86,21 +103,25 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return without_documents(docs, find_overlaps(docs, benchmark))
 
 
-def _seeds(texts: DataFrame, owner: str) -> DataFrame:
-    """One row per mask and word position ``at``, beside the text's padded ``words``."""
-    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{N}]+"), 0)
-    padding = F.array_repeat(F.lit(None).cast("bigint"), _MARGIN)
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-    hashed = texts.select(owner, F.concat(padding, hashes, padding).alias("words"))
-    last = F.size("words") - 2 * _MARGIN - _SHORTEST_MASK
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """One row per mask and word position ``at``, with padded ``words`` in place of the text."""
+    shortest = min(map(len, masks))
+    margins = (_MARGIN, WINDOW - shortest)
+    before, after = (F.array_repeat(F.lit(None).cast("bigint"), size) for size in margins)
+    hashes = F.transform(_words(), lambda word: F.xxhash64(word))
+    hashed = texts.withColumn("words", F.concat(before, hashes, after)).drop("text")
+    last = F.size("words") - sum(margins) - shortest
     placed = hashed.select("*", positions(0, last).alias("at"))
 
-    def seed(number: int, mask: str) -> Column:
-        kept = [_MARGIN + offset for offset, bit in enumerate(mask) if bit == "1"]
-        return F.xxhash64(F.lit(number), *(F.col("words")[F.col("at") + index] for index in kept))
+    def seed(mask: str) -> Column:
+        kept = [F.col("at") + (_MARGIN + offset) for offset, bit in enumerate(mask) if bit == "1"]
+        return F.xxhash64(F.lit(int(mask, 2)), *(F.col("words")[index] for index in kept))
 
-    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(MASKS)))
-    return placed.select("*", F.explode(seeds).alias("seed"))
+    return placed.select("*", F.explode(F.array(*map(seed, masks))).alias("seed"))
 
 
 def _with_context(seeds: DataFrame) -> DataFrame:
@@ -118,11 +139,11 @@ def _verify(hits: DataFrame) -> DataFrame:
     compared = hits.select(
         "key",
         "item_id",
+        "span",
         "at",
         (F.col("at") - F.col("item_at")).alias("shift"),
         bits(lambda same: same).alias("same"),
         bits(lambda same: same.isNotNull()).alias("aligned"),
-        F.when(F.col("item_at") == 0, F.size(F.array_compact("item_context"))).alias("opening"),
         F.explode(F.lit(list(range(_MARGIN + 1)))).alias("offset"),
     )
 
@@ -131,13 +152,15 @@ def _verify(hits: DataFrame) -> DataFrame:
         return F.bit_count(shifted.bitwiseAND((1 << WINDOW) - 1))
 
     same, aligned = in_window("same"), in_window("aligned")
-    full_window = (aligned == WINDOW) & (same >= WINDOW - SUBSTITUTIONS)
-    short_item = (F.col("offset") == _MARGIN) & (same == F.col("opening")) & (same >= SHORTEST_ITEM)
+    span = F.col("span")
+    allowed = F.when(span == WINDOW, SUBSTITUTIONS).when(span > 2, 1).otherwise(0)
     start = F.col("at") - _MARGIN + F.col("offset")
-    alignments = compared.where(full_window | short_item).groupBy("key", "item_id", "shift")
+    item_start = start - F.col("shift")
+    agrees = (item_start >= 0) & (aligned == span) & (same >= span - allowed)
+    alignments = compared.where(agrees).groupBy("key", "item_id", "shift")
     return alignments.agg(
         F.min(start).alias("start_word"),
         F.max(start + aligned).alias("end_word"),
-        F.min(start - F.col("shift")).alias("item_start_word"),
+        F.min(item_start).alias("item_start_word"),
         F.min(aligned - same).alias("substitutions"),
     ).drop("shift")
