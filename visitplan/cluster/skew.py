@@ -9,20 +9,27 @@ sketches the keys first and gives their rows one of two routes, with the same re
 
 At most `MAX_HEAVY_KEYS` keys are heavy, which bounds every broadcast here. A large key beyond
 those takes the light route, but then it holds less than 1/`MAX_HEAVY_KEYS` of the rows.
+
+Spark sizes shuffle partitions by their compressed bytes, which puts millions of narrow rows in one
+task, and every aggregate, window and join that shares the exchange holds them once more. So
+`Split.colocate` sizes its tasks by rows: a larger table gets more tasks, not larger ones.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from visitplan.cluster.scratch import materialize
 
 HEAVY_ROWS_SETTING = "spark.visitplan.heavyRows"
+TASK_ROWS_SETTING = "spark.visitplan.taskRows"
+TASK_ROWS = 750_000
 MIN_HEAVY_ROWS = 50_000
 MAX_HEAVY_KEYS = 4_096
 _SKETCH_KEYS = 3 * MAX_HEAVY_KEYS
@@ -37,27 +44,42 @@ def split_heavy(rows: DataFrame, *keys: str, like: DataFrame | None = None) -> S
     """Route rows by the size of their key. This runs a job that sketches the keys.
 
     ``like`` names a table that is cheaper to count and has the same heavy keys, such as the
-    rows before they were deduplicated. The count chooses routes and never affects a result.
+    rows before they were deduplicated. The count chooses routes and the number of tasks, and never
+    affects a result.
     """
     # A plain id is tested as it is, which lets Parquet skip the row groups without heavy keys.
     key = F.col("customerid") if keys == ("customerid",) else F.xxhash64(*keys)
-    heavy_keys = _heavy_keys((rows if like is None else like).select(key.alias("key")))
+    heavy_keys, total = _heavy_keys((rows if like is None else like).select(key.alias("key")))
+    tasks = _tasks_for(rows.sparkSession, total)
     if not heavy_keys:
-        return Split(keys, rows)
+        return Split(keys, rows, tasks=tasks)
     _log.info("Routing %d heavy values of %s separately", len(heavy_keys), ", ".join(keys))
-    return _routed(rows, keys, key.isNotNull() & key.isin(heavy_keys))
+    return replace(_routed(rows, keys, key.isNotNull() & key.isin(heavy_keys)), tasks=tasks)
+
+
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, None) or TASK_ROWS)
 
 
-def _heavy_keys(keys: DataFrame) -> list[int]:
-    """The keys with more rows than the setting names or, by default, than a task should get.
+def _tasks_for(spark: SparkSession, rows: int) -> int | None:
+    """The tasks that so many rows need, equally many per core; None if one task can hold them."""
+    needed = math.ceil(rows / _task_rows(spark))
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(needed / cores) * cores if needed > 1 else None
 
-    That is more than `MIN_HEAVY_ROWS` and more than an average shuffle partition.
+
+def _heavy_keys(keys: DataFrame) -> tuple[list[int], int]:
+    """The heavy keys, and the number of rows of all keys.
+
+    A key is heavy with more rows than the setting names or, by default, than a task should get:
+    more than `MIN_HEAVY_ROWS`, and more than an average shuffle partition or `TASK_ROWS`.
     """
     [(largest, total)] = _frequent_keys(keys).collect() or [([], 0)]
     settings = keys.sparkSession.conf
     average = total / int(settings.get("spark.sql.shuffle.partitions"))
-    limit = int(settings.get(HEAVY_ROWS_SETTING, None) or max(MIN_HEAVY_ROWS, average))
-    return sorted(key for key, size in largest if size > limit)
+    share = min(average, _task_rows(keys.sparkSession))
+    limit = int(settings.get(HEAVY_ROWS_SETTING, None) or max(MIN_HEAVY_ROWS, share))
+    return sorted(key for key, size in largest if size > limit), total
 
 
 def _frequent_keys(keys: DataFrame) -> DataFrame:
@@ -86,12 +108,15 @@ class Split:
 
     Keys must not be null. Some methods subdivide them by ``within`` columns, which must not be
     null either and can take only a bounded number of values, as day sets and dates do.
+
+    ``tasks`` is how many tasks the table needs, or None if that is left to Spark.
     """
 
     keys: tuple[str, ...]
     light: DataFrame
     heavy: DataFrame | None = None
     is_heavy: Column | None = None
+    tasks: int | None = None
 
     def union(self) -> DataFrame:
         """All rows as one table again."""
@@ -103,7 +128,9 @@ class Split:
 
     def colocate(self) -> Split:
         """Shuffle the light rows by key once, so that no later step on the key has to."""
-        return replace(self, light=self.light.repartition(*self.keys))
+        if self.tasks is None:
+            return replace(self, light=self.light.repartition(*self.keys))
+        return replace(self, light=self.light.repartition(self.tasks, *self.keys))
 
     def map(self, step: Step) -> Split:
         """Apply a step to both parts.

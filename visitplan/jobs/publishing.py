@@ -34,6 +34,9 @@ def publish_visit_lists(schedule: DataFrame, accounts: DataFrame, output_path: s
     lines = label_days(offers.distinct().join(accounts, "left").union())
     district = F.expr(f"nvl(nullif(district, ''), '{UNKNOWN}') AS district_name")
     listed = lines.select(*PAIR, "account_name", "territory_id", district, "day")
+    if offers.tasks:
+        # A task sorts its lines and writes a file per folder. Ranges keep lines and files few.
+        listed = listed.repartitionByRange(offers.tasks, "day", "district_name", *PAIR)
     lists = listed.withColumn("district", F.expr(_DISTRICT_FOLDER))
     with Versions(spark, output_path).write() as folder:
         lists.write.partitionBy("day", "district").options(**EXACT_CSV).csv(f"{folder}/lists")
