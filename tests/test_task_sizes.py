@@ -1,5 +1,6 @@
 """That a larger table makes more tasks, not larger ones, and gives the same results."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -7,7 +8,9 @@ import pytest
 
 from tests.support import bag, settings
 from visitplan.cluster.skew import TASK_ROWS_SETTING, split_heavy
+from visitplan.functions.days import DAY_COLUMNS
 from visitplan.jobs.publishing import publish_visit_lists, read_visit_lists
+from visitplan.solvers import bounds
 
 ROWS = 12_000
 CUSTOMERS = 2_000
@@ -28,6 +31,24 @@ def pairs(spark):
     )
 
 
+@pytest.fixture
+def eligibility(pairs):
+    """Half of the products are valid on Monday alone, and some flags are blank."""
+    flags = [
+        f"if(product < '3', {int(bit == 0)}, nullif(pmod(hash(id, {bit}), 3), 2)) AS {day}"
+        for bit, day in enumerate(DAY_COLUMNS)
+    ]
+    return pairs.selectExpr("customerid", "product", *flags)
+
+
+def tasks_by_customer(result, capsys):
+    """The numbers of tasks of a plan's shuffles by customer; 0 where Spark may merge them."""
+    result.explain()
+    shuffle = r"Exchange hashpartitioning\(customerid#\w+, (\d+)\), (\w+)"
+    found = re.findall(shuffle, capsys.readouterr().out)
+    return {int(tasks) if origin == "REPARTITION_BY_NUM" else 0 for tasks, origin in found}
+
+
 def largest_share(result):
     """The largest task's part of a result's rows."""
     rows = result.selectExpr("*", "spark_partition_id() AS task").collect()
@@ -65,3 +86,11 @@ def test_visit_lists_are_written_by_small_tasks_into_few_files(spark, pairs, tmp
     lines = [len(file.read_text().splitlines()) for file in Path(cut).rglob("*.csv")]
     assert max(lines) < 1.5 * TASK_ROWS
     assert len(lines) < TASKS + len(expected)
+
+
+def test_bottlenecks_are_found_in_small_tasks(spark, eligibility, capsys):
+    expected = bag(bounds.bottleneck_products(eligibility))
+    with settings(spark, SMALL_TASKS):
+        products = bounds.bottleneck_products(eligibility)
+        assert expected and bag(products) == expected
+        assert tasks_by_customer(products, capsys) == {TASKS}
