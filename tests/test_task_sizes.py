@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import bag, settings
+from tests.support import bag, settings, table
 from visitplan.cluster.skew import TASK_ROWS_SETTING, split_heavy
 from visitplan.functions.days import DAY_COLUMNS
 from visitplan.jobs.publishing import publish_visit_lists, read_visit_lists
+from visitplan.operators.coverage import weekly_missed_offers
+from visitplan.operators.eligibility import PAIR
 from visitplan.solvers import bounds
 
 ROWS = 12_000
@@ -41,6 +43,13 @@ def eligibility(pairs):
     return pairs.selectExpr("customerid", "product", *flags)
 
 
+@pytest.fixture
+def offer_log(pairs):
+    """Two offers to each customer, on the Mondays of 15 and 22 April 2024."""
+    moment = "make_timestamp_ntz(2024, 4, 15 + 7 * int(product), 9, 0, 0) AS offered_at"
+    return pairs.where("product < '2'").selectExpr("id AS offer_id", *PAIR, moment)
+
+
 def tasks_by_customer(result, capsys):
     """The numbers of tasks of a plan's shuffles by customer; 0 where Spark may merge them."""
     result.explain()
@@ -94,3 +103,12 @@ def test_bottlenecks_are_found_in_small_tasks(spark, eligibility, capsys):
         products = bounds.bottleneck_products(eligibility)
         assert expected and bag(products) == expected
         assert tasks_by_customer(products, capsys) == {TASKS}
+
+
+def test_missed_offers_stay_in_small_tasks_beside_their_calendars(spark, eligibility, offer_log):
+    tables = offer_log, eligibility, table(spark, "eligibility_changes", [])
+    expected = bag(weekly_missed_offers(*tables))
+    with settings(spark, SMALL_TASKS):
+        weeks = weekly_missed_offers(*tables)
+        assert bag(weeks) == expected
+        assert largest_share(weeks) < 1.5 / TASKS

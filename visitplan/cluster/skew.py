@@ -109,7 +109,8 @@ class Split:
     Keys must not be null. Some methods subdivide them by ``within`` columns, which must not be
     null either and can take only a bounded number of values, as day sets and dates do.
 
-    ``tasks`` is how many tasks the table needs, or None if that is left to Spark.
+    ``tasks`` is how many tasks the table needs, or None if that is left to Spark. The light rows
+    are ``dealt`` once `colocate` has put them in that many.
     """
 
     keys: tuple[str, ...]
@@ -117,20 +118,25 @@ class Split:
     heavy: DataFrame | None = None
     is_heavy: Column | None = None
     tasks: int | None = None
+    dealt: bool = False
 
     def union(self) -> DataFrame:
         """All rows as one table again."""
         return self.light if self.heavy is None else self.light.unionByName(self.heavy)
 
     def route(self, other: DataFrame) -> Split:
-        """Split another table with the same key columns in the same way."""
-        return _routed(other, self.keys, self.is_heavy)
+        """Split another table with the same key columns in the same way.
+
+        It follows dealt rows into their tasks, or a join could move them into larger ones again.
+        """
+        routed = replace(_routed(other, self.keys, self.is_heavy), tasks=self.tasks)
+        return routed.colocate() if self.dealt else routed
 
     def colocate(self) -> Split:
         """Shuffle the light rows by key once, so that no later step on the key has to."""
         if self.tasks is None:
             return replace(self, light=self.light.repartition(*self.keys))
-        return replace(self, light=self.light.repartition(self.tasks, *self.keys))
+        return replace(self, light=self.light.repartition(self.tasks, *self.keys), dealt=True)
 
     def map(self, step: Step) -> Split:
         """Apply a step to both parts.
