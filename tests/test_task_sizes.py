@@ -105,6 +105,14 @@ def test_bottlenecks_are_found_in_small_tasks(spark, eligibility, capsys):
         assert tasks_by_customer(products, capsys) == {TASKS}
 
 
+def test_unlock_gains_are_found_in_small_tasks(spark, eligibility, capsys):
+    expected = bag(bounds.day_unlock_gains(eligibility))
+    with settings(spark, SMALL_TASKS):
+        gains = bounds.day_unlock_gains(eligibility)
+        assert expected and bag(gains) == expected
+        assert tasks_by_customer(gains, capsys) == {TASKS}
+
+
 def test_missed_offers_stay_in_small_tasks_beside_their_calendars(spark, eligibility, offer_log):
     tables = offer_log, eligibility, table(spark, "eligibility_changes", [])
     expected = bag(weekly_missed_offers(*tables))
