@@ -10,6 +10,7 @@ from tests.support import bag, settings, table
 from visitplan.cluster.skew import TASK_ROWS_SETTING, split_heavy
 from visitplan.functions.days import DAY_COLUMNS
 from visitplan.jobs.publishing import publish_visit_lists, read_visit_lists
+from visitplan.learning.imputation import impute_missing_flags
 from visitplan.operators.coverage import weekly_missed_offers
 from visitplan.operators.eligibility import PAIR
 from visitplan.solvers import bounds
@@ -120,3 +121,12 @@ def test_missed_offers_stay_in_small_tasks_beside_their_calendars(spark, eligibi
         weeks = weekly_missed_offers(*tables)
         assert bag(weeks) == expected
         assert largest_share(weeks) < 1.5 / TASKS
+
+
+def test_flags_are_imputed_in_small_tasks(spark, eligibility, capsys):
+    expected = bag(impute_missing_flags(eligibility))
+    with settings(spark, SMALL_TASKS):
+        cells = impute_missing_flags(eligibility)
+        assert bag(cells) == expected
+        assert tasks_by_customer(cells, capsys) == {TASKS}
+        assert largest_share(cells) < 1.5 / TASKS
