@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,7 @@ from visitplan.learning.imputation import impute_missing_flags
 from visitplan.operators.coverage import weekly_missed_offers
 from visitplan.operators.eligibility import PAIR
 from visitplan.solvers import bounds
+from visitplan.solvers.catch_up import catch_up_schedule
 
 ROWS = 12_000
 CUSTOMERS = 2_000
@@ -130,3 +132,12 @@ def test_flags_are_imputed_in_small_tasks(spark, eligibility, capsys):
         assert bag(cells) == expected
         assert tasks_by_customer(cells, capsys) == {TASKS}
         assert largest_share(cells) < 1.5 / TASKS
+
+
+def test_a_week_is_replanned_in_small_tasks_beside_its_visits(spark, eligibility, offer_log):
+    thursday = date(2024, 4, 25)
+    expected = bag(catch_up_schedule(eligibility, offer_log, thursday))
+    with settings(spark, SMALL_TASKS):
+        schedule = catch_up_schedule(eligibility, offer_log, thursday)
+        assert bag(schedule) == expected
+        assert largest_share(schedule) < 1.5 / TASKS
