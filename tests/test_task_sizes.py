@@ -14,6 +14,7 @@ from visitplan.jobs.publishing import publish_visit_lists, read_visit_lists
 from visitplan.learning.imputation import impute_missing_flags
 from visitplan.operators.coverage import weekly_missed_offers
 from visitplan.operators.eligibility import PAIR
+from visitplan.operators.plan_review import schedule_moves
 from visitplan.solvers import bounds
 from visitplan.solvers.catch_up import catch_up_schedule
 
@@ -141,3 +142,14 @@ def test_a_week_is_replanned_in_small_tasks_beside_its_visits(spark, eligibility
         schedule = catch_up_schedule(eligibility, offer_log, thursday)
         assert bag(schedule) == expected
         assert largest_share(schedule) < 1.5 / TASKS
+
+
+def test_moves_get_tasks_for_the_rows_of_every_plan(spark, pairs, capsys):
+    incumbent = pairs.selectExpr(*PAIR, "int(id % 6 + 1) AS day_id")
+    copies = pairs.selectExpr("*", "explode(array('first', 'second')) AS plan_name")
+    plans = copies.selectExpr("plan_name", *PAIR, "pmod(hash(id, plan_name), 6) + 1 AS day_id")
+    expected = bag(schedule_moves(plans, incumbent))
+    with settings(spark, SMALL_TASKS):
+        moves = schedule_moves(plans, incumbent)
+        assert expected and bag(moves) == expected
+        assert tasks_by_customer(moves, capsys) == {3 * TASKS}
