@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitplan.cluster.scans import read_parquet
 from visitplan.functions.days import DAY_COLUMNS
 
 ELIGIBILITY_COLUMNS = ("customerid", "product", *DAY_COLUMNS)
@@ -40,7 +41,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_parquet(spark, SCHEMAS[name], table_path(data_dir, name))
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
