@@ -153,3 +153,15 @@ def test_moves_get_tasks_for_the_rows_of_every_plan(spark, pairs, capsys):
         moves = schedule_moves(plans, incumbent)
         assert expected and bag(moves) == expected
         assert tasks_by_customer(moves, capsys) == {3 * TASKS}
+
+
+def joins_by_customer(result, capsys):
+    """The kinds of join by customer in a plan."""
+    result.explain()
+    return set(re.findall(r"(\w+Join) \[customerid#", capsys.readouterr().out))
+
+
+def test_pairs_meet_their_bottleneck_without_being_sorted(spark, eligibility, capsys):
+    with settings(spark, SMALL_TASKS):
+        products = bounds.bottleneck_products(eligibility)
+        assert joins_by_customer(products, capsys) == {"ShuffledHashJoin"}

@@ -158,6 +158,15 @@ class Split:
             lambda rows: rows.join(F.broadcast(per_key.heavy), list(self.keys), how),
         )
 
+    def look_up(self, summaries: Split) -> Split:
+        """`join` one small row per key, derived from this split, without sorting dealt rows.
+
+        A hash table cannot spill, but dealing bounds the keys that a task has to hold in it.
+        """
+        if self.dealt:
+            summaries = replace(summaries, light=summaries.light.hint("shuffle_hash"))
+        return self.join(summaries)
+
     def with_totals(self, totals: Mapping[str, Column], within: Sequence[str] = ()) -> Split:
         """Put aggregates over the key and the ``within`` columns on each of their rows."""
         group = [*self.keys, *within]

@@ -82,7 +82,7 @@ def bottleneck_products(eligibility: DataFrame) -> DataFrame:
     pairs = fresh_pairs(eligibility)
     squeezes = pairs.map(lambda part: customer_bounds(part).selectExpr("customerid", squeeze))
     products = (
-        pairs.join(squeezes)
+        pairs.look_up(squeezes)
         .union()
         .groupBy("product")
         .agg(
