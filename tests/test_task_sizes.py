@@ -165,3 +165,9 @@ def test_pairs_meet_their_bottleneck_without_being_sorted(spark, eligibility, ca
     with settings(spark, SMALL_TASKS):
         products = bounds.bottleneck_products(eligibility)
         assert joins_by_customer(products, capsys) == {"ShuffledHashJoin"}
+
+
+def test_pairs_meet_their_openings_without_being_sorted(spark, eligibility, capsys):
+    with settings(spark, SMALL_TASKS):
+        gains = bounds.day_unlock_gains(eligibility)
+        assert joins_by_customer(gains, capsys) == {"ShuffledHashJoin"}

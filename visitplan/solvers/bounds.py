@@ -114,7 +114,7 @@ def day_unlock_gains(eligibility: DataFrame) -> DataFrame:
 
     pairs = fresh_pairs(eligibility)
     # Both steps tolerate nulls, or Spark would infer filters that work out the bounds again.
-    helpful = pairs.join(pairs.map(openings)).union().where("days & nvl(core, 0) = days")
+    helpful = pairs.look_up(pairs.map(openings)).union().where("days & nvl(core, 0) = days")
     unlocks = helpful.select("product", F.explode_outer(day_ids("spare")).alias("day_id")).dropna()
     return unlocks.groupBy("product", "day_id").agg(F.count("*").alias("customers_helped"))
 
