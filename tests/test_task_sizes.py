@@ -171,3 +171,9 @@ def test_pairs_meet_their_openings_without_being_sorted(spark, eligibility, caps
     with settings(spark, SMALL_TASKS):
         gains = bounds.day_unlock_gains(eligibility)
         assert joins_by_customer(gains, capsys) == {"ShuffledHashJoin"}
+
+
+def test_blank_flags_meet_their_patterns_without_being_sorted(spark, eligibility, capsys):
+    with settings(spark, SMALL_TASKS):
+        cells = impute_missing_flags(eligibility)
+        assert joins_by_customer(cells, capsys) == {"ShuffledHashJoin"}

@@ -46,7 +46,7 @@ def impute_missing_flags(eligibility: DataFrame) -> DataFrame:
         .agg(F.expr("sum(products * own_one) AS bin_ones"), F.sum("products").alias("bin_cells"))
     )
 
-    unseen = pairs.map(lambda part: part.where(f"seen < {WHOLE_WEEK}")).join(customers).union()
+    unseen = pairs.map(lambda part: part.where(f"seen < {WHOLE_WEEK}")).look_up(customers).union()
     cells = _with_hints(unseen, cells=f"{WHOLE_WEEK} - seen")
     blended_ones = f"nvl(bin_ones, 0) + {_PRIOR_CELLS} * day_rate"
     return cells.join(F.broadcast(learned), "bin", "left").selectExpr(
