@@ -58,6 +58,8 @@ def test_small_splits_leave_the_plan_as_it_is(spark, small_dir, capsys, name):
 
 
 def test_reading_leaves_the_session_as_it_was(spark, large_dir):
+    # A new session, because other tests may have bound RDD.toDF to theirs.
+    spark = spark.newSession()
     before = spark.conf.getAll
     plans = load_table(spark, large_dir, "candidate_schedules")
     assert spark.conf.getAll == before
